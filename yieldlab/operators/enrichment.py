@@ -1,6 +1,8 @@
 """Columns added to valid tests: the chip family, and the time and date of the test."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.functions.evaluation import once
@@ -9,6 +11,11 @@ from yieldlab.operators.joins import checked_lookup
 from yieldlab.schema import FAMILY_SCHEMA
 
 
+def family_lookup(spark: SparkSession, rows: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A lookup from literal (chip_type, family, launch_year) rows, for one kept in code."""
+    return spark.createDataFrame(list(rows), FAMILY_SCHEMA)
+
+
 def with_family(tests: DataFrame, families: DataFrame) -> DataFrame:
     """Set ``family`` and ``launch_year`` by chip type; both are null for an unknown type."""
     lookup = checked_lookup(families.select(*FAMILY_SCHEMA.names), "chip_type")

@@ -1,7 +1,6 @@
 """The reports run on a dataset folder. Each function takes a session and the folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldlab.operators.bloom import BloomTable
 from yieldlab.reports import (
@@ -16,7 +15,7 @@ from yieldlab.reports import (
 )
 from yieldlab.schema import EVENT_COLUMNS
 from yieldlab.sources.dataset import Dataset
-from yieldlab.sources.line_archive import archived_path
+from yieldlab.sources.line_archive import archived_files
 
 
 def yield_by_fab_chip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,7 @@ def operator_failure_excess(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files and bytes per landing day, with missing days shown."""
     parts = Dataset(spark, data_dir).restore_landing(keep_names=True).require_files()
-    files = parts.groupBy(archived_path(F.col("file_path")).alias("file_path"))
-    return intake.landing_inventory(files.agg(F.sum("bytes").alias("bytes")))
+    return intake.landing_inventory(archived_files(parts))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,17 +75,15 @@ def test_type_profile(tests: DataFrame) -> DataFrame:
     )
 
 
-def daily_yield_summary(tests: DataFrame) -> DataFrame:
-    """The rows of the gold table: tests, yield and mean measurement per fab, chip type and day.
-
-    The mean is over all test types, whatever their units. ``tests`` may be a stream.
-    """
-    return (
-        tests.groupBy("fab", "chip_type", "family", "event_date")
-        .agg(
-            row_count().alias("total_tests"),
-            yield_pct().alias("yield_pct"),
-            rounded_mean(F.col("measurement")).alias("avg_measurement"),
-        )
-        .select(*GOLD_SCHEMA.names)
+def daily_figures(tests: DataFrame, *keys: str) -> DataFrame:
+    """Tests, yield and mean measurement per day and ``keys``. ``tests`` may be a stream."""
+    return tests.groupBy(*keys, "event_date").agg(
+        row_count().alias("total_tests"),
+        yield_pct().alias("yield_pct"),
+        rounded_mean(F.col("measurement")).alias("avg_measurement"),
     )
+
+
+def daily_yield_summary(tests: DataFrame) -> DataFrame:
+    """The rows of the gold table. Its mean is over all test types, whatever their units."""
+    return daily_figures(tests, "fab", "chip_type", "family").select(*GOLD_SCHEMA.names)

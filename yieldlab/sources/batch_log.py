@@ -32,6 +32,10 @@ class BatchLog:
         )
         (self._markers / str(batch)).touch()
 
+    def skip(self, batch: int) -> None:
+        """Record that the next batch is complete and has no rows."""
+        (self._markers / str(batch)).touch()
+
     def read(self) -> DataFrame:
         """The rows of all complete batches, with their ``batch``."""
         rows = Location(self.spark, self.path).read_parquet(self._schema.add("batch", "long"))

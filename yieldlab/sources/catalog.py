@@ -1,26 +1,15 @@
-"""Making stored tables queryable by name, and running SQL text against them."""
+"""Making stored tables queryable by name."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldlab.session import temporary_settings
 from yieldlab.sources.files import Location
 from yieldlab.sources.partitioned import PartitionedTable, parallel_write
 
-# CSV as spreadsheets expect it, with text kept exactly as it is.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# File statistics would cost a listing task per partition, and Spark does not plan with them.
+_WITHOUT_FILE_STATISTICS = {"spark.sql.hive.gatherFastStats": False}
 
 
 def create_database(spark: SparkSession, name: str, path: str | None = None) -> None:
@@ -44,8 +33,7 @@ def register(table: PartitionedTable, name: str) -> DataFrame:
             f"PARTITIONED BY ({', '.join(map(_identifier, table.partition_by))}) "
             f"LOCATION {_text_literal(table.path)}"
         )
-    # File statistics would cost a listing task per partition, and Spark does not plan with them.
-    with temporary_settings(spark, {"spark.sql.hive.gatherFastStats": False}):
+    with temporary_settings(spark, _WITHOUT_FILE_STATISTICS):
         spark.sql(f"REPAIR TABLE {_identifier(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -63,7 +51,7 @@ def save_table(
         raise FileExistsError(f"Table {name} or its location {path} already exists")
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    with parallel_write(spark), temporary_settings(spark, {"spark.sql.hive.gatherFastStats": False}):
+    with parallel_write(spark), temporary_settings(spark, _WITHOUT_FILE_STATISTICS):
         rows.write.saveAsTable(
             name,
             format="parquet",
@@ -76,31 +64,6 @@ def save_table(
     return spark.table(name)
 
 
-def run_sql(spark: SparkSession, sql: str, database: str, results_path: str) -> DataFrame:
-    """Run a statement against a database, save its result as CSV and return what was saved.
-
-    Each call writes a new, time-stamped folder below ``results_path``. A statement that fails
-    raises its error.
-    """
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        result = spark.sql(sql)
-        if not result.columns:
-            return result
-        path = f"{results_path}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        result = result.withColumns(_nested_as_json(result))
-        result.write.options(**_CSV_OPTIONS).csv(path)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
-    return spark.read.options(**_CSV_OPTIONS).csv(path, result.schema)
-
-
-def _nested_as_json(result: DataFrame) -> dict:
-    nested = [name for name, kind in result.dtypes if kind.startswith(("array", "map", "struct"))]
-    return {name: F.to_json(_quoted(name)) for name in nested}
-
-
 def _require_location(spark: SparkSession, name: str, path: str) -> None:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}")
     registered = details.where("col_name = 'Location'").first()["data_type"]
@@ -109,11 +72,7 @@ def _require_location(spark: SparkSession, name: str, path: str) -> None:
 
 
 def _identifier(name: str) -> str:
-    return ".".join(_quoted(part) for part in name.split("."))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def _text_literal(text: str) -> str:

@@ -39,6 +39,13 @@ def archived_path(part_path: Column) -> Column:
     return percent_decoded(F.regexp_replace(part_path, "file=([^/]*)/[^/]*$", "$1"))
 
 
+def archived_files(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add up the figures of restored parts for each archived ``file_path`` and ``keys``."""
+    figures = [column for column in parts.columns if column not in ("file_path", *keys)]
+    files = parts.groupBy(archived_path(F.col("file_path")).alias("file_path"), *keys)
+    return files.agg(*(F.sum(figure).alias(figure) for figure in figures))
+
+
 def _write_lines(archive: DataFrame, folders: dict[str, Column], path: str) -> None:
     lines = (
         archive.withColumns(folders)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -35,9 +36,20 @@ class PartitionedTable:
     schema: StructType
     partition_by: tuple[str, ...]
 
+    @property
+    def folder(self) -> Location:
+        return Location(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows; a filter on the partition columns reads only the matching folders."""
-        return self._folder.read_parquet(self.schema)
+        return self.folder.read_parquet(self.schema)
+
+    def read_with_positions(self) -> DataFrame:
+        """All rows, each with the ``file_uri`` that holds it and its ``row_index`` there."""
+        file_uri, row_index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        if not self.folder.exists():
+            file_uri, row_index = F.lit(""), F.lit(0).cast("long")
+        return self.read().select("*", file_uri.alias("file_uri"), row_index.alias("row_index"))
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions in which ``rows`` belong.
@@ -74,7 +86,7 @@ class PartitionedTable:
         """
         if self._unfinished():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first")
-        with (self._folder / _REWRITES).new_folder_until_done() as rewrite:
+        with (self.folder / _REWRITES).new_folder_until_done() as rewrite:
             rows.write.parquet((rewrite / "rows").path)
             saved = (rewrite / "rows").read_parquet(rows.schema)
             if scope is not None:
@@ -88,12 +100,8 @@ class PartitionedTable:
             self._publish(rewrite, (rewrite / "rows").read_parquet(self.schema))
             (rewrite / "recovered").touch()
 
-    @property
-    def _folder(self) -> Location:
-        return Location(self.spark, self.path)
-
     def _unfinished(self) -> list[Location]:
-        parent = self._folder / _REWRITES
+        parent = self.folder / _REWRITES
         return [
             rewrite
             for rewrite in (parent / name for name in parent.names())
@@ -101,12 +109,10 @@ class PartitionedTable:
         ]
 
     def _folders_left_empty(self, rows: DataFrame, scope: Column) -> DataFrame:
-        files = self.read().where(scope)
-        if not files.inputFiles():
-            return files.select(F.lit("").alias("folder"))
-        files = files.select(*self.partition_by, "_metadata.file_path").distinct()
+        stored = self.read_with_positions().where(scope)
+        files = stored.select(*self.partition_by, "file_uri").distinct()
         refilled = rows.select(*self.partition_by).distinct()
-        folder = F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")
+        folder = F.regexp_replace("file_uri", "/[^/]*$", "").alias("folder")
         return join_groups(files, refilled, self.partition_by, "anti").select(folder).distinct()
 
     def _publish(self, rewrite: Location, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -132,6 +138,12 @@ def curated_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, STORED_SCHEMA, ("fab", "event_date"))
 
 
+def read_slice(curated: PartitionedTable, fabs: Sequence[str], first: date, last: date) -> DataFrame:
+    """The tests of some fabs from ``first`` to ``last``, read from their folders alone."""
+    in_slice = F.col("fab").isin(list(fabs)) & F.col("event_date").between(first, last)
+    return curated.read().where(in_slice)
+
+
 def gold_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The daily summary that dashboards read, partitioned by date."""
     return PartitionedTable(spark, path, GOLD_SCHEMA, ("event_date",))
