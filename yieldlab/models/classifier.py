@@ -34,8 +34,8 @@ def with_tail_steps(tests: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def trait(name: str, *values: Column | str) -> Column:
-    """A trait as text, from its name and the columns that give its value."""
-    return F.concat_ws("|", F.lit(name), *values)
+    """A trait as a number, from its name and the columns that give its value."""
+    return F.hash(F.lit(name), *values)
 
 
 def step_traits(name: Column, steps: Column) -> Column:
@@ -43,7 +43,7 @@ def step_traits(name: Column, steps: Column) -> Column:
 
     Neighbouring amounts share all but one trait, so the penalty makes their effect a smooth curve.
     """
-    return F.transform(F.sequence(F.lit(0), steps), lambda step: F.concat_ws("@", name, step))
+    return F.transform(F.sequence(F.lit(0), steps), lambda step: F.hash(name, step))
 
 
 def fit_classifier(
@@ -70,6 +70,7 @@ def fit_classifier(
             maxIter=max_iterations,
             tol=1e-5,
         ).fit(training)
+    model.setRawPredictionCol("").setPredictionCol("")
 
     def predict(rows: DataFrame, name: str) -> DataFrame:
         scored = model.transform(hashing.transform(rows))

@@ -1,15 +1,18 @@
 """Separating the effects of fab, chip type, test and operator on failures."""
 
-from itertools import count
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlab.operators.joins import join_groups
 from yieldlab.reports.breakdowns import operator_cells
 from yieldlab.sources.scratch import materialize, materialize_lookup
 
-_FACTORS = ("fab", "chip_type", "test_type", "operator_id")
+_WORK = ["fab", "chip_type", "test_type"]
+
+# The most by which a Newton step may change the logarithm of a factor.
+_LONGEST_STEP = 0.5
 
 
 def failure_factor_fit(
@@ -17,29 +20,56 @@ def failure_factor_fit(
 ) -> DataFrame:
     """Each combination's failures beside those that one factor for each of its values explains.
 
-    Iterative proportional fitting: each step rescales the column that is furthest off, until for
-    every value of every column the expected failures are within either error of the real ones.
+    Proportional fitting goes on until, for every value of every column, the expected failures are
+    within either error of the real ones. All columns are rescaled at once while that helps, and
+    after that only the worst one, which always converges.
     """
-    failures, expected = F.sum("failures"), F.sum("expected_failures")
-    allowed = F.greatest(failures * relative_error, F.lit(absolute_error))
     cells = operator_cells(tests).withColumn("expected_failures", F.col("tests").cast("double"))
-    for step in count():
-        if step % len(_FACTORS) == 0:
-            cells = materialize(cells)
-        margins = materialize_lookup(
-            cells.unpivot(["failures", "expected_failures"], list(_FACTORS), "factor", "value")
-            .groupBy("factor", "value")
-            .agg(
-                F.coalesce(F.try_divide(failures, expected), F.lit(0.0)).alias("ratio"),
-                (F.abs(expected - failures) / allowed).alias("misfit"),
-            )
-        )
-        worst, misfit = margins.agg(F.max_by("factor", "misfit"), F.max("misfit")).first()
-        if (misfit or 0) <= 1:
+    all_at_once, previous_misfit = True, math.inf
+    while True:
+        cells = materialize(_fit_operators(cells))
+        corrections = materialize_lookup(_corrections(cells, relative_error, absolute_error))
+        worst = corrections.orderBy(F.desc("misfit")).first()
+        if worst is None or worst.misfit <= 1:
             return cells
-        ratios = margins.where(F.col("factor") == worst).select(F.col("value").alias(worst), "ratio")
-        cells = (
-            join_groups(cells, ratios, [worst])
-            .withColumn("expected_failures", F.col("expected_failures") * F.col("ratio"))
-            .drop("ratio")
-        )
+        all_at_once = all_at_once and worst.misfit < 0.99 * previous_misfit
+        previous_misfit = worst.misfit
+        for column in _WORK if all_at_once else [worst.column]:
+            ratios = corrections.where(F.col("column") == column).select("value", "ratio")
+            cells = (
+                join_groups(cells, ratios.toDF(column, "ratio"), [column])
+                .withColumn("expected_failures", F.col("expected_failures") * F.col("ratio"))
+                .drop("ratio")
+            )
+
+
+def _fit_operators(cells: DataFrame) -> DataFrame:
+    """Match every operator's failures exactly. An operator has one row per kind of work."""
+    operator = Window.partitionBy("operator_id")
+    ratio = F.try_divide(F.sum("failures").over(operator), F.sum("expected_failures").over(operator))
+    return cells.withColumn("expected_failures", F.col("expected_failures") * F.zeroifnull(ratio))
+
+
+def _corrections(cells: DataFrame, relative_error: float, absolute_error: float) -> DataFrame:
+    """For each ``column`` and ``value``, its ``misfit`` in allowed errors and a ``ratio`` to apply.
+
+    Operators mostly stay at one fab, so refitting them undoes nearly all of a plain correction to
+    that fab, and hundreds of steps would be needed. A Newton step allows for this: ``response`` is
+    the part of a change that survives the refit.
+    """
+    own = F.col("expected_failures")
+    share = F.try_divide(own, F.sum(own).over(Window.partitionBy("operator_id", "column")))
+    failures, expected = F.sum("failures"), F.sum("expected_failures")
+    plain = F.zeroifnull(F.try_divide(failures, expected))
+    step = F.abs(failures - expected) / F.greatest(2 * F.sum("response"), F.lit(1e-9))
+    newton = F.exp(F.least(step, F.lit(_LONGEST_STEP)))
+    ratio = F.when(plain > 1, F.greatest(plain, newton)).otherwise(F.least(plain, 1 / newton))
+    allowed = F.greatest(failures * relative_error, F.lit(absolute_error))
+    return (
+        cells.unpivot(["operator_id", "failures", "expected_failures"], _WORK, "column", "value")
+        .groupBy("operator_id", "column", "value")
+        .agg(failures.alias("failures"), expected.alias("expected_failures"))
+        .withColumn("response", own * (1 - share))
+        .groupBy("column", "value")
+        .agg(ratio.alias("ratio"), (F.abs(expected - failures) / allowed).alias("misfit"))
+    )

@@ -41,7 +41,13 @@ def failure_incidents(
         return rows.join(own.toDF(link, "slot", name), [link, "slot"], "left")
 
     placed = with_burst(cells, "chip_id", "node")
-    edges = with_burst(placed, "operator_id", "other").select("node", F.coalesce("other", "node"))
+    # Links are short in time, so a task that has a day's edges settles nearly all of them.
+    edges = (
+        with_burst(placed, "operator_id", "other")
+        .withColumn("day", F.col("started_at").cast("date"))
+        .hint("rebalance", "day")
+        .select("node", F.coalesce("other", "node"))
+    )
     return (
         placed.join(materialize_lookup(connected_components(edges)), "node")
         .groupBy("component", "chip_id")

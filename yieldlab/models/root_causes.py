@@ -43,7 +43,7 @@ def low_yield_root_causes(
     all_tests, all_failures = all_tests or 1, all_failures or 0
     cells = cells.withColumn("expected", F.col("tests") * (all_failures / all_tests))
     is_candidate = F.col("failures") >= min_failures
-    candidates = materialize(_combinations(cells, max_conditions).where(is_candidate))
+    candidates = materialize(_summed(_combinations(cells, max_conditions)).where(is_candidate))
     least_gain = math.log(max(candidates.count(), 1) / 0.01)
 
     causes = []
@@ -57,13 +57,9 @@ def low_yield_root_causes(
         extra = _combinations(cells.where(_covered_by(best)), max_conditions).select(
             *_CIRCUMSTANCES, (expected * (inside - outside)).alias("expected")
         )
-        candidates = materialize(
-            candidates.withColumn("expected", expected * outside)
-            .unionByName(extra, allowMissingColumns=True)
-            .groupBy(*_CIRCUMSTANCES)
-            .agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
-            .where(is_candidate)
-        )
+        rescaled = candidates.withColumn("expected", expected * outside)
+        updated = _summed(rescaled.unionByName(extra, allowMissingColumns=True))
+        candidates = materialize(updated.where(is_candidate))
         factor = F.when(_covered_by(best), inside).otherwise(outside)
         cells = cells.withColumn("expected", expected * factor)
     return _report(tests.sparkSession.createDataFrame(causes, _CAUSE_SCHEMA), all_tests)
@@ -95,19 +91,27 @@ def _combinations(cells: DataFrame, max_conditions: int) -> DataFrame:
         for subset in combinations(_CIRCUMSTANCES, size)
         if "test_type" in subset or "measurement_range" not in subset
     ]
+    # Operators make up most of the cells, so the subsets without them start from a smaller table.
+    pooled = _summed(cells.withColumn("operator_id", F.lit(None).cast("string")))
+    by_operator = [subset for subset in subsets if "operator_id" in subset]
+    return _expanded(cells, by_operator).union(_expanded(pooled, subsets))
+
+
+def _expanded(cells: DataFrame, subsets: list[tuple[str, ...]]) -> DataFrame:
+    """Each cell once for every subset in which it has no null, with its other values blanked."""
+    bits = {name: 1 << index for index, name in enumerate(_CIRCUMSTANCES)}
+    masks = ", ".join(str(sum(bits[name] for name in subset)) for subset in subsets)
+    unknown = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
+    blanked = [f"if(mask & {bit} = 0, NULL, {name}) AS {name}" for name, bit in bits.items()]
     return (
-        cells.groupingSets(subsets, *_CIRCUMSTANCES)
-        .agg(
-            *(F.sum(figure).alias(figure) for figure in _FIGURES),
-            F.bit_count(F.grouping_id()).alias("left_out"),
-        )
-        .where(F.col("left_out") == _open_conditions())
-        .drop("left_out")
+        cells.withColumn("mask", F.expr(f"explode(array({masks}))"))
+        .where(f"mask & ({unknown}) = 0")
+        .selectExpr(*blanked, *_FIGURES)
     )
 
 
-def _open_conditions() -> Column:
-    return sum(F.isnull(name).cast("int") for name in _CIRCUMSTANCES)
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CIRCUMSTANCES).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
 def _best(candidates: DataFrame, all_failures: int, least_gain: float) -> Row | None:
@@ -118,9 +122,10 @@ def _best(candidates: DataFrame, all_failures: int, least_gain: float) -> Row |
 
     failures, expected = F.col("failures"), F.col("expected")
     gain = log_ratio(failures, expected) + log_ratio(all_failures - failures, all_failures - expected)
+    conditions = sum(F.isnotnull(name).cast("int") for name in _CIRCUMSTANCES)
     return (
         candidates.where((failures > expected) & (gain > least_gain))
-        .orderBy(F.round(gain, 6).desc(), _open_conditions().desc(), *_CIRCUMSTANCES)
+        .orderBy(F.round(gain, 6).desc(), conditions, *_CIRCUMSTANCES)
         .first()
     )
 

@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +11,12 @@ from yieldlab.operators.selection import failed, having
 from yieldlab.sources.scratch import materialize, materialize_lookup
 
 
-def greedy_test_order(tests: DataFrame) -> DataFrame:
+def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> DataFrame:
     """Per chip type, the greedy set cover of its failing chips by test types.
 
-    Chips that fail the same set of tests are interchangeable, so every step works on the counts of
-    these sets, and picks the next test for all chip types at once.
+    Chips that fail the same set of tests are interchangeable, so only the counts of these patterns
+    are kept. While there are more than ``patterns_per_task``, each pick is a distributed step; the
+    remaining picks of a chip type are then made in one go.
     """
     patterns = materialize(
         having(failed(tests), "chip_type", "test_type")
@@ -23,33 +25,39 @@ def greedy_test_order(tests: DataFrame) -> DataFrame:
         .groupBy("chip_type", "caught_by")
         .agg(row_count().alias("chips"))
     )
-    uncaught = patterns.withColumn("picked", F.array().cast("array<string>"))
     steps = []
-    while not steps or not steps[-1].isEmpty():
-        steps.append(materialize_lookup(_pick_next(uncaught)))
-        uncaught = patterns.join(steps[-1], "chip_type").where(
-            ~F.arrays_overlap("caught_by", "picked")
-        )
+    while patterns.count() > patterns_per_task:
+        pick = materialize_lookup(_next_pick(patterns))
+        steps.append(pick.withColumn("pick_no", F.lit(len(steps) + 1)))
+        missed = ~F.array_contains("caught_by", F.col("test_type"))
+        patterns = materialize(patterns.join(pick, "chip_type").where(missed).select(patterns.columns))
 
     chip_type = Window.partitionBy("chip_type")
-    caught = F.sum("new_chips").over(chip_type.orderBy(F.size("picked")))
-    return reduce(DataFrame.union, steps).select(
-        "chip_type",
-        F.size("picked").alias("pick_no"),
-        F.element_at("picked", -1).alias("test_type"),
-        "new_chips",
-        (caught / F.sum("new_chips").over(chip_type)).alias("caught_share"),
-    )
+    caught = F.sum("new_chips").over(chip_type.orderBy("pick_no"))
+    picks = reduce(DataFrame.unionByName, steps, _remaining_picks(patterns, len(steps) + 1))
+    return picks.withColumn("caught_share", caught / F.sum("new_chips").over(chip_type))
 
 
-def _pick_next(uncaught: DataFrame) -> DataFrame:
-    """Extend each chip type's ``picked`` tests by the one that catches the most ``new_chips``."""
+def _next_pick(patterns: DataFrame) -> DataFrame:
     best = F.min_by("test_type", F.struct(-F.col("chips"), "test_type"))
     return (
-        uncaught.withColumn("test_type", F.explode("caught_by"))
-        .groupBy("chip_type", "picked", "test_type")
+        patterns.withColumn("test_type", F.explode("caught_by"))
+        .groupBy("chip_type", "test_type")
         .agg(F.sum("chips").alias("chips"))
-        .groupBy("chip_type", "picked")
-        .agg(best.alias("best"), F.max("chips").alias("new_chips"))
-        .select("chip_type", F.array_append("picked", F.col("best")).alias("picked"), "new_chips")
+        .groupBy("chip_type")
+        .agg(best.alias("test_type"), F.max("chips").alias("new_chips"))
     )
+
+
+def _remaining_picks(patterns: DataFrame, first_no: int) -> DataFrame:
+    def pick_all(group: pd.DataFrame) -> pd.DataFrame:
+        picks, uncaught = [], group.explode("caught_by")
+        while not uncaught.empty:
+            catches = uncaught.groupby("caught_by", sort=True).chips.sum()
+            best = catches.idxmax()
+            picks.append((group.chip_type.iloc[0], first_no + len(picks), best, catches[best]))
+            uncaught = uncaught.drop(uncaught.index[uncaught.caught_by == best])
+        return pd.DataFrame(picks)
+
+    schema = "chip_type string, pick_no int, test_type string, new_chips long"
+    return patterns.groupBy("chip_type").applyInPandas(pick_all, schema)

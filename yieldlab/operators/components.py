@@ -1,6 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.sources.scratch import materialize, materialize_lookup
@@ -9,9 +13,10 @@ from yieldlab.sources.scratch import materialize, materialize_lookup
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` in a table of undirected edges between integers.
 
-    In each step every node joins the first of itself and its neighbours in a new pseudo-random
-    order. That removes a steady share of the nodes, so the number of steps grows with the logarithm
-    of the graph, however long its chains are. No step gathers a component or a node's neighbours.
+    In each step the nodes get a new pseudo-random order, and each joins the first one that it can
+    reach within any one split of the edges. That removes a steady share of the nodes, so the steps
+    grow with the logarithm of the graph, and are fewer still if related edges share a partition.
+    No step gathers a component or a node's neighbours.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = [_merge_neighbours(edges, seed=0)]
@@ -26,13 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
+    def first_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (frames := list(batches)):
+            return
+        links = pd.concat(frames)
+        ranks, first_seen, ends = np.unique(
+            links[["rank_a", "rank_b"]].to_numpy().ravel(), return_index=True, return_inverse=True
+        )
+        nodes, leader = links[["a", "b"]].to_numpy().ravel()[first_seen], np.arange(len(ranks))
+        while ((a := leader[ends[0::2]]) != (b := leader[ends[1::2]])).any():
+            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+            while (leader[leader] != leader).any():
+                leader = leader[leader]
+        yield pd.DataFrame({"node": nodes, "choice": nodes[leader], "rank": ranks[leader]})
+
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    choices = ranked.mapInPandas(first_reachable, "node long, choice long, rank long")
     return materialize_lookup(
-        ends.groupBy("node").agg(F.min_by("choice", rank("choice")).alias("component"))
+        choices.groupBy("node").agg(F.min_by("choice", "rank").alias("component"))
     )
 
 

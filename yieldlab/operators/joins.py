@@ -1,4 +1,4 @@
-"""Joins with the two properties the reports rely on: null keys match, lookups cannot multiply."""
+"""Joins and set differences that are safe with null, repeated and hot keys."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
-from yieldlab.sources.scratch import MAX_BROADCAST_BYTES
+from yieldlab.sources.scratch import MAX_BROADCAST_BYTES, materialize_lookup
 
 
 def join_groups(
@@ -21,6 +21,24 @@ def join_groups(
     return left.join(right.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without those whose ``keys`` are certainly not in ``wanted``.
+
+    Keys are compared by an 8-byte hash, which keeps the wanted side small. A collision lets an
+    extra row through, so this is a way to save work before an exact step and no more.
+    """
+    key = F.xxhash64(*keys)
+    hashes = materialize_lookup(wanted.select(key.alias("_wanted")).distinct())
+    return rows.join(hashes, key == F.col("_wanted"), "semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``others`` lacks, in one shuffle before which copies are folded."""
+    both = rows.withColumn("_known", F.lit(False)).union(others.select(*rows.columns, F.lit(True)))
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
+    return distinct.where(~F.col("_known")).drop("_known")
+
+
 def checked_lookup(lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Refuse a lookup that has a key twice, and mark it for broadcast if it is small.
 

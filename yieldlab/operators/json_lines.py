@@ -15,14 +15,6 @@ from yieldlab.schema import extended
 LINE = "line_text"
 _MISFIT = "_misfit"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
-
-def is_json_object(line: Column) -> Column:
-    """Whether a line is one complete JSON object and nothing else."""
-    # Inside an array the parser has to read on past the object, and so meets any trailing text.
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return line.rlike(r"^\s*\{") & F.array_size(elements).eqNullSafe(2)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -35,10 +27,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     record = F.from_json(line, extended(schema, **{_MISFIT: StringType()}), _STRICT)
     fits = F.col("_record")[_MISFIT].isNull()
     # A line that fits and ends at its only closing brace needs no second look.
-    is_object = (fits & (F.instr(line, "}") == F.length(line))) | is_json_object(line)
+    ends_cleanly = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
+    is_object = (fits & ends_cleanly) | _sole_object(line, "struct<>").isNotNull()
     parsed = (
         lines.where(line.rlike(r"(?U)\S"))
-        .withColumn("_record", once(record))
+        .withColumn("_record", record)
         .withColumn("_is_object", once(is_object))
     )
     readable = F.col("_is_object")
@@ -49,22 +42,47 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def top_level_fields(json_object: Column) -> Column:
-    """The ``name`` and ``json_type`` of an object's fields in order, repeated names included."""
-    # Read as text, "true" and true look alike; a mark at the start of every string parts them.
-    marked = F.regexp_replace(json_object, _JSON_STRING, '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
+def with_layout(lines: DataFrame) -> DataFrame:
+    """Keep the lines that are JSON objects, and add a ``layout`` for ``layout_fields``.
+
+    Lines that differ only in their values mostly share a layout, so it is a key to group by.
+    """
+    # Read as text, "true" and true look alike. With a space after every quote, each string starts
+    # with a space, and what is valid JSON stays the same.
+    spaced = F.replace(F.col(LINE), F.lit('"'), F.lit('" '))
+    fields = F.col("_fields")
+    starts = F.transform(F.map_values(fields), lambda value: F.left(value, F.lit(1)))
+    return (
+        lines.withColumn("_fields", once(_sole_object(spaced, "map<string, string>")))
+        .where(fields.isNotNull())
+        .withColumn("layout", F.struct(F.map_keys(fields).alias("names"), starts.alias("starts")))
+        .drop("_fields")
+    )
 
-    def describe(entry: Column) -> Column:
-        start = F.left(entry["value"], F.lit(1))
+
+def layout_fields(layout: Column) -> Column:
+    """The ``field_name`` and ``json_type`` of each top-level field; a repeated name's last counts."""
+    names = layout["names"]
+
+    def describe(name: Column, index: Column) -> Column:
+        start = layout["starts"][index]
         json_type = (
-            F.when(start == "s", "string")
+            F.when(start == " ", "string")
             .when(start.isNull(), "null")
             .when(start.isin("t", "f"), "boolean")
             .when(start == "{", "object")
             .when(start == "[", "array")
             .otherwise("number")
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), json_type.alias("json_type"))
+        unspaced = F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"'))
+        is_last = F.array_position(F.reverse(names), name) == F.size(names) - index
+        return F.when(is_last, F.struct(unspaced.alias("field_name"), json_type.alias("json_type")))
+
+    return F.array_compact(F.transform(names, describe))
 
-    return F.transform(entries, describe)
+
+def _sole_object(line: Column, kind: str) -> Column:
+    """The line read as ``kind`` if it is one complete JSON object and nothing else, or else null."""
+    # Inside an array the parser has to read on past the object, and so meets any trailing text.
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), f"array<{kind}>", _STRICT)
+    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]

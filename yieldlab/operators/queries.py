@@ -62,7 +62,7 @@ def rejected_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that a load of all raw tests reports."""
     data = Dataset(spark, data_dir)
-    return validation.audit(data.raw_tests(), data.rules)
+    return validation.audit(validation.tally(data.raw_tests(), data.rules))
 
 
 def family_of_each_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlab.functions.times import interval, time_slot
+from yieldlab.operators.joins import narrowed
+from yieldlab.operators.selection import failed
 
 _RUN_SLOT = timedelta(hours=1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -25,7 +27,9 @@ def failure_runs(tests: DataFrame, series: Sequence[str]) -> DataFrame:
     after it. That time also identifies the run; it is null for a run that is still open.
     """
     time, passed = F.col("event_ts"), F.col("passed")
-    attempts = tests.groupBy(*series, time).agg(F.bool_and(passed).alias("passed"))
+    # Most series never fail, and need not go through the three shuffles below.
+    troubled = narrowed(tests, failed(tests), series)
+    attempts = troubled.groupBy(*series, time).agg(F.bool_and(passed).alias("passed"))
 
     slot = Window.partitionBy(*series, "slot")
     backwards = slot.orderBy(time.desc()).rowsBetween(*_UP_TO_HERE)

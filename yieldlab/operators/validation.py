@@ -79,18 +79,22 @@ def rejected_rows(raw: DataFrame, rules: Rules, distinct: bool = True) -> DataFr
     return rejects.distinct() if distinct else rejects
 
 
-def audit(raw: DataFrame, rules: Rules, *keys: str) -> DataFrame:
-    """Count raw, valid, rejected and distinct rejected rows per ``keys``, in one scan.
+def tally(raw: DataFrame, rules: Rules, *keys: str) -> DataFrame:
+    """Per ``keys``, the ``count`` of each distinct ``reject``, and of all valid rows under null.
 
-    All valid rows of a group fold into one counter before the shuffle, so only rejects travel.
+    The valid rows fold into one counter before the shuffle, so only rejects travel.
     """
     reject = F.when(~is_valid(rules), F.struct(*RAW_COLUMNS)).alias("reject")
-    copies = raw.groupBy(*keys, reject).count()
+    return raw.groupBy(*keys, reject).count()
+
+
+def audit(tallied: DataFrame, *keys: str) -> DataFrame:
+    """The raw, valid, rejected and distinct rejected rows in a ``tally``."""
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    return copies.groupBy(*keys).agg(
+    return tallied.groupBy(*keys).agg(
         rows_where(F.lit(True)).alias("raw"),
         rows_where(F.isnull("reject")).alias("valid"),
         rows_where(F.isnotnull("reject")).alias("rejected"),

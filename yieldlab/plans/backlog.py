@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
-from yieldlab.operators.enrichment import enrich
+from yieldlab.operators.enrichment import enrich, with_event_time
+from yieldlab.operators.joins import not_among
 from yieldlab.operators.validation import is_valid
 from yieldlab.plans.curation import Loader
 from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
@@ -50,8 +51,8 @@ def replay_dead_letters(letters: DataFrame, loader: Loader, approved_fabs: Itera
     records = letters.select(*RAW_COLUMNS).distinct().withColumn("original", F.struct("*"))
     checked = repair(records, approved_fabs).withColumn("valid", is_valid(loader.rules))
     with cached(checked):
-        recovered = enrich(checked.where("valid").select(*RAW_COLUMNS), loader.families)
-        stored = curated.read().where(curated.partitions_of(recovered))
-        new = recovered.select(*RAW_COLUMNS).subtract(stored.select(*RAW_COLUMNS).distinct())
+        recovered = checked.where("valid").select(*RAW_COLUMNS)
+        stored = curated.read().where(curated.partitions_of(with_event_time(recovered)))
+        new = not_among(recovered, stored)
         curated.append(enrich(new, loader.families).select(*CURATED_COLUMNS))
         loader.dead_letters.append_missing(checked.where("NOT valid").select("original.*"))

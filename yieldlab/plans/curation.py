@@ -1,14 +1,15 @@
 """Curation: valid raw tests become enriched Parquet, and all others become dead letters."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.operators.enrichment import enrich
-from yieldlab.operators.validation import Rules, audit, rejected_rows, valid_rows
-from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
+from yieldlab.operators.validation import Rules, audit, tally, valid_rows
+from yieldlab.schema import CURATED_COLUMNS
 from yieldlab.session import cached
 from yieldlab.sources.dead_letters import DeadLetters
 from yieldlab.sources.landing import LandingZone
@@ -27,17 +28,16 @@ class LoadCounts:
     rejected_distinct: int
 
 
-def curate(raw: DataFrame, rules: Rules, families: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into curated tests, repeats kept, and distinct rejects."""
-    tests = enrich(valid_rows(raw, rules), families).select(*CURATED_COLUMNS)
-    return tests, rejected_rows(raw, rules)
+def curate(raw: DataFrame, rules: Rules, families: DataFrame) -> DataFrame:
+    """The valid raw rows, repeats kept, with their family, time and date."""
+    return enrich(valid_rows(raw, rules), families).select(*CURATED_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Loader:
     """Writes raw rows to the curated table and the dead letters, for batch and streaming jobs.
 
-    Both methods read ``raw`` more than once, so rows parsed from JSON should be cached first.
+    The input is read once for each output, which costs less than holding all of it in a cache.
     """
 
     curated: PartitionedTable
@@ -55,10 +55,9 @@ class Loader:
         return cls(*outputs, rules, families)
 
     def reload(self, raw: DataFrame) -> LoadCounts:
-        """Append the rejects, then replace the whole curated table."""
-        tests, rejects = curate(raw, self.rules, self.families)
-        counts = self._count(raw)
-        self.dead_letters.append(rejects)
+        """Append the distinct rejects, then replace the whole curated table."""
+        tests = curate(raw, self.rules, self.families)
+        counts = self._quarantine(raw, self.dead_letters.append)
         self.curated.overwrite(tests)
         return counts
 
@@ -68,23 +67,23 @@ class Loader:
         Curated rows carry the id, so a repeat can tell what a stopped attempt had already stored
         and writes only the rest.
         """
-        tests, rejects = curate(raw, self.rules, self.families)
-        tests = tests.withColumn("load_id", F.lit(load_id))
-        counts = self._count(raw)
+        tests = curate(raw, self.rules, self.families).withColumn("load_id", F.lit(load_id))
         is_first_attempt = (self.curated.folder / "_loads" / load_id).touch()
         if is_first_attempt:
-            self.dead_letters.append(rejects)
-            self.curated.append(tests)
+            counts = self._quarantine(raw, self.dead_letters.append)
         else:
-            self.dead_letters.append_missing(rejects)
+            counts = self._quarantine(raw, self.dead_letters.append_missing)
             self.curated.recover()
             stored = self.curated.read().where(self.curated.partitions_of(tests))
-            stored = stored.where(F.col("load_id") == load_id).select(*tests.columns)
-            self.curated.append(tests.exceptAll(stored))
+            tests = tests.exceptAll(stored.where(F.col("load_id") == load_id).select(tests.columns))
+        self.curated.append(tests)
         return counts
 
-    def _count(self, raw: DataFrame) -> LoadCounts:
-        counts = LoadCounts(**audit(raw, self.rules).first().asDict())
+    def _quarantine(self, raw: DataFrame, store: Callable[[DataFrame], None]) -> LoadCounts:
+        """Store the distinct rejects and count all rows, in one scan."""
+        with cached(tally(raw, self.rules)) as tallied:
+            counts = LoadCounts(**audit(tallied).first().asDict())
+            store(tallied.where(F.isnotnull("reject")).select("reject.*"))
         log.info("Loading into %s: %s", self.curated.path, counts)
         return counts
 
@@ -92,8 +91,7 @@ class Loader:
 def reload_all(landing: LandingZone, loader: Loader) -> LoadCounts:
     """Curate every raw file. An empty landing zone fails before it could empty the table."""
     landing.require_files()
-    with cached(landing.read().select(*RAW_COLUMNS)) as raw:
-        return loader.reload(raw)
+    return loader.reload(landing.read())
 
 
 def curate_files(

@@ -23,8 +23,7 @@ def scratch_loader(data: Dataset) -> Loader:
 def curated_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tests as curation would store them."""
     data = Dataset(spark, data_dir)
-    tests, _ = curate(data.raw_tests(), data.rules, data.families())
-    return tests
+    return curate(data.raw_tests(), data.rules, data.families())
 
 
 def curate_raw_tests(spark: SparkSession, data_dir: str) -> DataFrame:

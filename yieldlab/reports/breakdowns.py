@@ -20,22 +20,19 @@ def yield_dashboard_cube(tests: DataFrame) -> DataFrame:
     through the same cells as many others, so chips are counted per set of cells, and only those
     sets are rolled up.
     """
-    cell = F.struct("fab", "family", "test_type", week_start().alias("week_start"))
-    counts = ("total_tests", "passes", "failures")
-    visits = tests.groupBy("chip_id", cell.alias("cell")).agg(
+    tests = tests.withColumn("week_start", week_start())
+    totals = tests.groupBy(*_CUBE).agg(
         row_count().alias("total_tests"),
         pass_count().alias("passes"),
         failure_count().alias("failures"),
     )
+    totals = totals.withColumn("cells", F.array(F.struct(*_CUBE))).drop(*_CUBE)
     routes = (
-        visits.groupBy("chip_id")
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        tests.groupBy("chip_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*_CUBE))).alias("cells"))
         .groupBy("cells")
         .agg(row_count().alias("chips"))
     )
-    totals = visits.groupBy(F.array("cell").alias("cells")).agg(
-        *(F.sum(count).alias(count) for count in counts)
-    )
 
     def rolled_up(cell: Column) -> Column:
         bits = dict(zip(_CUBE, (8, 4, 2, 1)))

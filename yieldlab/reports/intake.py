@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from yieldlab.functions.metrics import row_count, wide
 from yieldlab.functions.times import landing_date
 from yieldlab.operators.enrichment import with_event_time
-from yieldlab.operators.json_lines import LINE, is_json_object, top_level_fields
+from yieldlab.operators.joins import narrowed
+from yieldlab.operators.json_lines import layout_fields, with_layout
 from yieldlab.operators.selection import having
-from yieldlab.operators.validation import Rules, audit, breaks, is_valid, one_of
+from yieldlab.operators.validation import Rules, audit, breaks, is_valid, one_of, tally
 from yieldlab.schema import EVENT_COLUMNS
 from yieldlab.sources.landing import folder_date
 
@@ -34,24 +35,18 @@ def landing_schema_drift(lines: DataFrame) -> DataFrame:
 
     The fixed schema silently drops a new or renamed field and nulls a retyped one.
     """
-    line = F.col(LINE)
     layouts = (
-        lines.where(is_json_object(line))
-        .groupBy(top_level_fields(line).alias("fields"))
+        with_layout(lines)
+        .groupBy("layout")
         .agg(
             row_count().alias("line_count"),
             F.min(landing_date()).alias("first_landing_date"),
             F.max(landing_date()).alias("last_landing_date"),
         )
     )
-
-    def is_last_of_its_name(field: Column, index: Column) -> Column:
-        names = F.col("fields.name")
-        return F.array_position(F.reverse(names), field["name"]) == F.size(names) - index
-
     return (
-        layouts.select("*", F.inline(F.filter("fields", is_last_of_its_name)))
-        .groupBy(F.col("name").alias("field_name"), "json_type")
+        layouts.select("*", F.inline(layout_fields(F.col("layout"))))
+        .groupBy("field_name", "json_type")
         .agg(
             F.sum("line_count").alias("line_count"),
             F.min("first_landing_date").alias("first_landing_date"),
@@ -63,7 +58,8 @@ def landing_schema_drift(lines: DataFrame) -> DataFrame:
 
 def load_audit_counts(raw: DataFrame, rules: Rules) -> DataFrame:
     """Raw, valid and rejected rows per landing date, and their totals under a null date."""
-    daily = audit(raw.withColumn("landing_date", landing_date()), rules, "landing_date")
+    dated = raw.withColumn("landing_date", landing_date())
+    daily = audit(tally(dated, rules, "landing_date"), "landing_date")
     totals = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in daily.columns[1:]]
     return daily.unionByName(daily.agg(*totals), allowMissingColumns=True)
 
@@ -151,8 +147,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def event_id_conflicts(raw: DataFrame) -> DataFrame:
     """Event ids delivered more than once, and the fields in which their deliveries disagree."""
     fields = sorted(set(EVENT_COLUMNS) - {"event_id"})
+    deliveries = having(raw, "event_id").withColumn("id_hash", F.xxhash64("event_id"))
+    # Few ids repeat, and hashes find them without shuffling every whole row twice.
+    repeated = deliveries.groupBy("id_hash").count().where(F.col("count") > 1)
     versions = (
-        having(raw, "event_id")
+        narrowed(deliveries, repeated, ["id_hash"])
         .groupBy("event_id", *fields)
         .agg(
             row_count().alias("deliveries"),
@@ -185,7 +184,8 @@ def journal_reconciliation(journal: DataFrame, raw: DataFrame, rules: Rules) ->
     """
     outcome = ("event_id", "measurement", "passed")
     recorded = journal.select(*outcome, "tested_at", F.lit(True).alias("recorded"))
-    delivered = raw.select(*outcome, is_valid(rules).alias("valid"))
+    audited = narrowed(raw, journal, ["event_id"])
+    delivered = audited.select(*outcome, is_valid(rules).alias("valid"))
     outcomes = (
         having(recorded.unionByName(delivered, allowMissingColumns=True), "event_id")
         .groupBy(*outcome)

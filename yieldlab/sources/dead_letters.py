@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from yieldlab.operators.joins import not_among
 from yieldlab.operators.json_lines import LINE, parse_lines
 from yieldlab.schema import RAW_COLUMNS, RAW_SCHEMA, extended
+from yieldlab.session import cached
 from yieldlab.sources.files import Location, no_rows
 
 
@@ -30,11 +32,11 @@ class DeadLetters:
         return parse_lines(lines, RAW_SCHEMA).drop("unread_text")
 
     def append(self, rejects: DataFrame) -> None:
-        """Add each distinct reject. Without any, not even the folder is created."""
+        """Add rejects. Without any, not even the folder is created."""
         if not rejects.isEmpty():
-            rejects.select(*RAW_COLUMNS).distinct().write.json(self.path, mode="append")
+            rejects.select(*RAW_COLUMNS).write.json(self.path, mode="append")
 
     def append_missing(self, rejects: DataFrame) -> None:
-        """Add the rejects that are not stored yet, which makes a repeated step harmless."""
-        stored = self.read().select(*RAW_COLUMNS).distinct()
-        self.append(rejects.select(*RAW_COLUMNS).distinct().subtract(stored))
+        """Add the distinct rejects that are not stored yet, which makes a repeated step harmless."""
+        with cached(not_among(rejects.select(*RAW_COLUMNS), self.read())) as missing:
+            self.append(missing)

@@ -4,6 +4,9 @@ A written table cuts lineage, survives the loss of any executor, and has a known
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -17,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The most that is sent to every executor; anything larger is joined through a shuffle.
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may go without one."""
@@ -35,8 +40,21 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the application or the scope."""
+    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block after it, for jobs that never end."""
+    parent = Location(spark, _session_folder(spark, shared_folder(spark)))
+    with parent.new_folder_until_done() as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

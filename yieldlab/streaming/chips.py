@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldlab.functions.metrics import failure_count, row_count
 from yieldlab.functions.times import time_slot
-from yieldlab.operators.joins import join_groups
+from yieldlab.operators.joins import narrowed
 from yieldlab.operators.selection import failed, having, latest
 from yieldlab.operators.sequences import with_session_start
 from yieldlab.session import cached
@@ -75,7 +75,7 @@ class RepeatFailureAlerts:
                 .select(*_ALERT_KEYS, F.array("event_ts").alias("first_times"))
             )
             before = self._log.read().where(F.col("batch") < batch_no)
-            known = latest(join_groups(before, totals, _ALERT_KEYS, "semi"), _ALERT_KEYS, ["batch"])
+            known = latest(narrowed(before, failures, _ALERT_KEYS), _ALERT_KEYS, ["batch"])
             times = F.sort_array(F.flatten(F.collect_list("first_times")))
             merged = (
                 known.unionByName(totals, allowMissingColumns=True)
@@ -132,7 +132,7 @@ class ChipSessions:
         )
         with cached(slots):
             before = self._log.read().where(F.col("batch") < batch_no)
-            known = self._current(before.join(slots, list(_SESSION_KEYS), "semi"))
+            known = self._current(narrowed(before, slots, _SESSION_KEYS))
             spans = known.unionByName(slots, allowMissingColumns=True)
             changed = (
                 with_session_start(spans, _SESSION_KEYS, self.gap)

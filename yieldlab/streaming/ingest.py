@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType
 
+from yieldlab.operators.joins import narrowed, not_among
 from yieldlab.plans.curation import Loader
-from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, RAW_COLUMNS
-from yieldlab.session import cached
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, RAW_COLUMNS, extended
+from yieldlab.sources.partitioned import PartitionedTable
 from yieldlab.streaming.runner import Runner
 
 
@@ -19,32 +19,33 @@ def start_curation(raw: DataFrame, loader: Loader, runner: Runner) -> StreamingQ
     stream_id = uuid5(NAMESPACE_URL, runner.checkpoint).hex[:12]
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            loader.add(batch, f"stream-{stream_id}-{batch_no}")
+        loader.add(batch, f"stream-{stream_id}-{batch_no}")
 
     return runner.start(raw.select(*RAW_COLUMNS), load)
 
 
 @dataclass(frozen=True)
 class DistinctTests:
-    """Each distinct test of a stream, stored once however far apart its copies arrive."""
+    """Each distinct test of a stream, stored once however far apart its copies arrive.
+
+    Without a watermark, ``dropDuplicates`` would keep a second copy of all history as state. Here
+    the output is the state: copies share their date, so a batch looks only at its own dates.
+    """
 
     spark: SparkSession
     path: str
 
     def start(self, tests: DataFrame, runner: Runner) -> StreamingQuery:
-        # dropDuplicates would shuffle every copy to one task, whereas an aggregation folds copies
-        # where they are read. In a stream the current time is that of the batch, also on a replay.
-        seen = (
-            tests.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*EVENT_COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        return runner.start(seen.where("is_new"), self._log.write, large_state=True)
+        return runner.start(tests.select(*self._table.schema.names), self._add)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("batch")
+        return self._table.read().select(*EVENT_COLUMNS)
 
     @property
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, EVENT_SCHEMA.toDDL())
+    def _table(self) -> PartitionedTable:
+        schema = extended(EVENT_SCHEMA, event_date=DateType())
+        return PartitionedTable(self.spark, self.path, schema, ("event_date",))
+
+    def _add(self, tests: DataFrame, _: int) -> None:
+        same_dates = self._table.read().where(self._table.partitions_of(tests))
+        self._table.append(not_among(tests, narrowed(same_dates, tests, ["event_id"])))

@@ -28,10 +28,12 @@ def table_feed(history: DataFrame, arrival_date: Column) -> Feed:
     """Deliver a table as Parquet files."""
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
+    # Small row groups let several tasks read one delivered file.
+    options = {"parquet.block.size": 4 * 1024 * 1024}
     return Feed(
         history,
         arrival_date,
-        deliver=lambda rows: rows.write.parquet(inbox, mode="append"),
+        deliver=lambda rows: rows.write.options(**options).parquet(inbox, mode="append"),
         stream=lambda: spark.readStream.schema(history.schema).parquet(inbox),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldlab.session import temporary_settings
+from yieldlab.sources.scratch import scratch_scope
 
 # For state that grows with the number of tests: kept on disk, and checkpointed as changes only.
 _STATE_ON_DISK = {
@@ -15,6 +16,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
 
@@ -32,9 +34,14 @@ class Runner:
         self, rows: DataFrame, sink: Callable[[DataFrame, int], None], large_state: bool = False
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``sink``, along with the batch number."""
+
+        def run_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                sink(batch, batch_no)
+
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": f"{self.every // timedelta(milliseconds=1)} milliseconds"}
-        writer = rows.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
         with temporary_settings(rows.sparkSession, _STATE_ON_DISK if large_state else {}):
             return writer.start(checkpointLocation=self.checkpoint)
