@@ -3,11 +3,13 @@
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 import duckdb
+import pandas as pd
 from pyspark.sql import SparkSession
 
-from yieldlab.crosscheck import duckdb_sql
+from yieldlab.crosscheck import duckdb_sql, shared_sql
 from yieldlab.sources.dataset import TABLES
 
 _SPARK_TYPES = {
@@ -26,6 +28,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
+def valid_tests(data_dir: str, finite: bool = False) -> pd.DataFrame:
+    """The valid tests with their times, as DuckDB finds them."""
+    with connect(data_dir) as connection:
+        tests = connection.sql(shared_sql("finite_tests" if finite else "valid_tests")).df()
+    return tests.astype({"passed": "boolean"})
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """The query gives the columns, types and rows of its DuckDB statement, and its order if any."""
     sql = duckdb_sql(query)
@@ -50,6 +60,16 @@ def assert_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def components_of(edges: Iterable[tuple]) -> list[set]:
+    """The connected sets of nodes, found the slow and obvious way."""
+    components = []
+    for edge in edges:
+        touched = [nodes for nodes in components if not nodes.isdisjoint(edge)]
+        components = [nodes for nodes in components if nodes.isdisjoint(edge)]
+        components.append(set(edge).union(*touched))
+    return components
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]

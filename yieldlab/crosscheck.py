@@ -18,8 +18,11 @@ def duckdb_sql(query: Callable) -> str | None:
     return _expanded(path) if path.exists() else None
 
 
-def _expanded(path: Path) -> str:
-    def include(match: re.Match) -> str:
-        return f"(\n{_expanded(_SHARED / f'{match[1]}.sql')})"
+def shared_sql(name: str) -> str:
+    """One of the shared definitions, such as ``valid_tests``."""
+    return _expanded(_SHARED / f"{name}.sql")
+
 
-    return re.sub(r"\{\{(\w+)\}\}", include, path.read_text(encoding="utf-8"))
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{shared_sql(match[1])})", text)

@@ -1,11 +1,15 @@
 """Yield arithmetic. Rounded figures are exact, so they do not depend on partitioning."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Below this size a measurement's millionths fit a 64-bit integer.
 _LARGEST_EXACT = 1e12
 
+_ENORMOUS = 2.0**600
+
 
 def row_count() -> Column:
     """Aggregate: all rows of the group."""
@@ -49,7 +53,10 @@ def rounded_mean(value: Column) -> Column:
 
 def rounded_stddev(value: Column) -> Column:
     """Aggregate: the sample standard deviation, half up to three decimals; null for one row."""
-    return F.round(F.stddev_samp(value), 3)
+    plain = F.stddev_samp(value)
+    # Where squares overflow, the enormous values are measured in a larger unit; the rest is nil.
+    in_units = F.when(F.abs(value) < 1e100, 0.0).otherwise(value / _ENORMOUS)
+    return F.round(F.when(plain < math.inf, plain).otherwise(F.stddev_samp(in_units) * _ENORMOUS), 3)
 
 
 def steady_mean(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Times and dates. All are UTC without a zone, whatever the session time zone is."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ def parse_time(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)([Z+-])", "$1:00$2")
     since_epoch = F.unix_micros(with_seconds.try_cast("timestamp"))
     shifted = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.when(text.rlike(_WITHOUT_OFFSET), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_WITH_OFFSET), shifted
-    )
+    is_utc = _has_usual_form(text) | text.rlike(_WITHOUT_OFFSET)
+    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(text.rlike(_WITH_OFFSET), shifted)
 
 
 def iso_seconds(time: Column) -> Column:
@@ -33,11 +32,11 @@ def iso_seconds(time: Column) -> Column:
 
 def folder_parts(time: Column) -> dict[str, Column]:
     """The zero-padded year, month and day that name the landing folder of a time."""
-    date = time.cast("date")
+    day = time.cast("date")
     return {
-        "year": F.format_string("%04d", F.year(date)),
-        "month": F.format_string("%02d", F.month(date)),
-        "day": F.format_string("%02d", F.day(date)),
+        "year": F.format_string("%04d", F.year(day)),
+        "month": F.format_string("%02d", F.month(day)),
+        "day": F.format_string("%02d", F.day(day)),
     }
 
 
@@ -46,6 +45,13 @@ def landing_date() -> Column:
     return F.make_date("year", "month", "day")
 
 
+def landed_since(first: date) -> Column:
+    """Whether a row landed on ``first`` or later, in a form that lets a scan skip older files."""
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    in_first_year = (month > first.month) | ((month == first.month) & (day >= first.day))
+    return (year > first.year) | ((year == first.year) & in_first_year)
+
+
 def landing_lag() -> Column:
     """Days from a test's own date to its landing; null if the test is undated."""
     return F.datediff(landing_date(), "event_date")
@@ -56,9 +62,9 @@ def is_late() -> Column:
     return F.coalesce(landing_lag() > 0, F.lit(False))
 
 
-def week_start(date: Column | str = "event_date") -> Column:
+def week_start(day: Column | str = "event_date") -> Column:
     """The Monday on or before a date."""
-    return F.trunc(date, "week")
+    return F.trunc(day, "week")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -75,3 +81,11 @@ def time_slot(time: Column, width: timedelta) -> Column:
 def interval(length: timedelta) -> Column:
     """A duration as an interval literal."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
+
+
+def _has_usual_form(text: Column) -> Column:
+    """Whether text is laid out as ``YYYY-MM-DDTHH:MM:SS``, which spares most rows the regex."""
+    raw = text.cast("binary")
+    separators = F.concat(*(F.substring(raw, position, 1) for position in (5, 8, 11, 14, 17)))
+    ends_in_digit = F.substring(raw, 19, 1).between(b"0", b"9")
+    return (F.octet_length(text) == 19) & (separators == b"--T::") & ends_in_digit

@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.functions.metrics import row_count
 from yieldlab.session import cached
 from yieldlab.sources.scratch import materialize_lookup
 
@@ -49,17 +48,20 @@ def step_traits(name: Column, steps: Column) -> Column:
 def fit_classifier(
     examples: DataFrame, penalty: float = 10.0, max_iterations: int = 30
 ) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit a ridge logistic regression of ``failed`` on the array ``traits``.
+    """Fit a ridge logistic regression of ``failed`` on the array ``traits``, weighted by ``count``.
 
     The returned function adds the chance of failure to rows with ``traits``, under a given name.
     Traits are hashed, so the model has a fixed size and takes values it has never seen.
     """
-    weighted = examples.groupBy("traits", F.col("failed").cast("double").alias("label")).agg(
-        row_count().cast("double").alias("weight")
+    weighted = examples.select(
+        "traits",
+        F.col("failed").cast("double").alias("label"),
+        F.col("count").cast("double").alias("weight"),
     )
     # Half an example of each outcome, a Jeffreys prior, keeps the fit defined on any input.
+    # It must not widen the type of the traits, or they would hash differently when scored.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(0.5)
+        F.array().cast(examples.schema["traits"].dataType), F.col("id").cast("double"), F.lit(0.5)
     )
     hashing = HashingTF(numFeatures=2**15, binary=True, inputCol="traits", outputCol="features")
     with cached(hashing.transform(weighted.union(prior)).drop("traits")) as training:

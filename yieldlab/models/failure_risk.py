@@ -11,7 +11,7 @@ from yieldlab.models.classifier import fit_classifier, step_traits, trait, with_
 from yieldlab.operators.selection import having, measured
 from yieldlab.sources.scratch import materialize, materialize_lookup
 
-_TEST_INPUTS = ("fab", "chip_type", "test_type", "operator_id", "measurement")
+_SETTING = ("fab", "chip_type", "test_type", "operator_id")
 
 
 def predict_missing_verdicts(tests: DataFrame, train_before: date) -> DataFrame:
@@ -20,7 +20,7 @@ def predict_missing_verdicts(tests: DataFrame, train_before: date) -> DataFrame:
     Later tests that do have a verdict are scored too, as a check on the model.
     """
     tests = measured(tests).select(
-        "event_id", *_TEST_INPUTS, "passed", landing_date().alias("landing_date")
+        "event_id", *_SETTING, "measurement", "passed", landing_date().alias("landing_date")
     )
     is_training = F.isnotnull("passed") & (F.col("landing_date") < train_before)
     setting = F.array(
@@ -30,12 +30,15 @@ def predict_missing_verdicts(tests: DataFrame, train_before: date) -> DataFrame:
         trait("chip type at fab", "fab", "chip_type"),
         trait("test at fab", "fab", "test_type"),
     )
-    reading = step_traits(trait("reading", "test_type"), F.col("tail_steps"))
-    described = with_tail_steps(tests, tests.where(is_training)).withColumn(
-        "traits", F.concat(setting, reading)
+    traits = F.concat(setting, step_traits(trait("reading", "test_type"), F.col("tail_steps")))
+    described = with_tail_steps(tests, tests.where(is_training))
+    examples = (
+        described.where(is_training)
+        .groupBy(*_SETTING, "tail_steps", (~F.col("passed")).alias("failed"))
+        .count()
     )
-    predict = fit_classifier(described.where(is_training).withColumn("failed", ~F.col("passed")))
-    scored = predict(described.where(~is_training), "fail_probability")
+    predict = fit_classifier(examples.withColumn("traits", traits))
+    scored = predict(described.where(~is_training).withColumn("traits", traits), "fail_probability")
     return scored.select(*tests.columns, "fail_probability")
 
 
@@ -80,7 +83,8 @@ def chip_failure_risk(
             F.sort_array(chip_traits).alias("traits"),
         )
     )
-    predict = fit_classifier(chips.where(is_training).withColumnRenamed("failed_later", "failed"))
+    examples = chips.where(is_training).groupBy("traits", F.col("failed_later").alias("failed"))
+    predict = fit_classifier(examples.count())
     return predict(chips.where(~is_training), "risk").drop("traits")
 
 

@@ -25,13 +25,13 @@ class BloomTable:
     path: str
 
     def build(self, rows: DataFrame, key: str) -> None:
-        """Store the summary of the values of ``key``, in about 2.3 bytes per distinct value."""
+        """Store the summary of ``key`` in a new folder, in about 2.3 bytes per distinct value."""
         distinct = rows.select(F.approx_count_distinct(key)).first()[0]
         blocks = distinct // _KEYS_PER_BLOCK + 1
         words = rows.groupBy(_block(key, blocks).alias("block")).agg(
             *(F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
         )
-        words.withColumn("blocks", F.lit(blocks).cast("long")).write.parquet(self.path, "overwrite")
+        words.withColumn("blocks", F.lit(blocks).cast("long")).write.parquet(self.path)
 
     def screen(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
         """Add ``flag``: true for every summarised key, and false for nearly all others."""

@@ -28,9 +28,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     fits = F.col("_record")[_MISFIT].isNull()
     # A line that fits and ends at its only closing brace needs no second look.
     ends_cleanly = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
-    is_object = (fits & ends_cleanly) | _sole_object(line, "struct<>").isNotNull()
+    is_object = (fits & ends_cleanly) | F.to_json(_boxed(line, "struct<>")).eqNullSafe("[{},{}]")
     parsed = (
-        lines.where(line.rlike(r"(?U)\S"))
+        lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
         .withColumn("_record", record)
         .withColumn("_is_object", once(is_object))
     )
@@ -50,13 +50,13 @@ def with_layout(lines: DataFrame) -> DataFrame:
     # Read as text, "true" and true look alike. With a space after every quote, each string starts
     # with a space, and what is valid JSON stays the same.
     spaced = F.replace(F.col(LINE), F.lit('"'), F.lit('" '))
-    fields = F.col("_fields")
+    fields = F.get("_boxed", 0)
     starts = F.transform(F.map_values(fields), lambda value: F.left(value, F.lit(1)))
     return (
-        lines.withColumn("_fields", once(_sole_object(spaced, "map<string, string>")))
-        .where(fields.isNotNull())
+        lines.withColumn("_boxed", once(_boxed(spaced, "map<string, string>")))
+        .where((F.size("_boxed") == 2) & fields.isNotNull())
         .withColumn("layout", F.struct(F.map_keys(fields).alias("names"), starts.alias("starts")))
-        .drop("_fields")
+        .drop("_boxed")
     )
 
 
@@ -81,8 +81,9 @@ def layout_fields(layout: Column) -> Column:
     return F.array_compact(F.transform(names, describe))
 
 
-def _sole_object(line: Column, kind: str) -> Column:
-    """The line read as ``kind`` if it is one complete JSON object and nothing else, or else null."""
-    # Inside an array the parser has to read on past the object, and so meets any trailing text.
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), f"array<{kind}>", _STRICT)
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+def _boxed(line: Column, kind: str) -> Column:
+    """An array of the line and an empty object, which has two objects only if the line is one.
+
+    Inside an array the parser has to read on past the line's object, and so meets trailing text.
+    """
+    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), f"array<{kind}>", _STRICT)

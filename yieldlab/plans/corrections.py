@@ -59,10 +59,11 @@ def update_families(
 ) -> DataFrame:
     """Store the edited lookup, re-enrich the curated table from it, and return it as stored.
 
-    ``lookup_path`` may be the location that ``families`` is read from.
+    ``lookup_path`` must be new, so the old lookup stays for an edit that has to be taken back.
     """
-    edited = checked_lookup(materialize(edit_families(families, changes)), "chip_type")
-    edited.write.parquet(lookup_path, mode="overwrite")
+    edited = edit_families(families, changes)
+    checked_lookup(edited, "chip_type")
+    edited.write.parquet(lookup_path)
     stored = curated.spark.read.schema(FAMILY_SCHEMA).parquet(lookup_path)
     reenrich(curated, stored)
     return stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldlab.operators.enrichment import enrich
 from yieldlab.operators.validation import Rules, audit, tally, valid_rows
-from yieldlab.schema import CURATED_COLUMNS
+from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
 from yieldlab.session import cached
 from yieldlab.sources.dead_letters import DeadLetters
 from yieldlab.sources.landing import LandingZone
@@ -37,7 +37,7 @@ def curate(raw: DataFrame, rules: Rules, families: DataFrame) -> DataFrame:
 class Loader:
     """Writes raw rows to the curated table and the dead letters, for batch and streaming jobs.
 
-    The input is read once for each output, which costs less than holding all of it in a cache.
+    Parsing JSON is the dearest step of a load, so the parsed rows are cached for both outputs.
     """
 
     curated: PartitionedTable
@@ -56,9 +56,10 @@ class Loader:
 
     def reload(self, raw: DataFrame) -> LoadCounts:
         """Append the distinct rejects, then replace the whole curated table."""
-        tests = curate(raw, self.rules, self.families)
-        counts = self._quarantine(raw, self.dead_letters.append)
-        self.curated.overwrite(tests)
+        with cached(raw.select(*RAW_COLUMNS)) as rows:
+            tests = curate(rows, self.rules, self.families)
+            counts = self._quarantine(rows, self.dead_letters.append)
+            self.curated.overwrite(tests)
         return counts
 
     def add(self, raw: DataFrame, load_id: str) -> LoadCounts:
@@ -67,18 +68,22 @@ class Loader:
         Curated rows carry the id, so a repeat can tell what a stopped attempt had already stored
         and writes only the rest.
         """
-        tests = curate(raw, self.rules, self.families).withColumn("load_id", F.lit(load_id))
-        is_first_attempt = (self.curated.folder / "_loads" / load_id).touch()
-        if is_first_attempt:
-            counts = self._quarantine(raw, self.dead_letters.append)
-        else:
-            counts = self._quarantine(raw, self.dead_letters.append_missing)
-            self.curated.recover()
-            stored = self.curated.read().where(self.curated.partitions_of(tests))
-            tests = tests.exceptAll(stored.where(F.col("load_id") == load_id).select(tests.columns))
-        self.curated.append(tests)
+        with cached(raw):
+            tests = curate(raw, self.rules, self.families).withColumn("load_id", F.lit(load_id))
+            is_first_attempt = (self.curated.folder / "_loads" / load_id).touch()
+            if is_first_attempt:
+                counts = self._quarantine(raw, self.dead_letters.append)
+            else:
+                counts = self._quarantine(raw, self.dead_letters.append_missing)
+                tests = tests.exceptAll(self._stored_by(load_id, tests))
+            self.curated.append(tests)
         return counts
 
+    def _stored_by(self, load_id: str, tests: DataFrame) -> DataFrame:
+        self.curated.recover()
+        stored = self.curated.read().where(self.curated.partitions_of(tests))
+        return stored.where(F.col("load_id") == load_id).select(tests.columns)
+
     def _quarantine(self, raw: DataFrame, store: Callable[[DataFrame], None]) -> LoadCounts:
         """Store the distinct rejects and count all rows, in one scan."""
         with cached(tally(raw, self.rules)) as tallied:

@@ -17,13 +17,16 @@ _MERGE_TASKS = 256
 
 
 def store_chip_sketches(tests: DataFrame, path: str) -> DataFrame:
-    """Store a HyperLogLog sketch of the chips of each fab and day, and return the stored rows."""
+    """Add a HyperLogLog sketch of the chips of each fab and day, and return all stored sketches.
+
+    Sketches merge, so late tests of a day can simply be added by another call.
+    """
     sketches = (
         having(tests, "event_date")
         .groupBy("fab", "event_date")
         .agg(row_count().alias("tests"), F.hll_sketch_agg("chip_id", _HLL_BITS).alias("chips"))
     )
-    sketches.write.parquet(path, mode="overwrite")
+    sketches.write.parquet(path, mode="append")
     return tests.sparkSession.read.schema(sketches.schema).parquet(path)
 
 

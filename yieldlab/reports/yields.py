@@ -1,7 +1,8 @@
 """The standing yield reports. Each takes curated tests and is a single aggregation.
 
 Yield is the share of tests that pass. A test without a verdict counts in the total, so it lowers
-the yield without being a failure.
+the yield without being a failure. ``yieldlab.plans.reporting.run_report`` runs any of them on a
+stored table, given its name.
 """
 
 from pyspark.sql import DataFrame

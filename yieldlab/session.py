@@ -42,7 +42,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors inside the block; lost blocks are recomputed."""
+    """Keep ``rows`` on the executors inside the block; lost blocks are recomputed.
+
+    Rows that the caller has cached already stay cached afterwards.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldlab.functions.quoting import identifier, literal
 from yieldlab.session import temporary_settings
 from yieldlab.sources.files import Location
 from yieldlab.sources.partitioned import PartitionedTable, parallel_write
@@ -14,8 +15,8 @@ _WITHOUT_FILE_STATISTICS = {"spark.sql.hive.gatherFastStats": False}
 
 def create_database(spark: SparkSession, name: str, path: str | None = None) -> None:
     """Create a database unless it exists, in the warehouse folder or at ``path``."""
-    location = f"LOCATION {_text_literal(path)}" if path else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {location}")
+    location = f"LOCATION {literal(path)}" if path else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {location}")
 
 
 def register(table: PartitionedTable, name: str) -> DataFrame:
@@ -29,12 +30,12 @@ def register(table: PartitionedTable, name: str) -> DataFrame:
         _require_location(spark, name, table.path)
     else:
         spark.sql(
-            f"CREATE TABLE {_identifier(name)} ({table.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(_identifier, table.partition_by))}) "
-            f"LOCATION {_text_literal(table.path)}"
+            f"CREATE TABLE {identifier(name)} ({table.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))}) "
+            f"LOCATION {literal(table.path)}"
         )
     with temporary_settings(spark, _WITHOUT_FILE_STATISTICS):
-        spark.sql(f"REPAIR TABLE {_identifier(name)} SYNC PARTITIONS")
+        spark.sql(f"REPAIR TABLE {identifier(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -65,15 +66,7 @@ def save_table(
 
 
 def _require_location(spark: SparkSession, name: str, path: str) -> None:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(name)}")
     registered = details.where("col_name = 'Location'").first()["data_type"]
     if Location(spark, registered).uri() != Location(spark, path).uri():
         raise FileExistsError(f"Table {name} is already registered at {registered}")
-
-
-def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,20 +4,23 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldlab.operators.joins import join_groups
+from yieldlab.functions.quoting import identifier, literal
+from yieldlab.operators.joins import join_groups, not_among
 from yieldlab.schema import GOLD_SCHEMA, STORED_SCHEMA
 from yieldlab.session import cached, temporary_settings
-from yieldlab.sources.files import Location, no_rows
+from yieldlab.sources.files import Location
 
 # Spark's readers skip names that start with an underscore.
 _REWRITES = "_rewrites"
 
+_STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
+
 # Decides how rows are divided among tasks and files.
 Layout = Callable[[DataFrame], DataFrameWriter]
 
@@ -90,7 +93,8 @@ class PartitionedTable:
             rows.write.parquet((rewrite / "rows").path)
             saved = (rewrite / "rows").read_parquet(rows.schema)
             if scope is not None:
-                self._folders_left_empty(saved, scope).write.parquet((rewrite / "emptied").path)
+                in_scope = self.read().where(scope).select(*self.partition_by)
+                not_among(in_scope, saved).write.parquet((rewrite / "emptied").path)
             with (rewrite / "publishing").new_marker_until_done():
                 self._publish(rewrite, saved, layout)
 
@@ -108,19 +112,26 @@ class PartitionedTable:
             if (rewrite / "publishing").exists() and not (rewrite / "recovered").exists()
         ]
 
-    def _folders_left_empty(self, rows: DataFrame, scope: Column) -> DataFrame:
-        stored = self.read_with_positions().where(scope)
-        files = stored.select(*self.partition_by, "file_uri").distinct()
-        refilled = rows.select(*self.partition_by).distinct()
-        folder = F.regexp_replace("file_uri", "/[^/]*$", "").alias("folder")
-        return join_groups(files, refilled, self.partition_by, "anti").select(folder).distinct()
-
     def _publish(self, rewrite: Location, rows: DataFrame, layout: Layout | None = None) -> None:
         self._save(rows, "overwrite", "dynamic", layout)
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        emptied = (rewrite / "emptied").read_parquet(StructType().add("folder", "string"))
-        for (folder,) in emptied.collect():
-            nothing.write.mode("overwrite").parquet(unquote(folder), compression="snappy")
+        partition_schema = StructType([self.schema[column] for column in self.partition_by])
+        if emptied := (rewrite / "emptied").read_parquet(partition_schema).collect():
+            self._overwrite_with_nothing(emptied)
+
+    def _overwrite_with_nothing(self, partitions: list[Row]) -> None:
+        """A dynamic overwrite passes over partitions without new rows, so each is named here."""
+        view = f"table_{uuid4().hex}"
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
+        with self.folder.quick_listing(), temporary_settings(self.spark, _STATIC_OVERWRITE):
+            table = self.spark.read.schema(self.schema).parquet(self.path)
+            if table.isEmpty():
+                return
+            table.createTempView(view)
+            for partition in partitions:
+                values = partition.asDict().items()
+                spec = ", ".join(f"{identifier(name)} = {literal(value)}" for name, value in values)
+                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} LIMIT 0")
+            self.spark.catalog.dropTempView(view)
 
     def _save(
         self, rows: DataFrame, mode: str, overwrite_mode: str, layout: Layout | None = None
