@@ -1,12 +1,15 @@
 """Comparing Spark results with DuckDB's, or with rows written out in a test."""
 
+import inspect
 import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
+from types import ModuleType
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import SparkSession
 
 from yieldlab.crosscheck import duckdb_sql, shared_sql
@@ -36,6 +39,16 @@ def valid_tests(data_dir: str, finite: bool = False) -> pd.DataFrame:
     return tests.astype({"passed": "boolean"})
 
 
+def stated_in_sql(*modules: ModuleType) -> list:
+    """The modules' queries that have a DuckDB statement, as test parameters."""
+    return [
+        pytest.param(query, id=name)
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and duckdb_sql(query)
+    ]
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """The query gives the columns, types and rows of its DuckDB statement, and its order if any."""
     sql = duckdb_sql(query)

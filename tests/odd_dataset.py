@@ -12,7 +12,7 @@ from tests.builders import FAMILIES, arrow_table, line
 from yieldlab.schema import EVENT_COLUMNS, STANDARD_TESTS
 from yieldlab.sources.dataset import TABLES
 
-FABS = ("Kelmuth_G3", "North", "South")
+FABS = ("Kelmuth_G3", "North", "Süd/a=b %41")
 DAYS = [datetime(2025, 12, day) for day in (21, 22, 28, 29)] + [
     datetime(2026, 1, day) for day in (11, 19, 24, 25)
 ]
@@ -21,7 +21,7 @@ ODD_VALUES = {
     "event_id": [None, "", "shared", "é\n"],
     "chip_id": [None, "", "k1-1", " K1-2 ", "K1-1\n", "KK1-1", "K1–1", "K1-٣"],
     "chip_type": [None, "", "k1", "K1 ", "\uffe6", "😀"],
-    "fab": [None, "", "north", " South", "Elsewhere"],
+    "fab": [None, "", "north", " North", "Elsewhere"],
     "test_type": [None, "", "Core_Vmin", "\uffe6", "😀"],
     "measurement": [None, 0.0, -0.001, -999.0, 0.0005, 1e-7, 123456.789, -math.inf],
     "passed": [None],
@@ -34,6 +34,7 @@ ODD_VALUES = {
         "04/12/2025 00:45",
         "2025-13-01T00:00:00",
         "2025-02-30T00:00:00",
+        "1582-10-10T00:00:00",
         "1969-12-31T23:59:59.5",
         "2000-01-01T00:00:07",
         "2025-03-09T02:30:00",
@@ -60,6 +61,10 @@ BROKEN_LINES = [
     f"{line()} trailing",
     f"{line()},{line()}",
     f"  {line()}  ",
+    f"{line()[:-1]},}}",
+    "{},{}",
+    line(year=1999),
+    line().replace("0.7", "1e999"),
     line(measurement="60.5"),
     line(measurement="NaN"),
     line(measurement=""),

@@ -58,6 +58,10 @@ def test_every_much_tested_chip_is_found_and_no_rare_one(spark, data_dir):
         assert abs(row.tests_estimate - counts[row.chip_id]) <= total / 1000
 
 
+def test_without_tests_no_chip_is_much_tested(spark):
+    assert estimates.approx_most_tested_chips(timed(spark, [])).collect() == []
+
+
 def test_no_known_event_is_screened_as_new(spark, data_dir):
     known = set(valid_tests(data_dir).event_id)
     rows = queries.approx_known_event_filter(spark, data_dir).collect()

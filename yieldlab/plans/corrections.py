@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlab.functions.metrics import percent
 from yieldlab.functions.times import folder_parts
-from yieldlab.operators.enrichment import enrich, with_family
+from yieldlab.operators.enrichment import enrich, with_event_time, with_family
 from yieldlab.operators.joins import checked_lookup
 from yieldlab.operators.selection import having, latest
-from yieldlab.operators.validation import is_valid
+from yieldlab.operators.validation import Rules, is_valid
 from yieldlab.plans.curation import Loader
 from yieldlab.schema import CURATED_COLUMNS, FAMILY_SCHEMA
 from yieldlab.sources.partitioned import PartitionedTable
@@ -32,13 +33,12 @@ def merge_resends(loader: Loader, resends: DataFrame) -> None:
     curated = loader.curated
     curated.recover()
     landing = {part: text.cast("int") for part, text in folder_parts(F.col("sent_at")).items()}
-    messages = resends.fillna({"withdrawn": False}).withColumns(landing)
-    usable = is_valid(loader.rules) | (F.col("withdrawn") & F.isnotnull("event_id"))
-    loader.dead_letters.append_missing(messages.where(~usable))
+    messages = resends.withColumns(landing)
+    loader.dead_letters.append_missing(messages.where(~_is_change(loader.rules)))
 
-    changes = materialize(latest(messages.where(usable), ["event_id"], ["sent_at", "resend_id"]))
+    changes = materialize(_winning_changes(messages, loader.rules))
     ids = materialize_lookup(changes.select("event_id"))
-    added = enrich(changes.where(~F.col("withdrawn")), loader.families)
+    added = enrich(changes.where(~_is_withdrawal()), loader.families)
     added = added.select(*CURATED_COLUMNS, "resend_id")
     stored = curated.read()
     replaced = stored.join(ids, "event_id", "semi")
@@ -47,6 +47,28 @@ def merge_resends(loader: Loader, resends: DataFrame) -> None:
     curated.rewrite(kept.unionByName(added, allowMissingColumns=True), scope=touched)
 
 
+def preview_resends(tests: DataFrame, resends: DataFrame, rules: Rules) -> DataFrame:
+    """Each fab's daily tests and yield before and after ``merge_resends``, without changing any."""
+    figures = ("fab", "event_date", "passed")
+    changes = materialize(_winning_changes(resends, rules))
+    ids = materialize_lookup(changes.select("event_id", F.lit(False).alias("after")))
+    stored = tests.join(ids, "event_id", "left").select(*figures, "after")
+    added = with_event_time(changes.where(~_is_withdrawal()))
+    added = added.select(*figures, F.lit(False).alias("before"))
+    before, after, passed = F.col("before"), F.col("after"), F.col("passed")
+    return (
+        stored.unionByName(added, allowMissingColumns=True)
+        .fillna(True, ["before", "after"])
+        .groupBy("fab", "event_date")
+        .agg(
+            F.count_if(before).alias("tests_before"),
+            F.count_if(after).alias("tests_after"),
+            percent(F.count_if(before & passed), F.count_if(before)).alias("yield_before_pct"),
+            percent(F.count_if(after & passed), F.count_if(after)).alias("yield_after_pct"),
+        )
+    )
+
+
 def edit_families(families: DataFrame, changes: DataFrame) -> DataFrame:
     """The lookup after each chip type's latest change has replaced or added its row."""
     edits = latest(having(changes, "chip_type"), ["chip_type"], ["changed_at", "change_id"])
@@ -78,3 +100,15 @@ def reenrich(curated: PartitionedTable, families: DataFrame) -> None:
         ~values.eqNullSafe(F.col("stored_values"))
     )
     curated.rewrite(with_family(stored.where(curated.partitions_of(stale)), families))
+
+
+def _is_withdrawal() -> Column:
+    return F.col("withdrawn").eqNullSafe(True) & F.isnotnull("event_id")
+
+
+def _is_change(rules: Rules) -> Column:
+    return is_valid(rules) | _is_withdrawal()
+
+
+def _winning_changes(resends: DataFrame, rules: Rules) -> DataFrame:
+    return latest(resends.where(_is_change(rules)), ["event_id"], ["sent_at", "resend_id"])

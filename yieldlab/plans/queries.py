@@ -89,6 +89,12 @@ def upsert_resent_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.curated.read().select(*EVENT_COLUMNS, "event_date", "resend_id")
 
 
+def resend_yield_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the resent tests would do to each fab's daily yield."""
+    data = Dataset(spark, data_dir)
+    return corrections.preview_resends(data.timed_tests(), data.table("resent_tests"), data.rules)
+
+
 def family_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chip type's lookup row before and after the edits, and its re-enriched tests."""
     data = Dataset(spark, data_dir)

@@ -15,7 +15,16 @@ from yieldlab.models import (
     root_causes,
     screening,
 )
-from yieldlab.reports import breakdowns, chips, estimates, integrity, measurements, trends, yields
+from yieldlab.reports import (
+    bias,
+    breakdowns,
+    chips,
+    estimates,
+    integrity,
+    measurements,
+    trends,
+    yields,
+)
 
 # Everything that needs no input but the curated tests.
 TABLE_REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -31,6 +40,9 @@ TABLE_REPORTS: dict[str, Callable[..., DataFrame]] = {
         trends.weekly_yield_change,
         trends.hourly_yield_profile,
         trends.late_yield_restatement,
+        trends.landing_delay_profile,
+        bias.check_unit_offsets,
+        bias.chip_weighted_yield,
         breakdowns.yield_dashboard_cube,
         breakdowns.fab_yield_gap,
         breakdowns.failure_pareto,

@@ -66,14 +66,17 @@ def approx_most_tested_chips(tests: DataFrame, one_in: int = 500) -> DataFrame:
     A frequent-items sketch never counts too few, and at this size it counts too many by less than
     half the threshold.
     """
-    tracked = 8 * one_in
-    partial = tests.withColumn("task", F.spark_partition_id() % _MERGE_TASKS).groupBy("task").agg(
-        row_count().alias("tests"),
-        F.call_function("approx_top_k_accumulate", F.col("chip_id"), F.lit(tracked)).alias("sketch"),
+    tracked = F.lit(8 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("chip_id"), tracked)
+    partial = (
+        tests.withColumn("task", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("task")
+        .agg(row_count().alias("tests"), sketch.alias("sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no tests, where merging no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("tests").alias("all_tests"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (

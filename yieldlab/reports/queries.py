@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldlab.operators.bloom import BloomTable
 from yieldlab.reports import (
+    bias,
     breakdowns,
     chips,
     estimates,
@@ -63,6 +64,27 @@ def late_yield_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.late_yield_restatement(Dataset(spark, data_dir).timed_tests())
 
 
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each fab's tests take to land."""
+    return trends.landing_delay_profile(Dataset(spark, data_dir).timed_tests())
+
+
+def check_unit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently the fabs' testers read the same chips."""
+    return bias.check_unit_offsets(Dataset(spark, data_dir).valid_tests())
+
+
+def chip_weighted_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fab's yield with every chip weighing the same, beside the reported one."""
+    return bias.chip_weighted_yield(Dataset(spark, data_dir).valid_tests())
+
+
+def reject_yield_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rows that validation rejects would change a fab's yield."""
+    data = Dataset(spark, data_dir)
+    return bias.reject_yield_bias(data.raw_tests(), data.rules, data.approved_fabs)
+
+
 def yield_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures by fab, family, test type and week, with all subtotals."""
     return breakdowns.yield_dashboard_cube(Dataset(spark, data_dir).curated_tests())

@@ -151,6 +151,21 @@ def late_yield_restatement(tests: DataFrame) -> DataFrame:
     )
 
 
+def landing_delay_profile(tests: DataFrame) -> DataFrame:
+    """Per fab and days of delay, the tests that landed so late and the share arrived by then.
+
+    It tells how long to wait before a day's yield is final, and how far back a backfill must reach.
+    """
+    fab = Window.partitionBy("fab")
+    arrived = percent(F.sum("tests").over(fab.orderBy("lag_days")), F.sum("tests").over(fab))
+    return (
+        having(tests, "event_date")
+        .groupBy("fab", landing_lag().alias("lag_days"))
+        .agg(row_count().alias("tests"), yield_pct().alias("yield_pct"))
+        .withColumn("arrived_pct", arrived)
+    )
+
+
 def _week_before(value: Column, *keys: str) -> Column:
     """``value`` in the calendar week before ``week_start``; null if that week has no row."""
     weeks = Window.partitionBy(*keys).orderBy(F.unix_date("week_start"))

@@ -1 +1,4 @@
-CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{') THEN line_text::JSON END
+-- DuckDB would let a trailing comma pass.
+CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')
+          AND NOT regexp_matches(line_text, ',\s*\}\s*$')
+     THEN line_text::JSON END
