@@ -1,4 +1,4 @@
-"""A small dataset dense with ties, nulls, repeats and damage. All of it is made up for the tests."""
+"""A small dataset dense with ties, nulls, repeats and damage, made up for the tests."""
 
 import json
 import math
@@ -129,7 +129,8 @@ def _tests(rng: random.Random, count: int, prefix: str, damage: float = 0.05) ->
             if rng.random() < damage:
                 test[field] = rng.choice(values)
         tests.append(test)
-    changes = ({}, {}, {"year": 2026, "month": 1, "day": 25}, {"measurement": 1.0}, {"passed": None})
+    last_day = {"year": 2026, "month": 1, "day": 25}
+    changes = ({}, {}, last_day, {"measurement": 1.0}, {"passed": None})
     return tests + [{**rng.choice(tests), **rng.choice(changes)} for _ in range(count // 8)]
 
 

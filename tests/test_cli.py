@@ -105,7 +105,7 @@ def test_raw_files_can_be_inspected_before_a_load(run, tmp_path, subject):
     assert not (tmp_path / "curated").exists()
 
 
-@pytest.mark.parametrize(("old", "new"), [("gold =", "golden ="), ('["North", "South"]', '"North"')])
+@pytest.mark.parametrize(("old", "new"), [("gold =", "gild ="), ('["North", "South"]', '"North"')])
 def test_a_mistake_in_the_settings_is_refused(spark, site_file, old, new):
     site_file.write_text(site_file.read_text().replace(old, new))
     with pytest.raises(ValueError):

@@ -85,7 +85,8 @@ def parsed(spark, *texts):
 
 def test_a_line_that_is_not_one_object_gives_one_row_of_nulls(spark):
     # Corrupted lines, made up for the test.
-    broken = ["oops", "null", "[]", f"[{line()},{line()}]", f"{line()} x", f"{line()}]", line()[:-1]]
+    good = line()
+    broken = ["oops", "null", "[]", f"[{good},{good}]", f"{good} x", f"{good}]", good[:-1]]
     rows = parsed(spark, "", " \t", *broken).collect()
     assert_rows(rows, [(*[None] * 9, text) for text in broken])
 

@@ -50,7 +50,8 @@ def stop_once_halfway(monkeypatch, method):
 
 
 def test_a_load_accounts_for_every_line(landing, loader):
-    assert reload_all(landing, loader) == LoadCounts(raw=6, valid=3, rejected=3, rejected_distinct=2)
+    counts = reload_all(landing, loader)
+    assert counts == LoadCounts(raw=6, valid=3, rejected=3, rejected_distinct=2)
     assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2"]
     assert column(loader.dead_letters.read(), "measurement") == [None, -1.0]
 
@@ -111,13 +112,14 @@ def test_a_rebuild_saves_the_reports_and_the_gold_table(spark, landing, loader,
 
 def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
     def run():
-        return IncrementalLoad(landing, loader, str(tmp_path / "record")).run()
+        steps = IncrementalLoad(landing, loader, str(tmp_path / "record")).run()
+        return [counts.raw for counts in steps]
 
-    assert run().raw == 6
+    assert run() == [6]
     land(tmp_path / "raw", SECOND_DAY, [line(event_id="late")], "odd [name]*.json")
     land(tmp_path / "raw", FIRST_DAY, [" "], "blank.json")
-    assert run().raw == 1
-    assert run() is None
+    assert run() == [1]
+    assert run() == []
 
     files = IncrementalLoad(landing, loader, str(tmp_path / "record")).loaded_files()
     expected = [
@@ -128,17 +130,19 @@ def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
     assert_rows(files.collect(), expected)
     full = loader_in(spark, tmp_path / "full")
     reload_all(landing, full)
-    assert_rows(*(each.curated.read().select(*CURATED_COLUMNS).collect() for each in (loader, full)))
+    added, reloaded = (each.curated.read().select(*CURATED_COLUMNS) for each in (loader, full))
+    assert_rows(added.collect(), reloaded.collect())
 
 
 def test_a_stopped_incremental_run_is_completed(landing, loader, tmp_path, monkeypatch):
-    load = IncrementalLoad(landing, loader, str(tmp_path / "record"), files_per_run=1)
+    load = IncrementalLoad(landing, loader, str(tmp_path / "record"), files_per_step=1)
+    land(tmp_path / "raw", SECOND_DAY, [line(event_id="e3")])
     stop_once_halfway(monkeypatch, "append")
     with pytest.raises(InterruptedError):
         load.run()
     land(tmp_path / "raw", FIRST_DAY, [line()], "again.json")
-    assert len(load.catch_up()) == 2
-    assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e1", "e2"]
+    assert [len(load.run()) for _ in range(3)] == [2, 1, 0]
+    assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e1", "e2", "e3"]
     assert loader.dead_letters.read().count() == 2
 
 

@@ -147,7 +147,8 @@ def test_later_failures_are_predicted_on_held_out_chips(spark, large_dir):
 
 def test_every_recent_chip_gets_a_risk_from_its_first_minutes(spark, odd_dir):
     expected = []
-    for chip, rows in valid_tests(odd_dir, finite=True).dropna(subset="event_ts").groupby("chip_id"):
+    tests = valid_tests(odd_dir, finite=True).dropna(subset="event_ts")
+    for chip, rows in tests.groupby("chip_id"):
         first = rows.event_ts.min().to_pydatetime()
         early = rows.event_ts <= first + timedelta(minutes=10)
         if first.date() >= date(2026, 1, 12):
@@ -197,15 +198,18 @@ def test_the_forecast_beats_the_long_run_yield(spark, large_dir):
     assert error(days.forecast_pct) <= 1.2 * error(days.long_run)
 
 
-def test_clusters_are_tight_and_distances_true(spark, medium_dir):
-    readings = mean_readings(medium_dir, "chip_id").dropna()
+@pytest.mark.parametrize("dataset", ["small_dir", "medium_dir", "large_dir"])
+def test_clusters_are_tight_and_distances_true(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    readings = mean_readings(data_dir, "chip_id").dropna()
     scores = (readings - readings.mean()) / readings.std(ddof=0)
-    chips = queries.chip_profile_clusters(spark, medium_dir).toPandas().set_index("chip_id")
+    chips = queries.chip_profile_clusters(spark, data_dir).toPandas().set_index("chip_id")
     assert len(chips) == len(scores) and set(chips.cluster_no) == {0, 1, 2, 3}
     chips = chips.loc[scores.index]
     centers = scores.groupby(chips.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(scores.to_numpy()[:, None] - centers, axis=2)
-    np.testing.assert_allclose(chips.distance, distances[range(len(chips)), chips.cluster_no], 0, 1e-8)
+    to_own_center = distances[range(len(chips)), chips.cluster_no]
+    np.testing.assert_allclose(chips.distance, to_own_center, rtol=0, atol=1e-8)
     assert (distances.argmin(axis=1) == chips.cluster_no).mean() >= 0.98
     assert (chips.distance**2).sum() <= 0.7 * (scores**2).sum().sum()
 

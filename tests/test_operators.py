@@ -106,7 +106,8 @@ def test_a_bloom_table_is_small_and_misses_no_key(spark, tmp_path):
     keys = spark.range(200_000).selectExpr("string(id) AS key", "id % 2 = 0 AS stored")
     bloom = BloomTable(spark, str(tmp_path / "bloom"))
     bloom.build(keys.where("stored"), "key")
-    flagged = dict(bloom.screen(keys, "key", "hit").where("hit").groupBy("stored").count().collect())
+    hits = bloom.screen(keys, "key", "hit").where("hit")
+    flagged = dict(hits.groupBy("stored").count().collect())
     assert flagged[True] == 100_000
     assert flagged.get(False, 0) < 500
     assert Location(spark, bloom.path).size() < 4 * 100_000

@@ -18,7 +18,8 @@ from yieldlab.sources.scratch import materialize_lookup
 
 def plan(rows):
     whole_filters = {"spark.sql.maxMetadataStringLength": 10_000}
-    with temporary_settings(rows.sparkSession, whole_filters), redirect_stdout(io.StringIO()) as out:
+    out = io.StringIO()
+    with temporary_settings(rows.sparkSession, whole_filters), redirect_stdout(out):
         rows.explain()
     return out.getvalue()
 

@@ -1,4 +1,4 @@
-"""Streams, delivery by delivery. Each delivery is a restart, and each batch is handed over twice."""
+"""Streams, delivery by delivery. Each delivery is a restart, and each batch runs twice."""
 
 from datetime import date, datetime, timedelta
 

@@ -80,7 +80,7 @@ def _rebuild(site: Site) -> None:
 
 def _load_new(site: Site) -> None:
     """Curate only the raw files that have not been loaded before."""
-    IncrementalLoad(site.landing, site.loader(), f"{site.locations.progress}/files").catch_up()
+    IncrementalLoad(site.landing, site.loader(), f"{site.locations.progress}/files").run()
     site.refresh_catalog()
 
 

@@ -76,7 +76,7 @@ class Site:
     def family_table(self) -> DataFrame:
         if isinstance(self.families, str):
             return self.spark.read.schema(FAMILY_SCHEMA).parquet(self.families)
-        return family_lookup(self.spark, map(tuple, self.families))
+        return family_lookup(self.spark, self.families)
 
     def loader(self) -> Loader:
         outputs = self.locations.curated, self.locations.dead_letters

@@ -56,7 +56,8 @@ def rounded_stddev(value: Column) -> Column:
     plain = F.stddev_samp(value)
     # Where squares overflow, the enormous values are measured in a larger unit; the rest is nil.
     in_units = F.when(F.abs(value) < 1e100, 0.0).otherwise(value / _ENORMOUS)
-    return F.round(F.when(plain < math.inf, plain).otherwise(F.stddev_samp(in_units) * _ENORMOUS), 3)
+    rescaled = F.stddev_samp(in_units) * _ENORMOUS
+    return F.round(F.when(plain < math.inf, plain).otherwise(rescaled), 3)
 
 
 def steady_mean(value: Column) -> Column:

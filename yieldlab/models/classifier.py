@@ -1,19 +1,25 @@
 """A failure classifier over named traits, and the traits that describe a reading."""
 
-from collections.abc import Callable
+import json
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlab.functions.metrics import row_count
 from yieldlab.session import cached
 from yieldlab.sources.scratch import materialize_lookup
 
 # Shares of a test's readings that lie beyond each step into its lower and its upper tail.
 _TAIL_SHARES = (0.35, 0.2, 0.1, 0.05, 0.025, 0.01, 0.003)
 
+_WEIGHTS = 2**15
+
+# With fewer examples than this, a task of the fit costs more to start than to run.
+_EXAMPLES_PER_TASK = 100_000
+
 
 def with_tail_steps(tests: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``tail_steps``: how deep a reading lies in the lower (-) or upper (+) tail of its test.
@@ -45,14 +51,24 @@ def step_traits(name: Column, steps: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), steps), lambda step: F.hash(name, step))
 
 
-def fit_classifier(
-    examples: DataFrame, penalty: float = 10.0, max_iterations: int = 30
-) -> Callable[[DataFrame, str], DataFrame]:
-    """Fit a ridge logistic regression of ``failed`` on the array ``traits``, weighted by ``count``.
+@dataclass(frozen=True)
+class Classifier:
+    """A logistic model. Traits are hashed, so it has a fixed size and takes unseen values."""
 
-    The returned function adds the chance of failure to rows with ``traits``, under a given name.
-    Traits are hashed, so the model has a fixed size and takes values it has never seen.
-    """
+    intercept: float
+    weights: list[float]
+
+    def failure_chance(self, traits: Column) -> Column:
+        """Score an array of traits with built-in functions, which beats MLlib's ``transform``."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        # ``hash`` is the same MurmurHash3 as in HashingTF.
+        slots = F.transform(traits, lambda each: F.pmod(F.hash(each), F.lit(len(self.weights))))
+        log_odds = F.aggregate(slots, F.lit(self.intercept), lambda total, at: total + weights[at])
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_classifier(examples: DataFrame, penalty: float = 10.0, iterations: int = 30) -> Classifier:
+    """A ridge logistic regression of ``failed`` on the array ``traits``, weighted by ``count``."""
     weighted = examples.select(
         "traits",
         F.col("failed").cast("double").alias("label"),
@@ -63,19 +79,14 @@ def fit_classifier(
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast(examples.schema["traits"].dataType), F.col("id").cast("double"), F.lit(0.5)
     )
-    hashing = HashingTF(numFeatures=2**15, binary=True, inputCol="traits", outputCol="features")
+    hashing = HashingTF(numFeatures=_WEIGHTS, inputCol="traits", outputCol="features")
     with cached(hashing.transform(weighted.union(prior)).drop("traits")) as training:
+        rows, total_weight = training.agg(row_count(), F.sum("weight")).first()
         model = LogisticRegression(
             weightCol="weight",
-            regParam=penalty / training.agg(F.sum("weight")).first()[0],
+            regParam=penalty / total_weight,
             standardization=False,
-            maxIter=max_iterations,
+            maxIter=iterations,
             tol=1e-5,
-        ).fit(training)
-    model.setRawPredictionCol("").setPredictionCol("")
-
-    def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(hashing.transform(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-    return predict
+        ).fit(training.coalesce(rows // _EXAMPLES_PER_TASK + 1))
+    return Classifier(model.intercept, model.coefficients.toArray().tolist())

@@ -46,8 +46,9 @@ def failure_factor_fit(
 def _fit_operators(cells: DataFrame) -> DataFrame:
     """Match every operator's failures exactly. An operator has one row per kind of work."""
     operator = Window.partitionBy("operator_id")
-    ratio = F.try_divide(F.sum("failures").over(operator), F.sum("expected_failures").over(operator))
-    return cells.withColumn("expected_failures", F.col("expected_failures") * F.zeroifnull(ratio))
+    expected = F.col("expected_failures")
+    ratio = F.try_divide(F.sum("failures").over(operator), F.sum(expected).over(operator))
+    return cells.withColumn("expected_failures", expected * F.zeroifnull(ratio))
 
 
 def _corrections(cells: DataFrame, relative_error: float, absolute_error: float) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldlab.functions.metrics import failure_count, row_count
 from yieldlab.functions.times import interval, landing_date, time_slot
 from yieldlab.models.classifier import fit_classifier, step_traits, trait, with_tail_steps
 from yieldlab.operators.selection import having, measured
 from yieldlab.sources.scratch import materialize, materialize_lookup
 
-_SETTING = ("fab", "chip_type", "test_type", "operator_id")
+_WORK = ("fab", "chip_type", "test_type")
+_SETTING = (*_WORK, "operator_id")
 
 
 def predict_missing_verdicts(tests: DataFrame, train_before: date) -> DataFrame:
@@ -37,55 +37,54 @@ def predict_missing_verdicts(tests: DataFrame, train_before: date) -> DataFrame:
         .groupBy(*_SETTING, "tail_steps", (~F.col("passed")).alias("failed"))
         .count()
     )
-    predict = fit_classifier(examples.withColumn("traits", traits))
-    scored = predict(described.where(~is_training).withColumn("traits", traits), "fail_probability")
-    return scored.select(*tests.columns, "fail_probability")
+    chance = fit_classifier(examples.withColumn("traits", traits)).failure_chance(traits)
+    return described.where(~is_training).select(*tests.columns, chance.alias("fail_probability"))
 
 
 def chip_failure_risk(
     tests: DataFrame, train_before: date, early: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """Learn from chips first tested before a date, and score the others on their ``early`` tests."""
+    """Learn from chips first tested before a date, and score the rest on their early tests."""
     timeline = _with_first_time(having(measured(tests), "event_ts")).withColumn(
         "is_early", F.col("event_ts") <= F.col("first_tested_at") + interval(early)
     )
-    setting = ("chip_id", "first_tested_at", "is_early", "fab", "chip_type", "test_type")
-    is_early = F.col("is_early")
+    is_early, has_failed = F.col("is_early"), F.col("passed").eqNullSafe(False)
     relevant = materialize(
-        timeline.where(is_early | ~F.col("passed")).select(*setting, "measurement", "passed")
+        timeline.where(is_early | has_failed).select(
+            "chip_id", "first_tested_at", "is_early", *_WORK, "measurement", "passed"
+        )
     )
     is_training = F.col("first_tested_at").cast("date") < train_before
-
-    reading = trait("reading", "test_type")
-    test_traits = F.concat(
-        F.array(trait("fab", "fab"), trait("chip type", "chip_type")),
-        step_traits(reading, F.min("tail_steps")),
-        step_traits(reading, F.max("tail_steps")),
-        step_traits(trait("failed", "test_type"), F.least(failure_count(), F.lit(1))),
-    )
-    early_failures = F.sum(F.when(is_early, F.col("failures")))
-    chip_traits = F.array_union(
-        F.flatten(F.collect_list(F.when(is_early, F.col("traits")))),
-        step_traits(trait("failures"), F.least(early_failures, F.lit(3))),
-    )
+    # However often a chip is tested, it has only a few outcomes for each kind of work.
+    outcome = F.struct(*_WORK, "tail_steps", has_failed.cast("int").alias("failed"))
     chips = materialize(
         with_tail_steps(relevant, relevant.where(is_training & is_early))
-        .groupBy(*setting)
-        .agg(
-            row_count().alias("tests"),
-            failure_count().alias("failures"),
-            test_traits.alias("traits"),
-        )
         .groupBy("chip_id", "first_tested_at")
         .agg(
-            F.sum(F.when(is_early, F.col("tests"))).alias("early_tests"),
+            F.count_if(is_early).alias("early_tests"),
             F.bool_or(~is_early).alias("failed_later"),
-            F.sort_array(chip_traits).alias("traits"),
+            _chip_traits(
+                F.collect_set(F.when(is_early, outcome)), F.count_if(is_early & has_failed)
+            ).alias("traits"),
         )
     )
     examples = chips.where(is_training).groupBy("traits", F.col("failed_later").alias("failed"))
-    predict = fit_classifier(examples.count())
-    return predict(chips.where(~is_training), "risk").drop("traits")
+    risk = fit_classifier(examples.count()).failure_chance(F.col("traits"))
+    return chips.where(~is_training).withColumn("risk", risk).drop("traits")
+
+
+def _chip_traits(outcomes: Column, failures: Column) -> Column:
+    """What is known of a chip from the distinct outcomes and the failures of its early tests."""
+
+    def of_outcome(test: Column) -> Column:
+        return F.concat(
+            F.array(trait("fab", test["fab"]), trait("chip type", test["chip_type"])),
+            step_traits(trait("reading", test["test_type"]), test["tail_steps"]),
+            step_traits(trait("failed", test["test_type"]), test["failed"]),
+        )
+
+    of_failures = step_traits(trait("failures"), F.least(failures, F.lit(3)))
+    return F.sort_array(F.array_union(F.flatten(F.transform(outcomes, of_outcome)), of_failures))
 
 
 def _with_first_time(tests: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ def daily_yield_forecast(
 ) -> DataFrame:
     """The forecast for ``days`` from ``first_day``, learnt from earlier days, beside what happened.
 
-    Yield moves in steps that a whole fab takes together, while a chip type keeps its standing within
-    the fab. So the forecast loss is the fab's recent loss times the type's long-run multiple of it,
-    corrected by the pair's own recent record as far as its volume allows.
+    Yield moves in steps that a whole fab takes together, while a chip type keeps its standing
+    within the fab. So the forecast loss is the fab's recent loss times the type's long-run multiple
+    of it, corrected by the pair's own recent record as far as its volume allows.
     """
     daily = materialize(
         having(tests, "chip_type", "event_date")

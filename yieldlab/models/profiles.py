@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import inf
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ def chip_profiles(tests: DataFrame, chip: Sequence[str], required: Sequence[str]
         steady_mean(F.when(F.col("test_type") == test, F.col("measurement"))).alias(test)
         for test in STANDARD_TESTS
     ]
-    profiles = measured(tests).groupBy(*chip).agg(*means, (failure_count() > 0).alias("has_failure"))
-    return materialize(having(profiles, *required))
+    has_failure = (failure_count() > 0).alias("has_failure")
+    return materialize(having(measured(tests).groupBy(*chip).agg(*means, has_failure), *required))
 
 
 def predict_skipped_measurement(
@@ -92,8 +92,8 @@ def chip_profile_clusters(tests: DataFrame, clusters: int = 4, seed: int = 1) ->
     """Sort chips by k-means on standardised profiles, with each chip's distance from its mean."""
     profiles = _standardised(chip_profiles(tests, ["chip_id"], STANDARD_TESTS))
     if profiles.isEmpty():
-        return profiles.select("chip_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    vectors = VectorAssembler(inputCols=list(STANDARD_TESTS), outputCol="features").transform(profiles)
+        return profiles.selectExpr("chip_id", "0 AS cluster_no", "0D AS distance")
+    vectors = profiles.withColumn("features", array_to_vector(F.array(*STANDARD_TESTS)))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=200, tol=0.01, predictionCol="cluster_no")
     assigned = kmeans.fit(vectors).transform(vectors).drop("features")
 

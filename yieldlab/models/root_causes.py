@@ -7,11 +7,13 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yieldlab.functions.linalg import elements
 from yieldlab.functions.metrics import failure_count, row_count
 from yieldlab.functions.times import week_start
 from yieldlab.operators.selection import having, measured
+from yieldlab.sources.literals import literal_rows
 from yieldlab.sources.scratch import materialize, materialize_lookup
 
 _CIRCUMSTANCES = ("fab", "chip_type", "test_type", "operator_id", "week_start", "measurement_range")
@@ -47,10 +49,12 @@ def low_yield_root_causes(
     least_gain = math.log(max(candidates.count(), 1) / 0.01)
 
     causes = []
-    while len(causes) < top and (best := _best(candidates, all_failures, least_gain)):
+    while best := _best(candidates, all_failures, least_gain):
         inside = best.failures / best.expected
         outside = (all_failures - best.failures) / (all_failures - best.expected)
         causes.append((len(causes) + 1, *best[:-1], outside / inside))
+        if len(causes) >= top:
+            break
 
         # Only the cells of the cause are rolled up again; all others change by one factor.
         expected = F.col("expected")
@@ -62,7 +66,8 @@ def low_yield_root_causes(
         candidates = materialize(updated.where(is_candidate))
         factor = F.when(_covered_by(best), inside).otherwise(outside)
         cells = cells.withColumn("expected", expected * factor)
-    return _report(tests.sparkSession.createDataFrame(causes, _CAUSE_SCHEMA), all_tests)
+    found = literal_rows(tests.sparkSession, causes[:top], StructType.fromDDL(_CAUSE_SCHEMA))
+    return _report(found, all_tests)
 
 
 def _cells(tests: DataFrame) -> DataFrame:
@@ -121,7 +126,8 @@ def _best(candidates: DataFrame, all_failures: int, least_gain: float) -> Row |
         return F.coalesce(observed * F.ln(F.try_divide(observed, expected)), F.lit(0.0))
 
     failures, expected = F.col("failures"), F.col("expected")
-    gain = log_ratio(failures, expected) + log_ratio(all_failures - failures, all_failures - expected)
+    gain_outside = log_ratio(all_failures - failures, all_failures - expected)
+    gain = log_ratio(failures, expected) + gain_outside
     conditions = sum(F.isnotnull(name).cast("int") for name in _CIRCUMSTANCES)
     return (
         candidates.where((failures > expected) & (gain > least_gain))

@@ -30,7 +30,8 @@ def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> Dat
         pick = materialize_lookup(_next_pick(patterns))
         steps.append(pick.withColumn("pick_no", F.lit(len(steps) + 1)))
         missed = ~F.array_contains("caught_by", F.col("test_type"))
-        patterns = materialize(patterns.join(pick, "chip_type").where(missed).select(patterns.columns))
+        uncaught = patterns.join(pick, "chip_type").where(missed)
+        patterns = materialize(uncaught.select(patterns.columns))
 
     chip_type = Window.partitionBy("chip_type")
     caught = F.sum("new_chips").over(chip_type.orderBy("pick_no"))

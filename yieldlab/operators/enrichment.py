@@ -1,6 +1,6 @@
 """Columns added to valid tests: the chip family, and the time and date of the test."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from yieldlab.functions.evaluation import once
 from yieldlab.functions.times import parse_time
 from yieldlab.operators.joins import checked_lookup
 from yieldlab.schema import FAMILY_SCHEMA
+from yieldlab.sources.literals import literal_rows
 
 
-def family_lookup(spark: SparkSession, rows: Iterable[tuple[str, str, str]]) -> DataFrame:
+def family_lookup(spark: SparkSession, rows: Iterable[Sequence[str]]) -> DataFrame:
     """A lookup from literal (chip_type, family, launch_year) rows, for one kept in code."""
-    return spark.createDataFrame(list(rows), FAMILY_SCHEMA)
+    return literal_rows(spark, rows, FAMILY_SCHEMA)
 
 
 def with_family(tests: DataFrame, families: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.functions.metrics import row_count
 from yieldlab.sources.scratch import MAX_BROADCAST_BYTES, materialize_lookup
 
+_MAX_LOOKUP_ROWS = 100_000
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,7 +34,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``others`` lacks, in one shuffle before which copies are folded."""
+    """The distinct ``rows`` that ``others`` lacks; copies are folded before the one shuffle."""
     both = rows.withColumn("_known", F.lit(False)).union(others.select(*rows.columns, F.lit(True)))
     distinct = both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
     return distinct.where(~F.col("_known")).drop("_known")
@@ -45,10 +46,11 @@ def checked_lookup(lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_B
     A repeated key would multiply the rows joined to it and distort every yield.
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    per_key = lookup.groupBy(key).agg(row_count().alias("rows"), F.sum(row_bytes).alias("bytes"))
-    repeated, size = per_key.agg(
-        F.min(F.when(F.col("rows") > 1, F.col(key))), F.sum("bytes")
-    ).first()
+    head = lookup.select(key, row_bytes).take(_MAX_LOOKUP_ROWS + 1)
+    is_small = len(head) <= _MAX_LOOKUP_ROWS and sum(size for _, size in head) <= max_bytes
+    if is_small and len(dict(head)) == len(head):
+        return F.broadcast(lookup)
+    repeated = lookup.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > 1)).first()
     if repeated is not None:
-        raise ValueError(f"The lookup has {key} {repeated!r} more than once")
-    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
+        raise ValueError(f"The lookup has {key} {repeated[key]!r} more than once")
+    return lookup

@@ -61,7 +61,7 @@ def with_layout(lines: DataFrame) -> DataFrame:
 
 
 def layout_fields(layout: Column) -> Column:
-    """The ``field_name`` and ``json_type`` of each top-level field; a repeated name's last counts."""
+    """Each top-level field's ``field_name`` and ``json_type``; of a repeated name, the last."""
     names = layout["names"]
 
     def describe(name: Column, index: Column) -> Column:

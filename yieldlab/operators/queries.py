@@ -141,7 +141,7 @@ def daily_test_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdicts_by_test_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passes and failures per test type; they fall short of the tests where verdicts are missing."""
+    """Passes and failures per test type; a test without a verdict is neither."""
     types = Dataset(spark, data_dir).valid_tests().groupBy("test_type")
     return types.agg(
         row_count().alias("tests"),

@@ -18,7 +18,7 @@ from yieldlab.sources.scratch import materialize, materialize_lookup
 
 
 def backfill(curated: PartitionedTable, tests: DataFrame, first: date, last: date) -> None:
-    """Make the event dates from ``first`` to ``last`` hold exactly the given tests of those dates."""
+    """Make the dates from ``first`` to ``last`` hold exactly the given tests of those dates."""
     curated.recover()
     dates = F.col("event_date").between(first, last)
     curated.rewrite(tests.where(dates), scope=dates)

@@ -67,7 +67,7 @@ def daily_load(landing: LandingZone, loader: Loader, database: str, results_path
 def rebuild(
     landing: LandingZone, loader: Loader, database: str, gold_path: str, results_path: str
 ) -> Rebuild:
-    """Reload and register the curated table, save the standing reports and replace the gold table."""
+    """Reload the curated table, save the standing reports and replace the gold table."""
     with loader.curated.folder.quick_listing():
         counts, tests = _reload_and_register(landing, loader, database)
         reports = {

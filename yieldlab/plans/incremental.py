@@ -1,6 +1,8 @@
 """Loading only the raw files that have not been loaded before."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from yieldlab.plans.curation import LoadCounts, Loader
 from yieldlab.session import cached
 from yieldlab.sources.batch_log import BatchLog
 from yieldlab.sources.landing import LandingZone
+from yieldlab.sources.scratch import materialize
 
 _COUNTS = ("curated_rows", "rejected_rows", "late_rows")
 
@@ -21,32 +24,31 @@ class IncrementalLoad:
     """Keeps a curated table equal to a full reload, given that landed files never change.
 
     A run stores its list of files under ``record_path`` before it loads them, and their counts
-    after. A run that stopped in between is therefore repeated with exactly the same files.
+    after. A run that stopped in between is therefore repeated with exactly the same files;
+    repeat it with the same ``files_per_step`` too.
     """
 
     landing: LandingZone
     loader: Loader
     record_path: str
-    files_per_run: int = 100_000
+    files_per_step: int = 100_000
 
-    def catch_up(self) -> list[LoadCounts]:
-        """Run until no file is left."""
-        return list(iter(self.run, None))
-
-    def run(self) -> LoadCounts | None:
-        """Load the next ``files_per_run`` new files; None if there are none."""
+    def run(self) -> list[LoadCounts]:
+        """Load all new files, and return the counts of each step; none if nothing is new."""
         run_no = (self._loaded.last_batch() or 0) + 1
         if self._planned.last_batch() != run_no:
             self._plan(run_no)
         files = self._planned.read().where(F.col("batch") == run_no).select("file_path")
-        names = [name for (name,) in files.collect()]
-        if not names:
+        counts, per_file = [], []
+        for step, names in enumerate(self._steps(files)):
+            with cached(self.landing.read(names).drop("unread_text")) as raw:
+                counts.append(self.loader.add(raw, f"run-{run_no}-{step}"))
+                per_file.append(materialize(self._count_per_file(raw)))
+        if per_file:
+            record = files.join(reduce(DataFrame.union, per_file), "file_path", "left")
+            self._loaded.write(record.fillna(0), run_no)
+        else:
             self._loaded.skip(run_no)
-            return None
-        with cached(self.landing.read(names).drop("unread_text")) as raw:
-            counts = self.loader.add(raw, f"run-{run_no}")
-            per_file = files.join(self._count_per_file(raw), "file_path", "left")
-            self._loaded.write(per_file.fillna(0), run_no)
         return counts
 
     def loaded_files(self) -> DataFrame:
@@ -65,11 +67,18 @@ class IncrementalLoad:
 
     def _plan(self, run_no: int) -> None:
         if run_no == 1 and not self.loader.curated.read().isEmpty():
-            raise FileExistsError(
-                f"{self.loader.curated.path} holds rows that {self.record_path} does not account for"
-            )
+            raise FileExistsError(f"{self.loader.curated.path} holds rows of another kind of load")
         new_files = self.landing.files().join(self._loaded.read(), "file_path", "anti")
-        self._planned.write(new_files.orderBy("file_path").limit(self.files_per_run), run_no)
+        self._planned.write(new_files, run_no)
+
+    def _steps(self, files: DataFrame) -> Iterator[list[str]]:
+        """The file names in order, in lists short enough to hand to a reader."""
+        remaining = files
+        while page := remaining.orderBy("file_path").take(self.files_per_step):
+            yield [name for (name,) in page]
+            if len(page) < self.files_per_step:
+                return
+            remaining = files.where(F.col("file_path") > page[-1].file_path)
 
     def _count_per_file(self, raw: DataFrame) -> DataFrame:
         valid = F.col("valid")

@@ -57,7 +57,7 @@ def daily_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_by_fab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved result of the yield-per-fab statement, run against a database of the valid tests."""
+    """The saved result of the yield-per-fab statement, run on a database of the valid tests."""
     data = Dataset(spark, data_dir)
     database = data.new_database()
     save_table(data.valid_tests(), f"{database}.{daily.CURATED_TABLE}", data.output("tests"))

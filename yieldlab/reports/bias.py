@@ -11,8 +11,8 @@ from yieldlab.operators.validation import Rules, is_valid, one_of
 def check_unit_offsets(tests: DataFrame, min_readings: int = 5) -> DataFrame:
     """How much higher than the other fabs each fab reads the very same chips, per test type.
 
-    A check unit is a chip with ``min_readings`` of a test at two or more fabs, so a difference on it
-    belongs to the testers and not to the silicon. Every unit weighs the same.
+    A check unit is a chip with ``min_readings`` of a test at two or more fabs, so a difference on
+    it belongs to the testers and not to the silicon. Every unit weighs the same.
     """
     unit = Window.partitionBy("chip_id", "test_type")
     level = F.col("level")

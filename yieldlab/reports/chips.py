@@ -138,7 +138,7 @@ def cofailing_test_pairs(tests: DataFrame) -> DataFrame:
 
 
 def chip_survival_curve(tests: DataFrame) -> DataFrame:
-    """A Kaplan-Meier curve per fab of the whole hours from a chip's first test to its first failure.
+    """A Kaplan-Meier curve per fab of the hours from a chip's first test to its first failure.
 
     A chip that never fails is censored at its last test.
     """

@@ -87,7 +87,7 @@ def approx_most_tested_chips(tests: DataFrame, one_in: int = 500) -> DataFrame:
 
 
 def screen_resends(resends: DataFrame, known_ids: BloomTable) -> DataFrame:
-    """Per resent event id, its messages and whether it may be known; if not, it is certainly new."""
+    """Per resent event id, its messages and whether it may be known or is certainly new."""
     ids = (
         having(resends, "event_id")
         .groupBy("event_id")

@@ -58,7 +58,7 @@ def measurement_histogram(tests: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def measurement_outliers(tests: DataFrame, min_score: float = 6.0) -> DataFrame:
-    """Tests that passed although their reading lies far from the median of their chip type and test.
+    """Tests that passed with a reading far from the median of their chip type and test.
 
     Distance is counted in robust standard deviations, from the median absolute deviation.
     """
@@ -76,11 +76,11 @@ def measurement_outliers(tests: DataFrame, min_score: float = 6.0) -> DataFrame:
         *keys, "center", (F.col("median") * _MAD_TO_SIGMA).alias("spread")
     )
     score = F.try_divide(F.col("measurement") - F.col("center"), F.col("spread"))
+    shown = ("event_id", "chip_id", "chip_type", "fab", "test_type", "measurement")
     return (
         readings.where("passed")
         .join(materialize_lookup(scales), keys)
-        .select("event_id", "chip_id", "chip_type", "fab", "test_type", "measurement", "center", "spread")
-        .withColumn("score", score)
+        .select(*shown, "center", "spread", score.alias("score"))
         .where(F.abs("score") > min_score)
     )
 
@@ -88,7 +88,8 @@ def measurement_outliers(tests: DataFrame, min_score: float = 6.0) -> DataFrame:
 def measurement_drift(tests: DataFrame) -> DataFrame:
     """Per fab and test, each week's mean and Kolmogorov-Smirnov distance from the week before."""
     keys = ("fab", "test_type", "week_start")
-    weekly = having(measured(tests), "test_type", "event_date").withColumn("week_start", week_start())
+    readings = having(measured(tests), "test_type", "event_date")
+    weekly = readings.withColumn("week_start", week_start())
     occurrences, none = F.col("occurrences"), F.lit(0).cast("long")
 
     def role(week: Column, current: Column, previous: Column) -> Column:

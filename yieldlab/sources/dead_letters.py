@@ -10,7 +10,8 @@ from yieldlab.operators.joins import not_among
 from yieldlab.operators.json_lines import LINE, parse_lines
 from yieldlab.schema import RAW_COLUMNS, RAW_SCHEMA, extended
 from yieldlab.session import cached
-from yieldlab.sources.files import Location, no_rows
+from yieldlab.sources.files import Location
+from yieldlab.sources.literals import no_rows
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,9 @@ class DeadLetters:
     def append(self, rejects: DataFrame) -> None:
         """Add rejects. Without any, not even the folder is created."""
         if not rejects.isEmpty():
-            rejects.select(*RAW_COLUMNS).write.json(self.path, mode="append")
+            rejects.select(*RAW_COLUMNS).hint("rebalance").write.json(self.path, mode="append")
 
     def append_missing(self, rejects: DataFrame) -> None:
-        """Add the distinct rejects that are not stored yet, which makes a repeated step harmless."""
+        """Add the distinct rejects that are not stored yet, so a repeated step is harmless."""
         with cached(not_among(rejects.select(*RAW_COLUMNS), self.read())) as missing:
             self.append(missing)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldlab.session import temporary_settings
+from yieldlab.sources.literals import no_rows
 
 
 class Location:
@@ -94,12 +95,6 @@ class Location:
             return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
-
-
 def percent_decoded(path: Column) -> Column:
     """Undo ``%XX`` escapes in a path, where a plus sign stands for itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from yieldlab.functions.times import folder_parts, iso_seconds
 from yieldlab.operators.json_lines import LINE, parse_lines
 from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDING_COLUMNS
-from yieldlab.sources.files import Location, literal_path, no_rows
+from yieldlab.sources.files import Location, literal_path
+from yieldlab.sources.literals import no_rows
 from yieldlab.sources.partitioned import parallel_write
 
 _LINES_SCHEMA = f"{LINE} string, year int, month int, day int"
@@ -93,7 +94,10 @@ class LandingZone:
         with parallel_write(self.spark):
             writer.option("partitionOverwriteMode", "dynamic").json(self.path, mode="overwrite")
         undated = events.where(time.isNull()).select(*EVENT_COLUMNS)
-        undated.exceptAll(self.read_undated()).write.json(f"{self.path}/{_UNDATED}", mode="append")
+        folder = Location(self.spark, self.path) / _UNDATED
+        if folder.exists():
+            undated = undated.exceptAll(self.read_undated())
+        undated.write.json(folder.path, mode="append")
 
 
 def day_folder(file_path: Column) -> Column:

@@ -149,7 +149,9 @@ def curated_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, STORED_SCHEMA, ("fab", "event_date"))
 
 
-def read_slice(curated: PartitionedTable, fabs: Sequence[str], first: date, last: date) -> DataFrame:
+def read_slice(
+    curated: PartitionedTable, fabs: Sequence[str], first: date, last: date
+) -> DataFrame:
     """The tests of some fabs from ``first`` to ``last``, read from their folders alone."""
     in_slice = F.col("fab").isin(list(fabs)) & F.col("event_date").between(first, last)
     return curated.read().where(in_slice)

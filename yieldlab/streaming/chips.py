@@ -4,15 +4,17 @@ Spark's per-key state operators receive every row of a key in one task. Here eac
 reduced by an ordinary aggregation, and then merged with what the output holds for the same chips.
 """
 
+import operator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldlab.functions.metrics import failure_count, row_count
-from yieldlab.functions.times import time_slot
+from yieldlab.functions.times import interval, time_slot
 from yieldlab.operators.joins import narrowed
 from yieldlab.operators.selection import failed, having, latest
 from yieldlab.operators.sequences import with_session_start
@@ -23,6 +25,9 @@ from yieldlab.streaming.runner import Runner
 _ALERT_KEYS = ("chip_id", "chip_type", "fab")
 _SESSION_KEYS = ("fab", "chip_id")
 
+# A batch with tests from more years than this reads all stored sessions.
+_MAX_PERIODS = 20
+
 
 @dataclass(frozen=True)
 class RepeatFailureAlerts:
@@ -121,17 +126,15 @@ class ChipSessions:
         return newest.drop("session_start", "batch")
 
     def _add(self, tests: DataFrame, batch_no: int) -> None:
-        slots = (
-            tests.groupBy(*_SESSION_KEYS, time_slot(F.col("event_ts"), self.gap).alias("slot"))
-            .agg(
-                F.min("event_ts").alias("started_at"),
-                F.max("event_ts").alias("ended_at"),
-                row_count().alias("tests"),
-                failure_count().alias("failures"),
-            )
+        slot = time_slot(F.col("event_ts"), self.gap).alias("slot")
+        slots = tests.groupBy(*_SESSION_KEYS, slot).agg(
+            F.min("event_ts").alias("started_at"),
+            F.max("event_ts").alias("ended_at"),
+            row_count().alias("tests"),
+            failure_count().alias("failures"),
         )
         with cached(slots):
-            before = self._log.read().where(F.col("batch") < batch_no)
+            before = self._log.read().where((F.col("batch") < batch_no) & self._is_near(slots))
             known = self._current(narrowed(before, slots, _SESSION_KEYS))
             spans = known.unionByName(slots, allowMissingColumns=True)
             changed = (
@@ -145,4 +148,20 @@ class ChipSessions:
                 )
                 .where(F.col("new_slots") > 0)
             )
-            self._log.write(changed, batch_no)
+            self._log.write(changed.sortWithinPartitions("started_at"), batch_no)
+
+    def _is_near(self, slots: DataFrame) -> Column:
+        """A filter with which Parquet statistics skip the sessions that a batch cannot reach.
+
+        It has one period per year, so that a reset clock does not stretch it over all history.
+        """
+        gap = interval(self.gap)
+        periods = slots.groupBy(F.year("started_at")).agg(
+            (F.min("started_at") - gap).cast("string"), (F.max("ended_at") + gap).cast("string")
+        )
+        overlaps = [
+            (F.col("ended_at") >= F.lit(first).cast("timestamp_ntz"))
+            & (F.col("started_at") <= F.lit(last).cast("timestamp_ntz"))
+            for _, first, last in periods.collect()
+        ]
+        return reduce(operator.or_, overlaps) if 0 < len(overlaps) <= _MAX_PERIODS else F.lit(True)

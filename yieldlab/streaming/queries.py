@@ -1,6 +1,6 @@
 """The streaming jobs run on a dataset folder: its history is replayed, and the output returned."""
 
-from dataclasses import replace
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from yieldlab.operators.validation import valid_rows
 from yieldlab.plans.queries import scratch_loader
 from yieldlab.schema import EVENT_COLUMNS
 from yieldlab.sources.dataset import Dataset
+from yieldlab.sources.landing import folder_date
 from yieldlab.sources.partitioned import gold_table
 from yieldlab.streaming.chips import ChipSessions, RepeatFailureAlerts
 from yieldlab.streaming.ingest import DistinctTests, start_curation
 from yieldlab.streaming.repairs import RejectRepairs
-from yieldlab.streaming.replay import Feed, landing_feed, replay, table_feed
+from yieldlab.streaming.replay import Feed, as_landed_files, as_parquet_files, replay
 from yieldlab.streaming.yields import YieldAlerts, start_gold_upsert
 
 
@@ -23,12 +24,12 @@ def stream_curate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated tests and the distinct dead letters after curating raw files as they land."""
     data = Dataset(spark, data_dir)
     loader = scratch_loader(data)
-    feed = landing_feed(data.table("landing_lines"))
+    feed = Feed(data.table("landing_lines"), folder_date(F.col("file_path")), as_landed_files)
     replay(lambda raw, runner: start_curation(raw, loader, runner), feed)
 
     def labelled(rows: DataFrame, destination: str, *columns: str) -> DataFrame:
-        label, landed = F.lit(destination).alias("destination"), landing_date().alias("landing_date")
-        return rows.select(label, *EVENT_COLUMNS, landed, *columns)
+        label = F.lit(destination).alias("destination")
+        return rows.select(label, *EVENT_COLUMNS, landing_date().alias("landing_date"), *columns)
 
     curated = labelled(loader.curated.read(), "curated", "family", "event_date")
     rejects = labelled(loader.dead_letters.read(), "dead_letter").distinct()
@@ -81,13 +82,16 @@ def stream_reject_resend_match(spark: SparkSession, data_dir: str) -> DataFrame:
     repairs = RejectRepairs(spark, data.output("repairs"))
     replay(
         lambda raw, resends, runner: repairs.start(raw, resends, data.rules, runner),
-        table_feed(data.raw_tests(), landing_date()),
-        table_feed(data.table("resent_tests"), F.col("sent_at").cast("date")),
+        Feed(data.raw_tests(), landing_date(), as_parquet_files),
+        Feed(data.table("resent_tests"), F.col("sent_at").cast("date"), as_parquet_files),
     )
     return repairs.read()
 
 
 def _tests(data: Dataset) -> Feed:
     """The raw tests by landing date, as a stream of valid tests with their times."""
-    raw = table_feed(data.raw_tests(), landing_date())
-    return replace(raw, stream=lambda: with_event_time(valid_rows(raw.stream(), data.rules)))
+
+    def deliver(history: DataFrame) -> Iterator[DataFrame]:
+        return (with_event_time(valid_rows(raw, data.rules)) for raw in as_parquet_files(history))
+
+    return Feed(data.raw_tests(), landing_date(), deliver)

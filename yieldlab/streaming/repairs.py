@@ -1,7 +1,9 @@
 """Matching the stream of rejected tests with the stream of resent ones."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from yieldlab.operators.validation import Rules, rejected_rows, valid_rows
 from yieldlab.sources.batch_log import BatchLog
 from yieldlab.streaming.runner import Runner
 
+_COLUMNS = "event_id string, landing_date date, repairs long, first_repaired_at timestamp_ntz"
+
 
 @dataclass(frozen=True)
 class RejectRepairs:
@@ -33,11 +37,9 @@ class RejectRepairs:
         )
         sent_on = F.col("sent_at").cast("date")
         repairable = F.sequence(F.date_sub(sent_on, self.days - 1), sent_on)
-        repairs = (
-            valid_rows(resends.where(~F.col("withdrawn").eqNullSafe(True)), rules)
-            .select("resend_id", "event_id", "sent_at")
-            .dropDuplicates(["resend_id"])
-            .select("event_id", F.explode(repairable).alias("landing_date"), "sent_at")
+        usable = valid_rows(resends.where(~F.col("withdrawn").eqNullSafe(True)), rules)
+        repairs = _distinct(usable.select("resend_id", "event_id", "sent_at")).select(
+            "event_id", F.explode(repairable).alias("landing_date"), "sent_at"
         )
         matches = (
             rejects.unionByName(repairs, allowMissingColumns=True)
@@ -56,5 +58,19 @@ class RejectRepairs:
 
     @property
     def _log(self) -> BatchLog:
-        columns = "event_id string, landing_date date, repairs long, first_repaired_at timestamp_ntz"
-        return BatchLog(self.spark, self.path, columns)
+        return BatchLog(self.spark, self.path, _COLUMNS)
+
+
+def _distinct(stream: DataFrame) -> DataFrame:
+    """Each row of a stream once.
+
+    A stream's ``distinct`` does not combine before its shuffle, so copies are first folded within
+    each Arrow batch. A message that is resent without end then cannot swamp one task.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(fold, stream.schema).distinct()

@@ -1,67 +1,69 @@
 """Playing stored history through a streaming job, in the order in which it arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldlab.sources.landing import LandingZone, folder_date
 from yieldlab.sources.line_archive import restore_landing
 from yieldlab.sources.scratch import scratch_path
 from yieldlab.streaming.runner import Runner
 
+# Small row groups let several tasks read one delivered file.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
-    """History with each row's arrival date, a way to deliver rows, and the stream they appear in."""
+    """History, each row's arrival date, and a way to deliver it.
+
+    ``deliver`` gets the history with a ``delivery`` number from 0, and yields the stream each time
+    it has made one more delivery.
+    """
 
     history: DataFrame
     arrival_date: Column
-    deliver: Callable[[DataFrame], object]
-    stream: Callable[[], DataFrame]
+    deliver: Callable[[DataFrame], Iterator[DataFrame]]
 
 
-def table_feed(history: DataFrame, arrival_date: Column) -> Feed:
-    """Deliver a table as Parquet files."""
+def as_parquet_files(history: DataFrame) -> Iterator[DataFrame]:
+    """Write all deliveries in one pass, and show the stream one more of their folders each time."""
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
-    # Small row groups let several tasks read one delivered file.
-    options = {"parquet.block.size": 4 * 1024 * 1024}
-    return Feed(
-        history,
-        arrival_date,
-        deliver=lambda rows: rows.write.options(**options).parquet(inbox, mode="append"),
-        stream=lambda: spark.readStream.schema(history.schema).parquet(inbox),
-    )
+    writer = history.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(inbox, partitionBy="delivery")
+    reader = spark.readStream.schema(history.drop("delivery").schema)
+    for made in count(1):
+        numbers = ",".join(map(str, range(made)))
+        yield reader.parquet(f"{inbox}/delivery={{{numbers}}}")
 
 
-def landing_feed(archive: DataFrame) -> Feed:
+def as_landed_files(archive: DataFrame) -> Iterator[DataFrame]:
     """Deliver archived raw lines as files in a landing zone."""
-    landing = LandingZone(archive.sparkSession, scratch_path(archive.sparkSession, "raw"))
-    return Feed(
-        archive,
-        folder_date(F.col("file_path")),
-        deliver=lambda lines: restore_landing(lines, landing.path),
-        stream=landing.read_stream,
-    )
+    zone = scratch_path(archive.sparkSession, "raw")
+    for delivery in count():
+        yield restore_landing(archive.where(F.col("delivery") == delivery), zone).read_stream()
 
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed, deliveries: int = 3) -> None:
-    """Deliver the feeds in equal periods, and after each run ``start(*streams, runner)`` to its end.
+    """Deliver the feeds in equal periods, and run ``start(*streams, runner)`` after each.
 
     Each run resumes from the checkpoint of the one before, as a scheduled job would.
     """
-    dates = [feed.history.select(F.unix_date(feed.arrival_date).alias("day")) for feed in feeds]
-    first, last = reduce(DataFrame.union, dates).agg(F.min("day"), F.max("day")).first()
+    days = [feed.history.select(F.unix_date(feed.arrival_date).alias("day")) for feed in feeds]
+    first, last = reduce(DataFrame.union, days).agg(F.min("day"), F.max("day")).first()
     if first is None:
         return
-    runner = Runner(scratch_path(dates[0].sparkSession, "checkpoint"))
-    for period in range(deliveries):
-        for feed in feeds:
-            elapsed = F.unix_date(feed.arrival_date) - first
-            due = F.floor(elapsed * deliveries / (last - first + 1)) == period
-            feed.deliver(feed.history.where(due))
-        start(*(feed.stream() for feed in feeds), runner).awaitTermination()
+
+    def streams_of(feed: Feed) -> Iterator[DataFrame]:
+        elapsed = F.unix_date(feed.arrival_date) - first
+        period = F.floor(elapsed * deliveries / (last - first + 1))
+        return islice(feed.deliver(feed.history.withColumn("delivery", period)), deliveries)
+
+    runner = Runner(scratch_path(days[0].sparkSession, "checkpoint"))
+    for streams in zip(*map(streams_of, feeds), strict=True):
+        start(*streams, runner).awaitTermination()

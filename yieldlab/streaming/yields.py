@@ -13,6 +13,10 @@ from yieldlab.sources.batch_log import BatchLog
 from yieldlab.sources.partitioned import PartitionedTable
 from yieldlab.streaming.runner import Runner
 
+_ALERT_COLUMNS = (
+    "fab string, window_start timestamp_ntz, tests long, yield_pct double, alert boolean"
+)
+
 
 def start_gold_upsert(
     tests: DataFrame, families: DataFrame, gold: PartitionedTable, runner: Runner
@@ -55,5 +59,4 @@ class YieldAlerts:
 
     @property
     def _log(self) -> BatchLog:
-        columns = "fab string, window_start timestamp_ntz, tests long, yield_pct double, alert boolean"
-        return BatchLog(self.spark, self.path, columns)
+        return BatchLog(self.spark, self.path, _ALERT_COLUMNS)
