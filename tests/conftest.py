@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_dataset import write_odd_dataset
-from yieldlab.session import build_session
+from yieldlab.operators import lookups
+from yieldlab.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_dataset(folder)
     return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Nothing is broadcast or merged into one task, and a few rows make a key hot."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(lookups, "_HOT_ROWS", 5)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -128,6 +128,12 @@ def test_incidents_match_a_comparison_of_all_pairs(spark, data_dir):
     assert_rows(queries.failure_incidents(spark, data_dir).collect(), expected)
 
 
+def test_incidents_are_the_same_with_the_plans_of_a_large_input(spark, odd_dir, request):
+    expected = queries.failure_incidents(spark, odd_dir).collect()
+    request.getfixturevalue("as_if_large")
+    assert_rows(queries.failure_incidents(spark, odd_dir).collect(), expected)
+
+
 def test_verdicts_are_predicted_on_held_out_tests(spark, large_dir):
     tests = valid_tests(large_dir, finite=True)
     training = tests[tests.passed.notna() & (tests.landing_date < "2026-01-12")]

@@ -14,14 +14,16 @@ from tests.compare import assert_rows, components_of
 from yieldlab.operators.bloom import BloomTable
 from yieldlab.operators.components import connected_components
 from yieldlab.operators.joins import join_groups, narrowed, not_among
+from yieldlab.operators.lookups import Lookup
 from yieldlab.operators.ordered import exact_quantiles, running_totals, value_counts
 from yieldlab.operators.sequences import failure_runs
 from yieldlab.session import temporary_settings
 from yieldlab.sources.files import Location
 
-MANY_SLICES = {
+MANY_TASKS = {
     "spark.sql.shuffle.partitions": 13,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
@@ -33,10 +35,23 @@ def test_null_keys_match_each_other(spark):
     assert column(not_among(left, right), "k") == ["", "a"]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_lookup_spreads_hot_keys_and_changes_no_row(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id div 4 END AS k"
+    facts = spark.range(100_000, numPartitions=13).selectExpr(key, "id")
+    rows = spark.range(0, 25_000, 2).selectExpr("int(id) AS k", "-id AS found")
+    with temporary_settings(spark, MANY_TASKS):
+        joined = Lookup(rows, is_small=False).join_to(facts, ["k"], how)
+        actual = joined.withColumn("task", F.spark_partition_id()).toArrow().sort_by("id")
+    expected = facts.join(rows, "k", how).toArrow().sort_by("id")
+    assert actual.drop_columns("task").to_pydict() == expected.to_pydict()
+    assert np.bincount(actual["task"]).max() < len(actual) / 4
+
+
 def test_running_totals_continue_across_slices(spark):
     sizes = {"hot": 500, None: 3, "single": 1}
     rows = [{"k": key, "n": n} for key, size in sizes.items() for n in range(size)]
-    with temporary_settings(spark, MANY_SLICES):
+    with temporary_settings(spark, MANY_TASKS):
         actual = running_totals(frame(spark, rows, "k string, n long"), ["k"], "n", ["n"]).collect()
     expected = [
         (key, n, so_far, sum(range(size)))
@@ -56,7 +71,7 @@ def test_quantiles_are_exact_across_slices(spark):
     }
     rows = [{"k": key, "x": value} for key, values in groups.items() for value in values]
     fractions = {f"q{index}": index / 8 for index in range(9)}
-    with temporary_settings(spark, MANY_SLICES):
+    with temporary_settings(spark, MANY_TASKS):
         counts = value_counts(frame(spark, rows, "k string, x double"), ["k"], F.col("x"))
         actual = exact_quantiles(counts, ["k"], fractions).collect()
     expected = [
@@ -97,7 +112,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     edges += [(2000, 2000), (2001, 2002), (2002, 2001)]
     table = frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long").repartition(8)
     found = defaultdict(set)
-    for node, component in connected_components(table).collect():
+    for node, component in connected_components(table).rows.collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 

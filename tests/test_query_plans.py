@@ -8,12 +8,11 @@ from datetime import date
 import pytest
 
 from tests.builders import families
-from yieldlab.operators.joins import checked_lookup
+from yieldlab.operators.lookups import Lookup
 from yieldlab.reports import queries, yields
 from yieldlab.session import temporary_settings
 from yieldlab.sources.dataset import Dataset
 from yieldlab.sources.partitioned import read_slice
-from yieldlab.sources.scratch import materialize_lookup
 
 
 def plan(rows):
@@ -61,9 +60,9 @@ def test_partition_filters_prune_folders(spark, odd_dir):
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10**6, True), (10, False)])
-def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, odd_dir, max_bytes, is_broadcast):
+def test_only_a_small_lookup_is_broadcast(spark, odd_dir, monkeypatch, max_bytes, is_broadcast):
+    monkeypatch.setattr("yieldlab.operators.lookups.MAX_BROADCAST_BYTES", max_bytes)
     tests, table = Dataset(spark, odd_dir).raw_tests(), families(spark)
-    lookups = checked_lookup(table, "chip_type", max_bytes), materialize_lookup(table, max_bytes)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        for lookup in lookups:
-            assert ("Broadcast" in plan(tests.join(lookup, "chip_type"))) == is_broadcast
+        for lookup in (Lookup.checked(table, "chip_type"), Lookup.stored(table)):
+            assert ("Broadcast" in plan(lookup.join_to(tests, ["chip_type"]))) == is_broadcast

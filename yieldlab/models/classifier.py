@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
+from yieldlab.operators.lookups import join_lookup
 from yieldlab.session import cached
-from yieldlab.sources.scratch import materialize_lookup
 
 # Shares of a test's readings that lie beyond each step into its lower and its upper tail.
 _TAIL_SHARES = (0.35, 0.2, 0.1, 0.05, 0.025, 0.01, 0.003)
@@ -34,7 +34,7 @@ def with_tail_steps(tests: DataFrame, training: DataFrame) -> DataFrame:
     reading, steps = F.col("measurement"), len(_TAIL_SHARES)
     down = sum((reading < F.col("cuts")[step]).cast("int") for step in range(steps))
     up = sum((reading > F.col("cuts")[steps + step]).cast("int") for step in range(steps))
-    joined = tests.join(materialize_lookup(cuts), "test_type", "left")
+    joined = join_lookup(tests, cuts, ["test_type"], "left")
     return joined.withColumn("tail_steps", F.coalesce(up - down, F.lit(0))).drop("cuts")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldlab.operators.joins import join_groups
 from yieldlab.reports.breakdowns import operator_cells
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 _WORK = ["fab", "chip_type", "test_type"]
 
@@ -28,7 +28,7 @@ def failure_factor_fit(
     all_at_once, previous_misfit = True, math.inf
     while True:
         cells = materialize(_fit_operators(cells))
-        corrections = materialize_lookup(_corrections(cells, relative_error, absolute_error))
+        corrections = materialize(_corrections(cells, relative_error, absolute_error))
         worst = corrections.orderBy(F.desc("misfit")).first()
         if worst is None or worst.misfit <= 1:
             return cells

@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.functions.times import interval, landing_date, time_slot
+from yieldlab.functions.times import interval, landing_date
 from yieldlab.models.classifier import fit_classifier, step_traits, trait, with_tail_steps
+from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.selection import having, measured
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 _WORK = ("fab", "chip_type", "test_type")
 _SETTING = (*_WORK, "operator_id")
@@ -88,8 +89,5 @@ def _chip_traits(outcomes: Column, failures: Column) -> Column:
 
 
 def _with_first_time(tests: DataFrame) -> DataFrame:
-    """Add each chip's ``first_tested_at``. Joining by chip and hour spreads a hot chip's rows."""
-    tests = tests.withColumn("slot", time_slot(F.col("event_ts"), timedelta(hours=1)))
-    first = F.min(F.min("event_ts")).over(Window.partitionBy("chip_id"))
-    slots = tests.groupBy("chip_id", "slot").agg(first.alias("first_tested_at"))
-    return tests.join(materialize_lookup(slots), ["chip_id", "slot"])
+    firsts = tests.groupBy("chip_id").agg(F.min("event_ts").alias("first_tested_at"))
+    return join_lookup(tests, firsts, ["chip_id"])

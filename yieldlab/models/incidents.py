@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from yieldlab.functions.metrics import row_count
 from yieldlab.functions.times import time_slot
 from yieldlab.operators.components import connected_components
+from yieldlab.operators.lookups import Lookup
 from yieldlab.operators.selection import failed, having
 from yieldlab.operators.sequences import with_session_start
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 _LINKS = ("chip_id", "operator_id")
 
@@ -34,11 +35,12 @@ def failure_incidents(
             row_count().alias("failures"),
         )
     )
-    bursts = materialize_lookup(_bursts(cells, within))
+    bursts = Lookup.stored(_bursts(cells, within))
 
     def with_burst(rows: DataFrame, link: str, name: str) -> DataFrame:
-        own = bursts.where(F.col("link") == link).select("actor", "slot", "burst")
-        return rows.join(own.toDF(link, "slot", name), [link, "slot"], "left")
+        is_own = F.col("link") == link
+        own = bursts.part(lambda slots: slots.where(is_own).drop("link").toDF(link, "slot", name))
+        return own.join_to(rows, [link, "slot"], "left")
 
     placed = with_burst(cells, "chip_id", "node")
     # Links are short in time, so a task that has a day's edges settles nearly all of them.
@@ -49,7 +51,8 @@ def failure_incidents(
         .select("node", F.coalesce("other", "node"))
     )
     return (
-        placed.join(materialize_lookup(connected_components(edges)), "node")
+        connected_components(edges)
+        .join_to(placed, ["node"])
         .groupBy("component", "chip_id")
         .agg(
             F.min("started_at").alias("started_at"),

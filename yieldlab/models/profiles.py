@@ -17,9 +17,10 @@ from yieldlab.functions.linalg import (
     matrix_times,
 )
 from yieldlab.functions.metrics import failure_count, row_count, steady_mean
+from yieldlab.operators.lookups import Lookup, join_lookup
 from yieldlab.operators.selection import having, measured
 from yieldlab.schema import STANDARD_TESTS
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 # The 99.9% point of the chi-squared distribution with five degrees of freedom.
 OUTLIER_SQUARED_DISTANCE = 20.515
@@ -56,7 +57,7 @@ def predict_skipped_measurement(
         "inverse", inverse_covariance(F.col("covariances"), len(inputs))
     ).select("fab", "training_chips", "level", "center", F.array(*slopes).alias("slopes"))
     predicted = F.col("level") + dot(elements(F.col("slopes"), len(inputs)), _offsets(inputs))
-    return profiles.join(materialize_lookup(fits), "fab", "left").select(
+    return join_lookup(profiles, fits, ["fab"], "left").select(
         "fab",
         "chip_id",
         F.col(target).alias("measured"),
@@ -82,7 +83,7 @@ def multivariate_chip_outliers(tests: DataFrame, min_chips: int = 10) -> DataFra
     offsets = _offsets(STANDARD_TESTS)
     distance = dot(offsets, matrix_times(F.col("inverse"), offsets)).alias("squared_distance")
     return (
-        profiles.join(materialize_lookup(baselines), "chip_type", "left")
+        join_lookup(profiles, baselines, ["chip_type"], "left")
         .select("chip_type", "chip_id", "has_failure", distance)
         .withColumn("is_outlier", F.col("squared_distance") > OUTLIER_SQUARED_DISTANCE)
     )
@@ -98,18 +99,18 @@ def chip_profile_clusters(tests: DataFrame, clusters: int = 4, seed: int = 1) ->
     assigned = kmeans.fit(vectors).transform(vectors).drop("features")
 
     while True:
-        centers = materialize_lookup(
+        centers = Lookup.stored(
             assigned.groupBy("cluster_no").agg(
                 F.array(*(steady_mean(F.col(test)) for test in STANDARD_TESTS)).alias("center")
             )
         )
         offsets = _offsets(STANDARD_TESTS)
-        chips = assigned.join(centers, "cluster_no").withColumn(
+        chips = centers.join_to(assigned, ["cluster_no"]).withColumn(
             "distance", F.sqrt(dot(offsets, offsets))
         )
         # K-means can miss a rare profile among many equal ones and leave a cluster unused.
         # The profile that fits worst then gets that cluster.
-        unused = set(range(clusters)) - {row.cluster_no for row in centers.collect()}
+        unused = set(range(clusters)) - {row.cluster_no for row in centers.rows.collect()}
         misfit = chips.orderBy(F.desc("distance"), "chip_id").first() if unused else None
         if misfit is None or misfit.distance == 0:
             return chips.select("chip_id", "cluster_no", "distance")

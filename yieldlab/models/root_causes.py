@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from yieldlab.functions.linalg import elements
 from yieldlab.functions.metrics import failure_count, row_count
 from yieldlab.functions.times import week_start
+from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.selection import having, measured
 from yieldlab.sources.literals import literal_rows
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 _CIRCUMSTANCES = ("fab", "chip_type", "test_type", "operator_id", "week_start", "measurement_range")
 _FIGURES = ("tests", "failures", "expected")
@@ -80,8 +81,7 @@ def _cells(tests: DataFrame) -> DataFrame:
         reading > high, F.concat(F.lit("above "), high)
     )
     return (
-        having(tests, "passed")
-        .join(materialize_lookup(edges), "test_type", "left")
+        join_lookup(having(tests, "passed"), edges, ["test_type"], "left")
         .withColumns({"week_start": week_start(), "measurement_range": measurement_range})
         .groupBy(*_CIRCUMSTANCES)
         .agg(row_count().alias("tests"), failure_count().alias("failures"))

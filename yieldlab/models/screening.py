@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
+from yieldlab.operators.lookups import Lookup
 from yieldlab.operators.selection import failed, having
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 
 def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> DataFrame:
@@ -27,10 +28,10 @@ def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> Dat
     )
     steps = []
     while patterns.count() > patterns_per_task:
-        pick = materialize_lookup(_next_pick(patterns))
-        steps.append(pick.withColumn("pick_no", F.lit(len(steps) + 1)))
+        pick = Lookup.stored(_next_pick(patterns))
+        steps.append(pick.rows.withColumn("pick_no", F.lit(len(steps) + 1)))
         missed = ~F.array_contains("caught_by", F.col("test_type"))
-        uncaught = patterns.join(pick, "chip_type").where(missed)
+        uncaught = pick.join_to(patterns, ["chip_type"]).where(missed)
         patterns = materialize(uncaught.select(patterns.columns))
 
     chip_type = Window.partitionBy("chip_type")

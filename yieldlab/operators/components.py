@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.operators.lookups import Lookup
+from yieldlab.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> Lookup:
     """The ``component`` of each ``node`` in a table of undirected edges between integers.
 
     In each step the nodes get a new pseudo-random order, and each joins the first one that it can
@@ -26,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later steps are the smaller tables, so they are chained first.
     components = merges.pop()
     for earlier in reversed(merges):
-        components = _renamed(earlier, "component", components)
+        components = Lookup.stored(_renamed(earlier.rows, "component", components))
     return components
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(edges: DataFrame, seed: int) -> Lookup:
     def first_reachable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not (frames := list(batches)):
             return
@@ -47,17 +48,15 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     choices = ranked.mapInPandas(first_reachable, "node long, choice long, rank long")
-    return materialize_lookup(
-        choices.groupBy("node").agg(F.min_by("choice", "rank").alias("component"))
-    )
+    return Lookup.stored(choices.groupBy("node").agg(F.min_by("choice", "rank").alias("component")))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     merged = _renamed(_renamed(edges, "a", merge), "b", merge).where("a != b")
     return merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by those they were merged into, if any."""
-    joined = rows.join(merge.toDF("_from", "_into"), F.col(column) == F.col("_from"), "left")
+    joined = merge.part(lambda pairs: pairs.toDF(column, "_into")).join_to(rows, [column], "left")
     return joined.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldlab.functions.evaluation import once
 from yieldlab.functions.times import parse_time
-from yieldlab.operators.joins import checked_lookup
+from yieldlab.operators.lookups import Lookup
 from yieldlab.schema import FAMILY_SCHEMA
 from yieldlab.sources.literals import literal_rows
 
@@ -19,8 +19,8 @@ def family_lookup(spark: SparkSession, rows: Iterable[Sequence[str]]) -> DataFra
 
 def with_family(tests: DataFrame, families: DataFrame) -> DataFrame:
     """Set ``family`` and ``launch_year`` by chip type; both are null for an unknown type."""
-    lookup = checked_lookup(families.select(*FAMILY_SCHEMA.names), "chip_type")
-    return tests.drop("family", "launch_year").join(lookup, "chip_type", "left")
+    lookup = Lookup.checked(families.select(*FAMILY_SCHEMA.names), "chip_type")
+    return lookup.join_to(tests.drop("family", "launch_year"), ["chip_type"], "left")
 
 
 def with_event_time(tests: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.sources.scratch import MAX_BROADCAST_BYTES, materialize_lookup
-
-_MAX_LOOKUP_ROWS = 100_000
+from yieldlab.operators.lookups import join_lookup
 
 
 def join_groups(
@@ -28,9 +26,9 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     Keys are compared by an 8-byte hash, which keeps the wanted side small. A collision lets an
     extra row through, so this is a way to save work before an exact step and no more.
     """
-    key = F.xxhash64(*keys)
-    hashes = materialize_lookup(wanted.select(key.alias("_wanted")).distinct())
-    return rows.join(hashes, key == F.col("_wanted"), "semi")
+    key = F.xxhash64(*keys).alias("_hash")
+    hashes = wanted.select(key).distinct()
+    return join_lookup(rows.select("*", key), hashes, ["_hash"], "semi").drop("_hash")
 
 
 def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -38,19 +36,3 @@ def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     both = rows.withColumn("_known", F.lit(False)).union(others.select(*rows.columns, F.lit(True)))
     distinct = both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
     return distinct.where(~F.col("_known")).drop("_known")
-
-
-def checked_lookup(lookup: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Refuse a lookup that has a key twice, and mark it for broadcast if it is small.
-
-    A repeated key would multiply the rows joined to it and distort every yield.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    head = lookup.select(key, row_bytes).take(_MAX_LOOKUP_ROWS + 1)
-    is_small = len(head) <= _MAX_LOOKUP_ROWS and sum(size for _, size in head) <= max_bytes
-    if is_small and len(dict(head)) == len(head):
-        return F.broadcast(lookup)
-    repeated = lookup.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > 1)).first()
-    if repeated is not None:
-        raise ValueError(f"The lookup has {key} {repeated[key]!r} more than once")
-    return lookup

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
+from yieldlab.operators.lookups import Lookup
 from yieldlab.sources.partitioned import PartitionedTable
-from yieldlab.sources.scratch import materialize_lookup
 
 
 def data_files(table: PartitionedTable) -> DataFrame:
@@ -26,17 +26,16 @@ def compact(table: PartitionedTable, rows_per_file: int = 1_000_000) -> None:
     too_many = row_count().over(partition) > F.ceil(F.sum("rows").over(partition) / rows_per_file)
     too_large = F.max("rows").over(partition) > rows_per_file
     rows_before = F.sum("rows").over(partition.orderBy("file_uri")) - F.col("rows")
-    files = materialize_lookup(
+    files = Lookup.stored(
         data_files(table)
         .withColumns({"is_due": too_many | too_large, "rows_before": rows_before})
         .where("is_due")
     )
     file_no = F.floor((F.col("rows_before") + F.col("row_index")) / rows_per_file)
-    numbered = (
-        table.read_with_positions()
-        .where(table.partitions_of(files))
-        .join(files.select("file_uri", "rows_before"), "file_uri")
-        .select(*table.schema.names, file_no.alias("file_no"))
+    due = table.read_with_positions().where(table.partitions_of(files.rows))
+    offsets = files.part(lambda rows: rows.select("file_uri", "rows_before"))
+    numbered = offsets.join_to(due, ["file_uri"]).select(
+        *table.schema.names, file_no.alias("file_no")
     )
 
     def full_files(rows: DataFrame) -> DataFrameWriter:

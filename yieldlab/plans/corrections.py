@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from yieldlab.functions.metrics import percent
 from yieldlab.functions.times import folder_parts
 from yieldlab.operators.enrichment import enrich, with_event_time, with_family
-from yieldlab.operators.joins import checked_lookup
+from yieldlab.operators.lookups import Lookup, join_lookup, require_unique
 from yieldlab.operators.selection import having, latest
 from yieldlab.operators.validation import Rules, is_valid
 from yieldlab.plans.curation import Loader
 from yieldlab.schema import CURATED_COLUMNS, FAMILY_SCHEMA
 from yieldlab.sources.partitioned import PartitionedTable
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 
 def backfill(curated: PartitionedTable, tests: DataFrame, first: date, last: date) -> None:
@@ -37,13 +37,13 @@ def merge_resends(loader: Loader, resends: DataFrame) -> None:
     loader.dead_letters.append_missing(messages.where(~_is_change(loader.rules)))
 
     changes = materialize(_winning_changes(messages, loader.rules))
-    ids = materialize_lookup(changes.select("event_id"))
+    ids = Lookup.stored(changes.select("event_id"))
     added = enrich(changes.where(~_is_withdrawal()), loader.families)
     added = added.select(*CURATED_COLUMNS, "resend_id")
     stored = curated.read()
-    replaced = stored.join(ids, "event_id", "semi")
+    replaced = ids.join_to(stored, ["event_id"], "semi")
     touched = curated.partitions_of(replaced.unionByName(added, allowMissingColumns=True))
-    kept = stored.where(touched).join(ids, "event_id", "anti")
+    kept = ids.join_to(stored.where(touched), ["event_id"], "anti")
     curated.rewrite(kept.unionByName(added, allowMissingColumns=True), scope=touched)
 
 
@@ -51,8 +51,8 @@ def preview_resends(tests: DataFrame, resends: DataFrame, rules: Rules) -> DataF
     """Each fab's daily tests and yield before and after ``merge_resends``, without changing any."""
     figures = ("fab", "event_date", "passed")
     changes = materialize(_winning_changes(resends, rules))
-    ids = materialize_lookup(changes.select("event_id", F.lit(False).alias("after")))
-    stored = tests.join(ids, "event_id", "left").select(*figures, "after")
+    ids = changes.select("event_id", F.lit(False).alias("after"))
+    stored = join_lookup(tests, ids, ["event_id"], "left").select(*figures, "after")
     added = with_event_time(changes.where(~_is_withdrawal()))
     added = added.select(*figures, F.lit(False).alias("before"))
     before, after, passed = F.col("before"), F.col("after"), F.col("passed")
@@ -84,7 +84,7 @@ def update_families(
     ``lookup_path`` must be new, so the old lookup stays for an edit that has to be taken back.
     """
     edited = edit_families(families, changes)
-    checked_lookup(edited, "chip_type")
+    require_unique(edited, "chip_type")
     edited.write.parquet(lookup_path)
     stored = curated.spark.read.schema(FAMILY_SCHEMA).parquet(lookup_path)
     reenrich(curated, stored)

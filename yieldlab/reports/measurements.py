@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from yieldlab.functions.arrays import ordered_pairs
 from yieldlab.functions.metrics import failure_count, row_count, steady_mean
 from yieldlab.functions.times import week_start
+from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.ordered import exact_quantiles, running_totals, value_counts
 from yieldlab.operators.selection import having, measured
-from yieldlab.sources.scratch import materialize, materialize_lookup
+from yieldlab.sources.scratch import materialize
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -50,7 +51,7 @@ def measurement_histogram(tests: DataFrame, bins: int = 50) -> DataFrame:
         lowest + F.col("bin_no") * ((highest - lowest) / bins),
     )
     return (
-        readings.join(materialize_lookup(ranges), "test_type")
+        join_lookup(readings, ranges, ["test_type"])
         .groupBy("test_type", "fab", "lowest", "highest", bin_no.alias("bin_no"))
         .agg(F.sum("tests").alias("tests"), F.sum("failures").alias("failures"))
         .select("test_type", "fab", "bin_no", bin_start.alias("bin_start"), "tests", "failures")
@@ -68,7 +69,7 @@ def measurement_outliers(tests: DataFrame, min_score: float = 6.0) -> DataFrame:
     counts = materialize(value_counts(readings, keys, F.col("measurement")))
     centers = exact_quantiles(counts, keys, median).select(*keys, F.col("median").alias("center"))
     deviations = (
-        counts.join(materialize_lookup(centers), keys)
+        join_lookup(counts, centers, keys)
         .groupBy(*keys, "center", F.abs(F.col("value") - F.col("center")).alias("value"))
         .agg(F.sum("occurrences").alias("occurrences"))
     )
@@ -78,8 +79,7 @@ def measurement_outliers(tests: DataFrame, min_score: float = 6.0) -> DataFrame:
     score = F.try_divide(F.col("measurement") - F.col("center"), F.col("spread"))
     shown = ("event_id", "chip_id", "chip_type", "fab", "test_type", "measurement")
     return (
-        readings.where("passed")
-        .join(materialize_lookup(scales), keys)
+        join_lookup(readings.where("passed"), scales, keys)
         .select(*shown, "center", "spread", score.alias("score"))
         .where(F.abs("score") > min_score)
     )

@@ -11,15 +11,11 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldlab.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most that is sent to every executor; anything larger is joined through a shuffle.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,18 +55,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read from a scratch table."""
-    return _store(rows, scratch_path(rows.sparkSession, "table"))
-
+    table = scratch_path(rows.sparkSession, "table")
+    return _store(rows, table)
 
-def materialize_lookup(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize the smaller side of a join, marked for broadcast if it proves small.
 
-    A larger one is joined through a shuffle. Being a plain scan by then, it leaves adaptive
-    execution free to split the hot keys of the other side.
-    """
-    path = scratch_path(rows.sparkSession, "lookup")
-    stored = _store(rows, path)
-    return F.broadcast(stored) if Location(rows.sparkSession, path).size() <= max_bytes else stored
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The same as ``materialize``, along with the bytes of the stored table."""
+    table = scratch_path(rows.sparkSession, "table")
+    return _store(rows, table), Location(rows.sparkSession, table).size()
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
