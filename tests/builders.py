@@ -94,6 +94,15 @@ def parquet_files(root: Path | str) -> set[str]:
     return {str(path) for path in paths if not path.parts[0].startswith(("_", "."))}
 
 
+def uncommit(root: Path | str) -> None:
+    """Leave a folder as a killed application does: its tasks have finished, but its job has not."""
+    pending = Path(root, "_temporary/0/task_202501010000_0000_m_000000")
+    for path in list(Path(root).rglob("*part-*")):
+        target = pending / path.relative_to(root)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        path.rename(target)
+
+
 def column(rows: DataFrame, name: str) -> list:
     """One column's values in sorted order, nulls first."""
     return [value for (value,) in rows.select(name).orderBy(name).collect()]

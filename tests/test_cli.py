@@ -10,6 +10,8 @@ from tests.builders import at, column, event, frame, land, line, parquet_files
 from yieldlab.cli import main
 from yieldlab.deployment import Locations, Site
 from yieldlab.schema import FAMILY_CHANGE_SCHEMA, JOURNAL_SCHEMA, RESEND_SCHEMA
+from yieldlab.streaming.chips import ChipSessions
+from yieldlab.streaming.repairs import RejectRepairs
 
 
 @pytest.fixture
@@ -79,7 +81,10 @@ def test_incremental_loads_and_upkeep(spark, site, run, parquet, tmp_path):
     run("compact")
     assert len(parquet_files(site.locations.curated)) == 1
     sent = datetime(2025, 12, 3)
-    run("merge-resends", parquet(RESEND_SCHEMA, event(resend_id=1, withdrawn=True, sent_at=sent)))
+    resends = parquet(RESEND_SCHEMA, event(resend_id=1, withdrawn=True, sent_at=sent))
+    run("preview-resends", resends)
+    assert site.curated.read().count() == 4
+    run("merge-resends", resends)
     edit = {"chip_type": "K1", "family": "Koi", "change_id": 1, "changed_at": sent}
     run("edit-families", parquet(FAMILY_CHANGE_SCHEMA, edit), tmp_path / "families")
     tests = spark.table(site.curated_name)
@@ -90,8 +95,20 @@ def test_incremental_loads_and_upkeep(spark, site, run, parquet, tmp_path):
 def test_streaming_until_caught_up(spark, site, run, tmp_path):
     for day in (1, 2):
         land(tmp_path / "raw", date(2025, 12, day), [line(timestamp=at(days=day))])
-        run("stream")
+        run("stream", "curation")
         assert spark.table(site.curated_name).count() == day
+    run("stream", "gold")
+    assert spark.table(site.gold_name).count() == 2
+    run("stream", "sessions")
+    assert ChipSessions(spark, f"{site.locations.results}/sessions").read().count() == 2
+
+
+def test_streaming_repairs(spark, site, run, parquet, tmp_path):
+    land(tmp_path / "raw", date(2025, 12, 1), [line(measurement=None)])
+    resends = parquet(RESEND_SCHEMA, event(resend_id=1, sent_at=datetime(2025, 12, 3)))
+    run("stream", "repairs", "--resends", resends)
+    repairs = RejectRepairs(spark, f"{site.locations.results}/repairs")
+    assert column(repairs.read(), "repairs") == [1]
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.builders import at, column, land, line, loader_in, parquet_files
+from tests.builders import at, column, land, line, loader_in, parquet_files, uncommit
 from tests.compare import assert_rows
 from yieldlab.plans import daily
 from yieldlab.plans.curation import LoadCounts, reload_all
@@ -146,6 +146,15 @@ def test_a_stopped_incremental_run_is_completed(landing, loader, tmp_path, monke
     assert loader.dead_letters.read().count() == 2
 
 
+def test_a_load_killed_just_before_its_commit_is_not_doubled(landing, loader):
+    loader.add(landing.read(), "first")
+    uncommit(loader.curated.path)
+    uncommit(loader.dead_letters.path)
+    loader.add(landing.read(), "first")
+    assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2"]
+    assert loader.dead_letters.read().count() == 2
+
+
 def test_an_incremental_load_does_not_double_a_full_one(landing, loader, tmp_path):
     reload_all(landing, loader)
     with pytest.raises(FileExistsError):

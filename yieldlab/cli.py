@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from yieldlab.deployment import Site
 from yieldlab.functions.times import landed_since
+from yieldlab.operators.enrichment import with_event_time
+from yieldlab.operators.validation import valid_rows
 from yieldlab.plans import backlog, compaction, corrections
 from yieldlab.plans.curation import curate, reload_all
 from yieldlab.plans.daily import daily_load, rebuild, with_retries
@@ -22,8 +24,11 @@ from yieldlab.schema import EVENT_COLUMNS, FAMILY_CHANGE_SCHEMA, JOURNAL_SCHEMA,
 from yieldlab.session import build_session
 from yieldlab.sources.dead_letters import DeadLetters
 from yieldlab.sources.results import run_sql, save_result
-from yieldlab.streaming.ingest import start_curation
+from yieldlab.streaming.chips import ChipSessions, RepeatFailureAlerts
+from yieldlab.streaming.ingest import DistinctTests, start_curation
+from yieldlab.streaming.repairs import RejectRepairs
 from yieldlab.streaming.runner import Runner
+from yieldlab.streaming.yields import YieldAlerts, start_gold_upsert
 
 # A result is always saved in full; this many of its rows are also printed.
 _PRINTED_ROWS = 50
@@ -32,13 +37,21 @@ _PRINTED_ROWS = 50
 _INSPECTIONS: dict[str, Callable[[Site], DataFrame]] = {
     "inventory": lambda site: intake.landing_inventory(site.landing.require_files()),
     "schema-drift": lambda site: intake.landing_schema_drift(site.landing.lines()),
-    "counts": lambda site: intake.load_audit_counts(site.landing.read(), site.loader().rules),
-    "rejects": lambda site: intake.reject_reasons_daily(site.landing.read(), site.loader().rules),
+    "counts": lambda site: intake.load_audit_counts(site.landing.read(), site.rules),
+    "rejects": lambda site: intake.reject_reasons_daily(site.landing.read(), site.rules),
     "sensors": lambda site: intake.sensor_fault_days(site.landing.read(), site.approved_fabs),
     "columns": lambda site: intake.column_profile(site.landing.read().select(*EVENT_COLUMNS)),
     "event-ids": lambda site: intake.event_id_conflicts(site.landing.read()),
 }
 
+# Streams of valid tests that keep an output of their own in the results location.
+_MONITORS = {
+    "yield-alerts": YieldAlerts,
+    "failure-alerts": RepeatFailureAlerts,
+    "sessions": ChipSessions,
+    "distinct-tests": DistinctTests,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with a non-zero status."""
@@ -84,11 +97,25 @@ def _load_new(site: Site) -> None:
     site.refresh_catalog()
 
 
-def _stream(site: Site, every: float | None) -> None:
-    """Curate raw files as they land."""
+def _stream(site: Site, name: str, every: float | None, resends: str | None) -> None:
+    """Run a streaming job on the raw files as they land."""
     pause = None if every is None else timedelta(seconds=every)
-    runner = Runner(f"{site.locations.progress}/curation", pause)
-    start_curation(site.landing.read_stream(), site.loader(), runner).awaitTermination()
+    runner = Runner(f"{site.locations.progress}/{name}", pause)
+    spark, loader, output = site.spark, site.loader(), f"{site.locations.results}/{name}"
+    raw = site.landing.read_stream()
+    tests = with_event_time(valid_rows(raw, loader.rules))
+    if name == "curation":
+        query = start_curation(raw, loader, runner)
+    elif name == "gold":
+        query = start_gold_upsert(tests, loader.families, site.gold, runner)
+    elif name == "repairs":
+        if resends is None:
+            raise ValueError("The repairs stream needs --resends")
+        messages = spark.readStream.schema(RESEND_SCHEMA).parquet(resends)
+        query = RejectRepairs(spark, output).start(raw, messages, loader.rules, runner)
+    else:
+        query = _MONITORS[name](spark, output).start(tests, runner)
+    query.awaitTermination()
     site.refresh_catalog()
 
 
@@ -134,10 +161,18 @@ def _backfill(site: Site, first: date, last: date) -> None:
 
 def _merge_resends(site: Site, resends: str) -> None:
     """Apply corrected, new and withdrawn tests to the curated table."""
-    corrections.merge_resends(site.loader(), site.spark.read.schema(RESEND_SCHEMA).parquet(resends))
+    messages = site.spark.read.schema(RESEND_SCHEMA).parquet(resends)
+    corrections.merge_resends(site.loader(), messages)
     site.refresh_catalog()
 
 
+def _preview_resends(site: Site, resends: str) -> DataFrame:
+    """Show what merging resent tests would do to each fab's daily yield."""
+    messages = site.spark.read.schema(RESEND_SCHEMA).parquet(resends)
+    effect = corrections.preview_resends(site.curated.read(), messages, site.rules)
+    return save_result(effect, site.locations.results, "resend-preview")
+
+
 def _edit_families(site: Site, changes: str, new_lookup: str) -> DataFrame:
     """Store an edited lookup and re-enrich from it; name it under "families" for later loads."""
     edits = site.spark.read.schema(FAMILY_CHANGE_SCHEMA).parquet(changes)
@@ -189,9 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--pause", type=float, default=120, help="seconds before a retry")
     command(_rebuild)
     command(_load_new)
-    command(_stream).add_argument(
-        "--every", type=float, help="seconds between batches; without it, stop when caught up"
-    )
+    stream = command(_stream)
+    stream.add_argument("name", choices=["curation", "gold", "repairs", *_MONITORS])
+    stream.add_argument("--every", type=float, help="seconds between batches, to keep running")
+    stream.add_argument("--resends", help="folder in which resent tests arrive, for repairs")
     command(_refresh_catalog)
     report = command(_report)
     report.add_argument("name", choices=TABLE_REPORTS, metavar="NAME", help="one of %(choices)s")
@@ -203,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     command(_merge_resends).add_argument("resends", help="Parquet location of the messages")
+    command(_preview_resends).add_argument("resends", help="Parquet location of the messages")
     edit = command(_edit_families)
     edit.add_argument("changes", help="Parquet location of the edits")
     edit.add_argument("new_lookup", help="where to store the edited lookup")

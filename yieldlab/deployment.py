@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlab.operators.enrichment import family_lookup
-from yieldlab.operators.validation import standard_rules
+from yieldlab.operators.validation import Rules, standard_rules
 from yieldlab.plans.curation import Loader
 from yieldlab.plans.daily import CURATED_TABLE
 from yieldlab.plans.gold import GOLD_TABLE
@@ -73,6 +73,10 @@ class Site:
     def gold_name(self) -> str:
         return f"{self.database}.{GOLD_TABLE}"
 
+    @property
+    def rules(self) -> Rules:
+        return standard_rules(self.approved_fabs)
+
     def family_table(self) -> DataFrame:
         if isinstance(self.families, str):
             return self.spark.read.schema(FAMILY_SCHEMA).parquet(self.families)
@@ -80,7 +84,7 @@ class Site:
 
     def loader(self) -> Loader:
         outputs = self.locations.curated, self.locations.dead_letters
-        return Loader.at(*outputs, standard_rules(self.approved_fabs), self.family_table())
+        return Loader.at(*outputs, self.rules, self.family_table())
 
     def refresh_catalog(self) -> None:
         """Make the tables that exist queryable by name, with all their current partitions."""

@@ -42,6 +42,14 @@ class Location:
         """Bytes stored at or below the location."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def has_uncommitted_write(self) -> bool:
+        """Whether a killed application has left the output of finished tasks here.
+
+        Readers do not see those rows, but the next append commits them along with its own. A job
+        that adds what is missing must therefore append nothing first, and only then look.
+        """
+        return (self / "_temporary").exists()
+
     def touch(self) -> bool:
         """Create an empty marker file; false if it was already there."""
         return self._fs.createNewFile(self._path)

@@ -15,6 +15,7 @@ from yieldlab.operators.joins import join_groups, not_among
 from yieldlab.schema import GOLD_SCHEMA, STORED_SCHEMA
 from yieldlab.session import cached, temporary_settings
 from yieldlab.sources.files import Location
+from yieldlab.sources.literals import no_rows
 
 # Spark's readers skip names that start with an underscore.
 _REWRITES = "_rewrites"
@@ -99,7 +100,9 @@ class PartitionedTable:
                 self._publish(rewrite, saved, layout)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped after it had saved its rows."""
+        """Finish what a stopped job left: the written part of an append, or a saved rewrite."""
+        if self.folder.has_uncommitted_write():
+            self._save(no_rows(self.spark, self.schema), "append", "static")
         for rewrite in self._unfinished():
             self._publish(rewrite, (rewrite / "rows").read_parquet(self.schema))
             (rewrite / "recovered").touch()

@@ -47,5 +47,9 @@ class DistinctTests:
         return PartitionedTable(self.spark, self.path, schema, ("event_date",))
 
     def _add(self, tests: DataFrame, _: int) -> None:
-        same_dates = self._table.read().where(self._table.partitions_of(tests))
-        self._table.append(not_among(tests, narrowed(same_dates, tests, ["event_id"])))
+        table = self._table
+        table.recover()
+        stored = table.read()
+        if table.folder.exists():
+            stored = narrowed(stored.where(table.partitions_of(tests)), tests, ["event_id"])
+        table.append(not_among(tests, stored))
