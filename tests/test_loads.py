@@ -10,8 +10,10 @@ from tests.compare import assert_rows
 from yieldlab.plans import daily
 from yieldlab.plans.curation import LoadCounts, reload_all
 from yieldlab.plans.incremental import IncrementalLoad
-from yieldlab.plans.reporting import run_report
+from yieldlab.plans.reporting import TABLE_REPORTS, run_report
 from yieldlab.schema import CURATED_COLUMNS
+from yieldlab.sources.catalog import register
+from yieldlab.sources.dataset import Dataset
 from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.partitioned import PartitionedTable
 
@@ -110,6 +112,15 @@ def test_a_rebuild_saves_the_reports_and_the_gold_table(spark, landing, loader,
         assert_rows(saved.collect(), run_report(spark, name, f"{database}.chip_tests").collect())
 
 
+@pytest.mark.parametrize("report", ["dedup_events", "late_yield_restatement", "failure_incidents"])
+def test_further_reports_run_on_the_stored_table(spark, odd_dir, report):
+    data = Dataset(spark, odd_dir)
+    name = f"{data.new_database()}.tests"
+    register(data.store_curated(), name)
+    expected = TABLE_REPORTS[report](data.timed_tests())
+    assert_rows(run_report(spark, report, name).collect(), expected.collect())
+
+
 def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
     def run():
         steps = IncrementalLoad(landing, loader, str(tmp_path / "record")).run()

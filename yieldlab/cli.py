@@ -205,6 +205,11 @@ def _parameter(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _report_list() -> str:
+    summaries = {name: report.__doc__.splitlines()[0] for name, report in TABLE_REPORTS.items()}
+    return "\n".join(f"{name}\n    {text.replace('``', '')}" for name, text in summaries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("yieldlab", description="Curate chip tests, report on yield.")
     parser.add_argument("--site", required=True, help="TOML file with locations and settings")
@@ -230,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--resends", help="folder in which resent tests arrive, for repairs")
     command(_refresh_catalog)
     report = command(_report)
-    report.add_argument("name", choices=TABLE_REPORTS, metavar="NAME", help="one of %(choices)s")
+    report.formatter_class, report.epilog = argparse.RawDescriptionHelpFormatter, _report_list()
+    report.add_argument("name", choices=TABLE_REPORTS, metavar="NAME", help="one of those below")
     report.add_argument("parameters", nargs="*", type=_parameter, help="such as top=5")
     command(_sql).add_argument("statement")
     command(_build_gold).add_argument("--replace", action="store_true")

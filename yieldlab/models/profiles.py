@@ -67,7 +67,11 @@ def predict_skipped_measurement(
 
 
 def multivariate_chip_outliers(tests: DataFrame, min_chips: int = 10) -> DataFrame:
-    """Each chip's squared Mahalanobis distance from the chips of its type that never failed."""
+    """Each chip's squared Mahalanobis distance from the chips of its type that never failed.
+
+    It catches chips whose readings are each in range but do not go together. It is null for a type
+    with fewer than ``min_chips`` good chips, or whose readings depend on each other exactly.
+    """
     profiles = chip_profiles(having(tests, "chip_type"), ["chip_type", "chip_id"], STANDARD_TESTS)
     baselines = (
         profiles.where(~F.col("has_failure"))
@@ -90,7 +94,10 @@ def multivariate_chip_outliers(tests: DataFrame, min_chips: int = 10) -> DataFra
 
 
 def chip_profile_clusters(tests: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Sort chips by k-means on standardised profiles, with each chip's distance from its mean."""
+    """Sort chips by k-means on standardised profiles, with each chip's distance from its mean.
+
+    The groups are a starting point for speed and power grades.
+    """
     profiles = _standardised(chip_profiles(tests, ["chip_id"], STANDARD_TESTS))
     if profiles.isEmpty():
         return profiles.selectExpr("chip_id", "0 AS cluster_no", "0D AS distance")

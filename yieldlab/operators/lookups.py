@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from yieldlab.sources.scratch import materialize_with_size
 
 # The most that is sent to every executor; anything larger is joined through a shuffle.
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _MAX_CHECKED_ROWS = 100_000
 
 # Hot keys are looked for in a sample. That decides only where a row is joined, never whether.

@@ -54,7 +54,10 @@ def yield_dashboard_cube(tests: DataFrame) -> DataFrame:
 
 
 def fab_yield_gap(tests: DataFrame) -> DataFrame:
-    """A two-proportion z-test of each fab's yield against all other fabs', per chip type."""
+    """A two-proportion z-test of each fab's yield against all other fabs', per chip type.
+
+    Comparing within a chip type keeps a fab from being blamed for making the harder products.
+    """
     chip_type = Window.partitionBy("chip_type")
     own_tests, own_passes = F.col("tests"), F.col("passes")
     all_tests, all_passes = F.sum(own_tests).over(chip_type), F.sum(own_passes).over(chip_type)
@@ -106,7 +109,11 @@ def operator_cells(tests: DataFrame) -> DataFrame:
 
 
 def operator_failure_excess(tests: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Each operator's failures against those expected from the work they were given."""
+    """Each operator's failures against those expected from the work they were given.
+
+    Each test is expected to fail as often as all tests of its fab, chip type and test type do. An
+    operator is flagged beyond ``sigmas`` Poisson standard deviations.
+    """
     work = ("fab", "chip_type", "test_type")
     cells = operator_cells(tests)
     usual = cells.groupBy(*work).agg((F.sum("failures") / F.sum("tests")).alias("usual_share"))

@@ -38,7 +38,10 @@ def worst_chips_per_week(tests: DataFrame, min_failures: int = 3, top: int = 20)
 
 
 def chip_first_pass_yield(tests: DataFrame) -> DataFrame:
-    """The share of chips that pass every test at the first attempt, and after retests."""
+    """The share of chips that pass every test at the first attempt, and after retests.
+
+    The gap between the two is what retesting wins back. Where tests share a time, a failure counts.
+    """
     chips = (
         _verdicts(tests, "fab", "chip_type", "chip_id")
         .groupBy("fab", "chip_type", "chip_id")
@@ -58,7 +61,11 @@ def chip_first_pass_yield(tests: DataFrame) -> DataFrame:
 
 
 def chip_current_status(tests: DataFrame, required: Sequence[str] = STANDARD_TESTS) -> DataFrame:
-    """Each chip's standing after all retests: failing, incomplete or good."""
+    """Each chip's standing after all retests: failing, incomplete or good.
+
+    It is failing if its latest attempt at any test failed, and otherwise incomplete if it lacks one
+    of the ``required`` tests. Only a good chip is ready to ship.
+    """
     still_failing = F.when(F.col("failed_last"), F.col("test_type"))
     missing = F.array_except(F.lit(sorted(required)), F.collect_list("test_type"))
     status = (
@@ -99,7 +106,10 @@ def retest_recovery(tests: DataFrame) -> DataFrame:
 
 
 def failure_streaks(tests: DataFrame, min_attempts: int = 3) -> DataFrame:
-    """Chips that failed one test ``min_attempts`` times in a row, and when they recovered."""
+    """Chips that failed one test ``min_attempts`` times in a row, and when they recovered.
+
+    A pass after a long streak suggests a marginal chip that was retested until it got through.
+    """
     return failure_runs(_decided(tests), _SERIES).where(F.col("attempts") >= min_attempts)
 
 

@@ -65,7 +65,10 @@ def load_audit_counts(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 def reject_reasons_daily(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Per landing date and rule, the rows that break it and those that break nothing else."""
+    """Per landing date and rule, the rows that break it and those that break nothing else.
+
+    The latter are the rows that mending this one fault would recover.
+    """
     faults = [breaks(rule).alias(name) for name, rule in rules.items()]
     patterns = raw.groupBy(landing_date().alias("landing_date"), *faults).count()
 
@@ -87,7 +90,11 @@ def reject_reasons_daily(raw: DataFrame, rules: Rules) -> DataFrame:
 def sensor_fault_days(
     raw: DataFrame, fabs: list[str], base_days: int = 7, factor: int = 3, min_bad: int = 3
 ) -> DataFrame:
-    """Daily missing or negative readings per fab and test, against the ``base_days`` before."""
+    """Daily missing or negative readings per fab and test, against the ``base_days`` before.
+
+    Validation removes these rows, so a failing sensor never shows in the yield. The alarm needs
+    ``min_bad`` such readings and more than ``factor`` times their earlier share.
+    """
     readings = with_event_time(having(raw.where(one_of("fab", fabs)), "test_type"))
     unusable = F.isnull("measurement") | (F.col("measurement") < 0)
     days = Window.partitionBy("fab", "test_type").orderBy(F.unix_date("event_date"))
@@ -145,7 +152,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def event_id_conflicts(raw: DataFrame) -> DataFrame:
-    """Event ids delivered more than once, and the fields in which their deliveries disagree."""
+    """Event ids delivered more than once, and the fields in which their deliveries disagree.
+
+    An id with one version was only copied; with more, someone has to decide which is right.
+    """
     fields = sorted(set(EVENT_COLUMNS) - {"event_id"})
     deliveries = having(raw, "event_id").withColumn("id_hash", F.xxhash64("event_id"))
     # Few ids repeat, and hashes find them without shuffling every whole row twice.

@@ -24,7 +24,10 @@ _TIE_BREAK = (
 
 
 def dedup_events(tests: DataFrame) -> DataFrame:
-    """The latest delivery of each event id, and how many deliveries there were."""
+    """The latest delivery of each event id, and how many deliveries there were.
+
+    The curated table keeps redeliveries, which then count twice in every yield.
+    """
     preference = [(-F.unix_date(landing_date())).alias("age")]
     for field in _TIE_BREAK:
         preference += [F.isnull(field).alias(f"no_{field}"), F.col(field)]
@@ -38,7 +41,10 @@ def dedup_events(tests: DataFrame) -> DataFrame:
 
 
 def chip_identity_conflicts(tests: DataFrame) -> DataFrame:
-    """Chip ids seen at several fabs, or under a chip type that contradicts the id."""
+    """Chip ids seen at several fabs, or under a chip type that contradicts the id.
+
+    Check units do travel between fabs; any other chip here is probably mislabelled.
+    """
     wrong_type = F.col("chip_type") != F.substring_index("chip_id", "-", 1)
     at_fab = tests.groupBy("chip_id", "fab").agg(
         row_count().alias("tests"), F.count_if(wrong_type).alias("wrong_type_tests")

@@ -16,7 +16,10 @@ _MAD_TO_SIGMA = 1.4826
 
 
 def measurement_quantiles(tests: DataFrame) -> DataFrame:
-    """Box-plot figures per test type, fab and verdict."""
+    """Box-plot figures per test type, fab and verdict.
+
+    Where the boxes of passes and failures overlap, the reading alone does not decide the verdict.
+    """
     keys = ("test_type", "fab", "passed")
     counts = value_counts(measured(tests), keys, F.col("measurement"))
     figures = {"lowest": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "highest": 1.0}

@@ -16,7 +16,10 @@ from yieldlab.operators.selection import having
 
 
 def rolling_yield(tests: DataFrame, window_days: int = 7) -> DataFrame:
-    """Pooled yield per fab and chip type over the last ``window_days`` and to date."""
+    """Pooled yield per fab and chip type over the last ``window_days`` and to date.
+
+    Tests are pooled rather than daily yields averaged, so a quiet day cannot swing the trend.
+    """
     daily = (
         having(tests, "event_date")
         .groupBy("fab", "chip_type", "event_date")
@@ -134,7 +137,10 @@ def hourly_yield_profile(tests: DataFrame) -> DataFrame:
 
 
 def late_yield_restatement(tests: DataFrame) -> DataFrame:
-    """Each day's yield as first reported, and after the late deliveries came in."""
+    """Each day's yield as first reported, and after the late deliveries came in.
+
+    A large difference means that the first figure for that fab should not be acted on.
+    """
     on_time = ~is_late()
     return (
         having(tests, "event_date")

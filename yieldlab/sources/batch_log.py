@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldlab.operators.selection import latest
-from yieldlab.sources.files import Location
+from yieldlab.sources.files import PARQUET_OPTIONS, Location
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,8 @@ class BatchLog:
         """Store the next batch, or the newest one again after a stop."""
         if batch < (self.last_batch() or 0):
             raise ValueError(f"{self.path} is already past batch {batch}; it has another writer")
-        rows.select(*self._schema.names).write.parquet(
-            f"{self.path}/batch={batch}", mode="overwrite", compression="snappy"
-        )
+        writer = rows.select(*self._schema.names).write.options(**PARQUET_OPTIONS)
+        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
         (self._markers / str(batch)).touch()
 
     def skip(self, batch: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldlab.functions.quoting import identifier, literal
 from yieldlab.session import temporary_settings
-from yieldlab.sources.files import Location
+from yieldlab.sources.files import PARQUET_OPTIONS, Location
 from yieldlab.sources.partitioned import PartitionedTable, parallel_write
 
 # File statistics would cost a listing task per partition, and Spark does not plan with them.
@@ -59,8 +59,8 @@ def save_table(
             mode="overwrite" if replace else "errorifexists",
             partitionBy=list(partition_by),
             path=path,
-            compression="snappy",
             partitionOverwriteMode="static",
+            **PARQUET_OPTIONS,
         )
     return spark.table(name)
 

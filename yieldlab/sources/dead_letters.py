@@ -39,7 +39,6 @@ class DeadLetters:
 
     def append_missing(self, rejects: DataFrame) -> None:
         """Add the distinct rejects that are not stored yet, so a repeated step is harmless."""
-        if Location(self.spark, self.path).has_uncommitted_write():
-            no_rows(self.spark, RAW_SCHEMA).write.json(self.path, mode="append")
+        Location(self.spark, self.path).commit_leftovers()
         with cached(not_among(rejects.select(*RAW_COLUMNS), self.read())) as missing:
             self.append(missing)

@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 from yieldlab.session import temporary_settings
 from yieldlab.sources.literals import no_rows
 
+# These columns hardly repeat, so a dictionary slows their writing and saves no space.
+PARQUET_OPTIONS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary#event_id": False,
+    "parquet.enable.dictionary#timestamp": False,
+    "parquet.enable.dictionary#event_ts": False,
+}
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -42,13 +50,16 @@ class Location:
         """Bytes stored at or below the location."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def has_uncommitted_write(self) -> bool:
-        """Whether a killed application has left the output of finished tasks here.
+    def commit_leftovers(self) -> None:
+        """Make visible what the finished tasks of a killed application have written here.
 
-        Readers do not see those rows, but the next append commits them along with its own. A job
-        that adds what is missing must therefore append nothing first, and only then look.
+        Readers do not see those rows, but the next append would commit them along with its own.
+        A job that adds only what is missing must therefore append nothing first, and then look.
         """
-        return (self / "_temporary").exists()
+        if (self / "_temporary").exists():
+            # Being partitioned, this write creates no file, so it suits a folder of any format.
+            nothing = self.spark.range(0).withColumn("part", F.col("id"))
+            nothing.write.partitionBy("part").save(self.path, mode="append")
 
     def touch(self) -> bool:
         """Create an empty marker file; false if it was already there."""

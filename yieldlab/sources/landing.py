@@ -96,6 +96,7 @@ class LandingZone:
         undated = events.where(time.isNull()).select(*EVENT_COLUMNS)
         folder = Location(self.spark, self.path) / _UNDATED
         if folder.exists():
+            folder.commit_leftovers()
             undated = undated.exceptAll(self.read_undated())
         undated.write.json(folder.path, mode="append")
 

@@ -14,8 +14,7 @@ from yieldlab.functions.quoting import identifier, literal
 from yieldlab.operators.joins import join_groups, not_among
 from yieldlab.schema import GOLD_SCHEMA, STORED_SCHEMA
 from yieldlab.session import cached, temporary_settings
-from yieldlab.sources.files import Location
-from yieldlab.sources.literals import no_rows
+from yieldlab.sources.files import PARQUET_OPTIONS, Location
 
 # Spark's readers skip names that start with an underscore.
 _REWRITES = "_rewrites"
@@ -91,7 +90,7 @@ class PartitionedTable:
         if self._unfinished():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first")
         with (self.folder / _REWRITES).new_folder_until_done() as rewrite:
-            rows.write.parquet((rewrite / "rows").path)
+            rows.write.options(**PARQUET_OPTIONS).parquet((rewrite / "rows").path)
             saved = (rewrite / "rows").read_parquet(rows.schema)
             if scope is not None:
                 in_scope = self.read().where(scope).select(*self.partition_by)
@@ -101,8 +100,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish what a stopped job left: the written part of an append, or a saved rewrite."""
-        if self.folder.has_uncommitted_write():
-            self._save(no_rows(self.spark, self.schema), "append", "static")
+        self.folder.commit_leftovers()
         for rewrite in self._unfinished():
             self._publish(rewrite, (rewrite / "rows").read_parquet(self.schema))
             (rewrite / "recovered").touch()
@@ -142,8 +140,8 @@ class PartitionedTable:
         # Rebalancing gathers a small partition into one file and splits a hot one among tasks.
         writer = layout(rows) if layout else rows.hint("rebalance", *self.partition_by).write
         with parallel_write(self.spark):
-            writer.option("partitionOverwriteMode", overwrite_mode).parquet(
-                self.path, mode=mode, partitionBy=list(self.partition_by), compression="snappy"
+            writer.options(**PARQUET_OPTIONS, partitionOverwriteMode=overwrite_mode).parquet(
+                self.path, mode=mode, partitionBy=list(self.partition_by)
             )
 
 

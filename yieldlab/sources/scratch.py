@@ -55,16 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read from a scratch table."""
-    table = scratch_path(rows.sparkSession, "table")
-    return _store(rows, table)
+    return _store(rows, scratch_path(rows.sparkSession, "table"), "snappy")
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The same as ``materialize``, along with the bytes of the stored table."""
-    table = scratch_path(rows.sparkSession, "table")
-    return _store(rows, table), Location(rows.sparkSession, table).size()
+    """Materialize ``rows`` uncompressed, so that the stored bytes tell their size in memory."""
+    path = scratch_path(rows.sparkSession, "table")
+    return _store(rows, path, "none"), Location(rows.sparkSession, path).size()
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, path: str, compression: str) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yieldlab.sources.files import PARQUET_OPTIONS
 from yieldlab.sources.line_archive import restore_landing
 from yieldlab.sources.scratch import scratch_path
 from yieldlab.streaming.runner import Runner
@@ -34,7 +35,7 @@ def as_parquet_files(history: DataFrame) -> Iterator[DataFrame]:
     """Write all deliveries in one pass, and show the stream one more of their folders each time."""
     spark = history.sparkSession
     inbox = scratch_path(spark, "inbox")
-    writer = history.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer = history.write.options(**PARQUET_OPTIONS).option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(inbox, partitionBy="delivery")
     reader = spark.readStream.schema(history.drop("delivery").schema)
     for made in count(1):
