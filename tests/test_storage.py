@@ -55,6 +55,15 @@ def test_tests_are_stored_as_snappy_parquet_by_fab_and_date(table):
     assert first_column.compression == "SNAPPY"
 
 
+def test_a_folder_with_other_contents_is_not_overwritten(spark, table, database, tmp_path):
+    rows = curated(spark, [event()])
+    with pytest.raises(FileExistsError, match="no part of the table"):
+        curated_table(spark, str(tmp_path)).overwrite(rows)
+    with pytest.raises(FileExistsError, match="no part of the table"):
+        save_table(rows, f"{database}.gold", table.path, ["event_date"], replace=True)
+    assert table.read().count() == 4
+
+
 def test_a_slice_does_not_open_other_files(table):
     for name in parquet_files(table.path):
         if not name.startswith("fab=North/event_date=2025-12-02"):

@@ -89,23 +89,17 @@ def _cells(tests: DataFrame) -> DataFrame:
 
 
 def _combinations(cells: DataFrame, max_conditions: int) -> DataFrame:
-    """The figures of every combination of known values; a range needs its test type."""
-    subsets = [
-        subset
+    """Each cell once for every combination of its known values, with the others blanked.
+
+    A combination is a bit mask over the circumstances. A range comes only with its test type.
+    """
+    bits = {name: 1 << index for index, name in enumerate(_CIRCUMSTANCES)}
+    masks = ", ".join(
+        str(sum(bits[name] for name in subset))
         for size in range(1, max_conditions + 1)
         for subset in combinations(_CIRCUMSTANCES, size)
         if "test_type" in subset or "measurement_range" not in subset
-    ]
-    # Operators make up most of the cells, so the subsets without them start from a smaller table.
-    pooled = _summed(cells.withColumn("operator_id", F.lit(None).cast("string")))
-    by_operator = [subset for subset in subsets if "operator_id" in subset]
-    return _expanded(cells, by_operator).union(_expanded(pooled, subsets))
-
-
-def _expanded(cells: DataFrame, subsets: list[tuple[str, ...]]) -> DataFrame:
-    """Each cell once for every subset in which it has no null, with its other values blanked."""
-    bits = {name: 1 << index for index, name in enumerate(_CIRCUMSTANCES)}
-    masks = ", ".join(str(sum(bits[name] for name in subset)) for subset in subsets)
+    )
     unknown = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
     blanked = [f"if(mask & {bit} = 0, NULL, {name}) AS {name}" for name, bit in bits.items()]
     return (

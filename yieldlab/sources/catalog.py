@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldlab.functions.quoting import identifier, literal
 from yieldlab.session import temporary_settings
 from yieldlab.sources.files import PARQUET_OPTIONS, Location
-from yieldlab.sources.partitioned import PartitionedTable, parallel_write
+from yieldlab.sources.partitioned import PartitionedTable, parallel_write, require_only_table
 
 # File statistics would cost a listing task per partition, and Spark does not plan with them.
 _WITHOUT_FILE_STATISTICS = {"spark.sql.hive.gatherFastStats": False}
@@ -50,6 +50,7 @@ def save_table(
     spark = rows.sparkSession
     if not replace and (spark.catalog.tableExists(name) or Location(spark, path).names()):
         raise FileExistsError(f"Table {name} or its location {path} already exists")
+    require_only_table(Location(spark, path), partition_by)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     with parallel_write(spark), temporary_settings(spark, _WITHOUT_FILE_STATISTICS):

@@ -30,6 +30,14 @@ def parallel_write(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
 
 
+def require_only_table(folder: Location, partition_by: Sequence[str]) -> None:
+    """Refuse to overwrite a folder that holds anything else, as a mistyped location would."""
+    own = f"{partition_by[0]}=" if partition_by else "part-"
+    for name in folder.names():
+        if not name.startswith((own, "_", ".")):
+            raise FileExistsError(f"{folder.path} holds {name}, which is no part of the table")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A partitioned Parquet folder with one writer at a time."""
@@ -64,6 +72,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        require_only_table(self.folder, self.partition_by)
         self._save(rows, "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
