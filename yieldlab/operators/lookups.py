@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.sources.scratch import materialize_with_size
+from yieldlab.functions.hashing import row_hash
+from yieldlab.sources.scratch import materialize, materialize_with_size
 
 # The most that is sent to every executor; anything larger is joined through a shuffle.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -15,7 +17,46 @@ _MAX_CHECKED_ROWS = 100_000
 # Hot keys are looked for in a sample. That decides only where a row is joined, never whether.
 _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 10_000
-_MAX_HOT_KEYS = 500
+# No key with a smaller share of the rows can hold up a join, and only a million can have more.
+_HOT_SHARE = 1e-6
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The frequent keys of some facts. They are sought once, by the first join that needs them."""
+
+    facts: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def hashes(self) -> DataFrame | None:
+        """The hash of each hot key, 8 MB at most by ``_HOT_SHARE``; None if no key is hot."""
+        sample = self.facts.select(F.xxhash64(*self.keys).alias("_hot")).sample(_SAMPLED_SHARE, 0)
+        counts = sample.groupBy("_hot").count()
+        frequent = materialize(counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE))
+        (total,) = frequent.agg(F.sum("count")).first()
+        if total is None:
+            return None
+        return frequent.where(F.col("count") >= total * _HOT_SHARE).select("_hot")
+
+    def salted(self, facts: DataFrame, salts: int) -> DataFrame:
+        """Add a ``_salt`` that deals out the rows of hot keys one by one, identical rows too.
+
+        The rows are put in a fixed order first, so a retried task deals them out alike.
+        """
+        is_hot = F.isnotnull("_hot")
+        ordered = self._marked(facts).sortWithinPartitions(F.when(is_hot, row_hash(facts)))
+        salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
+        return ordered.withColumn("_salt", F.when(is_hot, salt).otherwise(0)).drop("_hot")
+
+    def repeated(self, lookup: DataFrame, salts: int) -> DataFrame:
+        """The lookup with the row of each hot key once for every ``_salt``."""
+        last = F.when(F.isnotnull("_hot"), salts - 1).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), last))
+        return self._marked(lookup).withColumn("_salt", every_salt).drop("_hot")
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.hashes), F.xxhash64(*self.keys) == F.col("_hot"), "left")
 
 
 @dataclass(frozen=True)
@@ -48,22 +89,24 @@ class Lookup:
         """The lookup filtered, projected or renamed, none of which makes it larger."""
         return Lookup(narrow(self.rows), self.is_small)
 
-    def join_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    ) -> DataFrame:
         """``facts.join(lookup, keys, how)`` for an inner, left, semi or anti join.
 
         A small lookup is broadcast. Otherwise the facts of each hot key are spread over all tasks
-        by a salt, and the key's lookup row is repeated for every salt.
+        by a salt. Joins of the same facts can share the search for those keys through ``hot``.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        is_hot = _is_hot(facts, keys)
+        hot = hot or HotKeys(facts, keys)
+        if hot.hashes is None:
+            return facts.join(self.rows, list(keys), how)
         salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         # Equal keys must hash alike on both sides.
         same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
-        repeated = self.rows.withColumns(same_types).withColumn("_salt", every_salt)
-        return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        repeated = hot.repeated(self.rows.withColumns(same_types), salts)
+        return hot.salted(facts, salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -78,10 +121,3 @@ def require_unique(rows: DataFrame, key: str) -> None:
     repeated = rows.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > 1)).first()
     if repeated is not None:
         raise ValueError(f"The lookup has {key} {repeated[key]!r} more than once")
-
-
-def _is_hot(facts: DataFrame, keys: Sequence[str]) -> Column:
-    key = F.xxhash64(*keys)
-    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
-    frequent = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
-    return key.isin([row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)])
