@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlab.functions.quoting import quoted
+
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A 64-bit hash of all columns, whatever their names and types."""
     parts = [F.lit(seed)]
-    for index, (_, kind) in enumerate(rows.dtypes):
-        value = rows[index]
+    for name, kind in rows.dtypes:
+        value = F.col(quoted(name))
         is_hashable = "map<" not in kind and "variant" not in kind
         # Spark's hash skips nulls, so their places are hashed as well.
         parts += [value.isNull(), value if is_hashable else value.cast("string")]

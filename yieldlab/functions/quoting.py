@@ -1,9 +1,14 @@
 """Names and values as SQL text, for the statements that take no parameters."""
 
 
+def quoted(name: str) -> str:
+    """A single name, in which a dot has no meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def identifier(name: str) -> str:
     """A column or table name, which may be qualified by its database."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+    return ".".join(map(quoted, name.split(".")))
 
 
 def literal(value: object) -> str:
