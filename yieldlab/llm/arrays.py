@@ -1,5 +1,6 @@
 """NumPy and Arrow idioms that the tasks of several operators share."""
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -28,6 +29,11 @@ def hash_bytes(data: bytes) -> np.uint64:
     return np.uint64(int.from_bytes(blake2b(data, digest_size=8).digest()))
 
 
+def checksums(texts: pa.Array) -> np.ndarray:
+    """The CRC-32 of each text."""
+    return np.fromiter(map(zlib.crc32, texts.to_numpy(zero_copy_only=False)), np.uint64, len(texts))
+
+
 def uniform(hashes: np.ndarray) -> np.ndarray:
     """A number strictly between 0 and 1 for each hash."""
     return ((hashes >> np.uint64(12)) + 0.5) / 2**52
@@ -112,3 +118,17 @@ def as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between ascending ``bounds``, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort integers below 2**36, equal ones staying in order."""
+    if not len(keys):
+        return np.empty(0, np.intp)
+    keys = keys - keys.min()
+    if (largest := keys.max()) < 2**16:
+        return np.argsort(keys.astype(np.min_scalar_type(largest)), kind="stable")
+    # NumPy sorts values far faster than indices, so each index rides below its key.
+    index_bits = len(keys).bit_length()
+    packed = (keys.astype(np.int64) << index_bits) | np.arange(len(keys))
+    packed.sort()
+    return packed & (2**index_bits - 1)

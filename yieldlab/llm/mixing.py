@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldlab.functions.hashing import row_hash
+from yieldlab.functions.quoting import quoted
 from yieldlab.llm.arrays import mix, uniform
 from yieldlab.llm.words import words_of
 from yieldlab.operators.lookups import join_lookup
@@ -108,7 +109,7 @@ def assign_copies(
 
 def repeat_copies(assigned: DataFrame) -> DataFrame:
     """The mix itself: each row of ``assign_copies`` as often as it is taken."""
-    row = F.struct(*(assigned[index] for index in range(len(assigned.columns) - len(_RESULT))))
+    row = F.struct(*map(quoted, assigned.drop(*_RESULT).columns))
     return assigned.select(F.inline(F.array_repeat(row, F.col("copies"))))
 
 

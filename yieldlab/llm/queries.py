@@ -8,7 +8,11 @@ texts, the query reports their sizes and digests.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlab.llm import mixing, quality, sharding, url_filter, warc
+from yieldlab.llm import katz, mixing, quality, sharding, url_filter, warc
+from yieldlab.llm.decontamination import flag_contamination
+from yieldlab.llm.jaccard_join import JoinSettings, near_duplicate_groups
+from yieldlab.llm.suffix_array_dedup import remove_repeated_bytes
+from yieldlab.llm.suffix_tree_dedup import remove_repeated_passages
 from yieldlab.llm.url_filter import ALLOW, BLOCK, Rule
 from yieldlab.llm.words import utf8
 from yieldlab.sources.scratch import scratch_path
@@ -53,6 +57,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that has seen four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = katz.train(docs.where(~held_out))
+    train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
+    return katz.score(model, docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        train_tokens,
+        "base_score",
+        "score",
+    )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which, and how closely at best."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.col("matches.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have with one more."""
     text = utf8(F.col("text"))
@@ -65,6 +97,12 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing 90% of three-word shingles makes a link."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, JoinSettings(shingle_words=3, percent=90)).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether it is kept, with the well-labelled ones as the target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -72,9 +110,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, trusted).drop("text")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that also start earlier."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, repeats counted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     assigned = mixing.assign_copies(docs, mixing.repeating_weights(SOURCE_WEIGHTS))
     taken = F.col("size") * F.col("copies")
     return assigned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word runs that an earlier one has too."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -1,12 +1,48 @@
-"""Naming Spark's folders so that PyArrow can open files in them from inside a task."""
+"""Scratch tables for jobs whose intermediate data is as large as the corpus itself."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from yieldlab.session import temporary_settings
 from yieldlab.sources.files import Location
+from yieldlab.sources.scratch import scratch_path, scratch_scope
+
+_STEP_SETTINGS = {
+    # Once a table is written nothing needs the shuffles behind it, so their disk is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 2**16,
+}
+# A row may hold megabytes, so Parquet must measure its buffers after every one.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder, which survives the loss of executors."""
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
+    with temporary_settings(spark, _STEP_SETTINGS):
+        rows.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """Remove the tables stored inside the block after it, but for those in the yielded folder."""
+    lasting = scratch_path(spark, "tables")
+    with scratch_scope(spark):
+        yield lasting
 
 
 def folder_uri(spark: SparkSession, path: str) -> str:
-    """A Hadoop path as a full URI, with its scheme and with special characters escaped."""
+    """A Hadoop path as a full URI that PyArrow can open from inside a task."""
     return quote(Location(spark, path).uri(), safe="/:@")

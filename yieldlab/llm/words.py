@@ -27,6 +27,11 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of a text, by which results find their way back to all rows that have it."""
+    return F.unhex(F.sha2(utf8(text), 256))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
