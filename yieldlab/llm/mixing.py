@@ -83,7 +83,8 @@ def assign_copies(
     units = materialize(keyed.groupBy("key", "check", source, size).agg(F.count("*").alias("rows")))
 
     sources = units.groupBy("group").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.log2(F.count("*"))).alias("height")
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"),
+        F.ceil(F.log2(F.count("*"))).alias("height"),
     )
     sources = materialize(weigh(sources.withColumn("source", F.col("group.source"))))
     units = join_lookup(units, _with_targets(sources, share, max_copies), ["group"])
