@@ -26,8 +26,9 @@ class Spill:
         # Working on a batch takes a few dozen temporary arrays of its length.
         self.batch_length = max(budget // 1024, 8)
         self.written_bytes = 0
-        self._store, parent = FileSystem.from_uri(uri)
-        self._folder = f"{parent}/{uuid4().hex}"
+        self._uri = f"{uri}/{uuid4().hex}"
+        self._store: FileSystem | None = None
+        self._folder = ""
         self._handles = count()
         self._resident: OrderedDict[int, np.ndarray] = OrderedDict()
         self._resident_bytes = 0
@@ -38,7 +39,7 @@ class Spill:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self.written_bytes:
+        if self._store is not None:
             self._store.delete_dir(self._folder)
 
     def put(self, array: np.ndarray) -> int:
@@ -87,7 +88,9 @@ class Spill:
             self._write(unsaved)
 
     def _write(self, arrays: dict[int, np.ndarray]) -> None:
-        self._store.create_dir(self._folder)
+        if self._store is None:
+            self._store, self._folder = FileSystem.from_uri(self._uri)
+            self._store.create_dir(self._folder)
         path = f"{self._folder}/run-{next(self._handles)}"
         with self._store.open_output_stream(path, buffer_size=2**20) as file:
             for handle, array in arrays.items():

@@ -1,5 +1,6 @@
 """Scratch tables for jobs whose intermediate data is as large as the corpus itself."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -45,4 +46,4 @@ def workspace(spark: SparkSession) -> Iterator[str]:
 
 def folder_uri(spark: SparkSession, path: str) -> str:
     """A Hadoop path as a full URI that PyArrow can open from inside a task."""
-    return quote(Location(spark, path).uri(), safe="/:@")
+    return quote(re.sub("^s3a:", "s3:", Location(spark, path).uri()), safe="/:@")

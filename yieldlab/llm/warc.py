@@ -162,13 +162,16 @@ def _head(first_line: str, headers: dict[str, object]) -> bytes:
 
 
 def _write_file(uri: str, records: Iterator[bytes]) -> int:
-    """Every attempt of a task writes a draft of its own, and only a whole one gets the name."""
+    """Every attempt of a task writes a draft of its own, and the first whole one gets the name."""
     store, path = FileSystem.from_uri(uri)
     draft, count = f"{path}.{uuid4().hex}.open", 0
     with store.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
         for count, record in enumerate(records, 1):
             file.write(zlib.compress(record, wbits=_GZIP))
-    store.move(draft, path)
+    if store.get_file_info(path).is_file:
+        store.delete_file(draft)
+    else:
+        store.move(draft, path)
     return count
 
 
