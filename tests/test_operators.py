@@ -48,6 +48,18 @@ def test_a_large_lookup_spreads_hot_keys_and_changes_no_row(spark, how):
     assert np.bincount(actual["task"]).max() < len(actual) / 4
 
 
+@pytest.mark.parametrize("hot_keys", [1, 600])
+@pytest.mark.usefixtures("as_if_large")
+def test_every_hot_key_is_spread_even_from_one_split_of_equal_rows(spark, hot_keys):
+    facts = spark.range(120_000, numPartitions=1).selectExpr(f"id % {hot_keys} AS k")
+    with temporary_settings(spark, MANY_TASKS):
+        joined = Lookup(spark.range(600).toDF("k"), is_small=False).join_to(facts, ["k"])
+        placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(placed) == 120_000
+    assert placed.value_counts().max() < len(placed) / hot_keys * 0.6
+    assert placed.task.value_counts().max() < len(placed) / 13 * 4
+
+
 def test_running_totals_continue_across_slices(spark):
     sizes = {"hot": 500, None: 3, "single": 1}
     rows = [{"k": key, "n": n} for key, size in sizes.items() for n in range(size)]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.hashing import row_hash
@@ -19,6 +19,7 @@ _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 10_000
 # No key with a smaller share of the rows can hold up a join, and only a million can have more.
 _HOT_SHARE = 1e-6
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -29,34 +30,37 @@ class HotKeys:
     keys: Sequence[str]
 
     @cached_property
-    def hashes(self) -> DataFrame | None:
-        """The hash of each hot key, 8 MB at most by ``_HOT_SHARE``; None if no key is hot."""
+    def table(self) -> DataFrame | None:
+        """Each hot key's hash and number of salts, 12 MB at most; None if no key is hot."""
         sample = self.facts.select(F.xxhash64(*self.keys).alias("_hot")).sample(_SAMPLED_SHARE, 0)
-        counts = sample.groupBy("_hot").count()
-        frequent = materialize(counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE))
-        (total,) = frequent.agg(F.sum("count")).first()
+        count, least = F.col("count"), _HOT_ROWS * _SAMPLED_SHARE
+        frequent = materialize(sample.groupBy("_hot").count().where(count >= least))
+        (total,) = frequent.agg(F.sum(count)).first()
         if total is None:
             return None
-        return frequent.where(F.col("count") >= total * _HOT_SHARE).select("_hot")
+        # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+        tasks = int(self.facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * F.least(F.ceil(count / least), F.lit(tasks)).cast("int")
+        return frequent.where(count >= total * _HOT_SHARE).select("_hot", salts.alias("_salts"))
 
-    def salted(self, facts: DataFrame, salts: int) -> DataFrame:
+    def salted(self, facts: DataFrame) -> DataFrame:
         """Add a ``_salt`` that deals out the rows of hot keys one by one, identical rows too.
 
         The rows are put in a fixed order first, so a retried task deals them out alike.
         """
-        is_hot = F.isnotnull("_hot")
-        ordered = self._marked(facts).sortWithinPartitions(F.when(is_hot, row_hash(facts)))
-        salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
-        return ordered.withColumn("_salt", F.when(is_hot, salt).otherwise(0)).drop("_hot")
+        order = F.when(F.isnotnull("_salts"), row_hash(facts))
+        salt = F.pmod(F.hash(F.monotonically_increasing_id()), "_salts")
+        return _salted_if_hot(self._marked(facts).sortWithinPartitions(order), salt)
 
-    def repeated(self, lookup: DataFrame, salts: int) -> DataFrame:
+    def repeated(self, lookup: DataFrame) -> DataFrame:
         """The lookup with the row of each hot key once for every ``_salt``."""
-        last = F.when(F.isnotnull("_hot"), salts - 1).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), last))
-        return self._marked(lookup).withColumn("_salt", every_salt).drop("_hot")
+        every_salt = F.explode_outer(F.sequence(F.lit(0), F.col("_salts") - 1))
+        # Spark 4.1 can mislay a struct's fields at a generator whose input is not used after it.
+        return _salted_if_hot(self._marked(lookup).withColumn("_salt", every_salt), F.col("_salt"))
 
     def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.hashes), F.xxhash64(*self.keys) == F.col("_hot"), "left")
+        is_listed = F.xxhash64(*self.keys) == F.col("_hot")
+        return rows.join(F.broadcast(self.table), is_listed, "left").drop("_hot")
 
 
 @dataclass(frozen=True)
@@ -100,13 +104,12 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         hot = hot or HotKeys(facts, keys)
-        if hot.hashes is None:
+        if hot.table is None:
             return facts.join(self.rows, list(keys), how)
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Equal keys must hash alike on both sides.
         same_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
-        repeated = hot.repeated(self.rows.withColumns(same_types), salts)
-        return hot.salted(facts, salts).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        repeated = hot.repeated(self.rows.withColumns(same_types))
+        return hot.salted(facts).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -121,3 +124,8 @@ def require_unique(rows: DataFrame, key: str) -> None:
     repeated = rows.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > 1)).first()
     if repeated is not None:
         raise ValueError(f"The lookup has {key} {repeated[key]!r} more than once")
+
+
+def _salted_if_hot(marked: DataFrame, salt: Column) -> DataFrame:
+    salt = F.when(F.isnotnull("_salts"), salt).otherwise(0)
+    return marked.withColumn("_salt", salt).drop("_salts")
