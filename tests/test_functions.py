@@ -1,7 +1,9 @@
 """Times, rounding and JSON parsing at their edges."""
 
 import math
+import random
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,17 @@ def test_means_and_deviations(spark, values, mean, stddev):
     assert_rows(actual.collect(), [(mean, stddev)])
 
 
+@pytest.mark.parametrize("size", [1e12, 1e15])
+def test_means_of_large_readings_are_exact(spark, size):
+    rng = random.Random(0)
+    groups = [[round(size + rng.uniform(-99, 99), 3) for _ in range(40)] for _ in range(100)]
+    rows = [{"k": key, "x": value} for key, values in enumerate(groups) for value in values]
+    means = frame(spark, rows, "k int, x double").groupBy("k").agg(metrics.rounded_mean(F.col("x")))
+    exact = (sum(map(Decimal, map(repr, values))) / len(values) for values in groups)
+    expected = (float(mean.quantize(Decimal("0.001"), ROUND_HALF_UP)) for mean in exact)
+    assert dict(means.collect()) == dict(enumerate(expected))
+
+
 def parsed(spark, *texts):
     lines = frame(spark, [{"line_text": text} for text in texts], "line_text string")
     return parse_lines(lines, EVENT_SCHEMA)
@@ -87,6 +100,7 @@ def test_a_line_that_is_not_one_object_gives_one_row_of_nulls(spark):
     # Corrupted lines, made up for the test.
     good = line()
     broken = ["oops", "null", "[]", f"[{good},{good}]", f"{good} x", f"{good}]", good[:-1]]
+    broken += ['{"measurement":NaN}', '{"other":+INF}', '{"event_id":"a"},{}]', '{"a":1},{"a":2}']
     rows = parsed(spark, "", " \t", *broken).collect()
     assert_rows(rows, [(*[None] * 9, text) for text in broken])
 
@@ -98,6 +112,20 @@ def test_a_mistyped_field_is_null_and_the_rest_stay(spark):
     assert_rows(rows.collect(), expected)
 
 
+def test_only_the_standard_names_of_numbers_that_are_not_finite_are_read(spark):
+    texts = [line(measurement=name) for name in ("NaN", "Infinity", "+INF", "+Infinity")]
+    rows = parsed(spark, *texts).select("measurement", "unread_text")
+    expected = [(math.nan, None), (math.inf, None), (None, texts[2]), (None, texts[3])]
+    assert_rows(rows.collect(), expected)
+
+
+def test_a_number_in_a_text_field_stays_as_written(spark):
+    values = ["1.50", "1e3", "12345678901234567890.123", "-0", "1e999", "17", "true", "[1,2]"]
+    texts = [f'{{"fab":"a \\" 1.50","event_id":{value},"measurement":2}}' for value in values]
+    rows = parsed(spark, *texts).select("event_id", "fab", "measurement", "unread_text")
+    assert_rows(rows.collect(), [(value, 'a " 1.50', 2.0, None) for value in values])
+
+
 def test_schema_drift_takes_the_last_of_a_repeated_name(spark):
     text = '{"a": 1, "a": "1", "q\\"r": [], "": null, "fab": {"inner": true}}'
     lines = frame(spark, [event()]).withColumn("line_text", F.lit(text))

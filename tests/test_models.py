@@ -15,7 +15,6 @@ from yieldlab.models import change_points, limits, profiles, queries, root_cause
 from yieldlab.models.failure_risk import chip_failure_risk, predict_missing_verdicts
 from yieldlab.models.forecast import daily_yield_forecast
 from yieldlab.schema import STANDARD_TESTS
-from yieldlab.sources.dataset import Dataset
 
 TESTS = list(STANDARD_TESTS)
 
@@ -104,10 +103,13 @@ def test_fitted_factors_reproduce_every_margin(spark, data_dir):
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-6)
 
 
-def test_distributed_picks_agree_with_those_made_in_one_task(spark, odd_dir):
-    tests = Dataset(spark, odd_dir).failed_tests()
-    distributed = screening.greedy_test_order(tests, patterns_per_task=15)
-    assert_rows(distributed.collect(), screening.greedy_test_order(tests).collect())
+def test_each_pick_catches_the_most_chips_that_are_left(spark):
+    failures = {"K1-1": "ab", "K1-2": "ab", "K1-3": "a", "K1-4": "c"}
+    rows = [event(chip_id=c, test_type=t, passed=False) for c, ts in failures.items() for t in ts]
+    picks = screening.greedy_test_order(frame(spark, rows))
+    found = picks.select("pick_no", "test_type", "new_chips", "caught_share").collect()
+    assert_rows(found, [(1, "a", 3, 0.75), (2, "c", 1, 1.0)])
+    assert screening.greedy_test_order(frame(spark, [])).isEmpty()
 
 
 def test_incidents_match_a_comparison_of_all_pairs(spark, data_dir):
@@ -201,7 +203,25 @@ def test_the_forecast_beats_the_long_run_yield(spark, large_dir):
     def error(forecast):
         return abs(forecast * days.tests - 100 * days.passes).sum()
 
-    assert error(days.forecast_pct) <= 1.2 * error(days.long_run)
+    assert error(days.forecast_pct) <= 0.9 * error(days.long_run)
+
+
+def test_the_forecast_follows_a_step_in_a_week_of_many_tests(spark):
+    # Made-up tests: 15,000 a day, and one fab loses more from two weeks before the forecast.
+    tests = spark.range(56 * 15_000, numPartitions=2).selectExpr(
+        "date_add(DATE '2025-12-01', int(id div 15000)) AS event_date",
+        "'F' || id % 3 AS fab",
+        "'K' || id % 4 AS chip_type",
+        "rand(1) > (0.06 + id % 4 / 100) * if(id % 3 = 0 AND id >= 35 * 15000, 1.6, 1) AS passed",
+    )
+    days = daily_yield_forecast(tests, date(2026, 1, 19))
+    past = tests.where("event_date < '2026-01-19'").selectExpr("*", "100 * int(passed) AS pct")
+    days = days.join(past.groupBy("fab", "chip_type").avg("pct"), ["fab", "chip_type"]).toPandas()
+    error, baseline_error = (
+        abs(days[forecast] * days.tests - 100 * days.passes).sum()
+        for forecast in ("forecast_pct", "avg(pct)")
+    )
+    assert days.tests.sum() >= 100_000 and error <= 0.8 * baseline_error
 
 
 @pytest.mark.parametrize("dataset", ["small_dir", "medium_dir", "large_dir"])

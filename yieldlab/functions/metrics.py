@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this size a measurement's millionths fit a 64-bit integer.
-_LARGEST_EXACT = 1e12
+# Below this size a measurement's millionths fit 28 digits, which leaves a sum ten more.
+_LARGEST_DECIMAL = 1e22
 
 _ENORMOUS = 2.0**600
 
@@ -42,13 +42,15 @@ def yield_pct() -> Column:
 def rounded_mean(value: Column) -> Column:
     """Aggregate: the exact mean of values taken to six decimals, half up to three.
 
-    A group with NaN, infinity or an enormous value gets the floating-point mean instead.
+    Values of 1e22 and more have no decimals to round. They are summed apart, to the precision of a
+    double, together with NaN and infinity, and their share is added to the exact mean of the rest.
     """
-    in_range = F.abs(value) < _LARGEST_EXACT
-    total = F.sum(F.when(in_range, _millionths(value)).cast("decimal(28, 0)"))
-    thousandths = _divide_half_up(F.abs(total), F.count(value) * 1000)
-    exact = F.when(total < 0, -thousandths).otherwise(thousandths) / 1000.0
-    return F.when(F.bool_and(in_range), exact).otherwise(F.round(F.avg(value), 3))
+    has_decimals, count = F.abs(value) < _LARGEST_DECIMAL, F.nullif(F.count(value), F.lit(0))
+    total = F.sum(F.when(has_decimals, _millionths(value)).otherwise(0))
+    halfway_up = F.abs(total) + count * 500
+    magnitude = ((halfway_up - halfway_up % (count * 1000)) / count / 1_000_000).cast("double")
+    enormous = F.sum(F.when(has_decimals, 0.0).otherwise(value / _ENORMOUS))
+    return F.when(total < 0, -magnitude).otherwise(magnitude) + enormous / count * _ENORMOUS
 
 
 def rounded_stddev(value: Column) -> Column:
@@ -62,7 +64,15 @@ def rounded_stddev(value: Column) -> Column:
 
 def steady_mean(value: Column) -> Column:
     """Aggregate: the mean, free of summation noise when all values are equal."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+    plain = F.avg(value)
+    mean = F.when(F.abs(plain) < math.inf, plain).otherwise(F.avg(value / _ENORMOUS) * _ENORMOUS)
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean)
+
+
+def unit_of(value: Column) -> Column:
+    """Aggregate: a power of two near the largest magnitude. In that unit no square overflows."""
+    exponent = F.coalesce(F.floor(F.log2(F.max(F.abs(value)))), F.lit(0))
+    return F.pow(F.lit(2.0), F.least(exponent, F.lit(1023)))
 
 
 def wide(count: Column | str) -> Column:
@@ -78,5 +88,5 @@ def _millionths(value: Column) -> Column:
     """A value in whole millionths. Only values with more decimals pay for a decimal cast."""
     scaled = F.rint(value * 1e6)
     is_whole = (scaled / 1e6 == value) & (F.abs(scaled) < 1e15)
-    through_decimal = (value.cast("decimal(19, 6)") * 1_000_000).cast("long")
+    through_decimal = (value.cast("decimal(28, 6)") * 1_000_000).cast("decimal(28, 0)")
     return F.when(is_whole, scaled.cast("long")).otherwise(through_decimal)

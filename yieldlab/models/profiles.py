@@ -1,7 +1,6 @@
 """Models of chip profiles. A profile is a chip's mean reading in each of the standard tests."""
 
 from collections.abc import Sequence
-from math import inf
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +15,7 @@ from yieldlab.functions.linalg import (
     inverse_covariance,
     matrix_times,
 )
-from yieldlab.functions.metrics import failure_count, row_count, steady_mean
+from yieldlab.functions.metrics import failure_count, row_count, steady_mean, unit_of
 from yieldlab.operators.lookups import Lookup, join_lookup
 from yieldlab.operators.selection import having, measured
 from yieldlab.schema import STANDARD_TESTS
@@ -45,6 +44,7 @@ def predict_skipped_measurement(
     """
     inputs = [test for test in STANDARD_TESTS if test != target]
     profiles = chip_profiles(tests, ["fab", "chip_id"], inputs)
+    profiles = _rescaled(profiles.withColumn("measured", F.col(target)), "fab", F.isnotnull(target))
     moments = having(profiles, target).groupBy("fab").agg(
         row_count().alias("training_chips"),
         F.avg(target).alias("level"),
@@ -57,10 +57,11 @@ def predict_skipped_measurement(
         "inverse", inverse_covariance(F.col("covariances"), len(inputs))
     ).select("fab", "training_chips", "level", "center", F.array(*slopes).alias("slopes"))
     predicted = F.col("level") + dot(elements(F.col("slopes"), len(inputs)), _offsets(inputs))
+    predicted *= F.col("units")[target]
     return join_lookup(profiles, fits, ["fab"], "left").select(
         "fab",
         "chip_id",
-        F.col(target).alias("measured"),
+        "measured",
         F.when(F.col("training_chips") >= min_chips, predicted).alias("predicted"),
         F.coalesce("training_chips", F.lit(0)).alias("training_chips"),
     )
@@ -73,6 +74,7 @@ def multivariate_chip_outliers(tests: DataFrame, min_chips: int = 10) -> DataFra
     with fewer than ``min_chips`` good chips, or whose readings depend on each other exactly.
     """
     profiles = chip_profiles(having(tests, "chip_type"), ["chip_type", "chip_id"], STANDARD_TESTS)
+    profiles = _rescaled(profiles, "chip_type", ~F.col("has_failure"))
     baselines = (
         profiles.where(~F.col("has_failure"))
         .groupBy("chip_type")
@@ -131,7 +133,17 @@ def _offsets(tests: Sequence[str]) -> list[Column]:
     return [F.col(test) - F.col("center")[index] for index, test in enumerate(tests)]
 
 
+def _rescaled(profiles: DataFrame, group: str, is_fitted: Column) -> DataFrame:
+    """The readings in ``units`` that keep the covariances of each group's fitted chips finite."""
+    units = F.struct(*(unit_of(F.when(is_fitted, F.col(t))).alias(t) for t in STANDARD_TESTS))
+    rescaled = {test: F.col(test) / F.col("units")[test] for test in STANDARD_TESTS}
+    per_group = profiles.groupBy(group).agg(units.alias("units"))
+    return join_lookup(profiles, per_group, [group], "left").withColumns(rescaled)
+
+
 def _standardised(profiles: DataFrame) -> DataFrame:
+    units = profiles.agg(*(unit_of(F.col(test)).alias(test) for test in STANDARD_TESTS)).first()
+    profiles = profiles.withColumns({test: F.col(test) / units[test] for test in STANDARD_TESTS})
     figures = profiles.agg(
         *(
             F.struct(F.avg(test), F.stddev_pop(test), F.min(test) < F.max(test))
@@ -139,7 +151,7 @@ def _standardised(profiles: DataFrame) -> DataFrame:
         )
     ).first()
     scores = [
-        ((F.col(test) - mean) / spread if varies and 0 < spread < inf else F.lit(0.0)).alias(test)
+        ((F.col(test) - mean) / spread if varies and spread > 0 else F.lit(0.0)).alias(test)
         for test, (mean, spread, varies) in zip(STANDARD_TESTS, figures)
     ]
     return profiles.select("chip_id", *scores)

@@ -2,7 +2,6 @@
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +11,11 @@ from yieldlab.operators.selection import failed, having
 from yieldlab.sources.scratch import materialize
 
 
-def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> DataFrame:
+def greedy_test_order(tests: DataFrame) -> DataFrame:
     """Per chip type, the greedy set cover of its failing chips by test types.
 
     Chips that fail the same set of tests are interchangeable, so only the counts of these patterns
-    are kept. While there are more than ``patterns_per_task``, each pick is a distributed step; the
-    remaining picks of a chip type are then made in one go.
+    are kept. Each step makes the next pick of every chip type at once.
     """
     patterns = materialize(
         having(failed(tests), "chip_type", "test_type")
@@ -27,7 +25,7 @@ def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> Dat
         .agg(row_count().alias("chips"))
     )
     steps = []
-    while patterns.count() > patterns_per_task:
+    while not steps or not patterns.isEmpty():
         pick = Lookup.stored(_next_pick(patterns))
         steps.append(pick.rows.withColumn("pick_no", F.lit(len(steps) + 1)))
         missed = ~F.array_contains("caught_by", F.col("test_type"))
@@ -36,7 +34,7 @@ def greedy_test_order(tests: DataFrame, patterns_per_task: int = 100_000) -> Dat
 
     chip_type = Window.partitionBy("chip_type")
     caught = F.sum("new_chips").over(chip_type.orderBy("pick_no"))
-    picks = reduce(DataFrame.unionByName, steps, _remaining_picks(patterns, len(steps) + 1))
+    picks = reduce(DataFrame.union, steps).select("chip_type", "pick_no", "test_type", "new_chips")
     return picks.withColumn("caught_share", caught / F.sum("new_chips").over(chip_type))
 
 
@@ -49,17 +47,3 @@ def _next_pick(patterns: DataFrame) -> DataFrame:
         .groupBy("chip_type")
         .agg(best.alias("test_type"), F.max("chips").alias("new_chips"))
     )
-
-
-def _remaining_picks(patterns: DataFrame, first_no: int) -> DataFrame:
-    def pick_all(group: pd.DataFrame) -> pd.DataFrame:
-        picks, uncaught = [], group.explode("caught_by")
-        while not uncaught.empty:
-            catches = uncaught.groupby("caught_by", sort=True).chips.sum()
-            best = catches.idxmax()
-            picks.append((group.chip_type.iloc[0], first_no + len(picks), best, catches[best]))
-            uncaught = uncaught.drop(uncaught.index[uncaught.caught_by == best])
-        return pd.DataFrame(picks)
-
-    schema = "chip_type string, pick_no int, test_type string, new_chips long"
-    return patterns.groupBy("chip_type").applyInPandas(pick_all, schema)

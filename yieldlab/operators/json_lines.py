@@ -7,39 +7,73 @@ as text and parsed here.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from yieldlab.functions.evaluation import once
 from yieldlab.schema import extended
 
 LINE = "line_text"
 _MISFIT = "_misfit"
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MISFIT}
+_END = "_end"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
+# JSON has no numbers for these, so they are written as strings.
+_NOT_FINITE = ["NaN", "Infinity", "-Infinity"]
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``line_text`` by the fields of ``schema`` and ``unread_text``; blank lines vanish.
 
     A missing or mistyped field is null, and a line that is not a JSON object has only nulls.
-    ``unread_text`` keeps the line if it is not an object or has a mistyped field.
+    ``unread_text`` keeps the line if it is not an object or has a mistyped field. A number in a
+    text field stays as it was written.
     """
-    line = F.col(LINE)
-    record = F.from_json(line, extended(schema, **{_MISFIT: StringType()}), _STRICT)
-    fits = F.col("_record")[_MISFIT].isNull()
+    return parse_and_diagnose(lines, schema).drop(LINE, "is_object", "mistyped")
+
+
+def parse_and_diagnose(lines: DataFrame, schema: StructType) -> DataFrame:
+    """As ``parse_lines``, plus the line, whether it ``is_object``, and its ``mistyped`` fields."""
+    line, typed, written = F.col(LINE), F.col("_typed"), F.col("_written")
+    as_typed = F.from_json(line, extended(schema, **{_MISFIT: StringType()}), _STRICT)
+    fits = typed[_MISFIT].isNull()
     # A line that fits and ends at its only closing brace needs no second look.
     ends_cleanly = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
-    is_object = (fits & ends_cleanly) | F.to_json(_boxed(line, "struct<>")).eqNullSafe("[{},{}]")
+    is_object = (fits & ends_cleanly) | _as_object(line, f"struct<{_END}: string>").isNotNull()
+
+    # The parser respells fractions and -0. Lines where it may have, and misfits, are read as text.
+    texts = [typed[field.name] for field in schema if field.dataType == StringType()]
+    joined = F.concat_ws(" ", *texts)
+    may_differ = joined.contains(".") | joined.contains('"') | F.lit("0").isin(texts)
+    all_text = extended(StructType(), **dict.fromkeys(schema.names, StringType()))
+    as_written = F.from_json(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), all_text, _STRICT)
+
+    def value_of(field: StructField) -> Column:
+        value, text = typed[field.name], written[field.name]
+        if field.dataType == StringType():
+            value = F.when(~F.left(text, F.lit(1)).isin("{", "["), text).otherwise(value)
+        elif field.dataType == DoubleType():
+            value = F.when(text.isin(_NOT_FINITE), text.cast("double")).otherwise(value)
+        return F.when(F.col("is_object"), value)
+
+    faults = (F.when(value_of(f).isNull() & written[f.name].isNotNull(), f.name) for f in schema)
+    mistyped = F.when(~fits, F.array_compact(F.array(*faults))).otherwise(F.array())
     parsed = (
         lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
-        .withColumn("_record", record)
-        .withColumn("_is_object", once(is_object))
+        .withColumn("_typed", as_typed)
+        .withColumn("is_object", once(is_object))
+        .withColumn("_written", once(F.when(F.col("is_object") & (~fits | may_differ), as_written)))
     )
-    readable = F.col("_is_object")
     return parsed.select(
-        *(F.when(readable, F.col(f"_record.{name}")).alias(name) for name in schema.names),
-        *(column for column in lines.columns if column != LINE),
-        F.when(~(readable & fits), line).alias("unread_text"),
-    )
+        *(value_of(field).alias(field.name) for field in schema),
+        *lines.columns,
+        "is_object",
+        mistyped.alias("mistyped"),
+    ).withColumn("unread_text", F.when(~F.col("is_object") | (F.size("mistyped") > 0), line))
 
 
 def with_layout(lines: DataFrame) -> DataFrame:
@@ -50,13 +84,13 @@ def with_layout(lines: DataFrame) -> DataFrame:
     # Read as text, "true" and true look alike. With a space after every quote, each string starts
     # with a space, and what is valid JSON stays the same.
     spaced = F.replace(F.col(LINE), F.lit('"'), F.lit('" '))
-    fields = F.get("_boxed", 0)
+    fields = F.col("_fields")
     starts = F.transform(F.map_values(fields), lambda value: F.left(value, F.lit(1)))
     return (
-        lines.withColumn("_boxed", once(_boxed(spaced, "map<string, string>")))
-        .where((F.size("_boxed") == 2) & fields.isNotNull())
+        lines.withColumn("_fields", once(_as_object(spaced, "map<string, string>")))
+        .where(fields.isNotNull())
         .withColumn("layout", F.struct(F.map_keys(fields).alias("names"), starts.alias("starts")))
-        .drop("_boxed")
+        .drop("_fields")
     )
 
 
@@ -81,9 +115,16 @@ def layout_fields(layout: Column) -> Column:
     return F.array_compact(F.transform(names, describe))
 
 
-def _boxed(line: Column, kind: str) -> Column:
-    """An array of the line and an empty object, which has two objects only if the line is one.
+def _as_object(line: Column, kind: str) -> Column:
+    """The line parsed as ``kind`` if it is exactly one JSON object, or else null.
 
     Inside an array the parser has to read on past the line's object, and so meets trailing text.
+    The array ends in the line's digest, which the line cannot hold to close the array early.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), f"array<{kind}>", _STRICT)
+    digest = F.sha1(line)
+    boxed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]'))
+
+    def first_of_two(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1)[_END] == digest), F.get(items, 0))
+
+    return F.transform(F.array(F.from_json(boxed, f"array<{kind}>", _STRICT)), first_of_two)[0]

@@ -1,10 +1,14 @@
 """Exact statistics of the measurements. All of them leave out NaN and infinite readings."""
 
+import math
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.arrays import ordered_pairs
-from yieldlab.functions.metrics import failure_count, row_count, steady_mean
+from yieldlab.functions.metrics import failure_count, row_count, steady_mean, unit_of
 from yieldlab.functions.times import week_start
 from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.ordered import exact_quantiles, running_totals, value_counts
@@ -36,28 +40,18 @@ def measurement_histogram(tests: DataFrame, bins: int = 50) -> DataFrame:
         .groupBy("test_type", "fab", "measurement")
         .agg(row_count().alias("tests"), failure_count().alias("failures"))
     )
-    ranges = readings.groupBy("test_type").agg(
-        F.min("measurement").alias("lowest"), F.max("measurement").alias("highest")
-    )
-    reading, lowest, highest = F.col("measurement"), F.col("lowest"), F.col("highest")
-
-    def thousandths(value: Column) -> Column:
-        return (value.try_cast("decimal(30, 3)") * 1000).cast("decimal(30, 0)")
-
-    span = thousandths(highest) - thousandths(lowest) + 1
-    exact_bin = F.call_function("div", (thousandths(reading) - thousandths(lowest)) * bins, span)
-    # Readings too large for a decimal have no thousandths left to be exact about.
-    share = F.coalesce(F.try_divide(reading - lowest, highest - lowest), F.lit(0.0))
-    bin_no = F.coalesce(exact_bin, F.least(F.floor(share * bins), F.lit(bins - 1))).cast("int")
-    bin_start = F.coalesce(
-        (thousandths(lowest) + F.col("bin_no") * span.cast("double") / bins) / 1000,
-        lowest + F.col("bin_no") * ((highest - lowest) / bins),
-    )
+
+    @F.pandas_udf("first_readings array<double>, starts array<double>")
+    def bins_between(lowest: pd.Series, highest: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_equal_bins(*ends, bins) for ends in zip(lowest, highest)])
+
+    edges = bins_between(F.min("measurement"), F.max("measurement")).alias("bins")
+    binned = join_lookup(readings, readings.groupBy("test_type").agg(edges), ["test_type"])
+    bin_no = F.size(F.filter("bins.first_readings", lambda first: first <= F.col("measurement")))
     return (
-        join_lookup(readings, ranges, ["test_type"])
-        .groupBy("test_type", "fab", "lowest", "highest", bin_no.alias("bin_no"))
+        binned.withColumn("bin_no", bin_no)
+        .groupBy("test_type", "fab", "bin_no", F.get("bins.starts", "bin_no").alias("bin_start"))
         .agg(F.sum("tests").alias("tests"), F.sum("failures").alias("failures"))
-        .select("test_type", "fab", "bin_no", bin_start.alias("bin_start"), "tests", "failures")
     )
 
 
@@ -133,19 +127,40 @@ def measurement_correlation(tests: DataFrame, min_chips: int = 3) -> DataFrame:
 
     A chip has one value per test type, its mean reading, however often it was tested.
     """
-    chips = (
+    chips = materialize(
         having(measured(tests), "test_type")
         .groupBy("fab", "chip_id", "test_type")
         .agg(steady_mean(F.col("measurement")).alias("value"))
         .groupBy("fab", "chip_id")
         .agg(F.sort_array(F.collect_list(F.struct("test_type", "value"))).alias("values"))
     )
-    a, b = F.col("a.value"), F.col("b.value")
+    keys = ["fab", "test_a", "test_b"]
+    pairs = chips.select("fab", F.inline(ordered_pairs(F.col("values")))).selectExpr(
+        "fab", "a.test_type AS test_a", "b.test_type AS test_b", "a.value AS a", "b.value AS b"
+    )
+    units = pairs.groupBy(*keys).agg(*(unit_of(F.col(end)).alias(f"unit_{end}") for end in "ab"))
+    a, b = F.col("a") / F.col("unit_a"), F.col("b") / F.col("unit_b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        chips.select("fab", F.inline(ordered_pairs(F.col("values"))))
-        .groupBy("fab", F.col("a.test_type").alias("test_a"), F.col("b.test_type").alias("test_b"))
+        join_lookup(pairs, units, keys)
+        .groupBy(*keys)
         .agg(row_count().alias("chips"), F.when(both_vary, correlation).alias("correlation"))
         .where(F.col("chips") >= min_chips)
     )
+
+
+def _equal_bins(lowest: float, highest: float, bins: int) -> tuple[list[float], list[float]]:
+    """The least reading of each bin after the first, and each bin's start, in exact numbers."""
+
+    def thousandths(reading: float) -> int:
+        return math.floor(Fraction(repr(reading)) * 1000 + Fraction(1, 2))
+
+    def least_reading(wanted: int) -> float:
+        nearest = float(Fraction(2 * wanted - 1, 2000))
+        return nearest if thousandths(nearest) >= wanted else math.nextafter(nearest, math.inf)
+
+    low = thousandths(lowest)
+    starts = [low + Fraction(n * (thousandths(highest) - low + 1), bins) for n in range(bins)]
+    first_readings = [least_reading(math.ceil(start)) for start in starts[1:]]
+    return first_readings, [float(start / 1000) for start in starts]
