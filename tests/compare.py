@@ -18,6 +18,8 @@ from yieldlab.sources.dataset import TABLES
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
+    "DOUBLE[]": "array<double>",
+    "STRUCT(card VARCHAR, worn BOOLEAN)": "struct<card:string,worn:boolean>",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
 }
@@ -58,7 +60,8 @@ def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> N
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
         ordered = re.search("^ORDER BY", sql, re.MULTILINE) is not None
-        assert_rows(actual.collect(), expected.fetchall(), ordered)
+        rows = (row.asDict(recursive=True).values() for row in actual.collect())
+        assert_rows(rows, expected.fetchall(), ordered)
 
 
 def assert_rows(

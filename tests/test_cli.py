@@ -92,6 +92,31 @@ def test_incremental_loads_and_upkeep(spark, site, run, parquet, tmp_path):
     assert column(tests, "family") == ["Koi"] * 3
 
 
+def test_records_of_runs_and_rejects(site, run, tmp_path, capsys):
+    # The second line is corrupted text, made up for the test.
+    land(tmp_path / "raw", date(2025, 12, 1), [line(socket=4), "{cut off"])
+    run("add-fields", "--columns", "socket bigint", "operator_id=operator")
+    run("daily", "--retries", 0)
+    assert column(site.curated.read(), "socket") == [4]
+    capsys.readouterr()
+    (result_id,) = column(site.run_history.read(), "result_id")
+    for words, shown in (("runs", result_id), (f"fetch {result_id}", "North"), ("evidence", "{cu")):
+        run(*words.split())
+        assert shown in capsys.readouterr().out
+
+
+def test_checked_deliveries_and_retention(spark, site, run, tmp_path):
+    for day, lines in enumerate(([line()], [line(), line(fab=None)], [line()]), 1):
+        land(tmp_path / "raw", date(2025, 12, day), lines)
+    run("check-deliveries", "2025-12-03")
+    assert column(spark.table(site.curated_name), "day") == [1]
+    run("release", "2025-12-02")
+    assert column(spark.table(site.curated_name), "day") == [1, 2]
+    run("archive", tmp_path / "archive", "2026-03-01")
+    assert spark.table(site.curated_name).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 2
+
+
 def test_streaming_until_caught_up(spark, site, run, tmp_path):
     for day in (1, 2):
         land(tmp_path / "raw", date(2025, 12, day), [line(timestamp=at(days=day))])

@@ -4,18 +4,35 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
-
-from tests.builders import at, column, land, line, loader_in, parquet_files, uncommit
+from pyspark.sql.types import StructType
+
+from tests.builders import (
+    at,
+    column,
+    curated,
+    event,
+    land,
+    line,
+    loader_in,
+    parquet_files,
+    uncommit,
+)
 from tests.compare import assert_rows
+from yieldlab.operators.added_fields import AddedFields
 from yieldlab.plans import daily
+from yieldlab.plans.compaction import compact
+from yieldlab.plans.corrections import backfill_files
 from yieldlab.plans.curation import LoadCounts, reload_all
 from yieldlab.plans.incremental import IncrementalLoad
 from yieldlab.plans.reporting import TABLE_REPORTS, run_report
 from yieldlab.schema import CURATED_COLUMNS
-from yieldlab.sources.catalog import register
+from yieldlab.sources.catalog import create_database, register
 from yieldlab.sources.dataset import Dataset
 from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.partitioned import PartitionedTable
+from yieldlab.sources.results import fetch_result
+from yieldlab.streaming.ingest import start_curation
+from yieldlab.streaming.runner import Runner
 
 FIRST_DAY, SECOND_DAY = date(2025, 12, 1), date(2025, 12, 2)
 
@@ -53,7 +70,7 @@ def stop_once_halfway(monkeypatch, method):
 
 def test_a_load_accounts_for_every_line(landing, loader):
     counts = reload_all(landing, loader)
-    assert counts == LoadCounts(raw=6, valid=3, rejected=3, rejected_distinct=2)
+    assert counts == LoadCounts(raw=6, valid=3, rejected=3, rejected_distinct=2, files=1)
     assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2"]
     assert column(loader.dead_letters.read(), "measurement") == [None, -1.0]
 
@@ -83,7 +100,7 @@ def test_without_raw_files_nothing_is_written(spark, loader, database, tmp_path,
 def test_a_second_daily_run_gives_the_same_summary(landing, loader, database, tmp_path):
     for _ in range(2):
         run = daily.daily_load(landing, loader, database, str(tmp_path / "results"))
-        assert run.summary.collect() == [("South", 1, 0.0), ("North", 2, 100.0)]
+        assert run.summary.rows.collect() == [("South", 1, 0.0), ("North", 2, 100.0)]
 
 
 def test_a_retry_makes_a_stopped_load_whole(landing, loader, database, tmp_path, monkeypatch):
@@ -109,7 +126,8 @@ def test_a_rebuild_saves_the_reports_and_the_gold_table(spark, landing, loader,
     assert (tmp_path / "gold/event_date=2025-12-01").is_dir()
     assert len(run.reports) == 4
     for name, saved in run.reports.items():
-        assert_rows(saved.collect(), run_report(spark, name, f"{database}.chip_tests").collect())
+        expected = run_report(spark, name, f"{database}.chip_tests")
+        assert_rows(saved.rows.collect(), expected.collect())
 
 
 @pytest.mark.parametrize("report", ["dedup_events", "late_yield_restatement", "failure_incidents"])
@@ -123,7 +141,7 @@ def test_further_reports_run_on_the_stored_table(spark, odd_dir, report):
 
 def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
     def run():
-        steps = IncrementalLoad(landing, loader, str(tmp_path / "record")).run()
+        steps = IncrementalLoad(landing, loader).run()
         return [counts.raw for counts in steps]
 
     assert run() == [6]
@@ -132,7 +150,7 @@ def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
     assert run() == [1]
     assert run() == []
 
-    files = IncrementalLoad(landing, loader, str(tmp_path / "record")).loaded_files()
+    files = loader.ledger.loaded_files()
     expected = [
         ("year=2025/month=12/day=01/events.json", 1, 3, 3, 0),
         ("year=2025/month=12/day=01/blank.json", 2, 0, 0, 0),
@@ -146,7 +164,7 @@ def test_incremental_runs_read_only_new_files(spark, landing, loader, tmp_path):
 
 
 def test_a_stopped_incremental_run_is_completed(landing, loader, tmp_path, monkeypatch):
-    load = IncrementalLoad(landing, loader, str(tmp_path / "record"), files_per_step=1)
+    load = IncrementalLoad(landing, loader, files_per_step=1)
     land(tmp_path / "raw", SECOND_DAY, [line(event_id="e3")])
     stop_once_halfway(monkeypatch, "append")
     with pytest.raises(InterruptedError):
@@ -158,15 +176,121 @@ def test_a_stopped_incremental_run_is_completed(landing, loader, tmp_path, monke
 
 
 def test_a_load_killed_just_before_its_commit_is_not_doubled(landing, loader):
-    loader.add(landing.read(), "first")
-    uncommit(loader.curated.path)
-    uncommit(loader.dead_letters.path)
-    loader.add(landing.read(), "first")
+    with loader.staged(landing.read()) as staged:
+        loader.add(staged, "first")
+        uncommit(loader.curated.path)
+        uncommit(loader.dead_letters.path)
+        loader.add(staged, "first")
     assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2"]
     assert loader.dead_letters.read().count() == 2
 
 
-def test_an_incremental_load_does_not_double_a_full_one(landing, loader, tmp_path):
-    reload_all(landing, loader)
-    with pytest.raises(FileExistsError):
-        IncrementalLoad(landing, loader, str(tmp_path / "record")).run()
+@pytest.fixture
+def jobs(landing, loader, tmp_path):
+    runner = Runner(str(tmp_path / "checkpoint"))
+    return {
+        "reload": lambda: reload_all(landing, loader),
+        "load-new": lambda: IncrementalLoad(landing, loader).run(),
+        "backfill": lambda: backfill_files(landing, loader, FIRST_DAY, FIRST_DAY),
+        "stream": lambda: start_curation(landing.read_stream(), loader, runner).awaitTermination(),
+    }
+
+
+@pytest.mark.parametrize(
+    "names",
+    ["load-new backfill load-new", "reload backfill stream load-new", "stream reload stream"],
+)
+def test_loads_in_any_order_equal_a_full_reload(jobs, loader, tmp_path, names):
+    first, *later = names.split()
+    jobs[first]()
+    arrived = [line(event_id="late"), line(event_id="next", timestamp=at(days=1))]
+    land(tmp_path / "raw", SECOND_DAY, arrived)
+    for name in later:
+        jobs[name]()
+    assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2", "late", "next"]
+    assert loader.dead_letters.evidence().count() == 3
+
+
+def test_other_partial_loads_wait_for_a_stopped_one(jobs, loader, monkeypatch):
+    stop_once_halfway(monkeypatch, "append")
+    with pytest.raises(InterruptedError):
+        jobs["load-new"]()
+    with pytest.raises(RuntimeError, match="needs load-new repeated"):
+        jobs["backfill"]()
+    jobs["reload"]()
+    assert jobs["load-new"]() == []
+    assert column(loader.curated.read(), "event_id") == ["e1", "e1", "e2"]
+
+
+def test_a_table_with_rows_of_unknown_files_is_not_added_to(spark, jobs, loader):
+    loader.curated.overwrite(curated(spark, [event()]))
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            jobs["load-new"]()
+
+
+def test_each_broken_line_can_be_found_with_its_file(landing, loader, tmp_path):
+    mistyped = line(measurement="0.7", fab=None)
+    land(tmp_path / "raw", SECOND_DAY, [mistyped, mistyped], "a b.json")
+    for _ in range(2):
+        reload_all(landing, loader)
+    first, second = "year=2025/month=12/day=01/events.json", "year=2025/month=12/day=02/a b.json"
+    expected = [
+        (first, "{broken", 1, ["not_json"]),
+        (first, "also broken", 1, ["not_json"]),
+        (first, line(measurement=-1), 1, ["measurement_negative"]),
+        (second, mistyped, 2, ["measurement_mistyped", "fab_not_approved"]),
+    ]
+    assert_rows(loader.dead_letters.evidence().collect(), expected)
+
+
+def test_each_daily_run_is_recorded_with_its_own_summary(spark, loader, database, tmp_path):
+    landing, results = LandingZone(spark, str(tmp_path / "raw")), str(tmp_path / "results")
+    history = daily.RunHistory(spark, str(tmp_path / "runs"))
+
+    def run(day):
+        history.recorded(day, landing, lambda: daily.daily_load(landing, loader, database, results))
+
+    with pytest.raises(FileNotFoundError):
+        run(FIRST_DAY)
+    for day in (FIRST_DAY, SECOND_DAY):
+        land(tmp_path / "raw", day, [line()])
+        run(day)
+    failed, *succeeded = history.read().collect()
+    assert failed == (FIRST_DAY, "failed", 0, None)
+    for files, record in enumerate(succeeded, 1):
+        assert (record.status, record.input_files) == ("succeeded", files)
+        assert fetch_result(spark, results, record.result_id).rows.first() == ("North", files, 100)
+
+
+def test_added_fields_reach_later_loads_and_survive_upkeep(spark, landing, database, tmp_path):
+    def load():
+        loader = loader_in(spark, tmp_path)
+        IncrementalLoad(landing, loader).run()
+        register(loader.curated, f"{database}.tests")
+        return loader
+
+    create_database(spark, database)
+    loader = load()
+    old_files = parquet_files(loader.curated.path)
+    added = StructType.fromDDL("socket bigint, probe struct<worn: boolean>, samples array<double>")
+    loader.state.add_fields(AddedFields(added, {"operator_id": "operator"}))
+    with pytest.raises(ValueError, match="another column socket"):
+        loader.state.add_fields(AddedFields(StructType.fromDDL("socket string")))
+    arrived = [
+        line(operator_id=None, operator="x", socket=3, probe={"worn": True}, samples=[1, 2.5, 1e2]),
+        line(operator_id=None, operator=7, socket=3.0, probe={"worn": "true"}, samples=["1", 2]),
+        line(operator="x", socket="3", probe="{}", samples={}),
+    ]
+    land(tmp_path / "raw", SECOND_DAY, arrived)
+    table = load().curated
+    assert old_files < parquet_files(table.path)
+    expected = [
+        ("x", 3, (True,), [1.0, 2.5, 100.0]),
+        (None, None, (None,), [None, 2.0]),
+        *[("OPR1", None, None, None)] * 4,
+    ]
+    columns = ["operator_id", *added.names]
+    assert_rows(spark.table(f"{database}.tests").select(columns).collect(), expected)
+    compact(table)
+    assert_rows(table.read().select(columns).collect(), expected)

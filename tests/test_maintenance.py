@@ -5,13 +5,30 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FABS, at, column, curated, event, frame, loader_in, parquet_files
+from tests.builders import (
+    FABS,
+    at,
+    column,
+    curated,
+    event,
+    frame,
+    land,
+    line,
+    loader_in,
+    parquet_files,
+)
 from tests.compare import assert_rows
 from yieldlab.plans import backlog, corrections
 from yieldlab.plans.compaction import compact, data_files
+from yieldlab.plans.curation import reload_all
+from yieldlab.plans.deliveries import DeliveryGate
 from yieldlab.plans.gold import refresh_gold
+from yieldlab.plans.incremental import IncrementalLoad
+from yieldlab.plans.retention import archive_expired, archive_table
 from yieldlab.reports.yields import daily_yield_summary
 from yieldlab.schema import FAMILY_CHANGE_SCHEMA, RESEND_SCHEMA
+from yieldlab.sources.batch_log import BatchLog
+from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.partitioned import PartitionedTable, gold_table
 
 STORED = [
@@ -42,11 +59,16 @@ def test_a_backfill_replaces_only_its_dates(spark, loader):
     assert files_of_the_ninth(table) == untouched
 
 
-def test_resends_replace_move_add_and_withdraw(spark, loader):
-    def message(number, sent_on=3, withdrawn=None, **fields):
-        sent_at = datetime(2025, 12, sent_on)
-        return event(resend_id=number, sent_at=sent_at, withdrawn=withdrawn, **fields)
+def message(number, sent_on=3, withdrawn=None, **fields):
+    sent_at = datetime(2025, 12, sent_on)
+    return event(resend_id=number, sent_at=sent_at, withdrawn=withdrawn, **fields)
+
+
+def stop(*_, **__):
+    raise InterruptedError
 
+
+def test_resends_replace_move_add_and_withdraw(spark, loader):
     resends = [
         message(9, sent_on=2, event_id="a"),
         message(1, event_id="a"),
@@ -66,6 +88,24 @@ def test_resends_replace_move_add_and_withdraw(spark, loader):
     assert files_of_the_ninth(table) == untouched
 
 
+def test_corrections_outlast_older_resends_and_every_load(spark, tmp_path):
+    loader, landing = loader_in(spark, tmp_path), LandingZone(spark, str(tmp_path / "raw"))
+    day = date(2025, 12, 1)
+    land(tmp_path / "raw", day, [line(event_id=name) for name in "abc"])
+    newer = [message(1, 9, event_id="a", measurement=9.0), message(2, 9, True, event_id="b")]
+    older = [message(3, 5, event_id="a", measurement=5.0), message(4, 5, event_id="b")]
+    corrections.merge_resends(loader, frame(spark, newer, RESEND_SCHEMA))
+    for job in (
+        IncrementalLoad(landing, loader).run,
+        lambda: corrections.merge_resends(loader, frame(spark, older, RESEND_SCHEMA)),
+        lambda: corrections.backfill_files(landing, loader, day, day),
+        lambda: reload_all(landing, loader),
+    ):
+        job()
+        stored = loader.curated.read().select("event_id", "measurement", "resend_id")
+        assert_rows(stored.collect(), [("a", 9.0, 1), ("c", 0.7, None)])
+
+
 def test_family_edits_reach_only_the_affected_partitions(spark, loader, tmp_path):
     edit = {"chip_type": "K1", "family": "Koi", "change_id": 1, "changed_at": datetime(2026, 1, 1)}
     table, untouched = loader.curated, files_of_the_ninth(loader.curated)
@@ -105,9 +145,6 @@ def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, loader):
 
 
 def test_a_stopped_compaction_loses_no_row(spark, loader, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     table = loader.curated
     table.append(curated(spark, STORED))
     rows = table.read().collect()
@@ -131,3 +168,37 @@ def test_a_second_replay_of_dead_letters_adds_nothing(spark, loader):
         backlog.replay_dead_letters(frame(spark, letters * 2), loader, FABS)
         assert column(loader.curated.read(), "event_id") == ["a", "a", "b", "c", "mended"]
         assert column(loader.dead_letters.read(), "chip_id") == ["k1-1", "ſ1-1"]
+
+
+def test_a_stopped_archive_run_neither_loses_nor_doubles(spark, loader, tmp_path, monkeypatch):
+    table, untouched = loader.curated, files_of_the_ninth(loader.curated)
+    undated = [event(event_id=f"u{day}", timestamp=None, day=day) for day in (1, 2)]
+    table.append(curated(spark, undated))
+    archive = archive_table(table, str(tmp_path / "archive"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "rewrite", stop)
+        archive_expired(table, archive, date(2025, 12, 30))
+    for _ in range(2):
+        archive_expired(table, archive, date(2025, 12, 30))
+        assert column(archive.read(), "event_id") == ["a", "a", "u1"]
+        assert column(table.read(), "event_id") == ["b", "c", "u2"]
+    assert files_of_the_ninth(table) == untouched
+
+
+def test_a_held_delivery_stays_hidden_until_its_one_release(spark, tmp_path, monkeypatch):
+    gate = DeliveryGate(loader_in(spark, tmp_path), str(tmp_path / "gate"), max_rejected_pct=25)
+    sound, doubtful = [event()] * 3 + [event(fab=None)], [event(day=2)] * 2 + [event(day=2, fab="")]
+    for _ in range(2):
+        gate.check(frame(spark, sound + doubtful))
+        assert column(gate.loader.curated.read(), "day") == [1, 1, 1]
+        assert column(gate.loader.dead_letters.read(), "day") == [1, 2]
+    with pytest.raises(ValueError):
+        gate.release(date(2025, 12, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchLog, "write", stop)
+        gate.release(date(2025, 12, 2))
+    for _ in range(2):
+        gate.release(date(2025, 12, 2))
+        assert column(gate.loader.curated.read(), "day") == [1, 1, 1, 2, 2]
+    assert column(gate.statuses(), "status") == ["published", "released"]
+    assert gate.held.read().isEmpty()

@@ -15,11 +15,12 @@ from tests.compare import assert_rows
 from yieldlab.schema import JOURNAL_SCHEMA
 from yieldlab.session import cached, temporary_settings
 from yieldlab.sources import scratch
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.sources.batch_log import BatchLog, newest_of
 from yieldlab.sources.catalog import create_database, register, save_table
+from yieldlab.sources.files import Location
 from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.partitioned import PartitionedTable, curated_table, read_slice
-from yieldlab.sources.results import run_sql, save_result
+from yieldlab.sources.results import fetch_result, run_sql, save_result
 
 
 @pytest.fixture
@@ -71,6 +72,7 @@ def test_a_slice_does_not_open_other_files(table):
             Path(table.path, name).write_text("not parquet")
     days = date(2025, 12, 2), date(2025, 12, 9)
     assert column(read_slice(table, ["North"], *days), "event_id") == ["b"]
+    assert len(read_slice(table, ["North"], *days).inputFiles()) == 1
 
 
 def test_a_rewrite_empties_its_scope_and_leaves_the_rest(table):
@@ -142,7 +144,7 @@ def test_a_table_is_replaced_only_on_request(spark, database, tmp_path):
 def test_sql_sees_bare_and_qualified_names(spark, table, database, tmp_path):
     register(table, f"{database}.tests")
     sql = f"SELECT count(*) AS n FROM tests JOIN {database}.tests USING (event_id)"
-    assert run_sql(spark, sql, database, str(tmp_path / "results")).first().n == 4
+    assert run_sql(spark, sql, database, str(tmp_path / "results")).rows.first().n == 4
     (saved,) = (tmp_path / "results").rglob("*.csv")
     assert saved.read_text().split() == ["n", "4"]
 
@@ -157,7 +159,18 @@ def test_failing_sql_is_raised_and_saves_nothing(spark, database, tmp_path):
 def test_a_saved_result_reads_back_unchanged(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", \\c\nd', "ü" * 5000]
     rows = timed(spark, [event(operator_id=text, timestamp=at(seconds=0.25)) for text in texts])
-    assert_rows(save_result(rows, str(tmp_path), "odd").collect(), rows.collect())
+    assert_rows(save_result(rows, str(tmp_path), "odd").rows.collect(), rows.collect())
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("string", [None, "", " ", "\n", "N", r"\N", r"\\N", "#x", "x"]), ("boolean", [None, True])],
+)
+def test_a_result_of_one_column_loses_no_row(spark, tmp_path, kind, values):
+    rows = frame(spark, [{"x": value} for value in values], f"x {kind}")
+    saved = save_result(rows, str(tmp_path), "narrow")
+    assert Path(saved.path) == tmp_path / saved.result_id
+    assert_rows(fetch_result(spark, str(tmp_path), saved.result_id).rows.collect(), zip(values))
 
 
 def test_landing_replaces_its_days_and_no_others(spark, tmp_path):
@@ -181,16 +194,35 @@ def test_raw_files_are_listed_at_any_depth(spark, tmp_path):
 
 
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), "event_id string, measurement double")
+    columns = "event_id string, measurement double"
+    log = BatchLog(spark, str(tmp_path / "log"), columns, newest_of(["event_id"]))
     assert log.read().isEmpty()
     for batch, reading in ((0, 1.0), (1, 2.0), (1, 3.0)):
         log.write(frame(spark, [event(measurement=reading)]), batch)
     assert column(log.read(), "measurement") == [1.0, 3.0]
-    assert log.current(["event_id"]).collect() == [("e1", 3.0)]
+    assert log.current().collect() == [("e1", 3.0)]
     with pytest.raises(ValueError, match="already past"):
         log.write(frame(spark, []), 0)
 
 
+def test_a_long_log_is_read_from_few_files_and_survives_stops(spark, tmp_path, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    log = BatchLog(spark, str(tmp_path / "log"), "k int, n int", newest_of(["k"]), period=8)
+    for batch in range(50):
+        rows = frame(spark, [{"k": batch % 3 if batch else -1, "n": batch}], "k int, n int")
+        if batch in (8, 24):
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(Location, "touch", stop)
+                log.write(rows, batch)
+            assert column(log.current(), "n") == [0, batch - 3, batch - 2, batch - 1]
+        log.write(rows, batch)
+        assert len(log.read().inputFiles()) <= 9
+    assert column(log.current(), "n") == [0, 47, 48, 49]
+    assert column(log.history(), "n") == list(range(50))
+
+
 def test_scratch_tables_live_in_the_shared_folder_for_their_scope(spark):
     with scratch.scratch_scope(spark):
         (uri,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()

@@ -7,6 +7,7 @@ import pytest
 from tests.builders import FABS, FAMILIES, column, event, families, frame
 from yieldlab.operators import validation
 from yieldlab.operators.enrichment import family_lookup, with_family
+from yieldlab.plans.backlog import repair
 from yieldlab.schema import FAMILY_SCHEMA
 
 ACCEPTED = [
@@ -61,10 +62,16 @@ def test_rules_can_be_extended(spark):
     assert validation.valid_rows(frame(spark, [event(), event(passed=None)]), rules).count() == 1
 
 
-def test_an_oversized_allow_list_is_refused(spark):
-    values = spark.range(validation.MAX_ALLOWED_VALUES + 1).selectExpr("string(id) AS fab")
-    with pytest.raises(ValueError, match="allow-list"):
-        validation.allowed_values(values, "fab")
+@pytest.mark.parametrize("max_bytes", [10**7, 0])
+def test_a_long_allow_list_accepts_the_same_rows(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr("yieldlab.operators.lookups.MAX_BROADCAST_BYTES", max_bytes)
+    fabs = validation.allowed_values(spark.range(10_001).selectExpr("'F' || id AS fab"), "fab")
+    rules = validation.standard_rules(fabs)
+    raw = frame(spark, [event(fab=fab) for fab in ("F0", "F10000", "F10001", " f7", None)])
+    assert column(validation.valid_rows(raw, rules), "fab") == ["F0", "F10000"]
+    assert column(validation.rejected_rows(raw, rules), "fab") == [None, " f7", "F10001"]
+    assert tuple(validation.audit(validation.tally(raw, rules)).first()) == (5, 2, 3, 3)
+    assert column(validation.valid_rows(repair(raw, fabs), rules), "fab") == ["F0", "F10000", "F7"]
 
 
 def test_unknown_chip_types_stay_without_a_family(spark):

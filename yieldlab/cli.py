@@ -4,26 +4,29 @@ import argparse
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from yieldlab.deployment import Site
 from yieldlab.functions.times import landed_since
+from yieldlab.operators.added_fields import AddedFields
 from yieldlab.operators.enrichment import with_event_time
 from yieldlab.operators.validation import valid_rows
 from yieldlab.plans import backlog, compaction, corrections
-from yieldlab.plans.curation import curate, reload_all
+from yieldlab.plans.curation import reload_all
 from yieldlab.plans.daily import daily_load, rebuild, with_retries
 from yieldlab.plans.gold import build_gold, refresh_gold
 from yieldlab.plans.incremental import IncrementalLoad
 from yieldlab.plans.reporting import TABLE_REPORTS, run_report
+from yieldlab.plans.retention import archive_expired, archive_table
 from yieldlab.reports import intake
 from yieldlab.schema import EVENT_COLUMNS, FAMILY_CHANGE_SCHEMA, JOURNAL_SCHEMA, RESEND_SCHEMA
 from yieldlab.session import build_session
 from yieldlab.sources.dead_letters import DeadLetters
-from yieldlab.sources.results import run_sql, save_result
+from yieldlab.sources.results import SavedResult, fetch_result, run_sql, save_result
 from yieldlab.streaming.chips import ChipSessions, RepeatFailureAlerts
 from yieldlab.streaming.ingest import DistinctTests, start_curation
 from yieldlab.streaming.repairs import RejectRepairs
@@ -60,6 +63,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("yieldlab").setLevel(logging.INFO)
     site = Site.from_file(build_session(), options.pop("site"))
     result = options.pop("job")(site, **options)
+    if isinstance(result, SavedResult):
+        print(f"Saved as {result.result_id} in {result.path}")
+        result = result.rows
     if result is not None:
         result.show(_PRINTED_ROWS, truncate=False)
 
@@ -69,7 +75,7 @@ def _land(site: Site, records: str) -> None:
     site.landing.land(site.spark.read.schema(JOURNAL_SCHEMA).parquet(records))
 
 
-def _inspect(site: Site, subject: str) -> DataFrame:
+def _inspect(site: Site, subject: str) -> SavedResult:
     """Report on the raw files without loading them."""
     return save_result(_INSPECTIONS[subject](site), site.locations.results, subject)
 
@@ -79,10 +85,52 @@ def _curate(site: Site) -> None:
     reload_all(site.landing, site.loader())
 
 
-def _daily(site: Site, retries: int, pause: float) -> DataFrame:
+def _daily(site: Site, retries: int, pause: float) -> SavedResult:
     """Check for input, curate all raw files, refresh the catalog and save the yield per fab."""
     run = partial(daily_load, site.landing, site.loader(), site.database, site.locations.results)
-    return with_retries(run, retries, pause).summary
+    job = partial(with_retries, run, retries, pause)
+    return site.run_history.recorded(datetime.now(UTC).date(), site.landing, job).summary
+
+
+def _runs(site: Site) -> DataFrame:
+    """List the daily runs, newest first, with the ids of their summaries."""
+    return site.run_history.read().orderBy("run_date", ascending=False)
+
+
+def _fetch(site: Site, result_id: str) -> SavedResult:
+    """Show a result that was saved earlier."""
+    return fetch_result(site.spark, site.locations.results, result_id)
+
+
+def _evidence(site: Site) -> SavedResult:
+    """Save the text, file and reasons of every line that a load has rejected."""
+    return save_result(site.loader().dead_letters.evidence(), site.locations.results, "evidence")
+
+
+def _check_deliveries(site: Site, before: date) -> DataFrame:
+    """Publish the sound deliveries landed before a date, and hold those with many rejects."""
+    site.gate().check(site.landing.read().where(~landed_since(before)))
+    site.refresh_catalog()
+    return site.gate().statuses().orderBy("landing_date", ascending=False)
+
+
+def _release(site: Site, landed: date) -> None:
+    """Move a held delivery into the curated table."""
+    site.gate().release(landed)
+    site.refresh_catalog()
+
+
+def _add_fields(site: Site, columns: str | None, aliases: list[tuple[str, str]]) -> None:
+    """Have later loads read new fields of the raw lines, or known ones under a second name."""
+    schema = StructType.fromDDL(columns) if columns else StructType()
+    site.loader().state.add_fields(AddedFields(schema, dict(aliases)))
+    site.refresh_catalog()
+
+
+def _archive(site: Site, target: str, today: date, keep_days: int) -> None:
+    """Move the tests past their retention period from the curated table to an archive."""
+    archive_expired(site.curated, archive_table(site.curated, target), today, keep_days)
+    site.refresh_catalog()
 
 
 def _rebuild(site: Site) -> None:
@@ -93,7 +141,7 @@ def _rebuild(site: Site) -> None:
 
 def _load_new(site: Site) -> None:
     """Curate only the raw files that have not been loaded before."""
-    IncrementalLoad(site.landing, site.loader(), f"{site.locations.progress}/files").run()
+    IncrementalLoad(site.landing, site.loader()).run()
     site.refresh_catalog()
 
 
@@ -124,14 +172,14 @@ def _refresh_catalog(site: Site) -> None:
     site.refresh_catalog()
 
 
-def _report(site: Site, name: str, parameters: list[tuple[str, object]]) -> DataFrame:
+def _report(site: Site, name: str, parameters: list[tuple[str, object]]) -> SavedResult:
     """Run a report or model on the curated table and save its result."""
     site.refresh_catalog()
     result = run_report(site.spark, name, site.curated_name, **dict(parameters))
     return save_result(result, site.locations.results, name)
 
 
-def _sql(site: Site, statement: str) -> DataFrame:
+def _sql(site: Site, statement: str) -> SavedResult | None:
     """Run SQL text against the site's database and save its result."""
     site.refresh_catalog()
     return run_sql(site.spark, statement, site.database, site.locations.results)
@@ -152,10 +200,7 @@ def _refresh_gold(site: Site, landed: date) -> None:
 
 def _backfill(site: Site, first: date, last: date) -> None:
     """Rebuild a range of event dates of the curated table from the raw files."""
-    site.landing.require_files()
-    loader = site.loader()
-    tests = curate(site.landing.read(), loader.rules, loader.families)
-    corrections.backfill(site.curated, tests, first, last)
+    corrections.backfill_files(site.landing, site.loader(), first, last)
     site.refresh_catalog()
 
 
@@ -166,7 +211,7 @@ def _merge_resends(site: Site, resends: str) -> None:
     site.refresh_catalog()
 
 
-def _preview_resends(site: Site, resends: str) -> DataFrame:
+def _preview_resends(site: Site, resends: str) -> SavedResult:
     """Show what merging resent tests would do to each fab's daily yield."""
     messages = site.spark.read.schema(RESEND_SCHEMA).parquet(resends)
     effect = corrections.preview_resends(site.curated.read(), messages, site.rules)
@@ -205,6 +250,11 @@ def _parameter(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _alias(text: str) -> tuple[str, str]:
+    field, alias = text.split("=")
+    return field, alias
+
+
 def _report_list() -> str:
     summaries = {name: report.__doc__.splitlines()[0] for name, report in TABLE_REPORTS.items()}
     return "\n".join(f"{name}\n    {text.replace('``', '')}" for name, text in summaries.items())
@@ -227,6 +277,18 @@ def _parser() -> argparse.ArgumentParser:
     daily = command(_daily)
     daily.add_argument("--retries", type=int, default=1)
     daily.add_argument("--pause", type=float, default=120, help="seconds before a retry")
+    command(_runs)
+    command(_fetch).add_argument("result_id")
+    command(_evidence)
+    command(_check_deliveries).add_argument("before", type=date.fromisoformat)
+    command(_release).add_argument("landed", type=date.fromisoformat)
+    fields = command(_add_fields)
+    fields.add_argument("--columns", help='such as "socket bigint, samples array<double>"')
+    fields.add_argument("aliases", nargs="*", type=_alias, help="such as operator_id=operator")
+    archive = command(_archive)
+    archive.add_argument("target", help="the archive's folder")
+    archive.add_argument("today", type=date.fromisoformat)
+    archive.add_argument("--keep-days", type=int, default=28)
     command(_rebuild)
     command(_load_new)
     stream = command(_stream)

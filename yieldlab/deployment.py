@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldlab.operators.enrichment import family_lookup
 from yieldlab.operators.validation import Rules, standard_rules
 from yieldlab.plans.curation import Loader
-from yieldlab.plans.daily import CURATED_TABLE
+from yieldlab.plans.daily import CURATED_TABLE, RunHistory
+from yieldlab.plans.deliveries import DeliveryGate
 from yieldlab.plans.gold import GOLD_TABLE
 from yieldlab.schema import FAMILY_SCHEMA
 from yieldlab.sources.catalog import create_database, register
@@ -19,7 +20,7 @@ from yieldlab.sources.partitioned import PartitionedTable, curated_table, gold_t
 
 @dataclass(frozen=True)
 class Locations:
-    """Hadoop-compatible URIs. ``progress`` holds the record of loaded files and checkpoints."""
+    """Hadoop-compatible URIs. ``progress`` holds run records, held deliveries and checkpoints."""
 
     raw: str
     curated: str
@@ -77,6 +78,10 @@ class Site:
     def rules(self) -> Rules:
         return standard_rules(self.approved_fabs)
 
+    @property
+    def run_history(self) -> RunHistory:
+        return RunHistory(self.spark, f"{self.locations.progress}/daily-runs")
+
     def family_table(self) -> DataFrame:
         if isinstance(self.families, str):
             return self.spark.read.schema(FAMILY_SCHEMA).parquet(self.families)
@@ -86,6 +91,9 @@ class Site:
         outputs = self.locations.curated, self.locations.dead_letters
         return Loader.at(*outputs, self.rules, self.family_table())
 
+    def gate(self) -> DeliveryGate:
+        return DeliveryGate(self.loader(), f"{self.locations.progress}/deliveries")
+
     def refresh_catalog(self) -> None:
         """Make the tables that exist queryable by name, with all their current partitions."""
         create_database(self.spark, self.database)

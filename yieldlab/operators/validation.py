@@ -1,12 +1,14 @@
 """Row validation: which tests are accepted, which are rejected, and for what reason."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldlab.functions.quoting import literal
+from yieldlab.operators.lookups import Lookup
 from yieldlab.schema import RAW_COLUMNS
 
 # The name of each fault, and the condition that a row without this fault meets.
@@ -15,7 +17,10 @@ Rules = Mapping[str, Column]
 # A chip id is one capital letter and digits, a hyphen, and a serial number.
 CHIP_ID_PATTERN = "^[A-Z][0-9]+-[0-9]+$"
 
-MAX_ALLOWED_VALUES = 10_000
+# Allowed values, as a list or as a table with one column.
+Allowed = Sequence[str] | DataFrame
+
+_MAX_LITERALS = 10_000
 
 
 def not_null(column: str) -> Column:
@@ -34,12 +39,12 @@ def at_least(column: str, bound: float) -> Column:
     return (F.col(column) >= bound) | F.isnan(column)
 
 
-def one_of(column: str, values: Iterable[str]) -> Column:
+def one_of(column: str, values: Allowed) -> Column:
     """The column equals one of ``values`` exactly."""
-    return F.col(column).isin(list(values))
+    return F.col(column).isin(values if isinstance(values, DataFrame) else list(values))
 
 
-def standard_rules(approved_fabs: Iterable[str]) -> Rules:
+def standard_rules(approved_fabs: Allowed) -> Rules:
     """The five checks that a test must pass to be curated."""
     return {
         "event_id_null": not_null("event_id"),
@@ -50,12 +55,27 @@ def standard_rules(approved_fabs: Iterable[str]) -> Rules:
     }
 
 
-def allowed_values(table: DataFrame, column: str) -> list[str]:
-    """Read an allow-list, so that its rule is a literal filter that reaches the file scan."""
-    rows = table.select(column).limit(MAX_ALLOWED_VALUES + 1).collect()
-    if len(rows) > MAX_ALLOWED_VALUES:
-        raise ValueError(f"The allow-list for {column} has over {MAX_ALLOWED_VALUES} rows")
-    return sorted({value for (value,) in rows if value is not None})
+def standard_rules_sql(approved_fabs_table: str) -> str:
+    """The ``standard_rules`` as a condition for a view, which a catalog keeps as text."""
+    return (
+        f"event_id IS NOT NULL AND chip_id RLIKE {literal(CHIP_ID_PATTERN)} "
+        "AND (measurement >= 0 OR isnan(measurement)) "
+        f"AND fab IN (SELECT fab FROM {approved_fabs_table})"
+    )
+
+
+def allowed_values(table: DataFrame, column: str) -> Allowed:
+    """An allow-list of any length, in the cheapest form; each form accepts the same rows.
+
+    A short list becomes a literal filter, which reaches the file scan. A longer one stays a table
+    and is joined, by broadcast if its stored size allows.
+    """
+    values = table.select(column).dropna()
+    head = values.take(_MAX_LITERALS + 1)
+    if len(head) <= _MAX_LITERALS:
+        return sorted({value for (value,) in head})
+    stored = Lookup.stored(values.distinct())
+    return F.broadcast(stored.rows) if stored.is_small else stored.rows
 
 
 def breaks(rule: Column) -> Column:
@@ -85,7 +105,7 @@ def tally(raw: DataFrame, rules: Rules, *keys: str) -> DataFrame:
     The valid rows fold into one counter before the shuffle, so only rejects travel.
     """
     reject = F.when(~is_valid(rules), F.struct(*RAW_COLUMNS)).alias("reject")
-    return raw.groupBy(*keys, reject).count()
+    return raw.select(*keys, reject).groupBy(*keys, "reject").count()
 
 
 def audit(tallied: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Working off old dead letters: shrinking the folder, and recovering what can be repaired."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 from yieldlab.functions.metrics import row_count
 from yieldlab.operators.enrichment import enrich, with_event_time
 from yieldlab.operators.joins import not_among
-from yieldlab.operators.validation import is_valid
+from yieldlab.operators.lookups import join_lookup
+from yieldlab.operators.validation import Allowed, is_valid
 from yieldlab.plans.curation import Loader
-from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
+from yieldlab.schema import CURATED_COLUMNS, FAB_SCHEMA, RAW_COLUMNS
 from yieldlab.session import cached
+from yieldlab.sources.literals import literal_rows
 
 
 def compact_dead_letters(letters: DataFrame, path: str) -> DataFrame:
@@ -27,21 +28,24 @@ def compact_dead_letters(letters: DataFrame, path: str) -> DataFrame:
     return letters.sparkSession.read.json(path, records.schema)
 
 
-def repair(letters: DataFrame, approved_fabs: Iterable[str]) -> DataFrame:
+def repair(letters: DataFrame, approved_fabs: Allowed) -> DataFrame:
     """Undo padding and wrong ASCII letter case in ``chip_id`` and ``fab``."""
 
     def ascii_upper(text: Column) -> Column:
         return F.translate(text, ascii_lowercase, ascii_uppercase)
 
+    if not isinstance(approved_fabs, DataFrame):
+        approved_fabs = literal_rows(letters.sparkSession, zip(approved_fabs), FAB_SCHEMA)
+    spellings = approved_fabs.groupBy(ascii_upper(F.col("fab")).alias("_upper"))
+    spellings = spellings.agg(F.min("fab").alias("_approved"))
     fab = F.trim("fab")
-    approved = F.lit(sorted(approved_fabs)).cast("array<string>")
-    alike = F.filter(approved, lambda name: ascii_upper(name) == ascii_upper(fab))
-    return letters.withColumns(
-        {"chip_id": ascii_upper(F.trim("chip_id")), "fab": F.coalesce(F.get(alike, 0), fab)}
-    )
+    keyed = letters.withColumn("_upper", ascii_upper(fab))
+    matched = join_lookup(keyed, spellings, ["_upper"], "left")
+    repaired = {"chip_id": ascii_upper(F.trim("chip_id")), "fab": F.coalesce("_approved", fab)}
+    return matched.withColumns(repaired).select(*letters.columns)
 
 
-def replay_dead_letters(letters: DataFrame, loader: Loader, approved_fabs: Iterable[str]) -> None:
+def replay_dead_letters(letters: DataFrame, loader: Loader, approved_fabs: Allowed) -> None:
     """Curate the records that a repair makes valid, and keep the others as dead letters unchanged.
 
     Only rows that an output does not hold yet are added, so a second replay adds nothing.
@@ -52,7 +56,7 @@ def replay_dead_letters(letters: DataFrame, loader: Loader, approved_fabs: Itera
     checked = repair(records, approved_fabs).withColumn("valid", is_valid(loader.rules))
     with cached(checked):
         recovered = checked.where("valid").select(*RAW_COLUMNS)
-        stored = curated.read().where(curated.partitions_of(with_event_time(recovered)))
-        new = not_among(recovered, stored)
+        stored = curated.read(curated.partitions_of(with_event_time(recovered)))
+        new = loader.uncorrected(not_among(recovered, stored))
         curated.append(enrich(new, loader.families).select(*CURATED_COLUMNS))
         loader.dead_letters.append_missing(checked.where("NOT valid").select("original.*"))

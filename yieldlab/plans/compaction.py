@@ -32,7 +32,7 @@ def compact(table: PartitionedTable, rows_per_file: int = 1_000_000) -> None:
         .where("is_due")
     )
     file_no = F.floor((F.col("rows_before") + F.col("row_index")) / rows_per_file)
-    due = table.read_with_positions().where(table.partitions_of(files.rows))
+    due = table.read_with_positions(table.partitions_of(files.rows))
     offsets = files.part(lambda rows: rows.select("file_uri", "rows_before"))
     numbered = offsets.join_to(due, ["file_uri"]).select(
         *table.schema.names, file_no.alias("file_no")

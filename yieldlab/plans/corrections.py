@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import percent
-from yieldlab.functions.times import folder_parts
-from yieldlab.operators.enrichment import enrich, with_event_time, with_family
-from yieldlab.operators.lookups import Lookup, join_lookup, require_unique
+from yieldlab.operators.enrichment import with_event_time, with_family
+from yieldlab.operators.lookups import HotKeys, Lookup, join_lookup, require_unique
 from yieldlab.operators.selection import having, latest
 from yieldlab.operators.validation import Rules, is_valid
-from yieldlab.plans.curation import Loader
-from yieldlab.schema import CURATED_COLUMNS, FAMILY_SCHEMA
+from yieldlab.plans.curation import Loader, with_landing_date
+from yieldlab.schema import FAMILY_SCHEMA
+from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.partitioned import PartitionedTable
 from yieldlab.sources.scratch import materialize
+from yieldlab.sources.table_state import last_sent
 
 
 def backfill(curated: PartitionedTable, tests: DataFrame, first: date, last: date) -> None:
@@ -24,26 +25,38 @@ def backfill(curated: PartitionedTable, tests: DataFrame, first: date, last: dat
     curated.rewrite(tests.where(dates), scope=dates)
 
 
+def backfill_files(landing: LandingZone, loader: Loader, first: date, last: date) -> None:
+    """Rebuild those dates from all raw files, keeping corrections.
+
+    The ledger learns which dates were taken from files that are not loaded yet, so loading these
+    files later adds only their other tests.
+    """
+    landing.require_files()
+    run_no = loader.begin(f"backfill-{first}-{last}")
+    with loader.staged(landing.read()) as staged:
+        in_range = staged.where(F.col("event_date").between(first, last))
+        backfill(loader.curated, loader.corrected(loader.tests_in(in_range)), first, last)
+        loader.ledger.complete_backfill(run_no, in_range, first, last)
+
+
 def merge_resends(loader: Loader, resends: DataFrame) -> None:
     """Apply corrected, new and withdrawn tests to the curated table by event id.
 
-    Of an id's messages in ``resends`` the last one sent wins. It replaces every stored row with
-    that id, and lands on the day it was sent. Unusable messages become dead letters.
+    Of all messages for an id, in this call or an earlier one, the last one sent wins. It replaces
+    every stored row with that id, also in later loads. Unusable messages become dead letters.
     """
-    curated = loader.curated
+    curated, known, is_change = loader.curated, loader.state.changes, _is_change(loader.rules)
     curated.recover()
-    landing = {part: text.cast("int") for part, text in folder_parts(F.col("sent_at")).items()}
-    messages = resends.withColumns(landing)
-    loader.dead_letters.append_missing(messages.where(~_is_change(loader.rules)))
-
-    changes = materialize(_winning_changes(messages, loader.rules))
-    ids = Lookup.stored(changes.select("event_id"))
-    added = enrich(changes.where(~_is_withdrawal()), loader.families)
-    added = added.select(*CURATED_COLUMNS, "resend_id")
-    stored = curated.read()
-    replaced = ids.join_to(stored, ["event_id"], "semi")
+    loader.dead_letters.append_missing(with_landing_date(resends.where(~is_change)))
+    known.write(_winning_changes(resends, loader.rules), batch := known.next_batch())
+
+    ids = Lookup.stored(known.read().where(F.col("batch") == batch).select("event_id"))
+    winners = last_sent(ids.join_to(known.read(), ["event_id"], "semi"))
+    added = materialize(loader.tests_of_changes(winners))
+    hot = HotKeys(curated.read().select("event_id", *curated.partition_by), ["event_id"])
+    replaced = ids.join_to(hot.facts, hot.keys, "semi", hot)
     touched = curated.partitions_of(replaced.unionByName(added, allowMissingColumns=True))
-    kept = ids.join_to(stored.where(touched), ["event_id"], "anti")
+    kept = ids.join_to(curated.read(touched), hot.keys, "anti", hot)
     curated.rewrite(kept.unionByName(added, allowMissingColumns=True), scope=touched)
 
 
@@ -111,4 +124,4 @@ def _is_change(rules: Rules) -> Column:
 
 
 def _winning_changes(resends: DataFrame, rules: Rules) -> DataFrame:
-    return latest(resends.where(_is_change(rules)), ["event_id"], ["sent_at", "resend_id"])
+    return last_sent(resends.where(_is_change(rules)))

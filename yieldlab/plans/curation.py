@@ -1,19 +1,26 @@
 """Curation: valid raw tests become enriched Parquet, and all others become dead letters."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlab.operators.enrichment import enrich
-from yieldlab.operators.validation import Rules, audit, tally, valid_rows
+from yieldlab.functions.times import folder_parts, is_late
+from yieldlab.operators.enrichment import enrich, with_event_time, with_family
+from yieldlab.operators.json_lines import LINE
+from yieldlab.operators.lookups import join_lookup
+from yieldlab.operators.validation import Rules, audit, breaks, is_valid, valid_rows
 from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
-from yieldlab.session import cached
 from yieldlab.sources.dead_letters import DeadLetters
+from yieldlab.sources.files import PARQUET_OPTIONS, Location
 from yieldlab.sources.landing import LandingZone
+from yieldlab.sources.ledger import Ledger
 from yieldlab.sources.partitioned import PartitionedTable, curated_table
+from yieldlab.sources.scratch import scratch_path, scratch_scope
+from yieldlab.sources.table_state import TableState
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +33,7 @@ class LoadCounts:
     valid: int
     rejected: int
     rejected_distinct: int
+    files: int | None = None
 
 
 def curate(raw: DataFrame, rules: Rules, families: DataFrame) -> DataFrame:
@@ -33,11 +41,27 @@ def curate(raw: DataFrame, rules: Rules, families: DataFrame) -> DataFrame:
     return enrich(valid_rows(raw, rules), families).select(*CURATED_COLUMNS)
 
 
+def with_landing_date(resends: DataFrame) -> DataFrame:
+    """A resent test lands on the day it was sent."""
+    parts = folder_parts(F.col("sent_at"))
+    return resends.withColumns({part: text.cast("int") for part, text in parts.items()})
+
+
+def counts_per_file(staged: DataFrame) -> DataFrame:
+    """What became of each file's lines, for the ledger."""
+    valid = F.col("valid")
+    return staged.groupBy("file_path").agg(
+        F.count_if(valid).alias("curated_rows"),
+        F.count_if(~valid).alias("rejected_rows"),
+        F.count_if(valid & is_late()).alias("late_rows"),
+    )
+
+
 @dataclass(frozen=True)
 class Loader:
     """Writes raw rows to the curated table and the dead letters, for batch and streaming jobs.
 
-    Parsing JSON is the dearest step of a load, so the parsed rows are cached for both outputs.
+    Every write keeps the corrections that have been merged into the table.
     """
 
     curated: PartitionedTable
@@ -54,49 +78,130 @@ class Loader:
         outputs = curated_table(spark, curated_path), DeadLetters(spark, dead_letter_path)
         return cls(*outputs, rules, families)
 
-    def reload(self, raw: DataFrame) -> LoadCounts:
-        """Append the distinct rejects, then replace the whole curated table."""
-        with cached(raw.select(*RAW_COLUMNS)) as rows:
-            tests = curate(rows, self.rules, self.families)
-            counts = self._quarantine(rows, self.dead_letters.append)
-            self.curated.overwrite(tests)
-        return counts
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.curated)
 
-    def add(self, raw: DataFrame, load_id: str) -> LoadCounts:
-        """Add rows to both outputs, however often this is repeated for the same ``load_id``.
+    @property
+    def state(self) -> TableState:
+        return TableState(self.curated.spark, self.curated.path)
 
-        Curated rows carry the id, so a repeat can tell what a stopped attempt had already stored
-        and writes only the rest.
+    @contextmanager
+    def staged(self, raw: DataFrame) -> Iterator[DataFrame]:
+        """The rows of landed lines, judged and dated, in a scratch table for the block.
+
+        Parsing JSON is the dearest step of a load, and this is its only pass. Rejects get files of
+        their own, with their text and reasons, so reading them skips the ``valid`` rows.
         """
-        with cached(raw):
-            tests = curate(raw, self.rules, self.families).withColumn("load_id", F.lit(load_id))
-            is_first_attempt = (self.curated.folder / "_loads" / load_id).touch()
-            if is_first_attempt:
-                counts = self._quarantine(raw, self.dead_letters.append)
-            else:
-                counts = self._quarantine(raw, self.dead_letters.append_missing)
-                tests = tests.exceptAll(self._stored_by(load_id, tests))
-            self.curated.append(tests)
+        spark, added, valid = self.curated.spark, self.state.added_fields(), F.col("valid")
+        judged = added.read_from(raw.withColumn("valid", is_valid(self.rules)), valid)
+        kept = *RAW_COLUMNS, *added.schema.names, "event_ts", "event_date", "file_path", "valid"
+        rows = with_event_time(judged).select(
+            *kept,
+            F.when(~valid, F.col(LINE)).alias(LINE),
+            F.when(~valid, self._reasons()).alias("reasons"),
+        )
+        with scratch_scope(spark):
+            folder = Location(spark, scratch_path(spark, "load"))
+            rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="valid")
+            yield folder.read_parquet(rows.schema)
+
+    def reload(self, staged: DataFrame) -> LoadCounts:
+        """Append the distinct rejects, then replace the whole curated table and its ledger."""
+        tests = self.corrected(self.tests_in(staged))
+        counts = self._quarantine(staged, self.dead_letters.append)
+        self.curated.overwrite(tests)
+        self.ledger.complete(1, counts_per_file(staged))
+        return counts
+
+    def begin(self, job: str) -> int:
+        """Claim the ledger's next run for a job that loads only part of the raw data."""
+        self.curated.recover()
+        run_no = self.ledger.claim(job)
+        # A stopped reload can leave the table without even its corrections.
+        if run_no == 1 and self._has_changes() and self.curated.read().isEmpty():
+            self.curated.append(self.tests_of_changes(self.state.changes.current()))
+        return run_no
+
+    def add(self, staged: DataFrame, load_id: str) -> LoadCounts:
+        """Add rows to both outputs, however often this is repeated for the same ``load_id``."""
+        tests = self.uncorrected(self.tests_in(self.ledger.not_backfilled(staged)))
+        is_first_attempt = (self.curated.folder / "_loads" / load_id).touch()
+        if is_first_attempt:
+            counts = self._quarantine(staged, self.dead_letters.append)
+            self.curated.append(tests.withColumn("load_id", F.lit(load_id)))
+        else:
+            counts = self._quarantine(staged, self.dead_letters.append_missing)
+            self.append_missing(tests, load_id)
         return counts
 
-    def _stored_by(self, load_id: str, tests: DataFrame) -> DataFrame:
+    def append_missing(self, tests: DataFrame, load_id: str) -> None:
+        """Add tests under an id, but for those that a stopped attempt has stored under it."""
         self.curated.recover()
-        stored = self.curated.read().where(self.curated.partitions_of(tests))
-        return stored.where(F.col("load_id") == load_id).select(tests.columns)
-
-    def _quarantine(self, raw: DataFrame, store: Callable[[DataFrame], None]) -> LoadCounts:
-        """Store the distinct rejects and count all rows, in one scan."""
-        with cached(tally(raw, self.rules)) as tallied:
-            counts = LoadCounts(**audit(tallied).first().asDict())
-            store(tallied.where(F.isnotnull("reject")).select("reject.*"))
+        tests = tests.withColumn("load_id", F.lit(load_id))
+        stored = self.curated.read(self.curated.partitions_of(tests))
+        stored = stored.where(F.col("load_id") == load_id).select(tests.columns)
+        self.curated.append(tests if stored.isEmpty() else tests.exceptAll(stored))
+
+    def tests_in(self, staged: DataFrame) -> DataFrame:
+        """The valid staged rows as the table stores them."""
+        return self._stored_columns(with_family(staged.where("valid"), self.families))
+
+    def tests_of_changes(self, changes: DataFrame) -> DataFrame:
+        """The rows that winning changes put in the table; a withdrawal puts none."""
+        resent = with_landing_date(changes.where(~F.col("withdrawn").eqNullSafe(True)))
+        return self._stored_columns(enrich(resent, self.families))
+
+    def uncorrected(self, tests: DataFrame) -> DataFrame:
+        """The tests that no merged change replaces or withdraws."""
+        if not self._has_changes():
+            return tests
+        ids = self.state.changes.read().select("event_id").distinct()
+        return join_lookup(tests, ids, ["event_id"], "anti")
+
+    def corrected(self, tests: DataFrame) -> DataFrame:
+        """The tests with all merged changes applied."""
+        if not self._has_changes():
+            return tests
+        resent = self.tests_of_changes(self.state.changes.current())
+        return self.uncorrected(tests).unionByName(resent, allowMissingColumns=True)
+
+    def _has_changes(self) -> bool:
+        return self.state.changes.last_batch() is not None
+
+    def _stored_columns(self, tests: DataFrame) -> DataFrame:
+        return tests.select(*(name for name in self.curated.schema.names if name in tests.columns))
+
+    def _reasons(self) -> Column:
+        """The broken rules. A field that is null for having the wrong type is called mistyped."""
+
+        def reason(name: str) -> Column:
+            field = name.removesuffix("_null")
+            return F.when(F.array_contains("mistyped", field), f"{field}_mistyped").otherwise(name)
+
+        broken = F.array(*(F.when(breaks(rule), reason(name)) for name, rule in self.rules.items()))
+        return F.when(F.col("is_object"), F.array_compact(broken)).otherwise(F.lit(["not_json"]))
+
+    def _quarantine(self, staged: DataFrame, store: Callable[[DataFrame], None]) -> LoadCounts:
+        """Store the distinct rejects and their evidence, and count all rows."""
+        rejects = staged.where(~F.col("valid"))
+        as_rejects = rejects.select(F.struct(*RAW_COLUMNS).alias("reject"))
+        as_valid = staged.where("valid").select(F.lit(None))
+        tallied = as_rejects.union(as_valid).groupBy("reject").count()
+        counts = LoadCounts(**audit(tallied).first().asDict())
+        if counts.rejected:
+            store(rejects.select(*RAW_COLUMNS).distinct())
+            self.dead_letters.append_evidence(rejects)
         log.info("Loading into %s: %s", self.curated.path, counts)
         return counts
 
 
 def reload_all(landing: LandingZone, loader: Loader) -> LoadCounts:
     """Curate every raw file. An empty landing zone fails before it could empty the table."""
-    landing.require_files()
-    return loader.reload(landing.read())
+    files = landing.require_files().count()
+    log.info("Found %d raw files in %s", files, landing.path)
+    with loader.staged(landing.read()) as staged:
+        return replace(loader.reload(staged), files=files)
 
 
 def curate_files(

@@ -3,17 +3,21 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yieldlab.plans.curation import LoadCounts, Loader, reload_all
 from yieldlab.plans.gold import GOLD_TABLE, build_gold
 from yieldlab.reports import yields
+from yieldlab.sources.batch_log import BatchLog
 from yieldlab.sources.catalog import create_database, register
 from yieldlab.sources.landing import LandingZone
-from yieldlab.sources.results import run_sql, save_result
+from yieldlab.sources.literals import literal_rows
+from yieldlab.sources.results import SavedResult, run_sql, save_result
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +35,8 @@ YIELD_BY_FAB = f"""
     ORDER BY yield_pct, fab
 """
 
+_RUN_COLUMNS = "run_date date, status string, input_files long, result_id string"
+
 STANDING_REPORTS = (
     yields.yield_by_fab_chip,
     yields.daily_yield_trend,
@@ -42,19 +48,52 @@ STANDING_REPORTS = (
 @dataclass(frozen=True)
 class DailyLoad:
     counts: LoadCounts
-    summary: DataFrame
+    summary: SavedResult
 
 
 @dataclass(frozen=True)
 class Rebuild:
     counts: LoadCounts
-    reports: dict[str, DataFrame]
+    reports: dict[str, SavedResult]
     gold: DataFrame
 
 
-def summarize_fabs(spark: SparkSession, database: str, results_path: str) -> DataFrame:
+@dataclass(frozen=True)
+class RunHistory:
+    """One stored record per daily run. Its ``result_id`` fetches that run's summary later."""
+
+    spark: SparkSession
+    path: str
+
+    def recorded(
+        self, run_date: date, landing: LandingZone, job: Callable[[], DailyLoad]
+    ) -> DailyLoad:
+        """Run a daily job and record how it went. A failure is recorded too, and then raised."""
+        try:
+            run = job()
+        except Exception:
+            self._write(run_date, "failed", landing.count_files(), None)
+            raise
+        self._write(run_date, "succeeded", run.counts.files, run.summary.result_id)
+        return run
+
+    def read(self) -> DataFrame:
+        """All runs, oldest first."""
+        return self._log.read().orderBy("batch").drop("batch")
+
+    @property
+    def _log(self) -> BatchLog:
+        return BatchLog(self.spark, self.path, _RUN_COLUMNS)
+
+    def _write(self, *record: object) -> None:
+        rows = literal_rows(self.spark, [record], StructType.fromDDL(_RUN_COLUMNS))
+        self._log.write(rows, self._log.next_batch())
+
+
+def summarize_fabs(spark: SparkSession, database: str, results_path: str) -> SavedResult:
     """Save the yield per fab of a database's curated table, and return it lowest first."""
-    return run_sql(spark, YIELD_BY_FAB, database, results_path).orderBy("yield_pct", "fab")
+    saved = run_sql(spark, YIELD_BY_FAB, database, results_path)
+    return replace(saved, rows=saved.rows.orderBy("yield_pct", "fab"))
 
 
 def daily_load(landing: LandingZone, loader: Loader, database: str, results_path: str) -> DailyLoad:

@@ -17,9 +17,9 @@ def build_gold(tests: DataFrame, name: str, path: str, replace: bool = False) ->
 def refresh_gold(gold: PartitionedTable, tests: DataFrame, changed: DataFrame) -> Column:
     """Recompute from all ``tests`` the dates that occur in ``changed``, and leave the rest alone.
 
-    Returns a filter for the refreshed dates.
+    Returns whether a row is of a refreshed date.
     """
     gold.recover()
     dates = gold.partitions_of(changed)
     gold.rewrite(daily_yield_summary(tests.where(dates)), scope=dates)
-    return dates
+    return dates.eqNullSafe(True)

@@ -1,76 +1,46 @@
 """Loading only the raw files that have not been loaded before."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlab.functions.times import is_late
-from yieldlab.operators.enrichment import with_event_time
-from yieldlab.operators.validation import is_valid
-from yieldlab.plans.curation import LoadCounts, Loader
-from yieldlab.session import cached
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.plans.curation import LoadCounts, Loader, counts_per_file
 from yieldlab.sources.landing import LandingZone
-from yieldlab.sources.scratch import materialize
-
-_COUNTS = ("curated_rows", "rejected_rows", "late_rows")
+from yieldlab.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
 class IncrementalLoad:
     """Keeps a curated table equal to a full reload, given that landed files never change.
 
-    A run stores its list of files under ``record_path`` before it loads them, and their counts
+    A run stores its list of files in the table's ledger before it loads them, and their counts
     after. A run that stopped in between is therefore repeated with exactly the same files;
     repeat it with the same ``files_per_step`` too.
     """
 
     landing: LandingZone
     loader: Loader
-    record_path: str
     files_per_step: int = 100_000
 
     def run(self) -> list[LoadCounts]:
         """Load all new files, and return the counts of each step; none if nothing is new."""
-        run_no = (self._loaded.last_batch() or 0) + 1
-        if self._planned.last_batch() != run_no:
-            self._plan(run_no)
-        files = self._planned.read().where(F.col("batch") == run_no).select("file_path")
-        counts, per_file = [], []
+        spark, ledger, landed = self.landing.spark, self.loader.ledger, self.landing.files()
+        run_no = self.loader.begin("load-new")
+        files = ledger.plan(run_no, landed)
+        counts, per_file = [], scratch_path(spark, "file-counts")
         for step, names in enumerate(self._steps(files)):
-            with cached(self.landing.read(names).drop("unread_text")) as raw:
-                counts.append(self.loader.add(raw, f"run-{run_no}-{step}"))
-                per_file.append(materialize(self._count_per_file(raw)))
-        if per_file:
-            record = files.join(reduce(DataFrame.union, per_file), "file_path", "left")
-            self._loaded.write(record.fillna(0), run_no)
-        else:
-            self._loaded.skip(run_no)
+            with self.loader.staged(self.landing.read(names)) as staged:
+                loaded = self.loader.add(staged, f"run-{run_no}-{step}")
+                counts.append(replace(loaded, files=len(names)))
+                counts_per_file(staged).write.parquet(per_file, mode="append")
+        record = None
+        if counts:
+            record = files.join(spark.read.parquet(per_file), "file_path", "left").fillna(0)
+        ledger.complete(run_no, record)
         return counts
 
-    def loaded_files(self) -> DataFrame:
-        """Every loaded file with the run that loaded it and what became of its lines."""
-        run_no = F.col("batch").cast("int").alias("run_no")
-        return self._loaded.read().select("file_path", run_no, *_COUNTS)
-
-    @property
-    def _planned(self) -> BatchLog:
-        return BatchLog(self.landing.spark, f"{self.record_path}/planned", "file_path string")
-
-    @property
-    def _loaded(self) -> BatchLog:
-        columns = ", ".join(["file_path string", *(f"{count} long" for count in _COUNTS)])
-        return BatchLog(self.landing.spark, f"{self.record_path}/loaded", columns)
-
-    def _plan(self, run_no: int) -> None:
-        if run_no == 1 and not self.loader.curated.read().isEmpty():
-            raise FileExistsError(f"{self.loader.curated.path} holds rows of another kind of load")
-        new_files = self.landing.files().join(self._loaded.read(), "file_path", "anti")
-        self._planned.write(new_files, run_no)
-
     def _steps(self, files: DataFrame) -> Iterator[list[str]]:
         """The file names in order, in lists short enough to hand to a reader."""
         remaining = files
@@ -79,16 +49,3 @@ class IncrementalLoad:
             if len(page) < self.files_per_step:
                 return
             remaining = files.where(F.col("file_path") > page[-1].file_path)
-
-    def _count_per_file(self, raw: DataFrame) -> DataFrame:
-        valid = F.col("valid")
-        return (
-            with_event_time(raw.withColumn("valid", is_valid(self.loader.rules)))
-            .groupBy("file_uri")
-            .agg(
-                F.count_if(valid).alias("curated_rows"),
-                F.count_if(~valid).alias("rejected_rows"),
-                F.count_if(valid & is_late()).alias("late_rows"),
-            )
-            .select(self.landing.file_path().alias("file_path"), *_COUNTS)
-        )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import row_count
+from yieldlab.functions.times import landing_date
 from yieldlab.plans import backlog, corrections, daily
-from yieldlab.plans.curation import Loader, curate, curate_files
+from yieldlab.plans.curation import Loader, curate, curate_files, reload_all
+from yieldlab.plans.deliveries import HELD, DeliveryGate
 from yieldlab.plans.gold import GOLD_TABLE, build_gold
 from yieldlab.schema import CURATED_COLUMNS, EVENT_COLUMNS, RAW_COLUMNS
-from yieldlab.sources.catalog import save_table
 from yieldlab.sources.dataset import Dataset
-from yieldlab.sources.line_archive import archived_path
+from yieldlab.sources.line_archive import archived_files, archived_path
 from yieldlab.sources.partitioned import curated_table
 
 
@@ -38,7 +39,8 @@ def daily_load_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yield per fab that the daily run saves after reloading all raw files."""
     data = Dataset(spark, data_dir)
     landing, loader = data.restore_landing(), scratch_loader(data)
-    return daily.daily_load(landing, loader, data.new_database(), data.output("results")).summary
+    run = daily.daily_load(landing, loader, data.new_database(), data.output("results"))
+    return run.summary.rows
 
 
 def rebuild_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +61,32 @@ def daily_yield_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_by_fab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved result of the yield-per-fab statement, run on a database of the valid tests."""
     data = Dataset(spark, data_dir)
-    database = data.new_database()
-    save_table(data.valid_tests(), f"{database}.{daily.CURATED_TABLE}", data.output("tests"))
-    return daily.summarize_fabs(spark, database, data.output("results"))
+    database = data.database_with_valid_tests(daily.CURATED_TABLE)
+    return daily.summarize_fabs(spark, database, data.output("results")).rows
+
+
+def dead_letter_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored text, file and reasons of every line that a full load rejects."""
+    data = Dataset(spark, data_dir)
+    loader = scratch_loader(data)
+    reload_all(data.restore_landing(keep_names=True), loader)
+    evidence = loader.dead_letters.evidence()
+    return archived_files(evidence, "line_text", "reasons").select(*evidence.columns)
+
+
+def publish_checked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each delivery's rows are after the check and the release of the earliest held one."""
+    data = Dataset(spark, data_dir)
+    gate = DeliveryGate(scratch_loader(data), data.output("deliveries"))
+    gate.check(data.raw_tests())
+    (earliest,) = gate.statuses().where(F.col("status") == HELD).agg(F.min("landing_date")).first()
+    if earliest is not None:
+        gate.release(earliest)
+    deliveries = gate.statuses()
+    for name, table in {"curated_rows": gate.loader.curated, "held_rows": gate.held}.items():
+        days = table.read().groupBy(landing_date().alias("landing_date"))
+        deliveries = deliveries.join(days.agg(row_count().alias(name)), "landing_date", "left")
+    return deliveries.fillna(0)
 
 
 def dead_letter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

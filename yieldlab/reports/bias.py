@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import pass_count, percent, row_count
 from yieldlab.operators.selection import having, measured
-from yieldlab.operators.validation import Rules, is_valid, one_of
+from yieldlab.operators.validation import Allowed, Rules, is_valid, one_of
 
 
 def check_unit_offsets(tests: DataFrame, min_readings: int = 5) -> DataFrame:
@@ -52,7 +52,7 @@ def chip_weighted_yield(tests: DataFrame) -> DataFrame:
     )
 
 
-def reject_yield_bias(raw: DataFrame, rules: Rules, fabs: list[str]) -> DataFrame:
+def reject_yield_bias(raw: DataFrame, rules: Rules, fabs: Allowed) -> DataFrame:
     """Each fab's yield among its valid rows, its rejected rows and both.
 
     If failing tests are rejected more often, say because a dead chip gives no reading, validation

@@ -9,7 +9,7 @@ from yieldlab.operators.enrichment import with_event_time
 from yieldlab.operators.joins import narrowed
 from yieldlab.operators.json_lines import layout_fields, with_layout
 from yieldlab.operators.selection import having
-from yieldlab.operators.validation import Rules, audit, breaks, is_valid, one_of, tally
+from yieldlab.operators.validation import Allowed, Rules, audit, breaks, is_valid, one_of, tally
 from yieldlab.schema import EVENT_COLUMNS
 from yieldlab.sources.landing import folder_date
 
@@ -88,7 +88,7 @@ def reject_reasons_daily(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 def sensor_fault_days(
-    raw: DataFrame, fabs: list[str], base_days: int = 7, factor: int = 3, min_bad: int = 3
+    raw: DataFrame, fabs: Allowed, base_days: int = 7, factor: int = 3, min_bad: int = 3
 ) -> DataFrame:
     """Daily missing or negative readings per fab and test, against the ``base_days`` before.
 
@@ -130,6 +130,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .count()
     )
+    # A count of zero for each column keeps it in the profile of an empty table.
+    every_column = F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0)
+    counts = counts.union(rows.sparkSession.range(1, numPartitions=1).select(*every_column))
     value = F.col("value")
 
     def rows_where(condition: Column) -> Column:

@@ -1,6 +1,6 @@
 """A Parquet table that grows by numbered batches, each of which can safely be written again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +10,86 @@ from pyspark.sql.types import StructType
 from yieldlab.operators.selection import latest
 from yieldlab.sources.files import PARQUET_OPTIONS, Location
 
+# Reduces rows with their ``batch`` to those that still matter.
+Fold = Callable[[DataFrame], DataFrame]
+
+_MARKERS_PER_FOLDER = 1000
+
+
+def newest_of(keys: Sequence[str]) -> Fold:
+    """Keep the newest row of each key."""
+    return lambda rows: latest(rows, keys, ["batch"])
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows in ``batch=N`` folders. A batch is visible once it has been written in full."""
+    """Rows in ``batch=N`` folders. A batch is visible once it has been written in full.
+
+    Every ``period`` batches, all before are folded into a snapshot, so reading never opens more
+    than that many batches. Two snapshots take turns, and the new one counts only together with the
+    batch that made it; a stop while it is written therefore changes nothing.
+    """
 
     spark: SparkSession
     path: str
     columns: str
+    fold: Fold = lambda rows: rows
+    period: int = 16
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, if there is one."""
-        return max(map(int, self._markers.names()), default=None)
+        markers = self._folder / "_complete"
+        for thousand in sorted(markers.names(), key=int, reverse=True):
+            if batches := (markers / thousand).names():
+                return max(map(int, batches))
+        return None
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the next batch, or the newest one again after a stop."""
-        if batch < (self.last_batch() or 0):
-            raise ValueError(f"{self.path} is already past batch {batch}; it has another writer")
-        writer = rows.select(*self._schema.names).write.options(**PARQUET_OPTIONS)
-        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
-        (self._markers / str(batch)).touch()
+    def next_batch(self) -> int:
+        """The number of the batch to write next, counting from 1."""
+        return (self.last_batch() or 0) + 1
 
-    def skip(self, batch: int) -> None:
-        """Record that the next batch is complete and has no rows."""
-        (self._markers / str(batch)).touch()
+    def write(self, rows: DataFrame | None, batch: int) -> None:
+        """Store the next batch, or the newest one again after a stop. None stands for no rows."""
+        last = self.last_batch()
+        if last is not None and batch not in (last, last + 1):
+            place = "already past" if batch < last else "not yet at"
+            raise ValueError(f"{self.path} is {place} batch {batch}; it has another writer")
+        if batch % self.period == 0 and last == batch - 1:
+            self._save(self.fold(self.read()).hint("rebalance"), self._snapshot(batch))
+        if rows is not None:
+            self._save(rows.select(*self._schema.names), self._folder / f"batch={batch}")
+        (self._folder / f"_complete/{batch // _MARKERS_PER_FOLDER}/{batch}").touch()
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches, with their ``batch``."""
-        rows = Location(self.spark, self.path).read_parquet(self._schema.add("batch", "long"))
-        return rows.where(F.col("batch") <= F.lit(self.last_batch()))
+        """The snapshot and the complete batches since, each row with its ``batch``."""
+        last, schema = self.last_batch(), self._schema.add("batch", "long")
+        numbers = [] if last is None else range(last - last % self.period, last + 1)
+        folders = (self._folder / f"batch={number}" for number in numbers)
+        recent = self._folder.read_parquet(schema, [each.path for each in folders if each.exists()])
+        if (last or 0) < self.period:
+            return recent
+        return self._snapshot(last).read_parquet(schema).union(recent)
+
+    def current(self) -> DataFrame:
+        """The rows that still matter."""
+        return self.fold(self.read()).select(*self._schema.names)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key."""
-        return latest(self.read(), keys, ["batch"]).select(*self._schema.names)
+    def history(self) -> DataFrame:
+        """The rows of all complete batches as they were written, with their ``batch``."""
+        rows = self._folder.read_parquet(self._schema.add("batch", "long"))
+        return rows.where(F.col("batch") <= F.lit(self.last_batch()))
 
     @property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
     @property
-    def _markers(self) -> Location:
-        return Location(self.spark, f"{self.path}/_complete")
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _snapshot(self, batch: int) -> Location:
+        return self._folder / f"_snapshots/{batch // self.period % 2}"
+
+    @staticmethod
+    def _save(rows: DataFrame, folder: Location) -> None:
+        rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, mode="overwrite")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from yieldlab.functions.quoting import identifier, literal
 from yieldlab.session import temporary_settings
@@ -19,21 +20,31 @@ def create_database(spark: SparkSession, name: str, path: str | None = None) ->
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {location}")
 
 
+def create_external_table(
+    spark: SparkSession, name: str, schema: StructType, path: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Give existing Parquet data a name, without reading or copying it."""
+    partitions = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})"
+    spark.sql(
+        f"CREATE TABLE {identifier(name)} ({schema.toDDL()}) USING parquet "
+        f"{partitions if partition_by else ''} LOCATION {literal(Location(spark, path).uri())}"
+    )
+
+
 def register(table: PartitionedTable, name: str) -> DataFrame:
     """Register a folder as an external table, or bring its entry up to date, and read it by name.
 
-    New partitions and files are picked up and vanished partitions are forgotten before this
-    returns. No data is rewritten, and calling it again changes nothing.
+    New columns, partitions and files are picked up and vanished partitions are forgotten before
+    this returns. No data is rewritten, and calling it again changes nothing.
     """
     spark = table.spark
     if spark.catalog.tableExists(name):
         _require_location(spark, name, table.path)
+        known = spark.table(name).columns
+        if added := [field for field in table.schema if field.name not in known]:
+            spark.sql(f"ALTER TABLE {identifier(name)} ADD COLUMNS ({StructType(added).toDDL()})")
     else:
-        spark.sql(
-            f"CREATE TABLE {identifier(name)} ({table.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(identifier, table.partition_by))}) "
-            f"LOCATION {literal(table.path)}"
-        )
+        create_external_table(spark, name, table.schema, table.path, table.partition_by)
     with temporary_settings(spark, _WITHOUT_FILE_STATISTICS):
         spark.sql(f"REPAIR TABLE {identifier(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)

@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldlab import schema
 from yieldlab.operators.enrichment import enrich, with_event_time
 from yieldlab.operators.selection import failed
-from yieldlab.operators.validation import Rules, allowed_values, standard_rules, valid_rows
-from yieldlab.sources.catalog import create_database
+from yieldlab.operators.validation import (
+    Allowed,
+    Rules,
+    allowed_values,
+    standard_rules,
+    standard_rules_sql,
+    valid_rows,
+)
+from yieldlab.sources.catalog import create_database, create_external_table
 from yieldlab.sources.dead_letters import DeadLetters
 from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.line_archive import day_folders, restore_dead_letters, restore_landing
@@ -40,7 +47,7 @@ class Dataset:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
     @cached_property
-    def approved_fabs(self) -> list[str]:
+    def approved_fabs(self) -> Allowed:
         return allowed_values(self.table("approved_fabs"), "fab")
 
     @cached_property
@@ -83,6 +90,17 @@ class Dataset:
         create_database(self.spark, name, self.output("database"))
         return name
 
+    def database_with_valid_tests(self, view: str) -> str:
+        """Create a database in which ``view`` reads the valid tests where they lie."""
+        database = self.new_database()
+        for name in ("test_events", "approved_fabs"):
+            path = f"{self.path}/{name}.parquet"
+            create_external_table(self.spark, f"{database}.{name}", TABLES[name], path)
+        is_valid = standard_rules_sql(f"{database}.approved_fabs")
+        valid_tests = f"SELECT * FROM {database}.test_events WHERE {is_valid}"
+        self.spark.sql(f"CREATE VIEW {database}.{view} AS {valid_tests}")
+        return database
+
     def store_curated(self) -> PartitionedTable:
         """Write the curated tests to a new partitioned table."""
         table = curated_table(self.spark, self.output("curated"))

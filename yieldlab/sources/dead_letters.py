@@ -1,10 +1,10 @@
-"""The dead-letter folder: rejected rows as unpartitioned JSON lines."""
+"""The dead-letter folder: rejected rows as unpartitioned JSON lines, and the evidence for them."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from yieldlab.operators.joins import not_among
 from yieldlab.operators.json_lines import LINE, parse_lines
@@ -13,6 +13,10 @@ from yieldlab.session import cached
 from yieldlab.sources.files import Location
 from yieldlab.sources.literals import no_rows
 
+# The underscore hides the evidence from readers of the dead letters.
+_EVIDENCE = "_evidence/lines"
+_EVIDENCE_COLUMNS = "file_path string, line_text string, copies long, reasons array<string>"
+
 
 @dataclass(frozen=True)
 class DeadLetters:
@@ -42,3 +46,13 @@ class DeadLetters:
         Location(self.spark, self.path).commit_leftovers()
         with cached(not_among(rejects.select(*RAW_COLUMNS), self.read())) as missing:
             self.append(missing)
+
+    def append_evidence(self, rejects: DataFrame) -> None:
+        """Keep the ``file_path``, ``line_text`` and ``reasons`` of rejected lines."""
+        lines = rejects.groupBy("file_path", LINE, "reasons").agg(F.count("*").alias("copies"))
+        lines.write.parquet(f"{self.path}/{_EVIDENCE}", mode="append")
+
+    def evidence(self) -> DataFrame:
+        """Each file's distinct rejected lines, once however often the file was loaded."""
+        folder = Location(self.spark, self.path) / _EVIDENCE
+        return folder.read_parquet(StructType.fromDDL(_EVIDENCE_COLUMNS)).distinct()

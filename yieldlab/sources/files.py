@@ -1,8 +1,8 @@
 """File-system chores on any Hadoop-compatible URI."""
 
 import re
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,29 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries below the folder that fit a glob pattern."""
+        hadoop = self.spark._jvm.org.apache.hadoop
+        found = self._fs.globStatus(hadoop.fs.Path(f"{literal_path(self.uri())}/{pattern}"))
+        if not found:
+            return []
+        # Joined in the JVM, any number of paths costs one call.
+        paths = self.spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(found))
+        return paths.mkString("\0").split("\0")
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears under its name only when it is whole."""
+        draft = Location(self.spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")
+        with closing(self._fs.create(draft._path)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(self.path)
+
     def size(self) -> int:
         """Bytes stored at or below the location."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -106,12 +129,17 @@ class Location:
             settings[f"{discovery}.threshold"] = 1024
         return temporary_settings(self.spark, settings)
 
-    def read_parquet(self, schema: StructType) -> DataFrame:
-        """The folder's rows with columns in schema order; a missing folder has no rows."""
-        if not self.exists():
+    def read_parquet(self, schema: StructType, only: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the folder, or of ``only`` some partition folders in it, in schema order.
+
+        A missing folder has no rows.
+        """
+        paths = [literal_path(path) for path in ([self.path] if only is None else only)]
+        if not paths or not self.exists():
             return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         with self.quick_listing():
-            return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+            return reader.parquet(*paths).select(*schema.names)
 
 
 def percent_decoded(path: Column) -> Column:

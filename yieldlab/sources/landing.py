@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlab.functions.times import folder_parts, iso_seconds
-from yieldlab.operators.json_lines import LINE, parse_lines
+from yieldlab.operators.json_lines import LINE, parse_and_diagnose
 from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDING_COLUMNS
 from yieldlab.sources.files import Location, literal_path
 from yieldlab.sources.literals import no_rows
@@ -39,6 +39,10 @@ class LandingZone:
             F.col("length").alias("bytes"),
         )
 
+    def count_files(self) -> int:
+        """The number of raw files; a missing zone has none."""
+        return self.files().count() if Location(self.spark, self.path).exists() else 0
+
     def require_files(self) -> DataFrame:
         """The same as ``files``, but an empty zone is an error."""
         files = self.files()
@@ -61,15 +65,16 @@ class LandingZone:
         return text.select(F.col("value").alias(LINE), *dates, file_uri)
 
     def read(self, file_paths: Sequence[str] | None = None) -> DataFrame:
-        """One raw row per non-blank line, with ``file_uri`` and ``unread_text``."""
-        return parse_lines(self.lines(file_paths), EVENT_SCHEMA)
+        """One raw row per non-blank line, with its file, its text and what is wrong with that."""
+        return self._parsed(self.lines(file_paths))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The raw rows of files as they arrive."""
         reader = self.spark.readStream.schema(_LINES_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return parse_lines(reader.text(self.path), EVENT_SCHEMA)
+        lines = reader.text(self.path)
+        return self._parsed(lines.withColumn("file_uri", F.col("_metadata.file_path")))
 
     def read_undated(self) -> DataFrame:
         """The events that were landed without a time."""
@@ -78,10 +83,6 @@ class LandingZone:
             return no_rows(self.spark, EVENT_SCHEMA)
         return self.spark.read.json(folder.path, EVENT_SCHEMA)
 
-    def file_path(self) -> Column:
-        """The path below the zone that the ``file_uri`` column stands for."""
-        return Location(self.spark, self.path).relative(F.col("file_uri"))
-
     def land(self, records: DataFrame, time_column: str = "tested_at") -> None:
         """Write typed records as raw files, replacing the days they cover and no others.
 
@@ -100,6 +101,10 @@ class LandingZone:
             undated = undated.exceptAll(self.read_undated())
         undated.write.json(folder.path, mode="append")
 
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        file_path = Location(self.spark, self.path).relative(F.col("file_uri"))
+        return parse_and_diagnose(lines, EVENT_SCHEMA).withColumn("file_path", file_path)
+
 
 def day_folder(file_path: Column) -> Column:
     """The ``year=/month=/day=`` part of a path; null if it has none."""

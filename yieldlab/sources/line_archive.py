@@ -23,11 +23,17 @@ def restore_landing(archive: DataFrame, path: str, keep_names: bool = False) ->
     """
     folders = day_folders()
     if keep_names:
-        folders["file"] = F.regexp_replace("file_path", r"^year=\d+/month=\d+/day=\d+/", "")
+        folders["file"] = _file_name()
     _write_lines(archive, folders, path)
     return LandingZone(archive.sparkSession, path)
 
 
+def restore_whole_files(archive: DataFrame, path: str) -> LandingZone:
+    """Add archived raw files to a landing zone, each as a ``file=NAME`` folder of one part."""
+    _write_lines(archive, {**day_folders(), "file": _file_name()}, path, "repartition")
+    return LandingZone(archive.sparkSession, path)
+
+
 def restore_dead_letters(archive: DataFrame, path: str) -> DeadLetters:
     """Add archived dead letters to a dead-letter folder, each file as a ``file=NAME`` folder."""
     _write_lines(archive, {"file": F.col("file_path")}, path)
@@ -46,10 +52,16 @@ def archived_files(parts: DataFrame, *keys: str) -> DataFrame:
     return files.agg(*(F.sum(figure).alias(figure) for figure in figures))
 
 
-def _write_lines(archive: DataFrame, folders: dict[str, Column], path: str) -> None:
+def _file_name() -> Column:
+    return F.regexp_replace("file_path", r"^year=\d+/month=\d+/day=\d+/", "")
+
+
+def _write_lines(
+    archive: DataFrame, folders: dict[str, Column], path: str, layout: str = "rebalance"
+) -> None:
     lines = (
         archive.withColumns(folders)
-        .hint("rebalance", *folders)
+        .hint(layout, *folders)
         .sortWithinPartitions(*folders, "file_path", "line_no")
         .select(*folders, "line_text")
     )

@@ -1,24 +1,31 @@
 """Snappy Parquet tables in ``column=value`` folders: the curated tests and the gold summary."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from yieldlab.functions.quoting import identifier, literal
+from yieldlab.functions.quoting import identifier, literal, quoted
 from yieldlab.operators.joins import join_groups, not_among
-from yieldlab.schema import GOLD_SCHEMA, STORED_SCHEMA
+from yieldlab.schema import GOLD_SCHEMA, STORED_SCHEMA, extended
 from yieldlab.session import cached, temporary_settings
 from yieldlab.sources.files import PARQUET_OPTIONS, Location
+from yieldlab.sources.literals import literal_rows
+from yieldlab.sources.table_state import TableState
 
 # Spark's readers skip names that start with an underscore.
 _REWRITES = "_rewrites"
 
+# How Spark writes a null in the name of a partition folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 # Decides how rows are divided among tasks and files.
@@ -51,24 +58,42 @@ class PartitionedTable:
     def folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows; a filter on the partition columns reads only the matching folders."""
-        return self.folder.read_parquet(self.schema)
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """All rows, or those that meet a condition on the partition columns.
+
+        Only the files in the matching folders are listed or opened.
+        """
+        if partitions is None:
+            return self.folder.read_parquet(self.schema)
+        return self.folder.read_parquet(self.schema, self._folders(partitions)).where(partitions)
 
-    def read_with_positions(self) -> DataFrame:
-        """All rows, each with the ``file_uri`` that holds it and its ``row_index`` there."""
+    def read_with_positions(self, partitions: Column | None = None) -> DataFrame:
+        """The same rows, each with the ``file_uri`` that holds it and its ``row_index`` there."""
         file_uri, row_index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-        if not self.folder.exists():
+        if not self._folders(F.lit(True) if partitions is None else partitions):
             file_uri, row_index = F.lit(""), F.lit(0).cast("long")
-        return self.read().select("*", file_uri.alias("file_uri"), row_index.alias("row_index"))
+        return self.read(partitions).withColumns({"file_uri": file_uri, "row_index": row_index})
 
     def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which ``rows`` belong.
+        """A filter for the partitions in which ``rows`` belong, which a metastore can evaluate.
 
         One key per partition is collected, which is less than Spark's own listing of the table.
         """
-        key = F.to_json(F.struct(*self.partition_by))
-        return key.isin([found for (found,) in rows.select(key).distinct().collect()])
+        *outer, inner = self.partition_by
+
+        def typed(column: str, value: object) -> str:
+            return f"CAST({literal(value)} AS {self.schema[column].dataType.simpleString()})"
+
+        inner_values = defaultdict(list)
+        for *outer_values, value in rows.select(*self.partition_by).distinct().collect():
+            inner_values[tuple(outer_values)].append(value)
+        terms = ["false"]
+        for outer_values, values in inner_values.items():
+            same = [f"{quoted(name)} <=> {typed(name, v)}" for name, v in zip(outer, outer_values)]
+            listed = f"{quoted(inner)} IN ({', '.join(typed(inner, value) for value in values)})"
+            undated = f"{quoted(inner)} IS NULL" if None in values else "false"
+            terms.append(" AND ".join([*same, f"({listed} OR {undated})"]))
+        return F.expr(" OR ".join(terms))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -84,7 +109,7 @@ class PartitionedTable:
         """Insert or replace rows by ``keys``, which must include the partition columns."""
         self.recover()
         with cached(rows):
-            stored = self.read().where(self.partitions_of(rows))
+            stored = self.read(self.partitions_of(rows))
             self.rewrite(join_groups(stored, rows, keys, "anti").unionByName(rows))
 
     def rewrite(
@@ -102,7 +127,7 @@ class PartitionedTable:
             rows.write.options(**PARQUET_OPTIONS).parquet((rewrite / "rows").path)
             saved = (rewrite / "rows").read_parquet(rows.schema)
             if scope is not None:
-                in_scope = self.read().where(scope).select(*self.partition_by)
+                in_scope = self.read(scope).select(*self.partition_by)
                 not_among(in_scope, saved).write.parquet((rewrite / "emptied").path)
             with (rewrite / "publishing").new_marker_until_done():
                 self._publish(rewrite, saved, layout)
@@ -114,6 +139,21 @@ class PartitionedTable:
             self._publish(rewrite, (rewrite / "rows").read_parquet(self.schema))
             (rewrite / "recovered").touch()
 
+    def _folders(self, condition: Column) -> list[str]:
+        """The partition folders whose names meet a condition."""
+        names = self.partition_by
+        listing = [
+            (path, *(unquote(part.partition("=")[2]) for part in path.split("/")[-len(names) :]))
+            for path in self.folder.matching("/".join(f"{name}=*" for name in names))
+        ]
+        texts = extended(StructType(), **dict.fromkeys(["_path", *names], StringType()))
+        values = {
+            name: F.nullif(F.col(name), F.lit(_NULL_PARTITION)).cast(self.schema[name].dataType)
+            for name in names
+        }
+        folders = literal_rows(self.spark, listing, texts).withColumns(values).where(condition)
+        return [path for (path,) in folders.select("_path").collect()]
+
     def _unfinished(self) -> list[Location]:
         parent = self.folder / _REWRITES
         return [
@@ -155,16 +195,16 @@ class PartitionedTable:
 
 
 def curated_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of valid, enriched tests, partitioned by fab and date."""
-    return PartitionedTable(spark, path, STORED_SCHEMA, ("fab", "event_date"))
+    """The table of valid, enriched tests by fab and date, with any fields added to it since."""
+    schema = StructType([*STORED_SCHEMA, *TableState(spark, path).added_fields().schema])
+    return PartitionedTable(spark, path, schema, ("fab", "event_date"))
 
 
 def read_slice(
     curated: PartitionedTable, fabs: Sequence[str], first: date, last: date
 ) -> DataFrame:
     """The tests of some fabs from ``first`` to ``last``, read from their folders alone."""
-    in_slice = F.col("fab").isin(list(fabs)) & F.col("event_date").between(first, last)
-    return curated.read().where(in_slice)
+    return curated.read(F.col("fab").isin(list(fabs)) & F.col("event_date").between(first, last))
 
 
 def gold_table(spark: SparkSession, path: str) -> PartitionedTable:

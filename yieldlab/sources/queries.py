@@ -124,6 +124,5 @@ def family_yield_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests and failures per operator, from SQL text and as read back from the saved CSV."""
     data = Dataset(spark, data_dir)
-    database = data.new_database()
-    save_table(data.valid_tests(), f"{database}.valid_tests", data.output("tests"))
-    return run_sql(spark, OPERATOR_WORKLOAD, database, data.output("results"))
+    database = data.database_with_valid_tests("valid_tests")
+    return run_sql(spark, OPERATOR_WORKLOAD, database, data.output("results")).rows

@@ -1,43 +1,79 @@
-"""Running SQL text and saving results as CSV."""
+"""Running SQL text, saving results as CSV, and fetching them again by their id."""
 
+import logging
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV as spreadsheets expect it, with text and times kept exactly as they are.
+from yieldlab.functions.quoting import quoted
+from yieldlab.sources.files import Location, literal_path
+
+log = logging.getLogger(__name__)
+
+# CSV with text and times kept exactly as they are. Null is \N, because a row of one empty field
+# would be an empty line, which is no row at all.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Texts that could be taken for null or for no row are saved with one more backslash in front.
+_AMBIGUOUS = r"(\\++N|\\*+[\x00-\x20]++)\z"
+_SCHEMA_FILE = "_schema"
+
+
+@dataclass(frozen=True)
+class SavedResult:
+    """A result's id, which names its folder ``path``, and its rows as read back from there."""
+
+    result_id: str
+    path: str
+    rows: DataFrame
 
 
-def save_result(result: DataFrame, results_path: str, label: str) -> DataFrame:
-    """Write a result with its column names to a new time-stamped folder, and read it back.
+def save_result(result: DataFrame, results_path: str, label: str) -> SavedResult:
+    """Write a result with its column names to a new time-stamped folder, and log its id.
 
     Arrays, maps and structs are saved as JSON text.
     """
-    path = f"{results_path}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    result_id = f"{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    folder = Location(result.sparkSession, results_path) / result_id
     nested = [name for name, kind in result.dtypes if kind.startswith(("array", "map", "struct"))]
-    flat = result.withColumns({name: F.to_json(F.col(f"`{name}`")) for name in nested})
-    flat.write.options(**_CSV_OPTIONS).csv(path)
-    # An empty field is null either way; an unused null marker keeps "" from becoming null too.
-    reader = result.sparkSession.read.options(**_CSV_OPTIONS, nullValue=uuid4().hex)
-    return reader.csv(path, flat.schema)
+    flat = result.withColumns({name: F.to_json(quoted(name)) for name in nested})
+    escaped = _with_texts_replaced(flat, rf"\A{_AMBIGUOUS}", r"\\$1")
+    escaped.write.options(**_CSV_OPTIONS).csv(folder.path)
+    (folder / _SCHEMA_FILE).write_text(flat.schema.toNullable().toDDL())
+    log.info("Saved result %s in %s", result_id, results_path)
+    return fetch_result(result.sparkSession, results_path, result_id)
 
 
-def run_sql(spark: SparkSession, sql: str, database: str, results_path: str) -> DataFrame:
-    """Run a statement against a database and return its saved result. A failure is raised."""
+def fetch_result(spark: SparkSession, results_path: str, result_id: str) -> SavedResult:
+    """A result that was saved earlier, by any session, with its original column types."""
+    folder = Location(spark, results_path) / result_id
+    reader = spark.read.options(**_CSV_OPTIONS).schema((folder / _SCHEMA_FILE).read_text())
+    rows = _with_texts_replaced(reader.csv(literal_path(folder.path)), rf"\A\\{_AMBIGUOUS}", "$1")
+    return SavedResult(result_id, folder.path, rows)
+
+
+def run_sql(spark: SparkSession, sql: str, database: str, results_path: str) -> SavedResult | None:
+    """Run a statement against a database and save its result, if any. A failure is raised."""
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         result = spark.sql(sql)
-        return save_result(result, results_path, "query") if result.columns else result
+        return save_result(result, results_path, "query") if result.columns else None
     finally:
         spark.catalog.setCurrentDatabase(previous)
+
+
+def _with_texts_replaced(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({n: F.regexp_replace(quoted(n), pattern, replacement) for n in texts})

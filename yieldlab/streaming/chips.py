@@ -19,13 +19,13 @@ from yieldlab.operators.joins import narrowed
 from yieldlab.operators.selection import failed, having, latest
 from yieldlab.operators.sequences import with_session_start
 from yieldlab.session import cached
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.sources.batch_log import BatchLog, newest_of
 from yieldlab.streaming.runner import Runner
 
 _ALERT_KEYS = ("chip_id", "chip_type", "fab")
 _SESSION_KEYS = ("fab", "chip_id")
 
-# A batch with tests from more years than this reads all stored sessions.
+# The periods of neighbouring years are merged, so that a filter has no more than this.
 _MAX_PERIODS = 20
 
 
@@ -43,22 +43,21 @@ class RepeatFailureAlerts:
 
     def history(self) -> DataFrame:
         """Every alert as it was raised and revised, with its ``batch``."""
-        return (
-            self._log.read()
-            .where(F.col("failure_count") >= self.min_failures)
-            .select(
-                *_ALERT_KEYS,
-                "failure_count",
-                F.get("first_times", 0).alias("first_failed_at"),
-                F.get("first_times", self.min_failures - 1).alias("alert_at"),
-                "last_failed_at",
-                "batch",
-            )
-        )
+        return self._alerts(self._log.history())
 
     def read(self) -> DataFrame:
         """The current state of every alert."""
-        return latest(self.history(), _ALERT_KEYS, ["batch"]).drop("batch")
+        return latest(self._alerts(self._log.read()), _ALERT_KEYS, ["batch"]).drop("batch")
+
+    def _alerts(self, counters: DataFrame) -> DataFrame:
+        return counters.where(F.col("failure_count") >= self.min_failures).select(
+            *_ALERT_KEYS,
+            "failure_count",
+            F.get("first_times", 0).alias("first_failed_at"),
+            F.get("first_times", self.min_failures - 1).alias("alert_at"),
+            "last_failed_at",
+            "batch",
+        )
 
     @property
     def _log(self) -> BatchLog:
@@ -66,7 +65,7 @@ class RepeatFailureAlerts:
             "chip_id string, chip_type string, fab string, failure_count long, "
             "first_times array<timestamp_ntz>, last_failed_at timestamp_ntz"
         )
-        return BatchLog(self.spark, self.path, columns)
+        return BatchLog(self.spark, self.path, columns, newest_of(_ALERT_KEYS))
 
     def _add(self, failures: DataFrame, batch_no: int) -> None:
         with cached(failures):
@@ -109,7 +108,7 @@ class ChipSessions:
 
     def read(self) -> DataFrame:
         """All sessions so far, open ones included."""
-        return self._current(self._log.read())
+        return self._log.current()
 
     @property
     def _log(self) -> BatchLog:
@@ -117,13 +116,13 @@ class ChipSessions:
             "fab string, chip_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "tests long, failures long"
         )
-        return BatchLog(self.spark, self.path, columns)
+        return BatchLog(self.spark, self.path, columns, self._current)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         """Sessions only grow and merge, so of overlapping versions the newest covers the others."""
         chained = with_session_start(versions, _SESSION_KEYS, self.gap)
         newest = latest(chained, [*_SESSION_KEYS, "session_start"], ["batch"])
-        return newest.drop("session_start", "batch")
+        return newest.drop("session_start")
 
     def _add(self, tests: DataFrame, batch_no: int) -> None:
         slot = time_slot(F.col("event_ts"), self.gap).alias("slot")
@@ -156,12 +155,15 @@ class ChipSessions:
         It has one period per year, so that a reset clock does not stretch it over all history.
         """
         gap = interval(self.gap)
-        periods = slots.groupBy(F.year("started_at")).agg(
-            (F.min("started_at") - gap).cast("string"), (F.max("ended_at") + gap).cast("string")
+        years = slots.groupBy(F.year("started_at").alias("year")).agg(
+            (F.min("started_at") - gap).alias("first"), (F.max("ended_at") + gap).alias("last")
         )
+        period = F.ntile(_MAX_PERIODS).over(Window.partitionBy(F.isnull("year")).orderBy("year"))
+        periods = years.withColumn("period", period).groupBy("period")
+        periods = periods.agg(F.min("first").cast("string"), F.max("last").cast("string"))
         overlaps = [
             (F.col("ended_at") >= F.lit(first).cast("timestamp_ntz"))
             & (F.col("started_at") <= F.lit(last).cast("timestamp_ntz"))
             for _, first, last in periods.collect()
         ]
-        return reduce(operator.or_, overlaps) if 0 < len(overlaps) <= _MAX_PERIODS else F.lit(True)
+        return reduce(operator.or_, overlaps, F.lit(False))

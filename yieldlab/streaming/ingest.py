@@ -8,20 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from yieldlab.operators.joins import narrowed, not_among
-from yieldlab.plans.curation import Loader
-from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, RAW_COLUMNS, extended
+from yieldlab.plans.curation import Loader, counts_per_file
+from yieldlab.schema import EVENT_COLUMNS, EVENT_SCHEMA, extended
+from yieldlab.session import cached
 from yieldlab.sources.partitioned import PartitionedTable
 from yieldlab.streaming.runner import Runner
 
 
 def start_curation(raw: DataFrame, loader: Loader, runner: Runner) -> StreamingQuery:
-    """Send each row of a raw stream to the curated table or to the dead letters, exactly once."""
+    """Send each row of a landing zone's stream to the curated table or the dead letters, once.
+
+    Each batch is a run in the table's ledger, and passes over the files that any load has taken.
+    """
     stream_id = uuid5(NAMESPACE_URL, runner.checkpoint).hex[:12]
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        loader.add(batch, f"stream-{stream_id}-{batch_no}")
+        load_id = f"stream-{stream_id}-{batch_no}"
+        run_no = loader.begin(load_id)
+        with loader.staged(loader.ledger.not_loaded(batch)) as staged:
+            loader.add(staged, load_id)
+            loader.ledger.complete(run_no, counts_per_file(staged))
 
-    return runner.start(raw.select(*RAW_COLUMNS), load)
+    return runner.start(raw, load)
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,6 @@ class DistinctTests:
     def _add(self, tests: DataFrame, _: int) -> None:
         table = self._table
         table.recover()
-        stored = table.read()
-        if table.folder.exists():
-            stored = narrowed(stored.where(table.partitions_of(tests)), tests, ["event_id"])
-        table.append(not_among(tests, stored))
+        with cached(tests):
+            stored = narrowed(table.read(table.partitions_of(tests)), tests, ["event_id"])
+            table.append(not_among(tests, stored))

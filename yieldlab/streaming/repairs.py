@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldlab.functions.times import landing_date
 from yieldlab.operators.selection import having
 from yieldlab.operators.validation import Rules, rejected_rows, valid_rows
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.sources.batch_log import BatchLog, newest_of
 from yieldlab.streaming.runner import Runner
 
 _COLUMNS = "event_id string, landing_date date, repairs long, first_repaired_at timestamp_ntz"
@@ -54,11 +54,11 @@ class RejectRepairs:
 
     def read(self) -> DataFrame:
         """Every reject so far, with no repairs if none has arrived."""
-        return self._log.current(["event_id", "landing_date"])
+        return self._log.current()
 
     @property
     def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, _COLUMNS)
+        return BatchLog(self.spark, self.path, _COLUMNS, newest_of(["event_id", "landing_date"]))
 
 
 def _distinct(stream: DataFrame) -> DataFrame:

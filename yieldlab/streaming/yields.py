@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldlab.functions.metrics import pass_count, row_count, yield_pct
 from yieldlab.operators.enrichment import with_family
 from yieldlab.reports.yields import daily_figures
-from yieldlab.sources.batch_log import BatchLog
+from yieldlab.sources.batch_log import BatchLog, newest_of
 from yieldlab.sources.partitioned import PartitionedTable
 from yieldlab.streaming.runner import Runner
 
@@ -55,8 +55,8 @@ class YieldAlerts:
 
     def read(self) -> DataFrame:
         """The latest figures of every window."""
-        return self._log.current(["fab", "window_start"])
+        return self._log.current()
 
     @property
     def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path, _ALERT_COLUMNS)
+        return BatchLog(self.spark, self.path, _ALERT_COLUMNS, newest_of(["fab", "window_start"]))
