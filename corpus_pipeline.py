@@ -64,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, and the whole row where its results cannot replace any."""
+    """The columns that an operator reads, and the whole row, out of reach of its results."""
     return docs.select(*needed, F.struct("*").alias("doc"))

@@ -49,7 +49,7 @@ def test_similarity_counts_repeats_and_weighs_long_shingles_more():
     assert weighted_jaccard(weighted_shingles(left, 2), weighted_shingles(right, 2)) == 3 / 4
 
 
-@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(size_step=1, block_bytes=4000)])
+@pytest.mark.parametrize("settings", [{}, {"size_step": 1, "block_bytes": 4000}])
 def test_every_planted_item_is_found_and_nothing_else(spark, settings):
     odd_items = [(50, "Große Straße, 7!"), (51, None), (52, " ?! "), (None, prose(99, 20))]
     planted = [(n, f"{prose(n, n)} {text} {prose(n, n % 3)}") for n, text in ITEMS.items()]
@@ -60,8 +60,9 @@ def test_every_planted_item_is_found_and_nothing_else(spark, settings):
     expected += [(None, [(None, 1.0, 0)])] * 2
     halves = [(33, ITEMS[9][:100]), (34, ITEMS[9][100:])]
     items = [*ITEMS.items(), *odd_items, (0, ITEMS[0])]
-    result = flagged(spark, planted + halves + odd_corpus(), items, settings).collect()
-    assert len(result) == len(planted + halves + odd_corpus())
+    rows = planted + halves + odd_corpus()
+    result = flagged(spark, rows, items, MatchSettings(**settings)).collect()
+    assert len(result) == len(rows)
     assert all(row.contaminated == bool(row.matches) for row in result)
     found = [(row.doc_id, list(map(tuple, row.matches))) for row in result if row.contaminated]
     assert_rows(found, expected)

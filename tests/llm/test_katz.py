@@ -57,7 +57,9 @@ class TextbookModel:
         total, freed = self.sums(context)
         if count := self.followers[context][word]:
             return count * self.discount(context, count) / total
-        return self.weight(context) * self.probability(context[1:], word) if context else freed / total
+        if not context:
+            return freed / total
+        return self.weight(context) * self.probability(context[1:], word)
 
     def row(self, doc_id, text):
         events, unigrams = list(self.events(text)), self.followers[()]

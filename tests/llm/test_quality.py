@@ -8,7 +8,13 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_corpus, prose, table, with_clashing_columns, words_in
 from tests.test_query_plans import plan
-from yieldlab.llm.quality import MEASURES, QualitySettings, judge_quality, trusted_documents
+from yieldlab.llm.quality import (
+    MEASURES,
+    VERDICT,
+    QualitySettings,
+    judge_quality,
+    trusted_documents,
+)
 from yieldlab.llm.queries import read_table
 
 
@@ -20,7 +26,8 @@ def measured_by_brute_force(text):
     repeats = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeats), failed
 
 
 def test_measures_match_brute_force(spark):
@@ -31,7 +38,7 @@ def test_measures_match_brute_force(spark):
     rows = odd_corpus() + list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, rows), "kept", "lines", "keys")
     result = judge_quality(docs, docs.limit(0), QualitySettings(min_log_ratio=0))
-    found = result.select("doc_id", *MEASURES, "base_failed", "kept", "log_ratio", "words").collect()
+    found = result.select("doc_id", *MEASURES, *VERDICT, "words").collect()
     expected = [(doc_id, *measured_by_brute_force(text)) for doc_id, text in rows]
     assert_rows(found, [(*row, not row[-1], 0.0, "extra") for row in expected])
 

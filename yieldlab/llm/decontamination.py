@@ -7,7 +7,7 @@ fingerprints within the radius must be that close in some block, so none is miss
 and Fleet, 2012). Each hit is then verified by the weighted Jaccard similarity of the real shingles.
 
 Items of similar length share a window size, and are indexed by their first and last window of it.
-Words are compared without case and ASCII punctuation. A shingle weighs more the more letters it has,
+Words are compared without case and ASCII punctuation. A shingle's weight grows with its letters,
 because long words are rare ones.
 """
 
@@ -70,7 +70,7 @@ class MatchSettings:
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """Add whether each ``text`` is ``contaminated`` by an item of ``benchmark``, and its ``matches``.
+    """Add whether each ``text`` is ``contaminated`` by a ``benchmark`` item, and its ``matches``.
 
     A match has the ``item_id``, and the ``similarity`` and ``first_word`` of the best window, the
     earliest among equals. An item shorter than a shingle must occur whole; one without words never
@@ -80,7 +80,8 @@ def flag_contamination(
     be null and rows repeated. Existing columns with the two names are replaced, all others are
     kept, and an empty table stays empty. With an empty benchmark every document is clean.
     """
-    texts = docs.select(text_digest(F.col("text")).alias("digest"), utf8(F.col("text")).alias("text"))
+    digest = text_digest(F.col("text")).alias("digest")
+    texts = docs.select(digest, utf8(F.col("text")).alias("text"))
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").hint("rebalance")
     blocks = document_chunks(items, Sizing(chunk_bytes=settings.block_bytes))
     found = [no_rows(docs.sparkSession, from_arrow_schema(_MATCHES))]
@@ -91,8 +92,7 @@ def flag_contamination(
     match = F.struct("item_id", "similarity", "first_word")
     per_text = reduce(DataFrame.union, found).groupBy("digest")
     per_text = per_text.agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    rows = docs.drop(*_RESULT)
-    rows = rows.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("digest"))
+    rows = docs.drop(*_RESULT).select(F.struct("*").alias("row"), digest)
     return join_lookup(rows, per_text, ["digest"], "left").select(
         "row.*",
         F.isnotnull("matches").alias("contaminated"),
@@ -207,7 +207,8 @@ class _Items:
     def similarities(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, first word and exact similarity of each candidate, in order of words."""
         for (text, item), starts in self._candidates(words).items():
-            wanted = weighted_shingles(_between(self.words, *self.words.bounds[item:][:2]), self.width)
+            item_words = _between(self.words, *self.words.bounds[item : item + 2])
+            wanted = weighted_shingles(item_words, self.width)
             low, high = words.bounds[text : text + 2]
             for start in sorted(starts):
                 window = _between(words, max(start, low), min(start + self.lengths[item], high))
@@ -231,11 +232,14 @@ def _scan(texts: DataFrame, ids: pa.Array, items: pa.Array, settings: MatchSetti
         words, best = _plain_words(batch["text"]), {}
         for family in families:
             for text, item, first_word, similarity in family.similarities(words):
-                earlier = best.get((text, item), {}).get("similarity", 0)
-                if similarity >= settings.min_similarity and similarity > earlier:
-                    values = batch["digest"][text].as_py(), ids[item].as_py(), similarity, first_word
-                    best[text, item] = dict(zip(_MATCHES.names, values))
-        return pa.RecordBatch.from_pylist(list(best.values()), _MATCHES)
+                if (text, item) not in best or similarity > best[text, item]["similarity"]:
+                    best[text, item] = {"similarity": similarity, "first_word": first_word}
+        rows = [
+            {"digest": batch["digest"][text].as_py(), "item_id": ids[item].as_py(), **match}
+            for (text, item), match in best.items()
+            if match["similarity"] >= settings.min_similarity
+        ]
+        return pa.RecordBatch.from_pylist(rows, _MATCHES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _plain_words(items)

@@ -239,8 +239,8 @@ class _Sweep:
             induces = keys >= wave[0] + is_seed
             if len(sources := np.flatnonzero(induces)):
                 sources = sources[stable_order(keys[sources])]
-                keys = keys[sources]
-                queued.push(np.stack([keys, positions[sources], self._inherit(wave, sources, keys)]))
+                keys, positions = keys[sources], positions[sources]
+                queued.push(np.stack([keys, positions, self._inherit(wave, sources, keys)]))
             yield wave, is_seed, induces
 
     def _waves(self, queued: BucketQueue, given: BucketQueue, edges: list[int]) -> Iterator[tuple]:

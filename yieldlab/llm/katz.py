@@ -93,7 +93,7 @@ class Discounts:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """Counts and probabilities by word id. Ids go by falling count, and the last is the unknown word.
+    """Counts and probabilities by word id. Ids go by falling count; the unknown word is last.
 
     There is one entry per distinct count, so at most the square root of twice the tokens.
     """
@@ -199,9 +199,9 @@ def score(model: KatzModel, docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the text under the model, and ``base_score`` that under
-    single words with half a count added, for comparison. A null or empty text is the end mark alone,
-    and a long one is scored whole. Ids are only passed on, so they may be null or repeated. Other
-    columns are ignored, and an empty table stays empty.
+    single words with half a count added, for comparison. A null or empty text is the end mark
+    alone, and a long one is scored whole. Ids are only passed on, so they may be null or repeated.
+    Other columns are ignored, and an empty table stays empty.
     """
     order, unigrams, partitioning = model.order, model.unigrams, model.partitioning
     with workspace(docs.sparkSession) as lasting:
@@ -345,14 +345,14 @@ def _count_ngrams(tokens: Blocks, partitioning: Partitioning, order: int) -> Blo
 
 def _with_backoff_weights(counts: Blocks, discounts: Discounts, lower: KatzModel) -> Blocks:
     """Sum up each context, over all its parts if it is salted, and add its total and weight."""
-    partitioning, width = lower.partitioning, lower.order
+    partitioning, unigrams, width = lower.partitioning, lower.unigrams, lower.order
     inputs = [counts] if width == 1 else [counts, _under_shorter_context(counts, lower)]
     sums_layout = (INT,) * (width + 1) + (FLOAT, FLOAT)
 
     def terms(part: Inbox, shorter: Inbox | None = None) -> Columns:
         """Each n-gram, its count, the count that it gives up, and its lower-order probability."""
         *ngrams, seen = part.all()
-        below = np.bincount(*shorter.all()) if shorter else partitioning.unigrams.probability(ngrams[1])
+        below = np.bincount(*shorter.all()) if shorter else unigrams.probability(ngrams[1])
         return *ngrams, seen, seen - discounts.kept(seen), below.astype(FLOAT)
 
     def report(_: int, *inboxes: Inbox) -> Iterator[Columns]:
@@ -372,7 +372,7 @@ def _with_backoff_weights(counts: Blocks, discounts: Discounts, lower: KatzModel
         own, salted = terms(*inboxes[:-1]), inboxes[-1].all()
         # A blank entry puts a salted context in each of its parts, with the sums of them all.
         blanks = np.zeros_like(salted[0])
-        placeholders = *salted[:width], blanks + partitioning.unigrams.unknown, *[blanks] * 3
+        placeholders = *salted[:width], blanks + unigrams.unknown, *[blanks] * 3
         columns = concatenate(placeholders, own)
         totals, freed, covered = sums = _summed(columns[:width], *columns[-3:])[-3:]
         for local, overall in zip(sums, salted[-3:]):
@@ -391,7 +391,8 @@ def _under_shorter_context(counts: Blocks, lower: KatzModel) -> Blocks:
 
     def ask(part: int, inbox: Inbox) -> Iterator[Columns]:
         _, *shorter, seen = inbox.all()
-        yield partitioning.part_of(shorter), *shorter, np.full(len(seen), part), np.arange(len(seen))
+        senders, indices = np.full(len(seen), part), np.arange(len(seen))
+        yield partitioning.part_of(shorter), *shorter, senders, indices
 
     def answer(_: int, part: Inbox, asked: Inbox) -> Iterator[Columns]:
         for questions, probabilities, _ in _consult(part, asked, discounts):

@@ -45,7 +45,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weigher:
     """Give the sources the weights of ``cycle`` in turn, in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        counted = sources.withColumns({"name": F.struct(F.isnull("source"), "source"), "n": F.lit(1)})
+        name = F.struct(F.isnull("source"), "source")
+        counted = sources.withColumns({"name": name, "n": F.lit(1)})
         turn = ((F.col("n_so_far") - 1) % len(cycle)).cast("int")
         weight = F.get(F.lit(list(cycle)), turn).alias("weight")
         return running_totals(counted, [], "name", ["n"]).select(*sources.columns, weight)
@@ -66,10 +67,10 @@ def assign_copies(
     The sources divide ``share`` of all words by weight. None gets more than ``max_copies`` times
     its size; the excess is shared among the rest. A task settles about ``2**subtree_bits`` rows.
 
-    Null is a source like any other. A null or wordless text has size 0 and no copies, and a long one
-    is taken whole or not at all. Ids are not interpreted. Repeated rows count each, and their copies
-    differ by one at most. Existing columns with the four names are replaced, all others are kept,
-    and an empty table stays empty.
+    Null is a source like any other. A null or wordless text has size 0 and no copies, and a long
+    one is taken whole or not at all. Ids are not interpreted. Repeated rows count each, and their
+    copies differ by one at most. Existing columns with the four names are replaced, all others are
+    kept, and an empty table stays empty.
     """
     docs = docs.drop(*_RESULT)
     keyed = docs.select(
@@ -155,7 +156,7 @@ def _settle(units: pa.Table, is_root: bool) -> pa.Table:
 
 
 def pivot(keys: np.ndarray, masses: np.ndarray, capacities: np.ndarray) -> np.ndarray:
-    """The masses after all meetings in the tree of sorted ``keys``; one at most stays in between."""
+    """The masses after all meetings in the tree of sorted ``keys``; one at most stays open."""
     masses = masses.copy()
     waiting = np.flatnonzero((masses > 0) & (masses < capacities))
     level = 0

@@ -104,7 +104,7 @@ def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures and whether it is kept, with the well-labelled ones as the target."""
+    """Each document's measures and whether it is kept; the well-labelled ones are the target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = quality.trusted_documents(docs, read_table(spark, data_dir, "labels"))
     return quality.judge_quality(docs, trusted).drop("text")
@@ -125,11 +125,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, repeats counted."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     assigned = mixing.assign_copies(docs, mixing.repeating_weights(SOURCE_WEIGHTS))
-    taken = F.col("size") * F.col("copies")
-    return assigned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return assigned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word runs that an earlier one has too."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)

@@ -1,6 +1,6 @@
 """What the searches for repeated windows of words and of bytes have in common.
 
-A window's *anchor* is the shorter string in it that has the least hash (a minimizer; Roberts et al.,
+A window's *anchor* is the shorter string in it with the least hash (a minimizer; Roberts et al.,
 2004). Equal windows have equal anchors, and neighbouring windows mostly share one. A window whose
 anchor occurs once in the corpus cannot be a repeat, so a census of the few anchors spares the
 suffix structures most of the text and loses nothing.
@@ -35,8 +35,8 @@ class Removal:
         starts = starts + owner_at(bounds, starts)
         starts, ends = merge_spans(starts, starts + lengths)
         texts, firsts = owner_at(spaced, starts), np.searchsorted(starts, spaced)
-        within = [pa.array(side - spaced[texts]) for side in (starts, ends)]
-        spans = pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(within, ["start", "end"]))
+        within = pa.record_batch({"start": starts - spaced[texts], "end": ends - spaced[texts]})
+        spans = pa.ListArray.from_arrays(firsts, within.to_struct_array())
         edges = np.stack([starts - texts, ends - texts], axis=1).ravel()
         stretches = np.diff(edges, prepend=0, append=bounds[-1])
         is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)

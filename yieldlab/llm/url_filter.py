@@ -42,6 +42,9 @@ class Rule:
     def fits(self, host: Column, path: Column) -> Column:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -70,7 +73,7 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Add the ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` of each ``url``.
+    """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``is_bad`` labels the pages, and is null for those without a label. The longest rule that fits
     decides; between equally long ones the longer host, then a block. Without one the template does.
@@ -81,9 +84,7 @@ def judge_urls(
     """
     leaves = path_templates(pages, is_bad, settings)
     urls = _parsed(pages.drop(*_RESULT).select(F.struct("*").alias("row"), "url"))
-    ranked = sorted(
-        rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK)
-    )
+    ranked = sorted(rules, key=Rule.precedence, reverse=True)
 
     def of_best_rule(values: Sequence[str], otherwise: Column) -> Column:
         fits = (rule.fits(F.col("host"), F.col("path")) for rule in ranked)
