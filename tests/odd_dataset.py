@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -141,20 +142,25 @@ def _archive(files: list[tuple[str, str]]) -> list[dict]:
     ]
 
 
+def _as_json(fields: dict, ensure_ascii: bool = True) -> str:
+    """NaN and infinity get the quotes they need; minus infinity stays bare and breaks its line."""
+    return re.sub(": (NaN|Infinity)", r': "\1"', json.dumps(fields, ensure_ascii=ensure_ascii))
+
+
 def _landing_lines(rng: random.Random) -> list[dict]:
     lines = [("year=2025/month=12/day=20/blank.json", "")]
     for test in _tests(rng, 300, "l"):
         folder = "year={year}/month={month:02}/day={day:02}".format(**test)
         name = rng.choice(("a.json", "Süd 1+[2]%41.json"))
         fields = {field: test[field] for field in rng.sample(EVENT_COLUMNS, len(EVENT_COLUMNS))}
-        lines.append((f"{folder}/{name}", json.dumps(fields, ensure_ascii=rng.random() < 0.5)))
+        lines.append((f"{folder}/{name}", _as_json(fields, ensure_ascii=rng.random() < 0.5)))
     lines += [("year=2026/month=01/day=24/broken.json", text) for text in BROKEN_LINES * 2]
     return _archive(lines)
 
 
 def _backlog(rng: random.Random) -> list[dict]:
     records = [
-        json.dumps({field: value for field, value in test.items() if value is not None})
+        _as_json({field: value for field, value in test.items() if value is not None})
         for test in _tests(rng, 120, "d", damage=0.25)
     ]
     texts = records + BROKEN_LINES

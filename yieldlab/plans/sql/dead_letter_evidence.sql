@@ -8,7 +8,7 @@ WITH judged AS (
                     WHEN measurement IS NULL THEN 'measurement_mistyped'
                     WHEN measurement < 0 THEN 'measurement_negative' END,
                CASE WHEN fab IS NULL OR fab NOT IN (FROM approved_fabs) THEN 'fab_not_approved' END
-           ], reason -> reason IS NOT NULL) END AS reasons
+           ], lambda reason: reason IS NOT NULL) END AS reasons
     FROM {{landed_lines}}
 )
 SELECT file_path, line_text, count(*) AS copies, reasons FROM judged WHERE reasons <> [] GROUP BY ALL
