@@ -27,6 +27,7 @@ from yieldlab.llm.arrays import (
     owner_at,
     ranges,
     raw_bytes,
+    stable_order,
     window_hashes,
 )
 from yieldlab.llm.blocks import (
@@ -52,6 +53,8 @@ from yieldlab.llm.words import SPACE, Words
 # With more overfull groups than this at one length, all prefixes of that length grow instead.
 _MAX_LISTED_GROUPS = 100_000
 _BYTES_PER_WORD = 7
+# Every leaf spells out a whole window, so the groups take turns, and free their disk in between.
+_TURNS = 3
 
 # A chunk's vocabulary and words; its leaves' starts, documents and positions; marked positions.
 _CHUNK_TREE = TEXT, INT, INT, INT, INT, INT
@@ -83,7 +86,9 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as lasting:
         trees = _chunk_trees(chunks, window).stored()
         prefixes = plan_prefixes(trees, window)
-        marks = _mark_leaves(trees, prefixes, window).stored(lasting)
+        marks = keep(lambda _, tree: [tree.all()[-1:]], trees, layout=(INT,)).stored(lasting)
+        for turn in range(_TURNS):
+            marks |= _mark_leaves(trees, prefixes, window, turn).stored(lasting)
 
     def cut(_: int, chunk: Inbox, marked: Inbox) -> Iterator[Columns]:
         ids, lacks_id, texts = chunk.all()
@@ -187,8 +192,8 @@ def _group_sizes(trees: Blocks, prefixes: Prefixes) -> DataFrame:
     return counts.groupBy("group").agg(F.sum("leaves").alias("leaves"))
 
 
-def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int) -> Blocks:
-    """For each chunk, the positions of the windows that an earlier document has too."""
+def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int, turn: int) -> Blocks:
+    """For each chunk, the positions of this turn's leaves that an earlier document has too."""
     batch = trees.sizing.group_bytes // (8 * window) + 1
 
     def deal(chunk: int, tree: Inbox) -> Iterator[Columns]:
@@ -196,7 +201,8 @@ def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int) -> Blocks:
         groups = prefixes.group_of(Words.split(vocabulary).hashes()[words], starts)
         nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
         spaced = pc.binary_join_element_wise(vocabulary, nothing, space)
-        order = np.argsort(groups, kind="stable")
+        order = stable_order(groups)
+        order = order[groups[order] % _TURNS == turn]
         for leaves in np.split(order, range(batch, len(order), batch)):
             spelled = spaced.take(words[starts[leaves, None] + np.arange(window)].ravel())
             data, bounds = raw_bytes(spelled)
@@ -215,7 +221,6 @@ def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int) -> Blocks:
             yield senders[is_later], positions[is_later]
             earliest = select(leaves, ~is_later)
 
-    groups = prefixes.groups * (len(prefixes.overfull) + 1)
+    groups = prefixes.groups * (len(prefixes.overfull) + 1) // _TURNS + 1
     subtrees = send(deal, trees, layout=_LEAF, groups=groups)
-    within_chunks = keep(lambda _, tree: [tree.all()[-1:]], trees, layout=(INT,))
-    return send(build, subtrees, layout=(INT,), groups=trees.groups) | within_chunks
+    return send(build, subtrees, layout=(INT,), groups=trees.groups)
