@@ -142,3 +142,14 @@ def test_rejects_and_resends_match_in_either_order(spark, inbox, run, tmp_path):
         ("never", landed, 0, None),
     ]
     assert_rows(repairs.read().collect(), expected)
+
+
+def test_a_batch_over_many_years_still_skips_sessions_out_of_reach(spark, tmp_path):
+    def spans(years):
+        starts = [datetime(year, 6, 1) for year in years]
+        rows = [{"started_at": start, "ended_at": start} for start in starts]
+        return frame(spark, rows, "started_at timestamp_ntz, ended_at timestamp_ntz")
+
+    years = range(1970, 2020)
+    is_near = ChipSessions(spark, str(tmp_path))._is_near(spans(years))
+    assert spans([1960, *years, 2025]).where(is_near).count() == len(years)
