@@ -1,6 +1,6 @@
 """Removing passages that an earlier document has too, with prefix-partitioned suffix trees.
 
-The suffix tree of a corpus' words fits no machine, but its subtrees are independent (Mansour et al.,
+The suffix tree of a whole corpus fits no machine, but its subtrees are independent (Mansour et al.,
 2011). Suffixes are dealt into groups by their first word; where a group would not fit in memory,
 its prefixes grow by a word and are dealt again. A task then builds each group's subtrees top-down.
 
@@ -130,7 +130,8 @@ def plan_prefixes(trees: Blocks, window: int) -> Prefixes:
     # A leaf takes 32 bytes in a chunk's tree. Groups are a third full on average.
     prefixes = Prefixes(groups=3 * trees.size() // 32 // most_leaves + 1)
     for length in range(1, window):
-        sizes = _group_sizes(trees, prefixes).where(F.col("group") >= (length - 1) * prefixes.groups)
+        has_length = F.col("group") >= (length - 1) * prefixes.groups
+        sizes = _group_sizes(trees, prefixes).where(has_length)
         overfull = sizes.where(F.col("leaves") > most_leaves).take(_MAX_LISTED_GROUPS + 1)
         if not overfull:
             break
@@ -161,9 +162,11 @@ def _chunk_trees(chunks: Blocks, window: int) -> Blocks:
 
     def runs_of(words: Words) -> Columns:
         hashes = words.hashes()
-        return anchor_runs(
-            lambda start, stop: window_hashes(hashes[start:stop], anchor), words.bounds, window, anchor
-        )
+
+        def hashes_of(start: int, stop: int) -> np.ndarray:
+            return window_hashes(hashes[start:stop], anchor)
+
+        return anchor_runs(hashes_of, words.bounds, window, anchor)
 
     def build(_: int, chunk: Inbox, answers: Inbox) -> Iterator[Columns]:
         ids, _, texts = chunk.all()
@@ -176,7 +179,8 @@ def _chunk_trees(chunks: Blocks, window: int) -> Blocks:
         numbers, vocabulary = words.numbered(needed)
         starts = ranges(np.searchsorted(needed, firsts), counts)
         is_later = come_later(deep_nodes(numbers, starts, window), docs)
-        yield vocabulary, numbers, *select((starts, docs, positions), ~is_later), positions[is_later]
+        earliest = select((starts, docs, positions), ~is_later)
+        yield vocabulary, numbers, *earliest, positions[is_later]
 
     shared = take_census(census, chunks, lambda columns: runs_of(Words.split(columns[-1]))[2])
     return keep(build, chunks, shared, layout=_CHUNK_TREE)
