@@ -70,7 +70,8 @@ def test_groups_with_the_plans_of_a_large_input(spark, monkeypatch):
     assert_groups(spark, corpus(), JoinSettings(5, 80, sizing=TINY))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("most_edits", [2, 5])
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch, most_edits):
     pair_counts, links = [], jaccard_join._links
 
     def counted_links(paired, *rest):
@@ -78,9 +79,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
         return links(paired, *rest)
 
     monkeypatch.setattr(jaccard_join, "_links", counted_links)
-    rows = [(seed, edited(prose(1, 150), seed, seed % 3)) for seed in range(200)]
+    rows = [(seed, edited(prose(1, 150), seed, seed % (most_edits + 1))) for seed in range(200)]
     assert_groups(spark, rows, JoinSettings(3, 90))
-    assert sum(pair_counts) < 3 * len(rows)
+    assert sum(pair_counts) < (most_edits + 1) * len(rows)
 
 
 @pytest.mark.parametrize("settings", [JoinSettings(3, 90, max_matches=1), JoinSettings(2, 45)])
@@ -109,5 +110,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_a_prefix_grows_only_while_its_next_shingle_is_cheap():
     sizes = np.array([200, 200, 10])
-    frequencies = np.array([*[5] * 200, *[5] * 22, *[60_000] * 178, 2, 2, *[900] * 8])
-    assert choose_matches(sizes, sizes, frequencies, JoinSettings(3, 90)).tolist() == [8, 2, 1]
+    frequencies = np.array([*[5] * 200, *[5] * 12, *[60_000] * 188, 2, *[900] * 9])
+    assert choose_matches(sizes, sizes, frequencies, JoinSettings(3, 90)).tolist() == [7, 2, 1]

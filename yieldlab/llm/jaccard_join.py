@@ -3,10 +3,12 @@
 Shingles are ordered from the rarest in the corpus. Two sets that must share ``o`` shingles have
 their first ``m`` common ones within the first ``size - o + m`` of each. Every document picks the
 ``m`` with the least estimated cost: a longer prefix reads more postings, but then only documents
-that share ``m`` of its shingles are verified. Verification compares the real words.
+that share ``m`` of its shingles are verified. A pair goes by the lesser ``m`` of the two, and its
+verification compares the real words.
 
 Equal texts are one node. A large group of near copies is first linked to a leader per posting list,
-in linear work. The join proper then pairs only nodes that are not yet connected, in bounded tiles.
+in linear work. The join proper then pairs only nodes that are not yet connected and whose sizes
+put the shingle in their prefix, in bounded tiles.
 """
 
 import hashlib
@@ -98,7 +100,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> D
     with workspace(docs.sparkSession) as lasting:
         nodes = _nodes(docs, settings)
         postings = _postings(nodes, None)
-        links = _links(_unconnected_pairs(_with_lists(postings, _lists(postings))), nodes, settings)
+        paired = _unconnected_pairs(_with_lists(postings, _lists(postings)), settings.percent)
+        links = _links(paired, _texts(nodes), settings)
         ids = Lookup.stored(nodes.select("node", "doc_id"))
         for end in "ab":
             links = ids.part(lambda rows: rows.toDF(end, f"id_{end}")).join_to(links, [end])
@@ -112,11 +115,13 @@ def choose_matches(
 ) -> np.ndarray:
     """The number of matches that costs each set least, given its shared shingles' frequencies.
 
-    A candidate uses up that many of the postings read, which bounds how many must be verified.
+    The estimate is for partners of the same size. Each candidate uses up that many of the postings
+    read, which bounds how many must be verified.
     """
-    overlap, starts = _ceil(settings.percent * sizes, 100), bounds_of(shared)[:-1]
-    choices = np.minimum(np.arange(1, settings.max_matches + 1)[:, None], np.maximum(overlap, 1))
-    read = bounds_of(frequencies - 1)
+    overlap = _ceil(2 * settings.percent * sizes, 100 + settings.percent)
+    possible = np.maximum(_ceil(settings.percent * sizes, 100), 1)
+    choices = np.minimum(np.arange(1, settings.max_matches + 1)[:, None], possible)
+    read, starts = bounds_of(frequencies - 1), bounds_of(shared)[:-1]
     postings = read[starts + np.clip(shared - overlap + choices, 0, shared)] - read[starts]
     costs = postings + postings // choices * sizes / _SHINGLES_PER_POSTING
     return choices[costs.argmin(axis=0), np.arange(len(sizes))]
@@ -159,9 +164,7 @@ def _nodes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         shingles, frequencies, _ = select(columns, np.lexsort(columns))
 
         matches = choose_matches(sizes, shared, frequencies, settings)
-        # A larger set needs more overlap with this one, but may ask for any number of matches.
-        for_larger = settings.max_matches - _ceil(2 * percent * sizes, 100 + percent)
-        lengths = np.clip(shared + np.maximum(matches - overlap, for_larger), 0, shared)
+        lengths = np.clip(shared - overlap + matches, 0, shared)
         listed = shingles[ranges(bounds_of(shared)[:-1], lengths)].view(np.int64)
         yield (
             (chunk << ROW_BITS) + np.arange(len(ids)),
@@ -178,7 +181,7 @@ def _nodes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _components(nodes: DataFrame, settings: JoinSettings) -> Lookup | None:
     """Link to leaders for as long as that pays, then join all that is still unconnected."""
-    components, links, work = None, None, []
+    components, links, work, texts = None, None, [], _texts(nodes)
     for attempt in count():
         postings = _postings(nodes, components)
         lists = _lists(postings)
@@ -187,11 +190,14 @@ def _components(nodes: DataFrame, settings: JoinSettings) -> Lookup | None:
         if not pairs:
             return components
         work.append(pairs)
-        has_stalled = len(work) > 2 and pairs > work[-3] / 2
+        has_stalled = len(work) > 2 and pairs > work[-2] / 2
         is_last = has_stalled or pairs <= _PAIRS_PER_POSTING * listed
         postings = _with_lists(postings, lists)
-        paired = _unconnected_pairs(postings) if is_last else _pairs_with_leaders(postings, attempt)
-        found = _links(paired, nodes, settings).select("a", "b")
+        if is_last:
+            paired = _unconnected_pairs(postings, settings.percent)
+        else:
+            paired = _pairs_with_leaders(postings, attempt)
+        found = _links(paired, texts, settings).select("a", "b")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
@@ -199,6 +205,10 @@ def _components(nodes: DataFrame, settings: JoinSettings) -> Lookup | None:
             return components
 
 
+def _texts(nodes: DataFrame) -> Lookup:
+    return Lookup(nodes.select("node", "text").dropna(), is_small=False)
+
+
 def _with_component(nodes: DataFrame, components: Lookup | None) -> DataFrame:
     if components is None:
         return nodes.withColumn("component", F.col("node"))
@@ -233,55 +243,66 @@ def _pairs_with_leaders(postings: DataFrame, attempt: int) -> DataFrame:
     """The first leader is the least edited text of a list, and later ones are random outsiders."""
     rank = ~F.col("is_outsider") if attempt else F.col("entry.unique") / F.col("entry.size")
     lot = F.xxhash64("entry.node", F.lit(attempt))
-    leaders = postings.groupBy("shingle").agg(F.min(F.struct(rank, lot, "entry"))["entry"].alias("a"))
-    paired = join_lookup(postings.select("shingle", F.col("entry").alias("b")), leaders, ["shingle"])
+    leader = F.min(F.struct(rank, lot, "entry"))["entry"].alias("a")
+    followers = postings.select("shingle", F.col("entry").alias("b"))
+    paired = join_lookup(followers, postings.groupBy("shingle").agg(leader), ["shingle"])
     return paired.where("a.component != b.component")
 
 
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """Each list's outsiders against all its postings, cut into tiles that are joined apart."""
+def _unconnected_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Each outsider against its list's postings of every size that it can link with by them."""
+    cell, entry = ["shingle", "size"], F.col("entry").withField("is_outsider", F.col("is_outsider"))
+    postings = postings.select("shingle", "entry.size", entry.alias("entry"))
+    sizes = F.collect_list(F.struct("size", F.col("count").alias("postings"))).alias("sizes")
+    lists = postings.groupBy(*cell).count().groupBy("shingle").agg(sizes)
+
+    def is_in_reach(other: Column) -> Column:
+        return _is_in_prefix(F.col("entry"), other["size"], F.col("entry.matches"), percent)
+
+    outsiders = join_lookup(postings.where("entry.is_outsider"), lists, ["shingle"])
+    probes = outsiders.select("shingle", "entry", F.inline(F.filter("sizes", is_in_reach)))
+    cells = Lookup.stored(probes.groupBy(*cell, "postings").agg(F.count("*").alias("probes")))
 
     def tiled(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
-        def last_tile(length: str) -> Column:
-            return F.shiftright(F.col(length) - 1, _TILE_BITS)
-
-        return rows.select(
-            "shingle",
-            F.pmod(F.xxhash64("entry.node"), last_tile(own) + 1).alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), last_tile(other))).alias(f"{other}_tile"),
-            F.col("entry").withField("is_outsider", F.col("is_outsider")).alias(end),
+        last_own, last_other = (F.shiftright(F.col(side) - 1, _TILE_BITS) for side in (own, other))
+        return cells.join_to(rows.select(*cell, "entry"), cell).select(
+            *cell,
+            F.pmod(F.xxhash64("entry.node"), last_own + 1).alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), last_other)).alias(f"{other}_tile"),
+            F.col("entry").alias(end),
         )
 
-    left = tiled(postings.where("is_outsider"), "a", "outsiders", "length")
-    right = tiled(postings, "b", "length", "outsiders")
-    paired = left.join(right, ["shingle", "outsiders_tile", "length_tile"])
+    left = tiled(probes, "a", "probes", "postings")
+    right = tiled(postings, "b", "postings", "probes")
+    paired = left.join(right, [*cell, "probes_tile", "postings_tile"])
     return paired.where("a.component != b.component AND (NOT b.is_outsider OR a.node < b.node)")
 
 
-def _links(paired: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Verify the pairs that share as many prefix shingles as the larger of the two asks for."""
-    a, b, percent = F.col("a"), F.col("b"), settings.percent
-    is_larger = F.struct(a["size"], a["node"]) > F.struct(b["size"], b["node"])
-    asked = F.when(is_larger, a["matches"]).otherwise(b["matches"])
-    shingles = a["size"] + b["size"]
-    overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent}")
-    can_link = F.least(a["size"], b["size"]) >= overlap
-    for end in (a, b):
-        can_link &= end["position"] < end["size"] - overlap + asked
-    keys = {"a": a["node"], "b": b["node"], "asked": asked, "shingles": shingles}
-    shared = paired.where(can_link).select(*(key.alias(name) for name, key in keys.items()))
+def _is_in_prefix(entry: Column, other_size: Column, matches: Column, percent: int) -> Column:
+    """Whether a posting counts towards that many matches with a set of the other size."""
+    scaled = percent * (entry["size"] + other_size) + 99 + percent
+    overlap = F.call_function("div", scaled, F.lit(100 + percent))
+    sizes_fit = F.least(entry["size"], other_size) >= overlap
+    return sizes_fit & (entry["position"] < entry["size"] - overlap + matches)
+
+
+def _links(paired: DataFrame, texts: Lookup, settings: JoinSettings) -> DataFrame:
+    """Verify the pairs that share as many prefix shingles as both ask for."""
+    a, b, asked = F.col("a"), F.col("b"), F.least("a.matches", "b.matches")
+    for one, other in ((a, b), (b, a)):
+        paired = paired.where(_is_in_prefix(one, other["size"], asked, settings.percent))
+    keys = {"a": a["node"], "b": b["node"], "asked": asked, "shingles": a["size"] + b["size"]}
+    shared = paired.select(*(key.alias(name) for name, key in keys.items()))
     candidates = store(shared.groupBy(*keys).count().where("count >= asked"))
 
     # Pairs from the same two tiles of nodes are verified together, so each text is sent there once.
     batches = settings.sizing.groups_for(32 * (candidates.agg(F.sum("shingles")).first()[0] or 0))
     batch = F.pmod(F.xxhash64(*(F.shiftright(end, _TILE_BITS) for end in "ab")), F.lit(batches))
+    pairs = candidates.select(batch.alias("batch"), "a", "b").groupBy("batch")
     needed = candidates.select(batch.alias("batch"), F.explode(F.array("a", "b")).alias("node"))
-    texts = join_lookup(needed.distinct(), nodes.select("node", "text").dropna(), ["node"])
-    both = candidates.select(batch.alias("batch"), "a", "b").groupBy("batch").cogroup(
-        texts.groupBy("batch")
-    )
+    both = pairs.cogroup(texts.join_to(needed.distinct(), ["node"]).groupBy("batch"))
     schema = "a long, b long, similarity double"
-    return store(both.applyInArrow(lambda pairs, texts: _verify(pairs, texts, settings), schema))
+    return store(both.applyInArrow(lambda left, right: _verify(left, right, settings), schema))
 
 
 def _verify(pairs: pa.Table, texts: pa.Table, settings: JoinSettings) -> pa.Table:
