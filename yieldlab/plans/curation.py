@@ -198,7 +198,8 @@ class Loader:
 
 def reload_all(landing: LandingZone, loader: Loader) -> LoadCounts:
     """Curate every raw file. An empty landing zone fails before it could empty the table."""
-    files = landing.require_files().count()
+    if not (files := landing.count_files()):
+        raise FileNotFoundError(f"There are no raw files in {landing.path}")
     log.info("Found %d raw files in %s", files, landing.path)
     with loader.staged(landing.read()) as staged:
         return replace(loader.reload(staged), files=files)
