@@ -79,21 +79,21 @@ class PartitionedTable:
 
         One key per partition is collected, which is less than Spark's own listing of the table.
         """
-        *outer, inner = self.partition_by
-
-        def typed(column: str, value: object) -> str:
-            return f"CAST({literal(value)} AS {self.schema[column].dataType.simpleString()})"
-
-        inner_values = defaultdict(list)
-        for *outer_values, value in rows.select(*self.partition_by).distinct().collect():
-            inner_values[tuple(outer_values)].append(value)
-        terms = ["false"]
-        for outer_values, values in inner_values.items():
-            same = [f"{quoted(name)} <=> {typed(name, v)}" for name, v in zip(outer, outer_values)]
-            listed = f"{quoted(inner)} IN ({', '.join(typed(inner, value) for value in values)})"
-            undated = f"{quoted(inner)} IS NULL" if None in values else "false"
-            terms.append(" AND ".join([*same, f"({listed} OR {undated})"]))
-        return F.expr(" OR ".join(terms))
+
+        def is_one_of(column: str, values: Sequence[object]) -> str:
+            name, kind = quoted(column), self.schema[column].dataType.simpleString()
+            typed = [f"CAST({literal(value)} AS {kind})" for value in values if value is not None]
+            listed = f"{name} IN ({', '.join(typed)})" if typed else "false"
+            return f"({listed} OR {name} IS NULL)" if None in values else listed
+
+        last_values = defaultdict(list)
+        for *leading, last in rows.select(*self.partition_by).distinct().collect():
+            last_values[tuple(leading)].append(last)
+        terms = (
+            " AND ".join(map(is_one_of, self.partition_by, [*zip(leading), values]))
+            for leading, values in last_values.items()
+        )
+        return F.expr(" OR ".join(terms) or "false")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
