@@ -8,6 +8,7 @@ from tests.llm.corpus import documents, edited, odd_corpus, prose, table, with_c
 from yieldlab.llm.decontamination import (
     HammingIndex,
     MatchSettings,
+    _blocks_of_items,
     flag_contamination,
     simhashes,
     weighted_jaccard,
@@ -76,6 +77,11 @@ def test_lightly_edited_items_are_found_and_heavily_edited_ones_are_not(spark):
     assert all(0.8 <= row.matches[0].similarity < 1 for row in found)
 
 
+def test_a_small_benchmark_in_many_partitions_costs_one_scan(spark):
+    benchmark = table(spark, ITEMS.items(), "item_id long, text string").repartition(9)
+    assert list(map(len, _blocks_of_items(benchmark, 2**20))) == [len(ITEMS)]
+
+
 def test_empty_tables(spark):
     assert flagged(spark, [], ITEMS.items()).isEmpty()
     assert not flagged(spark, [(1, ITEMS[0])], []).first().contaminated

@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,7 +31,6 @@ from yieldlab.llm.arrays import (
     slices_by_weight,
     window_hashes,
 )
-from yieldlab.llm.blocks import Sizing, document_chunks, unpack
 from yieldlab.llm.stores import store
 from yieldlab.llm.words import Words, text_digest, utf8
 from yieldlab.operators.lookups import join_lookup
@@ -82,12 +81,9 @@ def flag_contamination(
     """
     digest = text_digest(F.col("text")).alias("digest")
     texts = docs.select(digest, utf8(F.col("text")).alias("text"))
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").hint("rebalance")
-    blocks = document_chunks(items, Sizing(chunk_bytes=settings.block_bytes))
     found = [no_rows(docs.sparkSession, from_arrow_schema(_MATCHES))]
-    for (block,) in blocks.rows.select("block").toLocalIterator():
-        ids, lacks_id, item_texts = unpack(block, blocks.layout)
-        found.append(store(_scan(texts, pa.array(ids, mask=lacks_id), item_texts, settings)))
+    for block in _blocks_of_items(benchmark, settings.block_bytes):
+        found.append(store(_scan(texts, block, settings)))
 
     match = F.struct("item_id", "similarity", "first_word")
     per_text = reduce(DataFrame.union, found).groupBy("digest")
@@ -227,7 +223,22 @@ class _Items:
         return candidates
 
 
-def _scan(texts: DataFrame, ids: pa.Array, items: pa.Array, settings: MatchSettings) -> DataFrame:
+def _blocks_of_items(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
+    """The ids and texts in as few blocks as fit, however the table is partitioned."""
+    items = benchmark.select(F.col("item_id").cast("long"), utf8(F.col("text")).alias("text"))
+    block, size = [], 0
+    for item in items.where(F.length("text") > 0).toLocalIterator():
+        block.append(item)
+        if (size := size + len(item.text)) >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _scan(texts: DataFrame, block: list[Row], settings: MatchSettings) -> DataFrame:
+    ids, items = [item.item_id for item in block], pa.array([item.text for item in block])
+
     def matches(batch: pa.RecordBatch, families: list[_Items]) -> pa.RecordBatch:
         words, best = _plain_words(batch["text"]), {}
         for family in families:
@@ -235,7 +246,7 @@ def _scan(texts: DataFrame, ids: pa.Array, items: pa.Array, settings: MatchSetti
                 if (text, item) not in best or similarity > best[text, item]["similarity"]:
                     best[text, item] = {"similarity": similarity, "first_word": first_word}
         rows = [
-            {"digest": batch["digest"][text].as_py(), "item_id": ids[item].as_py(), **match}
+            {"digest": batch["digest"][text].as_py(), "item_id": ids[item], **match}
             for (text, item), match in best.items()
             if match["similarity"] >= settings.min_similarity
         ]
