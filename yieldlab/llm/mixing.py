@@ -60,7 +60,7 @@ def assign_copies(
     share: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
-    subtree_bits: int = 15,
+    subtree_bits: int = 10,
 ) -> DataFrame:
     """Add each row's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
 
