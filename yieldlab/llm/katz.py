@@ -224,7 +224,8 @@ def score(model: KatzModel, docs: DataFrame) -> DataFrame:
         yield pa.array(ids, mask=lacks_id), lengths, known, base, balances[: len(ids)] + common
 
     questions = send(ask, tokens, layout=(INT,) * (order + 2), groups=partitioning.parts)
-    return emit(add_up, tokens, _evaluate(model, order, questions, tokens.groups), schema=_SCORES)
+    answers = _evaluate(model, order, questions, tokens.groups).stored()
+    return emit(add_up, tokens, answers, schema=_SCORES)
 
 
 def _evaluate(model: KatzModel, order: int, questions: Blocks, chunks: int) -> Blocks:
