@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from yieldlab.functions.hashing import row_hash
 from yieldlab.functions.quoting import quoted
 from yieldlab.llm.arrays import mix, uniform
+from yieldlab.llm.crowds import split_crowds
 from yieldlab.llm.words import words_of
 from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.ordered import running_totals
@@ -82,6 +83,7 @@ def assign_copies(
     source = F.struct(F.col("row.source").cast("string").alias("source")).alias("group")
     size = F.size(words_of(F.col("row.text"))).cast("long").alias("size")
     units = materialize(keyed.groupBy("key", "check", source, size).agg(F.count("*").alias("rows")))
+    keyed = split_crowds(keyed, ["key", "check"], units.withColumnRenamed("rows", "count"))
 
     sources = units.groupBy("group").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"),
@@ -104,7 +106,8 @@ def assign_copies(
         *_RESULT[:-1],
         (F.col("whole") + (F.col("mass") > 0).cast("int")).alias("total"),
     )
-    turn = F.row_number().over(Window.partitionBy("key", "check").orderBy("key")) - 1
+    part = Window.partitionBy("key", "check", "before").orderBy("key")
+    turn = F.col("before") + F.row_number().over(part) - 1
     copies = F.floor((F.col("total") + turn) / F.col("rows")).cast("int").alias("copies")
     return join_lookup(keyed, rounded, ["key", "check"]).select("row.*", *_RESULT[:-1], copies)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from yieldlab.functions.hashing import row_hash
 from yieldlab.llm.arrays import hash_bytes, mix, uniform
+from yieldlab.llm.crowds import split_crowds
 from yieldlab.operators.lookups import join_lookup
 
 _VACANT = -1
@@ -63,7 +64,8 @@ def assign_shards(docs: DataFrame, tree: Sequence[Bay]) -> DataFrame:
     """Add each row's ``shard``, by its ``doc_id``, and its gapless ``slot`` there, from 0.
 
     Slots follow a hash of the whole row, so a shard is shuffled the same way in every run. A shard
-    is numbered in slices of that hash, each starting from the count of those before it.
+    is numbered in slices of that hash, each starting from the count of those before it. Very large
+    groups of identical rows come last in their shard, cut into slices of their own.
 
     Rows with equal or null ids share a shard; repeated rows get neighbouring slots. No other column
     is interpreted, so any may be null, empty or long. Existing ``shard`` and ``slot`` columns are
@@ -75,13 +77,17 @@ def assign_shards(docs: DataFrame, tree: Sequence[Bay]) -> DataFrame:
         F.struct("*").alias("row"),
         shard_of(F.col("doc_id"), tree).alias("shard"),
         row_hash(docs).alias("order"),
-    ).withColumn("slice", F.shiftright("order", 64 - slice_bits))
-
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("slice"))
-    sizes = placed.groupBy("shard", "slice").count()
-    first_slots = sizes.select("shard", "slice", (so_far - F.col("count")).alias("first_slot"))
-    in_slice = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("order")) - 1
-    return join_lookup(placed, first_slots, ["shard", "slice"], "left").select(
+    )
+    placed = split_crowds(placed, ["order"], placed.groupBy("order").count())
+    of_crowd = F.when(F.col("is_crowded"), F.col("order"))
+    placed = placed.withColumn("slice", of_crowd.otherwise(F.shiftright("order", 64 - slice_bits)))
+
+    keys = ["shard", "is_crowded", "slice", "before"]
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(*keys[1:]))
+    sizes = placed.groupBy(*keys).count()
+    first_slots = sizes.select(*keys, (so_far - F.col("count")).alias("first_slot"))
+    in_slice = F.row_number().over(Window.partitionBy(*keys).orderBy("order")) - 1
+    return join_lookup(placed, first_slots, keys, "left").select(
         "row.*", "shard", (F.col("first_slot") + in_slice).alias("slot")
     )
 
