@@ -1,5 +1,7 @@
 """URL rules at their edges, and the templates that the tree learns."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,19 @@ def test_similar_branches_merge_and_a_bad_one_is_rejected(spark):
     assert_rows(found.collect(), expected)
 
 
+def test_small_bad_sections_merge_with_each_other_but_chance_splits_nothing(spark):
+    rng, pages = random.Random(0), [(name, n) for name in "abcdefghijklmnopqrst" for n in range(6)]
+    rows = [(f"http://split.org/{name}/{n}", name < "k") for name, n in pages]
+    rows += [(f"http://even.org/{name}/{n}", rng.random() < 0.4) for name, n in pages]
+    found = judged(spark, rows).groupBy("host", "template", "verdict").count()
+    expected = [
+        ("split.org", "/{worse}/{n}", BLOCK, 60),
+        ("split.org", "/*/{n}", ALLOW, 60),
+        ("even.org", "/*/{n}", ALLOW, 120),
+    ]
+    assert_rows(found.collect(), expected)
+
+
 def test_spam_words_count_only_as_whole_words(spark):
     labels = {"<p>CASINO-win</p>": True, "alphabets": False, None: None}
     pages = table(spark, zip(labels), "html string")

@@ -3,7 +3,9 @@
 Each host's paths form a tree with a level per segment. Numbers and ids in a segment become
 wildcards. Going down the tree, a branch keeps its name only if it is common and its share of bad
 pages differs significantly from that of its siblings; all others merge into ``/*``, and so do
-their subtrees. A template is rejected when its smoothed share of bad pages is high.
+their subtrees. Where a chi-square test shows that these still differ among themselves, the worse
+ones merge into ``/{worse}`` instead, so many small bad sections cannot hide among good ones. A
+template is rejected when its smoothed share of bad pages is high.
 
 The tree is a table that is refined level by level with aggregations and lookups, so no host is
 ever gathered in one place.
@@ -28,6 +30,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # UUIDs and other long hexadecimal ids.
 _HEX_ID = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}[0-9A-Fa-f-]{8,}+(?![0-9A-Za-z])"
 _COUNTS = ("urls", "labelled", "bad")
+_PARENT = ("host", "template")
+_BRANCH = (*_PARENT, "segment")
 _RESULT = ("host", "path", "rule", "verdict", "template", "purity")
 
 
@@ -138,9 +142,8 @@ def _parsed(rows: DataFrame) -> DataFrame:
 
 def _grow(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each template by its ``segment``, or by the wildcard that the segment merges into."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    branches = leaves.groupBy(*branch).agg(*(F.sum(count).alias(count) for count in _COUNTS))
-    parents = leaves.groupBy(*parent).agg(*(F.sum(n).alias(f"parent_{n}") for n in _COUNTS))
+    branches = leaves.groupBy(*_BRANCH).agg(*(F.sum(count).alias(count) for count in _COUNTS))
+    parents = leaves.groupBy(*_PARENT).agg(*(F.sum(n).alias(f"parent_{n}") for n in _COUNTS))
 
     # The variance of a branch's bad pages, if its parent's were dealt out at random.
     rate = F.try_divide("parent_bad", "parent_labelled")
@@ -149,9 +152,27 @@ def _grow(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     z = F.try_divide(F.abs(F.col("bad") - F.col("labelled") * rate), F.sqrt(variance))
     stands_out = (z >= settings.min_z) | (F.col("urls") == F.col("parent_urls"))
     keeps_name = (F.col("segment") == "") | ((F.col("urls") >= settings.min_urls) & stands_out)
-    steps = join_lookup(branches, parents, parent).select(
-        *branch, F.when(keeps_name, F.col("segment")).otherwise("/*").alias("step")
+    name = F.when(keeps_name, F.col("segment")).alias("name")
+    branches = materialize(join_lookup(branches, parents, _PARENT).select(*_BRANCH, *_COUNTS, name))
+
+    pools = _uneven_pools(branches.where(F.isnull("name")), settings.min_z)
+    is_worse = F.col("bad") > F.col("labelled") * F.col("pool_rate")
+    wildcard = F.when(is_worse & (F.col("urls") >= settings.min_urls), "/{worse}").otherwise("/*")
+    steps = join_lookup(branches, pools, _PARENT, "left").select(
+        *_BRANCH, F.coalesce("name", wildcard).alias("step")
     )
-    return join_lookup(leaves, steps, branch).select(
+    return join_lookup(leaves, steps, _BRANCH).select(
         "host", "shape", F.concat("template", "step").alias("template"), *_COUNTS
     )
+
+
+def _uneven_pools(branches: DataFrame, min_z: float) -> DataFrame:
+    """The ``pool_rate`` of bad pages under each parent whose branches vary by more than chance."""
+    bad, labelled = F.col("bad"), F.col("labelled")
+    rate, degrees = F.sum(bad) / F.sum(labelled), F.nullif(F.count("*") - 1, F.lit(0))
+    chi_square = F.try_divide(F.sum(bad / labelled * bad) - F.sum(bad) * rate, rate * (1 - rate))
+    # The cube root of a chi-square variable is close to normal (Wilson and Hilferty, 1931).
+    variance = 2 / (9 * degrees)
+    z = (F.cbrt(chi_square / degrees) - 1 + variance) / F.sqrt(variance)
+    pools = branches.where(labelled > 0).groupBy(*_PARENT)
+    return pools.agg(rate.alias("pool_rate"), z.alias("z")).where(F.col("z") >= min_z).drop("z")
