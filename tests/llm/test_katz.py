@@ -10,6 +10,9 @@ from tests.compare import assert_rows
 from tests.llm.corpus import TINY, documents, odd_corpus, prose, words_in
 from yieldlab.llm import katz
 from yieldlab.llm.blocks import Sizing
+from yieldlab.llm.katz_files import load_model, save_model
+from yieldlab.session import temporary_settings
+from yieldlab.sources.scratch import scratch_scope
 
 END, UNKNOWN = " end ", " unknown "
 
@@ -81,6 +84,19 @@ def test_scores_match_the_textbook_model(spark, order, sizing):
     assert_rows(scores, [textbook.row(*row) for row in rows])
 
 
+def test_a_saved_model_outlasts_its_scratch_tables_and_settings(spark, tmp_path):
+    rows, path = [(seed, prose(seed, 300)) for seed in range(12)], str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, path)
+    with scratch_scope(spark), temporary_settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        save_model(katz.train(documents(spark, rows[:9]), order=3), path)
+    model, textbook = load_model(spark, path), TextbookModel([text for _, text in rows[:9]], 3)
+    scores = katz.score(model, documents(spark, rows)).collect()
+    assert_rows(scores, [textbook.row(*row) for row in rows])
+    with pytest.raises(FileExistsError):
+        save_model(model, path)
+
+
 def test_every_context_of_that_model_sums_to_one():
     model = TextbookModel([text for _, text in odd_corpus()], order=3)
     vocabulary = [*model.followers[()], UNKNOWN]

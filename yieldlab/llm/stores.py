@@ -31,11 +31,16 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which survives the loss of executors."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
-    with temporary_settings(spark, _STEP_SETTINGS):
-        rows.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
+    write_table(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write rows that may be megabytes each to a new Parquet folder, in bounded memory."""
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.options(**_LARGE_ROW_OPTIONS).parquet(path)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[str]:
     """Remove the tables stored inside the block after it, but for those in the yielded folder."""
