@@ -60,7 +60,8 @@ def parse_and_diagnose(lines: DataFrame, schema: StructType) -> DataFrame:
             value = F.when(text.isin(_NOT_FINITE), text.cast("double")).otherwise(value)
         return F.when(F.col("is_object"), value)
 
-    faults = (F.when(value_of(f).isNull() & written[f.name].isNotNull(), f.name) for f in schema)
+    values = {field.name: value_of(field) for field in schema}
+    faults = (F.when(values[name].isNull() & written[name].isNotNull(), name) for name in values)
     mistyped = F.when(~fits, F.array_compact(F.array(*faults))).otherwise(F.array())
     parsed = (
         lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
@@ -69,7 +70,7 @@ def parse_and_diagnose(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("_written", once(F.when(F.col("is_object") & (~fits | may_differ), as_written)))
     )
     return parsed.select(
-        *(value_of(field).alias(field.name) for field in schema),
+        *(value.alias(name) for name, value in values.items()),
         *lines.columns,
         "is_object",
         mistyped.alias("mistyped"),

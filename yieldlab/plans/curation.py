@@ -14,6 +14,7 @@ from yieldlab.operators.json_lines import LINE
 from yieldlab.operators.lookups import join_lookup
 from yieldlab.operators.validation import Rules, audit, breaks, is_valid, valid_rows
 from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
+from yieldlab.session import side_by_side, temporary_settings
 from yieldlab.sources.dead_letters import DeadLetters
 from yieldlab.sources.files import PARQUET_OPTIONS, Location
 from yieldlab.sources.landing import LandingZone
@@ -24,6 +25,9 @@ from yieldlab.sources.table_state import TableState
 
 log = logging.getLogger(__name__)
 
+# A task keeps a file open for valid rows and one for rejects, instead of sorting them apart first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -103,7 +107,8 @@ class Loader:
         )
         with scratch_scope(spark):
             folder = Location(spark, scratch_path(spark, "load"))
-            rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="valid")
+            with temporary_settings(rows.sparkSession, _UNSORTED_WRITE):
+                rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="valid")
             yield folder.read_parquet(rows.schema)
 
     def reload(self, staged: DataFrame) -> LoadCounts:
@@ -188,10 +193,11 @@ class Loader:
         as_rejects = rejects.select(F.struct(*RAW_COLUMNS).alias("reject"))
         as_valid = staged.where("valid").select(F.lit(None))
         tallied = as_rejects.union(as_valid).groupBy("reject").count()
-        counts = LoadCounts(**audit(tallied).first().asDict())
-        if counts.rejected:
-            store(rejects.select(*RAW_COLUMNS).distinct())
-            self.dead_letters.append_evidence(rejects)
+        jobs = [lambda: LoadCounts(**audit(tallied).first().asDict())]
+        if not rejects.isEmpty():
+            jobs.append(lambda: store(rejects.select(*RAW_COLUMNS).distinct()))
+            jobs.append(lambda: self.dead_letters.append_evidence(rejects))
+        counts, *_ = side_by_side(staged.sparkSession, *jobs)
         log.info("Loading into %s: %s", self.curated.path, counts)
         return counts
 

@@ -1,8 +1,11 @@
-"""Creating a Spark session, and changing its settings or cache for the length of one step."""
+"""Creating a Spark session, and running a step with other settings, a cache or several jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on any of these, nor on the session time zone.
@@ -24,6 +27,18 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("yieldlab").config(map=settings).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs that are each too small to fill the cluster.
+
+    The first failure is raised only once all have ended, so none is still writing during a retry.
+    """
+    # Spark notes a query's id in the thread's properties, so each job needs a copy of its own.
+    as_caller = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(copy_context().run, job) for job in as_caller]
+    return [job.result() for job in started]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the caller's afterwards."""
