@@ -175,6 +175,21 @@ def test_a_stopped_incremental_run_is_completed(landing, loader, tmp_path, monke
     assert loader.dead_letters.read().count() == 2
 
 
+def test_a_load_that_stored_only_its_evidence_is_completed(landing, loader, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    with loader.staged(landing.read()) as staged:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(type(loader.dead_letters), "append", fail)
+            loader.add(staged, "first")
+        assert loader.curated.read().isEmpty() and loader.dead_letters.read().isEmpty()
+        counts = loader.add(staged, "first")
+    assert loader.curated.read().count() == counts.valid
+    assert loader.dead_letters.read().count() == counts.rejected_distinct > 0
+    assert sum(row.copies for row in loader.dead_letters.evidence().collect()) == counts.rejected
+
+
 def test_a_load_killed_just_before_its_commit_is_not_doubled(landing, loader):
     with loader.staged(landing.read()) as staged:
         loader.add(staged, "first")
