@@ -12,6 +12,7 @@ from tests.llm.corpus import TINY, documents, odd_corpus, prose, words_in
 from yieldlab.llm import suffix_tree_dedup
 from yieldlab.llm.blocks import Sizing
 from yieldlab.llm.induced_sorting import sorted_suffixes
+from yieldlab.llm.marks import elect
 from yieldlab.llm.spill import BucketQueue, Spill
 from yieldlab.llm.suffix_array_dedup import remove_repeated_bytes
 from yieldlab.llm.suffix_tree_dedup import Prefixes, deep_nodes, remove_repeated_passages
@@ -83,6 +84,47 @@ def test_a_corpus_without_text_loses_nothing(spark, remove, rows):
     assert_rows(result.collect(), [(doc_id, 0) for doc_id, _ in rows])
 
 
+def tied_corpus():
+    """Repeated rows and rows without ids in many chunks; an earlier text has a part of each."""
+    repeated, header = prose(7, 60), prose(8, 50)
+    return [
+        *[(9, repeated)] * 150,
+        *((None, f"{header} {prose(100 + seed, 20)}") for seed in range(100)),
+        (3, f"{repeated[40:190]} | {header[30:170]}"),
+        (12, repeated),
+    ]
+
+
+@pytest.mark.parametrize(
+    "remove, window, symbols_of",
+    [
+        (remove_repeated_passages, 13, lambda text: tuple(words_in(text))),
+        (remove_repeated_bytes, 100, str.encode),
+    ],
+)
+def test_rows_that_tie_lose_the_same_parts(spark, remove, window, symbols_of):
+    rows = [(doc_id, symbols_of(text)) for doc_id, text in tied_corpus()]
+    truth = removed_by_brute_force(rows, window, remove is remove_repeated_bytes)
+    expected = [(doc_id, spans) for doc_id, _, _, spans in truth]
+    assert all(spans for doc_id, spans in expected if doc_id != 3)
+    result = remove(documents(spark, tied_corpus()), window, sizing=Sizing(2000, 1500))
+    assert_rows(with_plain_spans(result.select("doc_id", "removed")), expected)
+
+
+def test_one_member_leads_however_many_tie_and_in_whatever_order_they_come():
+    def leading_places(members):
+        places = members // 10, members % 10, np.ones(len(members), np.int64)
+        leads, (_, _, _, is_twin, *followed) = elect(members % 2, places, members // 900)
+        leaders = {divmod(member, 10) for member in members[leads].tolist()}
+        assert is_twin.sum() == 898 and (~is_twin).sum() == 100
+        assert set(zip(*(column[is_twin].tolist() for column in followed))) == leaders
+        return leaders
+
+    leaders = leading_places(np.arange(1000))
+    assert len(leaders) == 2
+    assert leading_places(np.random.default_rng(0).permutation(1000)) == leaders
+
+
 def suffixes_of(data, spill, limit):
     batches = sorted_suffixes([np.frombuffer(data, np.uint8)], spill, limit)
     return [pair for starts, common in batches for pair in zip(starts.tolist(), common.tolist())]

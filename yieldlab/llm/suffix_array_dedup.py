@@ -47,6 +47,7 @@ from yieldlab.llm.blocks import (
 )
 from yieldlab.llm.census import Census, take_census
 from yieldlab.llm.induced_sorting import sorted_suffixes
+from yieldlab.llm.marks import MARKS, elect, passed_to_twins, removals, removed_stretches
 from yieldlab.llm.repeats import SPANS, Removal, anchor_runs, come_later
 from yieldlab.llm.spill import BucketQueue, PagedArray, Spill
 from yieldlab.llm.stores import folder_uri, workspace
@@ -68,10 +69,8 @@ class _Segments(NamedTuple):
 
 
 _SEGMENTS = HASH, FLAG, INT, INT, INT, INT, TEXT
-# The position and length of bytes to remove.
-_MARKS = INT, INT
-# The marks of later copies, each after its chunk, and then the distinct segments.
-_FOLDED = INT, *_MARKS, *_SEGMENTS
+# The marks of copies, each after its chunk, and then the distinct segments.
+_FOLDED = INT, *MARKS, *_SEGMENTS
 _RESULT = {
     "doc_id": pa.int64(),
     "kept": pa.binary(),
@@ -110,17 +109,17 @@ def remove_repeated_bytes(
             folds += _fold_segments(crowded, lambda _, columns: _Segments(*columns), window, window)
         marks = _search_shards(shared, window, memory_bytes, chunks.groups)
         for fold in folds:
-            marks |= send(_marks_of_copies, fold, layout=_MARKS, groups=chunks.groups)
+            marks |= send(_marks_of_copies, fold, layout=MARKS, groups=chunks.groups)
         marks = marks.stored(lasting)
 
     def cut(_: int, chunk: Inbox, marked: Inbox) -> Iterator[Columns]:
         ids, lacks_id, texts = chunk.all()
         data, bounds = raw_bytes(texts)
-        removal = Removal.of(*marked.all(), bounds)
+        removal = Removal.of(*removed_stretches(marked), bounds)
         kept = as_texts(data[removal.is_kept], bounds - bounds_of(removal.lengths))
         yield pa.array(ids, mask=lacks_id), kept, np.diff(bounds), removal.lengths, removal.spans
 
-    return emit(cut, chunks, marks, schema=_RESULT)
+    return emit(cut, chunks, passed_to_twins(marks, window), schema=_RESULT)
 
 
 def _fold_segments(
@@ -179,7 +178,7 @@ def _search_shards(shared: Blocks, window: int, memory_bytes: int, chunks: int)
             yield from _Shard(inbox.batches(), spill).later_windows(window)
 
     dealt = send(deal, shared, layout=_SEGMENTS, groups=shards)
-    return send(search, dealt, layout=_MARKS, groups=chunks)
+    return send(search, dealt, layout=MARKS, groups=chunks)
 
 
 def _runs(texts: pa.Array, window: int, anchor: int) -> Columns:
@@ -247,7 +246,7 @@ class _Shard:
         )
 
     def later_windows(self, window: int) -> Iterator[Columns]:
-        """The chunk, position and length of each stretch of windows that also start earlier."""
+        """The chunk and the mark of each stretch of windows that also start earlier."""
         length = self.segment_at.length
         edges = np.append(np.arange(0, length, 16 * self.spill.batch_length), length)
         marked = BucketQueue(self.spill, edges)
@@ -259,7 +258,7 @@ class _Shard:
                 starts, ends = merge_spans(starts, starts + 1)
                 segments = self.segment_at.take(starts)
                 positions = self.to_position.take(segments) + starts
-                yield self.chunks.take(segments), positions, ends - starts + window - 1
+                yield self.chunks.take(segments), *removals(positions, ends - starts + window - 1)
 
     def _later_starts(self, window: int) -> Iterator[np.ndarray]:
         """Scan the intervals of equal windows; of one that goes on, the earliest are carried."""
@@ -285,16 +284,16 @@ def _whole_documents(chunk: int, columns: Columns) -> _Segments:
 
 
 def _fold(batches: Iterable[Columns]) -> Iterator[Columns]:
-    """Mark the later copies of each segment batch by batch, and end with the earliest ones."""
+    """Mark the copies of each segment batch by batch, and end with one earliest of each."""
     earliest = no_records(_SEGMENTS)
     for batch in batches:
         segments = _Segments(*concatenate(earliest, batch))
         texts = segments.texts.dictionary_encode().indices.to_numpy()
-        is_later = come_later(texts, segments.docs, segments.offsets)
-        marks = segments.chunks, segments.positions, np.diff(raw_bytes(segments.texts)[1])
-        yield *select(marks, is_later), *no_records(_SEGMENTS)
-        earliest = select(segments, ~is_later)
-    yield *no_records((INT, *_MARKS)), *earliest
+        places = segments.chunks, segments.positions, np.diff(raw_bytes(segments.texts)[1])
+        leads, marks = elect(texts, places, segments.docs, segments.offsets)
+        yield *marks, *no_records(_SEGMENTS)
+        earliest = select(segments, leads)
+    yield *no_records((INT, *MARKS)), *earliest
 
 
 def _folded_segments(columns: Columns) -> _Segments:

@@ -11,6 +11,8 @@ repeat marks consecutive leaves, which are merged into its maximal span.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,8 @@ from yieldlab.llm.blocks import (
     send,
 )
 from yieldlab.llm.census import Census, take_census
-from yieldlab.llm.repeats import SPANS, Removal, anchor_runs, come_later
+from yieldlab.llm.marks import MARKS, elect, passed_to_twins, removed_stretches
+from yieldlab.llm.repeats import SPANS, Removal, anchor_runs
 from yieldlab.llm.stores import workspace
 from yieldlab.llm.words import SPACE, Words
 
@@ -56,8 +59,8 @@ _BYTES_PER_WORD = 7
 # Every leaf spells out a whole window, so the groups take turns, and free their disk in between.
 _TURNS = 3
 
-# A chunk's vocabulary and words; its leaves' starts, documents and positions; marked positions.
-_CHUNK_TREE = TEXT, INT, INT, INT, INT, INT
+# A chunk's vocabulary and words; its leaves' starts, documents and positions; its own marks.
+_CHUNK_TREE = TEXT, INT, INT, INT, INT, *MARKS
 # A leaf's words, document, position and chunk.
 _LEAF = TEXT, INT, INT, INT
 _RESULT = {
@@ -86,14 +89,15 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as lasting:
         trees = _chunk_trees(chunks, window).stored()
         prefixes = plan_prefixes(trees, window)
-        marks = keep(lambda _, tree: [tree.all()[-1:]], trees, layout=(INT,)).stored(lasting)
-        for turn in range(_TURNS):
-            marks |= _mark_leaves(trees, prefixes, window, turn).stored(lasting)
+        found = [keep(lambda _, tree: [tree.all()[-len(MARKS) :]], trees, layout=MARKS)]
+        found += [_mark_leaves(trees, prefixes, window, turn) for turn in range(_TURNS)]
+        marks = reduce(or_, (part.stored(lasting) for part in found))
+    marks = passed_to_twins(marks, window)
 
     def cut(_: int, chunk: Inbox, marked: Inbox) -> Iterator[Columns]:
         ids, lacks_id, texts = chunk.all()
         words = Words.split(texts)
-        removal = Removal.of(*marked.all(), window, words.bounds)
+        removal = Removal.of(*removed_stretches(marked), words.bounds)
         kept_bounds = bounds_of(words.counts - removal.lengths)
         kept = pa.LargeListArray.from_arrays(kept_bounds, words.spelled(removal.is_kept))
         text = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
@@ -168,7 +172,7 @@ def _chunk_trees(chunks: Blocks, window: int) -> Blocks:
 
         return anchor_runs(hashes_of, words.bounds, window, anchor)
 
-    def build(_: int, chunk: Inbox, answers: Inbox) -> Iterator[Columns]:
+    def build(sender: int, chunk: Inbox, answers: Inbox) -> Iterator[Columns]:
         ids, _, texts = chunk.all()
         words = Words.split(texts)
         *runs, labels = runs_of(words)
@@ -178,9 +182,9 @@ def _chunk_trees(chunks: Blocks, window: int) -> Blocks:
         needed = ranges(begins, ends - begins)
         numbers, vocabulary = words.numbered(needed)
         starts = ranges(np.searchsorted(needed, firsts), counts)
-        is_later = come_later(deep_nodes(numbers, starts, window), docs)
-        earliest = select((starts, docs, positions), ~is_later)
-        yield vocabulary, numbers, *earliest, positions[is_later]
+        places = np.full(len(docs), sender), positions, np.full(len(docs), window)
+        leads, (_, *marks) = elect(deep_nodes(numbers, starts, window), places, docs)
+        yield vocabulary, numbers, *select((starts, docs, positions), leads), *marks
 
     shared = take_census(census, chunks, lambda columns: runs_of(Words.split(columns[-1]))[2])
     return keep(build, chunks, shared, layout=_CHUNK_TREE)
@@ -201,7 +205,7 @@ def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int, turn: int) -> B
     batch = trees.sizing.group_bytes // (8 * window) + 1
 
     def deal(chunk: int, tree: Inbox) -> Iterator[Columns]:
-        vocabulary, words, starts, docs, positions, _ = tree.all()
+        vocabulary, words, starts, docs, positions, *_ = tree.all()
         groups = prefixes.group_of(Words.split(vocabulary).hashes()[words], starts)
         nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
         spaced = pc.binary_join_element_wise(vocabulary, nothing, space)
@@ -214,17 +218,18 @@ def _mark_leaves(trees: Blocks, prefixes: Prefixes, window: int, turn: int) -> B
             yield groups[leaves], suffixes, docs[leaves], positions[leaves], senders
 
     def build(_: int, inbox: Inbox) -> Iterator[Columns]:
-        # A group outgrows one batch only through equal suffixes, of which the earliest is enough.
+        # A group outgrows one batch only through equal suffixes, of which one leader is enough.
         earliest = no_records(_LEAF)
         for arrived in inbox.batches():
             suffixes, docs, positions, senders = leaves = concatenate(earliest, arrived)
             data, _ = raw_bytes(suffixes)
             spelled = as_texts(data, np.append(0, np.flatnonzero(data == SPACE) + 1))
             words = spelled.dictionary_encode().indices.to_numpy()
-            is_later = come_later(deep_nodes(words, window * np.arange(len(docs)), window), docs)
-            yield senders[is_later], positions[is_later]
-            earliest = select(leaves, ~is_later)
+            nodes = deep_nodes(words, window * np.arange(len(docs)), window)
+            leads, marks = elect(nodes, (senders, positions, np.full(len(docs), window)), docs)
+            yield marks
+            earliest = select(leaves, leads)
 
     groups = prefixes.groups * (len(prefixes.overfull) + 1) // _TURNS + 1
     subtrees = send(deal, trees, layout=_LEAF, groups=groups)
-    return send(build, subtrees, layout=(INT,), groups=trees.groups)
+    return send(build, subtrees, layout=MARKS, groups=trees.groups)
