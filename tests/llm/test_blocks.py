@@ -8,7 +8,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import TINY, documents, odd_corpus, words_in
-from yieldlab.llm.blocks import FLAG, FLOAT, HASH, INT, TEXT, document_chunks, emit, pack, unpack
+from yieldlab.llm.blocks import (
+    FLAG,
+    FLOAT,
+    HASH,
+    INT,
+    TEXT,
+    Sizing,
+    document_chunks,
+    emit,
+    pack,
+    send,
+    unpack,
+)
 from yieldlab.llm.census import Census, take_census
 from yieldlab.llm.words import Words
 
@@ -51,3 +63,20 @@ def test_a_census_through_relays_counts_up_to_its_ceiling(spark):
     found = emit(counted, chunks, answers, schema={"word": pa.binary(), "count": pa.int64()})
     counts = Counter(word.encode() for _, text in odd_corpus() * 2 for word in words_in(text))
     assert set(found.distinct().collect()) == {(word, min(n, 9)) for word, n in counts.items()}
+
+
+def test_the_small_senders_of_a_task_share_their_blocks(spark):
+    docs = documents(spark, [(number, "x" * 2000) for number in range(30)]).coalesce(1)
+    chunks = document_chunks(docs, Sizing(chunk_bytes=2000))
+
+    def to_both(_, inbox):
+        yield np.arange(2), inbox.all()[0].repeat(2)
+
+    def with_group(group, inbox):
+        (ids,) = inbox.all()
+        yield np.full(len(ids), group), ids
+
+    sent = send(to_both, chunks, layout=(INT,), groups=2)
+    assert (chunks.groups, sent.rows.count()) == (30, 2)
+    arrived = emit(with_group, sent, schema={"group": pa.int64(), "doc_id": pa.int64()}).collect()
+    assert sorted(arrived) == [(group, number) for group in range(2) for number in range(30)]

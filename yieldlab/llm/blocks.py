@@ -12,7 +12,7 @@ import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import count, groupby
+from itertools import count, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -99,15 +99,7 @@ class Inbox:
 
     def batches(self) -> Iterator[Columns]:
         """The records in batches of bounded size."""
-        held, size = [], 0
-        for block in self.blocks:
-            held.append(unpack(block, self.layout))
-            if (size := size + _size(held[-1])) >= self.batch_bytes:
-                batch, held, size = concatenate(*held), [], 0
-                yield batch
-        if held:
-            batch, held = concatenate(*held), []
-            yield batch
+        return _gathered((unpack(block, self.layout) for block in self.blocks), self.batch_bytes)
 
 
 def document_chunks(docs: DataFrame, sizing: Sizing) -> Blocks:
@@ -133,8 +125,8 @@ def document_chunks(docs: DataFrame, sizing: Sizing) -> Blocks:
 
 def keep(step: Step, *inputs: Blocks, layout: tuple[type, ...]) -> Blocks:
     """Run a step that yields columns for its own group; these may differ in length."""
-    rows = _run(step, inputs, lambda group, columns: _as_rows({group: columns}, layout), _ROWS)
-    return replace(inputs[0], rows=rows, layout=layout, is_whole=True)
+    encode = partial(starmap, lambda group, columns: _as_rows({group: columns}, layout))
+    return replace(inputs[0], rows=_run(step, inputs, encode, _ROWS), layout=layout, is_whole=True)
 
 
 def send(step: Step, *inputs: Blocks, layout: tuple[type, ...], groups: int) -> Blocks:
@@ -144,7 +136,8 @@ def send(step: Step, *inputs: Blocks, layout: tuple[type, ...], groups: int) ->
         strides.insert(0, strides[0] * sizing.fan_out)
     for stride in strides:
         packed = layout if stride == 1 else (INT, *layout)
-        rows = _run(step, inputs, partial(_scatter, packed, groups, stride), _ROWS)
+        encode = partial(_scatter, packed, groups, stride, sizing.chunk_bytes)
+        rows = _run(step, inputs, encode, _ROWS)
         step, inputs = (lambda _, inbox: inbox.batches()), [Blocks(rows, packed, groups, sizing)]
     return inputs[0]
 
@@ -152,7 +145,8 @@ def send(step: Step, *inputs: Blocks, layout: tuple[type, ...], groups: int) ->
 def emit(step: Step, *inputs: Blocks, schema: dict[str, pa.DataType]) -> DataFrame:
     """Run a step that yields the columns of ordinary rows."""
     fields = pa.schema(schema)
-    return _run(step, inputs, lambda _, columns: pa.record_batch(list(columns), fields), fields)
+    encode = partial(starmap, lambda _, columns: pa.record_batch(list(columns), fields))
+    return _run(step, inputs, encode, fields)
 
 
 def no_records(layout: Sequence[type]) -> Columns:
@@ -229,18 +223,47 @@ def _as_rows(blocks: dict[int, Columns], layout: Sequence[type]) -> pa.RecordBat
     return pa.record_batch([list(blocks), sizes, packed], _ROWS)
 
 
+def _gathered(parts: Iterable[Columns], least_bytes: int) -> Iterator[Columns]:
+    """Consecutive parts, joined until they have ``least_bytes``."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + _size(part)) >= least_bytes:
+            batch, held, size = part if len(held) == 1 else concatenate(*held), [], 0
+            yield batch
+    if held:
+        batch, held = concatenate(*held), []
+        yield batch
+
+
 def _scatter(
-    layout: Sequence[type], groups: int, stride: int, sender: int, records: Columns
-) -> pa.RecordBatch:
-    """A block per target or, on the way there, per lane of ``stride`` targets and its relays."""
-    targets, *columns = records
-    if stride > 1:
-        lanes = mix(targets) % groups // stride
-        targets, columns = lanes * stride + mix(np.array([sender])) % stride, records
-    order = stable_order(pd.factorize(targets)[0])
-    columns = select(columns, order)
-    places = runs(targets[order])
-    return _as_rows({to: [column[place] for column in columns] for to, place in places}, layout)
+    layout: Sequence[type],
+    groups: int,
+    stride: int,
+    least_bytes: int,
+    sent: Iterable[tuple[int, Columns]],
+) -> Iterator[pa.RecordBatch]:
+    """Blocks per target or, on the way there, per lane of ``stride`` targets and its relays.
+
+    The senders of one task share blocks, or there would be a tiny one for every sender and target.
+    A record's way is fixed before that, so it is the same in every attempt of the task.
+    """
+
+    def addressed(sender: int, records: Columns) -> Columns:
+        if stride > 1:
+            lanes = mix(records[0]) % groups // stride
+            records = lanes * stride + mix(np.array([sender])) % stride, *records
+        return [
+            column.cast(pa.large_binary()) if kind is TEXT else np.asarray(column, kind)
+            for column, kind in zip(records, (INT, *layout), strict=True)
+        ]
+
+    def by_target(records: Columns) -> pa.RecordBatch:
+        targets, *columns = select(records, stable_order(pd.factorize(records[0])[0]))
+        blocks = {to: [column[place] for column in columns] for to, place in runs(targets)}
+        return _as_rows(blocks, layout)
+
+    return map(by_target, _gathered(starmap(addressed, sent), least_bytes))
 
 
 class _Feed:
@@ -263,12 +286,12 @@ def _run(step: Step, inputs: Sequence[Blocks], encode: Callable, schema: pa.Sche
     if len(inputs) > 1 or not inputs[0].is_whole:
         rows = rows.repartition("group").sortWithinPartitions("group", "side")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Columns]]:
         arrived = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for group, members in groupby(arrived, itemgetter(0)):
             feed = _Feed(members)
             inboxes = (Inbox(feed.blocks(n), kinds, batch_bytes) for n, kinds in enumerate(layouts))
             for columns in step(group, *inboxes):
-                yield encode(group, columns)
+                yield group, columns
 
-    return rows.mapInArrow(run, from_arrow_schema(schema))
+    return rows.mapInArrow(lambda batches: encode(run(batches)), from_arrow_schema(schema))
