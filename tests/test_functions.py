@@ -121,6 +121,7 @@ def test_only_the_standard_names_of_numbers_that_are_not_finite_are_read(spark):
 
 def test_a_number_in_a_text_field_stays_as_written(spark):
     values = ["1.50", "1e3", "12345678901234567890.123", "-0", "1e999", "17", "true", "[1,2]"]
+    values += ["[-0]", "[1.50,1e3]", '{"a":[12345678901234567890.10,"2.50",""],"_":{"b":-1E-5}}']
     texts = [f'{{"fab":"a \\" 1.50","event_id":{value},"measurement":2}}' for value in values]
     rows = parsed(spark, *texts).select("event_id", "fab", "measurement", "unread_text")
     assert_rows(rows.collect(), [(value, 'a " 1.50', 2.0, None) for value in values])

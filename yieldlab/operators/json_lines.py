@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     A missing or mistyped field is null, and a line that is not a JSON object has only nulls.
     ``unread_text`` keeps the line if it is not an object or has a mistyped field. A number in a
-    text field stays as it was written.
+    text field stays as it was written, also inside an object or array.
     """
     return parse_and_diagnose(lines, schema).drop(LINE, "is_object", "mistyped")
 
@@ -48,14 +48,18 @@ def parse_and_diagnose(lines: DataFrame, schema: StructType) -> DataFrame:
     # The parser respells fractions and -0. Lines where it may have, and misfits, are read as text.
     texts = [typed[field.name] for field in schema if field.dataType == StringType()]
     joined = F.concat_ws(" ", *texts)
-    may_differ = joined.contains(".") | joined.contains('"') | F.lit("0").isin(texts)
+    is_nested = joined.contains('"') | joined.contains("[")
+    may_differ = joined.contains(".") | is_nested | F.lit("0").isin(texts)
     all_text = extended(StructType(), **dict.fromkeys(schema.names, StringType()))
-    as_written = F.from_json(F.regexp_replace(line, _NEXT_NUMBER, '$1"$2"'), all_text, _STRICT)
+    # Numbers pass as strings, between two copies of the line's digest, which no real string holds.
+    tag = F.col("_tag")
+    tagged = F.regexp_replace(line, _NEXT_NUMBER, F.format_string('$1"%s$2_%s"', tag, tag))
+    as_written, tags = F.from_json(tagged, all_text, _STRICT), F.format_string('["_]?%s"?', tag)
 
     def value_of(field: StructField) -> Column:
         value, text = typed[field.name], written[field.name]
         if field.dataType == StringType():
-            value = F.when(~F.left(text, F.lit(1)).isin("{", "["), text).otherwise(value)
+            value = F.coalesce(F.regexp_replace(text, tags, ""), value)
         elif field.dataType == DoubleType():
             value = F.when(text.isin(_NOT_FINITE), text.cast("double")).otherwise(value)
         return F.when(F.col("is_object"), value)
@@ -67,7 +71,8 @@ def parse_and_diagnose(lines: DataFrame, schema: StructType) -> DataFrame:
         lines.where(line.startswith("{") | line.rlike(r"(?U)\S"))
         .withColumn("_typed", as_typed)
         .withColumn("is_object", once(is_object))
-        .withColumn("_written", once(F.when(F.col("is_object") & (~fits | may_differ), as_written)))
+        .withColumn("_tag", once(F.when(F.col("is_object") & (~fits | may_differ), F.sha1(line))))
+        .withColumn("_written", once(F.when(tag.isNotNull(), as_written)))
     )
     return parsed.select(
         *(value.alias(name) for name, value in values.items()),
