@@ -35,7 +35,8 @@ def shingles(text, width):
 def links_by_brute_force(rows, settings):
     sets = {text: shingles(text, settings.shingle_words) for _, text in rows if words_in(text)}
     for a, b in combinations(sets, 2):
-        common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        common = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - common
         if 100 * common >= settings.percent * union:
             yield a, b, common / union
 
@@ -84,6 +85,15 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch, most
     assert sum(pair_counts) < (most_edits + 1) * len(rows)
 
 
+def test_chains_near_the_threshold_stay_linked_beside_a_large_group(spark):
+    texts = [edited(prose(1, 150), seed, 1) for seed in range(300)]
+    for chain in range(150):
+        texts.append(prose(1000 + chain, 70 + chain % 60))
+        for step in range(9):
+            texts.append(edited(texts[-1], 1000 + 10 * chain + step, 1))
+    assert_groups(spark, list(enumerate(texts)), JoinSettings(3, 90))
+
+
 @pytest.mark.parametrize("settings", [JoinSettings(3, 90, max_matches=1), JoinSettings(2, 45)])
 def test_pairs_match_brute_force(spark, settings):
     rows = corpus()

@@ -291,7 +291,9 @@ def _links(paired: DataFrame, texts: Lookup, settings: JoinSettings) -> DataFram
     a, b, asked = F.col("a"), F.col("b"), F.least("a.matches", "b.matches")
     for one, other in ((a, b), (b, a)):
         paired = paired.where(_is_in_prefix(one, other["size"], asked, settings.percent))
-    keys = {"a": a["node"], "b": b["node"], "asked": asked, "shingles": a["size"] + b["size"]}
+    # Which node of a pair comes first differs between posting lists, and all of them must count.
+    first, second = F.least("a.node", "b.node"), F.greatest("a.node", "b.node")
+    keys = {"a": first, "b": second, "asked": asked, "shingles": a["size"] + b["size"]}
     shared = paired.select(*(key.alias(name) for name, key in keys.items()))
     candidates = store(shared.groupBy(*keys).count().where("count >= asked"))
 
