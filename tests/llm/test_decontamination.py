@@ -23,6 +23,11 @@ def flagged(spark, rows, items, *settings):
     return flag_contamination(docs, table(spark, items, "item_id long, text string"), *settings)
 
 
+def similarity(left, right):
+    shingles = (weighted_shingles(text.lower().encode().split(), 5) for text in (left, right))
+    return weighted_jaccard(*shingles)
+
+
 def test_fingerprints_are_the_signs_of_weighted_votes():
     rng = np.random.default_rng(0)
     hashes, weights = rng.integers(0, 2**64, 9000, np.uint64), rng.integers(1, 8, 9000)
@@ -35,11 +40,11 @@ def test_fingerprints_are_the_signs_of_weighted_votes():
             assert found.tolist() == (signs << places).sum(axis=1).tolist()
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 3, 6, 11, 15])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(1)
     indexed = rng.integers(0, 2**64, 100, np.uint64).repeat(2)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 15, False)) for n in range(3000)]
+    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 19, False)) for n in range(3000)]
     queries = rng.choice(indexed, len(flips)) ^ np.array(flips, np.uint64)
     near = np.argwhere(np.bitwise_count(queries[:, None] ^ indexed) <= radius)
     assert HammingIndex(indexed, radius).search(queries) == set(map(tuple, near.tolist()))
@@ -77,6 +82,14 @@ def test_lightly_edited_items_are_found_and_heavily_edited_ones_are_not(spark):
     assert all(0.8 <= row.matches[0].similarity < 1 for row in found)
 
 
+def test_edited_items_just_above_the_threshold_are_found(spark):
+    items = {number: prose(300 + number, 15 + number % 45) for number in range(1200)}
+    rows = [(number, edited(text, number, 1)) for number, text in items.items()]
+    rows = [(n, text) for n, text in rows if 0.8 <= similarity(items[n], text) < 0.85]
+    found = flagged(spark, rows, [(n, items[n]) for n, _ in rows]).where("contaminated").count()
+    assert len(rows) > 200 and found >= 0.98 * len(rows)
+
+
 def test_a_small_benchmark_in_many_partitions_costs_one_scan(spark):
     benchmark = table(spark, ITEMS.items(), "item_id long, text string").repartition(9)
     assert list(map(len, _blocks_of_items(benchmark, 2**20))) == [len(ITEMS)]

@@ -11,6 +11,7 @@ Words are compared without case and ASCII punctuation. A shingle's weight grows
 because long words are rare ones.
 """
 
+import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -58,13 +59,24 @@ class MatchSettings:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    # At similarity 0.8, fingerprints are expected to differ in just under 10 of their 64 bits.
-    radius: int = 11
+    # The most bits in which a candidate's fingerprint may differ; None follows ``min_similarity``.
+    radius: int | None = None
     # An item is at most this many times as long as its window; 1 gives every length its own.
     size_step: float = 1.15
     # The corpus is scanned once for each block of this many bytes of items.
     block_bytes: int = 2**20
 
+    def search_radius(self) -> int:
+        """``radius``, or the bits expected to differ at ``min_similarity`` plus two deviations.
+
+        Each bit differs with the chance of the angle between the two windows over pi. At 0.8 that
+        is 9.7 bits with a standard deviation of 2.9, so the radius is 15.
+        """
+        if self.radius is not None:
+            return self.radius
+        chance = math.acos(2 * self.min_similarity / (1 + self.min_similarity)) / math.pi
+        return round(64 * chance + 2 * math.sqrt(64 * chance * (1 - chance)))
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
@@ -73,7 +85,8 @@ def flag_contamination(
 
     A match has the ``item_id``, and the ``similarity`` and ``first_word`` of the best window, the
     earliest among equals. An item shorter than a shingle must occur whole; one without words never
-    does, and a null ``item_id`` is reported as such.
+    does, and a null ``item_id`` is reported as such. A verbatim item is always found; an edited one
+    is missed in the rare case that no fingerprint of it is within the search radius.
 
     A null or empty text is clean, and a long one is read whole. Only the text decides, so ids may
     be null and rows repeated. Existing columns with the two names are replaced, all others are
@@ -198,7 +211,7 @@ class _Items:
             starts = np.array([words.bounds[item] + first for item, first in windows])
             inside = ranges(starts, np.full(len(starts), size))
             (fingerprints,) = simhashes(hashes[inside], weights[inside], [size])
-            self.indexes.append(HammingIndex(fingerprints[::size].copy(), settings.radius))
+            self.indexes.append(HammingIndex(fingerprints[::size].copy(), settings.search_radius()))
 
     def similarities(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, first word and exact similarity of each candidate, in order of words."""
