@@ -90,6 +90,15 @@ def test_edited_items_just_above_the_threshold_are_found(spark):
     assert len(rows) > 200 and found >= 0.98 * len(rows)
 
 
+def test_texts_shorter_than_a_window_are_compared_whole(spark):
+    rows = [(n, " ".join(text.split()[cut:])) for n, text in ITEMS.items() for cut in (1, 2, 12)]
+    rows += [(n, " ".join(text.split()[:-cut])) for n, text in ITEMS.items() for cut in (1, 2, 12)]
+    scored = [(n, text, similarity(ITEMS[n], text)) for n, text in rows]
+    expected = [(text, n, score, 0) for n, text, score in scored if score >= 0.8]
+    result = flagged(spark, rows, ITEMS.items()).collect()
+    assert_rows([(row.text, *match) for row in result for match in row.matches], expected)
+
+
 def test_a_small_benchmark_in_many_partitions_costs_one_scan(spark):
     benchmark = table(spark, ITEMS.items(), "item_id long, text string").repartition(9)
     assert list(map(len, _blocks_of_items(benchmark, 2**20))) == [len(ITEMS)]

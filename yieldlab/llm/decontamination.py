@@ -7,6 +7,7 @@ fingerprints within the radius must be that close in some block, so none is miss
 and Fleet, 2012). Each hit is then verified by the weighted Jaccard similarity of the real shingles.
 
 Items of similar length share a window size, and are indexed by their first and last window of it.
+A text that is shorter than a window is looked up by the fingerprint of all its shingles.
 Words are compared without case and ASCII punctuation. A shingle's weight grows with its letters,
 because long words are rare ones.
 """
@@ -189,6 +190,18 @@ def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(words.hashes(), width), _weights(letters[width:] - letters[:-width])
 
 
+def _fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The fingerprint of each of several stretches of shingles."""
+    found = np.empty(len(starts), np.uint64)
+    for size in np.unique(sizes).tolist():
+        chosen = sizes == size
+        inside = ranges(starts[chosen], sizes[chosen])
+        found[chosen] = simhashes(hashes[inside], weights[inside], [size])[0][::size]
+    return found
+
+
 def _between(words: Words, start: int, stop: int) -> list[bytes]:
     return words.data[words.starts[start] : words.ends[stop - 1]].tobytes().split()
 
@@ -206,12 +219,14 @@ class _Items:
                 size = larger
             self.windows[size] += [(item, first) for first in {0, shingles - size}]
         hashes, weights = _shingles(words, width)
-        self.indexes = []
+        # For each size, the least weight of an indexed window.
+        self.lightest: dict[int, int] = {}
+        self.indexes, self.min_similarity, totals = [], settings.min_similarity, bounds_of(weights)
         for size, windows in self.windows.items():
             starts = np.array([words.bounds[item] + first for item, first in windows])
-            inside = ranges(starts, np.full(len(starts), size))
-            (fingerprints,) = simhashes(hashes[inside], weights[inside], [size])
-            self.indexes.append(HammingIndex(fingerprints[::size].copy(), settings.search_radius()))
+            fingerprints = _fingerprints(hashes, weights, starts, np.full(len(starts), size))
+            self.indexes.append(HammingIndex(fingerprints, settings.search_radius()))
+            self.lightest[size] = (totals[starts + size] - totals[starts]).min()
 
     def similarities(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, first word and exact similarity of each candidate, in order of words."""
@@ -226,15 +241,35 @@ class _Items:
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """For each text and item, where the item would start by the windows that are near it."""
-        candidates = defaultdict(set)
-        scanned = simhashes(*_shingles(words, self.width), list(self.windows))
+        candidates, shingles = defaultdict(set), _shingles(words, self.width)
+        scanned = simhashes(*shingles, list(self.windows))
         for (size, windows), index, queries in zip(self.windows.items(), self.indexes, scanned):
             for position, entry in index.search(queries):
                 (item, first), text = windows[entry], int(owner_at(words.bounds, position))
                 if position + size + self.width - 1 <= words.bounds[text + 1]:
                     candidates[text, item].add(position - first)
+        for text, item in self._short_candidates(words, *shingles):
+            candidates[text, item].add(words.bounds[text])
         return candidates
 
+    def _short_candidates(
+        self, words: Words, hashes: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Each text that is near an item as a whole, but too short for its window, and that item.
+
+        A text with less than ``min_similarity`` of an item's weight cannot be similar enough to it.
+        """
+        sizes = words.counts - self.width + 1
+        texts = np.flatnonzero((sizes > 0) & (sizes < max(self.windows)))
+        starts, sizes, totals = words.bounds[texts], sizes[texts], bounds_of(weights)
+        fingerprints = _fingerprints(hashes, weights, starts, sizes)
+        text_weights = totals[starts + sizes] - totals[starts]
+        for (size, windows), index in zip(self.windows.items(), self.indexes):
+            is_heavy_enough = text_weights / self.lightest[size] >= self.min_similarity
+            asking = np.flatnonzero((sizes < size) & is_heavy_enough)
+            for query, entry in index.search(fingerprints[asking]):
+                yield int(texts[asking[query]]), windows[entry][0]
+
 
 def _blocks_of_items(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """The ids and texts in as few blocks as fit, however the table is partitioned."""
