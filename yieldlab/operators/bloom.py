@@ -15,19 +15,27 @@ from pyspark.sql import functions as F
 _WORDS = tuple(f"word_{index}" for index in range(8))
 _KEYS_PER_BLOCK = 32
 _SCHEMA = ", ".join(f"{column} long" for column in ("block", "blocks", *_WORDS))
+_BLOCK_BYTES = 8 * (2 + len(_WORDS))
 
 
 @dataclass(frozen=True)
 class BloomTable:
-    """A stored summary of a set of keys."""
+    """A stored summary of a set of keys.
+
+    With ``broadcast_bytes`` it is sent to every executor, so that screening moves no row. It then
+    stays within that size, at the price of more false positives once it is full.
+    """
 
     spark: SparkSession
     path: str
+    broadcast_bytes: int | None = None
 
     def build(self, rows: DataFrame, key: str) -> None:
         """Store the summary of ``key`` in a new folder, in about 2.3 bytes per distinct value."""
         distinct = rows.select(F.approx_count_distinct(key)).first()[0]
         blocks = distinct // _KEYS_PER_BLOCK + 1
+        if self.broadcast_bytes is not None:
+            blocks = min(blocks, max(self.broadcast_bytes // _BLOCK_BYTES, 1))
         words = rows.groupBy(_block(key, blocks).alias("block")).agg(
             *(F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
         )
@@ -41,6 +49,8 @@ class BloomTable:
         all_set = reduce(
             operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
         )
+        if self.broadcast_bytes is not None:
+            words = F.broadcast(words)
         probed = rows.join(words, _block(key, blocks) == F.col("block"), "left")
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(flag))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from yieldlab.functions.metrics import percent
 from yieldlab.operators.enrichment import with_event_time, with_family
-from yieldlab.operators.lookups import HotKeys, Lookup, join_lookup, require_unique
+from yieldlab.operators.key_sets import KeySet
+from yieldlab.operators.lookups import Lookup, join_lookup, require_unique
 from yieldlab.operators.selection import having, latest
 from yieldlab.operators.validation import Rules, is_valid
 from yieldlab.plans.curation import Loader, with_landing_date
@@ -33,8 +34,7 @@ def backfill_files(landing: LandingZone, loader: Loader, first: date, last: date
     """
     landing.require_files()
     run_no = loader.begin(f"backfill-{first}-{last}")
-    with loader.staged(landing.read()) as staged:
-        in_range = staged.where(F.col("event_date").between(first, last))
+    with loader.staged(landing.read(), F.col("event_date").between(first, last)) as in_range:
         backfill(loader.curated, loader.corrected(loader.tests_in(in_range)), first, last)
         loader.ledger.complete_backfill(run_no, in_range, first, last)
 
@@ -51,12 +51,12 @@ def merge_resends(loader: Loader, resends: DataFrame) -> None:
     known.write(_winning_changes(resends, loader.rules), batch := known.next_batch())
 
     ids = Lookup.stored(known.read().where(F.col("batch") == batch).select("event_id"))
-    winners = last_sent(ids.join_to(known.read(), ["event_id"], "semi"))
+    changed = KeySet(ids, "event_id")
+    winners = last_sent(changed.matching(known.read()))
     added = materialize(loader.tests_of_changes(winners))
-    hot = HotKeys(curated.read().select("event_id", *curated.partition_by), ["event_id"])
-    replaced = ids.join_to(hot.facts, hot.keys, "semi", hot)
+    replaced = changed.matching(curated.read().select("event_id", *curated.partition_by))
     touched = curated.partitions_of(replaced.unionByName(added, allowMissingColumns=True))
-    kept = ids.join_to(curated.read(touched), hot.keys, "anti", hot)
+    kept = changed.others(curated.read(touched))
     curated.rewrite(kept.unionByName(added, allowMissingColumns=True), scope=touched)
 
 

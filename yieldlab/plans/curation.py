@@ -11,23 +11,22 @@ from pyspark.sql import functions as F
 from yieldlab.functions.times import folder_parts, is_late
 from yieldlab.operators.enrichment import enrich, with_event_time, with_family
 from yieldlab.operators.json_lines import LINE
-from yieldlab.operators.lookups import join_lookup
+from yieldlab.operators.key_sets import KeySet
+from yieldlab.operators.lookups import Lookup
 from yieldlab.operators.validation import Rules, audit, breaks, is_valid, valid_rows
 from yieldlab.schema import CURATED_COLUMNS, RAW_COLUMNS
-from yieldlab.session import side_by_side, temporary_settings
+from yieldlab.session import side_by_side
 from yieldlab.sources.dead_letters import DeadLetters
-from yieldlab.sources.files import PARQUET_OPTIONS, Location
+from yieldlab.sources.files import WORKING_COPY_OPTIONS, Location
 from yieldlab.sources.landing import LandingZone
 from yieldlab.sources.ledger import Ledger
-from yieldlab.sources.partitioned import PartitionedTable, curated_table
+from yieldlab.sources.partitioned import PartitionedTable, curated_table, unsorted_write
+from yieldlab.sources.runs import IN_LONG_RUN, mark_long_runs
 from yieldlab.sources.scratch import scratch_path, scratch_scope
 from yieldlab.sources.table_state import TableState
 
 log = logging.getLogger(__name__)
 
-# A task keeps a file open for valid rows and one for rejects, instead of sorting them apart first.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
-
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -91,11 +90,12 @@ class Loader:
         return TableState(self.curated.spark, self.curated.path)
 
     @contextmanager
-    def staged(self, raw: DataFrame) -> Iterator[DataFrame]:
+    def staged(self, raw: DataFrame, only: Column | None = None) -> Iterator[DataFrame]:
         """The rows of landed lines, judged and dated, in a scratch table for the block.
 
         Parsing JSON is the dearest step of a load, and this is its only pass. Rejects get files of
-        their own, with their text and reasons, so reading them skips the ``valid`` rows.
+        their own, with their text and reasons, so reading them skips the ``valid`` rows. A job
+        that needs ``only`` the rows that meet a condition saves storing the others.
         """
         spark, added, valid = self.curated.spark, self.state.added_fields(), F.col("valid")
         judged = added.read_from(raw.withColumn("valid", is_valid(self.rules)), valid)
@@ -105,11 +105,14 @@ class Loader:
             F.when(~valid, F.col(LINE)).alias(LINE),
             F.when(~valid, self._reasons()).alias("reasons"),
         )
+        if only is not None:
+            rows = rows.where(only)
         with scratch_scope(spark):
             folder = Location(spark, scratch_path(spark, "load"))
-            with temporary_settings(rows.sparkSession, _UNSORTED_WRITE):
-                rows.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="valid")
-            yield folder.read_parquet(rows.schema)
+            with unsorted_write(rows.sparkSession, open_files=2):
+                rows.write.options(**WORKING_COPY_OPTIONS).parquet(folder.path, partitionBy="valid")
+            stored = folder.read_parquet(rows.schema)
+            yield mark_long_runs(stored, folder, self.curated.partition_by)
 
     def reload(self, staged: DataFrame) -> LoadCounts:
         """Append the distinct rejects, then replace the whole curated table and its ledger."""
@@ -143,7 +146,7 @@ class Loader:
     def append_missing(self, tests: DataFrame, load_id: str) -> None:
         """Add tests under an id, but for those that a stopped attempt has stored under it."""
         self.curated.recover()
-        tests = tests.withColumn("load_id", F.lit(load_id))
+        tests = tests.drop(IN_LONG_RUN).withColumn("load_id", F.lit(load_id))
         stored = self.curated.read(self.curated.partitions_of(tests))
         stored = stored.where(F.col("load_id") == load_id).select(tests.columns)
         self.curated.append(tests if stored.isEmpty() else tests.exceptAll(stored))
@@ -162,7 +165,7 @@ class Loader:
         if not self._has_changes():
             return tests
         ids = self.state.changes.read().select("event_id").distinct()
-        return join_lookup(tests, ids, ["event_id"], "anti")
+        return KeySet(Lookup.stored(ids), "event_id").others(tests)
 
     def corrected(self, tests: DataFrame) -> DataFrame:
         """The tests with all merged changes applied."""
@@ -175,7 +178,8 @@ class Loader:
         return self.state.changes.last_batch() is not None
 
     def _stored_columns(self, tests: DataFrame) -> DataFrame:
-        return tests.select(*(name for name in self.curated.schema.names if name in tests.columns))
+        names = *self.curated.schema.names, IN_LONG_RUN
+        return tests.select(*(name for name in names if name in tests.columns))
 
     def _reasons(self) -> Column:
         """The broken rules. A field that is null for having the wrong type is called mistyped."""
